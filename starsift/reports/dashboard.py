@@ -89,7 +89,9 @@ def add_up(monthly: DataFrame) -> DataFrame:
 
 
 def _sums(monthly: DataFrame) -> list[Column]:
-    return [F.sum(name).alias(name) for name in monthly.columns if name not in FINEST_GRAIN]
+    """Sums keep the type of their terms, so they can be added up again any number of times."""
+    added = [field for field in monthly.schema if field.name not in FINEST_GRAIN]
+    return [F.sum(field.name).cast(field.dataType).alias(field.name) for field in added]
 
 
 def with_monthly_means(monthly: DataFrame) -> DataFrame:
