@@ -16,7 +16,7 @@ def evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def tally(terms: Column) -> Column:
-    """The distinct elements with their frequency: an array of ``(term, uses)``, sorted by term."""
+    """The distinct non-null elements with their frequency: ``(term, uses)``, sorted by term."""
 
     def count_runs(ordered: Column) -> Column:
         ends = F.transform(
@@ -33,4 +33,4 @@ def tally(terms: Column) -> Column:
             ),
         )
 
-    return evaluate_once(F.sort_array(terms), count_runs)
+    return evaluate_once(F.sort_array(F.array_compact(terms)), count_runs)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _YEAR = r"(?!0000)[0-9]{4}"
-_DAY_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
+_DAY_FIRST = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}\z"
 _ISO_DAY = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -47,8 +47,9 @@ def saturating_decimal(exact: Column, approximate: Column, data_type: DecimalTyp
 
 def parse_day_first_date(text: Column) -> Column:
     """A real d/M/yyyy date with nothing around it."""
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.when(year_first != text, year_first.try_cast("date"))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.when(text.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_iso_date(text: Column) -> Column:

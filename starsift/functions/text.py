@@ -4,29 +4,39 @@ Java's ``\\w`` and ``\\s`` know only ASCII, and would cut "niño" in two and mis
 Every pattern takes time linear in the length of the text.
 """
 
+from unicodedata import category
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode's white space: six control characters, and the separators, the last of which is U+3000.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if category(character).startswith("Z")
+)
+
 # Insides of character classes: Unicode white space, and letters, numbers and the underscore.
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = r"\p{L}\p{N}_"
 
-# Links, mentions and hashtags, in the order in which they are removed.
-_MARKUP = (rf"http[^{_SPACE}]+", rf"@[{_WORD}]+", rf"#[{_WORD}]+")
-# Special characters other than basic punctuation, then runs of white space.
-_CLUTTER = (rf"[^{_WORD}{_SPACE}!?.,]", rf"{_SPACE}{_SPACE}+")
+# Links, mentions and hashtags, in the order in which they are removed: how each starts and goes on.
+_MARKUP = {"http": rf"[^{_SPACE}]+", "@": rf"[{_WORD}]+", "#": rf"[{_WORD}]+"}
+
+# A run of special characters and white space, unless it is a single white-space character.
+_GAP = rf"[^{_WORD}!?.,]"
+_CLUTTER = rf"{_GAP}(?:{_GAP}++|(?<!{_SPACE}))"
 
 _VISIBLE = rf"[^{_SPACE}]"
 _PLAIN = rf"[^{_SPACE}\p{{P}}]"
 _CORE = rf"{_PLAIN}{_VISIBLE}+{_PLAIN}"
-_SENTIMENT_TOKEN = rf"(?:\p{{P}}++(?={_CORE}))?({_CORE}|{_VISIBLE}+){_VISIBLE}*"
+# Most tokens are plain letters before a blank, and skip the backtracking of the general case.
+_SENTIMENT_TOKEN = rf"(?:\p{{P}}++(?={_CORE}))?(\p{{L}}++(?= )|{_CORE}|{_VISIBLE}+)(?: |{_VISIBLE}*+)"
 
 MIN_WORD_LENGTH = 3
 
 
 def trim(text: Column) -> Column:
     """The text without Unicode white space at its ends."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def has_text(text: Column) -> Column:
@@ -34,10 +44,13 @@ def has_text(text: Column) -> Column:
     return F.coalesce(text.rlike(_VISIBLE), F.lit(False))
 
 
-def _blank_out(text: Column, patterns: tuple[str, ...]) -> Column:
-    for pattern in patterns:
-        text = F.regexp_replace(text, pattern, " ")
-    return text
+def _without_markup(text: Column) -> Column:
+    """Few reviews hold any markup, and a plain search spares the others three regex passes."""
+    plain, has_markup = text, F.lit(False)
+    for start, rest in _MARKUP.items():
+        plain = F.regexp_replace(plain, start + rest, " ")
+        has_markup |= text.contains(start)
+    return F.when(has_markup, plain).otherwise(text)
 
 
 def strip_noise(text: Column) -> Column:
@@ -45,7 +58,7 @@ def strip_noise(text: Column) -> Column:
 
     Case, accents and ``!?.,`` are kept.
     """
-    return F.coalesce(trim(_blank_out(text, _MARKUP + _CLUTTER)), F.lit(""))
+    return F.coalesce(trim(F.regexp_replace(_without_markup(text), _CLUTTER, " ")), F.lit(""))
 
 
 def lower_each(tokens: Column) -> Column:
@@ -55,7 +68,7 @@ def lower_each(tokens: Column) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """The lower-cased runs of word characters outside links, mentions and hashtags."""
-    return lower_each(F.regexp_extract_all(_blank_out(text, _MARKUP), F.lit(f"[{_WORD}]+"), 0))
+    return lower_each(F.regexp_extract_all(_without_markup(text), F.lit(f"[{_WORD}]+"), 0))
 
 
 def sentiment_tokens(text: Column) -> Column:

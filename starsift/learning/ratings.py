@@ -1,65 +1,42 @@
 """A model that reads the stars out of a review's text, learned from the stored reviews.
 
 It is naive Bayes over the five ratings, with negation marked on the words. Training is one pass of
-counting, and the model is a table with a row per feature: it can grow with the vocabulary, and is
-saved, loaded and joined like any other table.
+counting. Words are hashed, so the model has a fixed size and applying it shuffles nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import evaluate_once
 from starsift.functions.text import has_text, join_terms, word_tokens
+from starsift.operators.columns import compute_once
 from starsift.operators.enrichment import with_score
-from starsift.operators.joins import lookup
 from starsift.operators.vocabulary import rated_texts
-from starsift.sources.scratch import stage
 
 RATINGS = (1, 2, 3, 4, 5)
 NEUTRAL_RATING = 3.0
 RATINGS_OF_LABEL = {"NEG": (1, 2), "NEU": (3,), "POS": (4, 5)}
 
-# Spanish negations without their accents, and for how many words they hold.
-NEGATIONS = ("jamas", "nada", "ni", "ningun", "ninguna", "no", "nunca", "sin", "tampoco")
-NEGATION_REACH = 3
+N_FEATURES = 2**16
+# Most hashed features never occur, so the usual credit of a whole use each would drown the rest.
+SMOOTHING = 0.1
 
-# Each feature is credited with this many uses that say nothing, which tames the rare ones.
-NEUTRAL_USES = 10
-
-# Evidence is kept in whole millionths, so that its sum doesn't depend on the order of adding.
-_UNIT = 1_000_000
-# A feature of every text, which carries how common each rating is.
-_EVERY_TEXT = ""
-_EVIDENCE = [f"stars_{rating}" for rating in RATINGS]
+# Spanish negations, with or without their accents. Each holds for the next three words.
+_NEGATION = "jam[aá]s|nada|ni|ning[uú]n|ninguna|no|nunca|sin|tampoco"
+_NEXT_WORD = r"\s++(\p{L}++)"
+_NEGATED_WORDS = rf"(?<!\p{{L}})(?:{_NEGATION}){_NEXT_WORD}(?:{_NEXT_WORD})?(?:{_NEXT_WORD})?"
+# A word's first six letters stand for all its inflections. Symbols count too: they form emoticons.
+_FEATURE = r"(_?\p{L}{1,6}+|[\p{P}\p{S}])(?:(?<=\p{L})\p{L}*+ ?)?"
 
 
 def text_features(text: Column) -> Column:
-    """The distinct words and symbols of a text; those shortly after a negation get a prefix.
-
-    Accents and the endings of gender and number are dropped, since reviewers vary in both.
-    """
-    plain = F.translate(F.lower(text), "áéíóúü\N{COMBINING ACUTE ACCENT}", "aeiouu")
-    stemmed = F.regexp_replace(plain, r"(?<=\p{L}{3})[aeo]s?(?!\p{L})", "")
-
-    def mark_negated(tokens: Column) -> Column:
-        def mark(token: Column, place: Column) -> Column:
-            reach = F.least(place, F.lit(NEGATION_REACH))
-            earlier = F.slice(tokens, place - reach + 1, reach)
-            negated = F.exists(earlier, lambda word: word.isin(*NEGATIONS))
-            return F.when(negated, F.concat(F.lit("no "), token)).otherwise(token)
-
-        return F.array_distinct(F.transform(tokens, mark))
-
-    words_and_symbols = F.lit(r"\p{L}+|[\p{P}\p{S}]")
-    return evaluate_once(F.regexp_extract_all(stemmed, words_and_symbols, 0), mark_negated)
-
-
-def _feature_rows(rows: DataFrame, text: str, keep: str) -> DataFrame:
-    features = F.array_append(text_features(F.col(text)), _EVERY_TEXT)
-    return rows.select(keep, F.explode(features).alias("feature"))
+    """The word stems and symbols of a text; negated words start with an underscore."""
+    marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NEGATED_WORDS, "_$1 _$2 _$3")
+    return F.regexp_extract_all(marked, F.lit(_FEATURE), 1)
 
 
 def label_of_rating(rating: Column) -> Column:
@@ -67,37 +44,48 @@ def label_of_rating(rating: Column) -> Column:
     return F.when(rating < 2.5, "NEG").when(rating >= 3.5, "POS").otherwise("NEU")
 
 
+def _with_features(rows: DataFrame, text: str, n_features: int) -> DataFrame:
+    hashing = HashingTF(inputCol="_stems", outputCol="_features", numFeatures=n_features, binary=True)
+    return hashing.transform(rows.withColumn("_stems", text_features(F.col(text))))
+
+
 class RatingModel:
-    """``evidence`` has, for each ``feature``, how much it speaks for each number of stars."""
+    """A trained model. Blank texts never reach it: they are neutral."""
 
-    def __init__(self, evidence: DataFrame):
-        self.evidence = evidence
+    def __init__(self, bayes: NaiveBayesModel):
+        self._bayes = bayes
 
     @classmethod
-    def train(cls, facts: DataFrame, folder: str) -> "RatingModel":
-        """Learn from the facts with a text and a valid rating, and save into a new folder."""
-        uses = [F.count_if(F.col("rating") == r).alias(name) for r, name in zip(RATINGS, _EVIDENCE)]
-        features = _feature_rows(rated_texts(facts), "resena_texto", "rating")
-        counts = stage(features.groupBy("feature").agg(*uses))
-        all_uses = [(total or 0) + 1 for total in counts.groupBy().sum(*_EVIDENCE).first()]
-
-        def evidence(name: str, share: float) -> Column:
-            lift = F.col(name) / share + NEUTRAL_USES
-            odds = F.when(F.col("feature") == _EVERY_TEXT, F.col(name) + 1).otherwise(lift)
-            return (F.log(odds) * _UNIT).cast("long").alias(name)
-
-        shares = [total / sum(all_uses) for total in all_uses]
-        counts.select("feature", *map(evidence, _EVIDENCE, shares)).write.parquet(folder)
-        return cls.load(facts.sparkSession, folder)
+    def train(cls, facts: DataFrame, n_features: int = N_FEATURES) -> "RatingModel":
+        """Learn from the facts with a text and a valid rating."""
+        # One empty review per rating keeps a rating that nobody gave from dropping out.
+        every_rating = facts.sparkSession.range(RATINGS[0], RATINGS[-1] + 1, numPartitions=1)
+        examples = (
+            rated_texts(facts)
+            .select("rating", "resena_texto")
+            .union(every_rating.select("id", F.lit("")))
+            .withColumn("label", F.col("rating") - RATINGS[0])
+        )
+        bayes = NaiveBayes(
+            featuresCol="_features",
+            probabilityCol="_probability",
+            predictionCol="",
+            rawPredictionCol="",
+            smoothing=SMOOTHING,
+        )
+        return cls(bayes.fit(_with_features(examples, "resena_texto", n_features)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
-        """The model that ``train`` saved in the folder."""
-        schema = ", ".join(["feature string", *(f"{name} long" for name in _EVIDENCE)])
-        return cls(spark.read.schema(schema).parquet(folder))
+    def load(cls, folder: str) -> "RatingModel":
+        """The model that was saved in the folder."""
+        return cls(NaiveBayesModel.load(folder))
+
+    def save(self, folder: str) -> None:
+        """Save the model into a new folder."""
+        self._bayes.save(folder)
 
-    def classify(self, rows: DataFrame, text: str, key: str) -> DataFrame:
-        """Add the likeliest ``sentimiento_etiqueta`` and its ``confidence``; NEU and null if blank."""
+    def classify(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the likeliest ``sentimiento_etiqueta`` and its ``confidence``, null without text."""
         options = [
             F.struct(_chance_of(ratings).alias("chance"), F.lit(label).alias("label"))
             for label, ratings in RATINGS_OF_LABEL.items()
@@ -107,14 +95,13 @@ class RatingModel:
             "sentimiento_etiqueta": F.coalesce(best["label"], F.lit("NEU")),
             "confidence": F.round(best["chance"], 12),
         }
-        return self._with_chances(rows, text, key).withColumns(verdict).drop("_chances")
+        return self._with_chances(rows, text).withColumns(verdict).drop("_chances")
 
-    def predict(self, rows: DataFrame, text: str, key: str) -> DataFrame:
-        """Add the expected rating as ``predicted``; the neutral one for a blank text."""
+    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the expected rating as ``predicted``."""
         expected = sum(rating * _chance_of([rating]) for rating in RATINGS)
         predicted = F.coalesce(F.round(expected, 12), F.lit(NEUTRAL_RATING))
-        rated = self._with_chances(rows, text, key).withColumn("predicted", predicted)
-        return rated.drop("_chances")
+        return self._with_chances(rows, text).withColumn("predicted", predicted).drop("_chances")
 
     def enrich(self, rows: DataFrame, text: str, key: str) -> DataFrame:
         """An ``Enricher`` that needs no word tables.
@@ -124,21 +111,14 @@ class RatingModel:
         """
         stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
         words = F.filter(word_tokens(F.col(text)), lambda word: ~word.isin(stop_words))
-        rated = self.predict(rows, text, key).withColumn("comentario_procesado", join_terms(words))
+        rated = self.predict(rows, text).withColumn("comentario_procesado", join_terms(words))
         return with_score(rated, (F.col("predicted") - NEUTRAL_RATING) / 2).drop("predicted")
 
-    def _with_chances(self, rows: DataFrame, text: str, key: str) -> DataFrame:
+    def _with_chances(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``_chances``, the probability of each rating; null where there is no text."""
-        features = _feature_rows(rows.where(has_text(F.col(text))), text, key)
-        chances = (
-            lookup(features, self.evidence, "feature", key)
-            .groupBy(key)
-            .agg(F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in _EVIDENCE)).alias("sums"))
-            .withColumn("odds", F.transform("sums", lambda x: F.exp((x - F.array_max("sums")) / _UNIT)))
-            .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
-            .select(key, F.transform("odds", lambda x: x / F.col("total")).alias("_chances"))
-        )
-        return rows.join(chances, key, "left").select(*rows.columns, "_chances")
+        scored = self._bayes.transform(_with_features(rows, text, self._bayes.numFeatures))
+        chances = F.when(has_text(F.col(text)), vector_to_array("_probability"))
+        return compute_once(scored, {"_chances": chances}).select(*rows.columns, "_chances")
 
 
 def _chance_of(ratings: Sequence[int]) -> Column:

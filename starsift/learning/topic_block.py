@@ -19,6 +19,8 @@ BACKGROUND = 0.3
 INFERENCE_STEPS = 15
 START_ATTEMPTS = 4
 START_STEPS = 40
+# The starting point comes from this many documents. Every pass after it reads all of them.
+START_DOCUMENTS = 2_000
 
 # Columns of the model: a term's expected uses in each topic, and those of all terms together.
 USES = [f"uses_{topic}" for topic in range(N_TOPICS)]
@@ -46,18 +48,23 @@ class Block(NamedTuple):
         ids = reviews["id_resena_sk"].to_numpy()[kept]
         return cls(ids, starts, document, terms.drop_null().to_numpy(), len(vocabulary))
 
-    def infer(
-        self, weights: np.ndarray, steps: int = INFERENCE_STEPS, shares: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def thinned(self, size: int) -> "Block":
+        """At most ``size`` of the documents, evenly spaced."""
+        step = -(-len(self.ids) // size)
+        kept = self.document % step == 0
+        _, starts, document = np.unique(self.document[kept], return_index=True, return_inverse=True)
+        return Block(self.ids[::step], starts, document, self.term[kept], self.n_terms)
+
+    def infer(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given term weights per topic: each document's unnormalised shares, each term's uses.
 
         All three arrays have a row per topic.
         """
-        likelihood = weights[:, self.term]
-        if shares is None:
-            shares = np.ones((N_TOPICS, len(self.ids)))
-        for _ in range(steps):
-            assignment = likelihood * _exp_digamma(shares)[:, self.document]
+        likelihood = weights.take(self.term, axis=1)
+        shares = np.ones((N_TOPICS, len(self.ids)))
+        for _ in range(INFERENCE_STEPS):
+            assignment = _exp_digamma(shares).take(self.document, axis=1)
+            assignment *= likelihood
             assignment /= assignment.sum(axis=0)
             shares = SHARE_PRIOR + np.add.reduceat(assignment, self.starts, axis=1)
         return shares, self._uses(assignment)
@@ -69,9 +76,9 @@ class Block(NamedTuple):
         for _ in range(START_ATTEMPTS):
             membership = random.dirichlet(np.ones(N_TOPICS), len(self.ids)).T
             for step in range(START_STEPS):
-                uses = self._uses(membership[:, self.document])
+                uses = self._uses(membership.take(self.document, axis=1))
                 weights = _weights(uses, uses.sum(axis=1, keepdims=True))
-                fit = np.add.reduceat(np.log(weights)[:, self.term], self.starts, axis=1)
+                fit = np.add.reduceat(np.log(weights).take(self.term, axis=1), self.starts, axis=1)
                 # Memberships harden slowly, which avoids freezing the random start.
                 membership = np.exp((fit - fit.max(axis=0)) * min(1, 0.3 + step / START_STEPS))
                 membership /= membership.sum(axis=0)

@@ -20,8 +20,17 @@ from pyspark.sql.types import StructType
 from starsift.functions.measures import mean, totals
 from starsift.functions.text import split_terms
 from starsift.learning import topic_block
-from starsift.learning.topic_block import BACKGROUND, N_TOPICS, SIZES, USES, Block, weights_of
+from starsift.learning.topic_block import (
+    BACKGROUND,
+    N_TOPICS,
+    SIZES,
+    START_DOCUMENTS,
+    USES,
+    Block,
+    weights_of,
+)
 from starsift.operators.joins import lookup
+from starsift.operators.sizing import spread_groups
 from starsift.operators.vocabulary import MIN_REVIEWS
 from starsift.sources.scratch import stage
 
@@ -58,11 +67,13 @@ class TopicModel:
         terms = stage(_vocabulary_by_block(blocked))
 
         def start(block: Block, _: pa.Table) -> np.ndarray:
-            return block.starting_uses(seed)
+            return block.thinned(START_DOCUMENTS).starting_uses(seed)
 
         # All blocks must mean the same by a topic's number, so one block proposes the start.
-        first = F.col("block") == 0
-        model = cls(blocked, terms, stage(_count(blocked.where(first), terms.where(first), start)))
+        first = terms.groupBy("categoria").agg(F.min("block").alias("block"))
+        first_reviews = lookup(blocked, first, _BLOCK, "id_resena_sk", "left_semi")
+        first_terms = lookup(terms, first, _BLOCK, "term", "left_semi")
+        model = cls(blocked, terms, stage(_count(first_reviews, first_terms, start)))
         for _ in range(max(passes, 1)):
             model = model._refined()
         return model
@@ -169,7 +180,7 @@ def _per_block(
         return pa.table(work(block_reviews, block_terms)).cast(arrow_schema)
 
     # Renaming in place sets the columns of the two sides apart where they share an origin.
-    terms = terms.toDF(*terms.columns)
+    reviews, terms = (spread_groups(side.toDF(*side.columns), *_BLOCK) for side in (reviews, terms))
     return reviews.groupBy(*_BLOCK).cogroup(terms.groupBy(*_BLOCK)).applyInArrow(run, schema)
 
 
@@ -185,7 +196,7 @@ def heaviest_terms(weights: DataFrame, count: int = 8) -> DataFrame:
     )
 
 
-def topic_sentiment(model: TopicModel, facts: DataFrame) -> DataFrame:
+def topic_sentiment(weights: DataFrame, mixtures: DataFrame, facts: DataFrame) -> DataFrame:
     """Per category and topic: its reviews, their mean valid rating and their mean stored score.
 
     A review counts for its main topic.
@@ -193,11 +204,10 @@ def topic_sentiment(model: TopicModel, facts: DataFrame) -> DataFrame:
     valid_rating = F.when(F.col("rating").between(1, 5), F.col("rating")).alias("rating")
     opinions = facts.select("id_resena_sk", valid_rating, "sentimiento_score")
     return (
-        model.mixtures()
-        .join(opinions, "id_resena_sk")
+        mixtures.join(opinions, "id_resena_sk")
         .groupBy("categoria", F.col("main_topic").alias("topic"))
         .agg(*totals("rating", "sentimiento_score"))
-        .join(heaviest_terms(model.weights()), ["categoria", "topic"])
+        .join(heaviest_terms(weights), ["categoria", "topic"])
         .select(
             "categoria",
             "topic",

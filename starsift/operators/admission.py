@@ -15,6 +15,7 @@ from starsift.functions.parsing import (
     saturating_decimal,
 )
 from starsift.functions.text import trim
+from starsift.operators.columns import compute_once
 from starsift.schemas import MONEY, STAGED_MONEY
 
 ID_FIELDS = ("id_registro", "id_producto", "id_usuario")
@@ -56,16 +57,18 @@ CONSTRAINTS = (
 )
 
 
-def business_key(source_id: Column) -> Column:
-    """The id without outer white space, or null if it is missing. Case is kept."""
-    return F.get(F.array_except(F.array(trim(source_id)), F.lit(list(MISSING_IDS))), 0)
+def with_business_keys(records: DataFrame, *id_fields: str) -> DataFrame:
+    """Add each id without its outer white space as ``<id>_bk``; null if it is missing."""
+    trimmed = {f"{name}_bk": trim(F.col(name)) for name in id_fields}
+    present = {key: F.when(~F.col(key).isin(*MISSING_IDS), F.col(key)) for key in trimmed}
+    return compute_once(records, trimmed).withColumns(present)
 
 
 def standardize(staged: DataFrame) -> DataFrame:
     """Add the three business keys, the publication time ``published`` and its day ``fecha``."""
-    keys = {key: business_key(F.col(name)) for key, name in zip(BUSINESS_KEYS, ID_FIELDS)}
     published = parse_iso_timestamp(F.col("fecha_publicacion"))
-    return staged.withColumns({**keys, "published": published, "fecha": published.cast("date")})
+    times = {"published": published, "fecha": published.cast("date")}
+    return with_business_keys(staged, *ID_FIELDS).withColumns(times)
 
 
 def lacks_key() -> Column:

@@ -1,7 +1,7 @@
 """Typing raw records, dropping repeats and voiding implausible values."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,12 @@ ANOMALY_KINDS = (
 
 @dataclass(frozen=True)
 class Rules:
-    """What is plausible in a typed record (bounds included), and what stands in for a gap."""
+    """What is plausible in a typed record (bounds included), and what stands in for a gap.
 
-    today: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
+    Without ``today`` the clock is read for each use, so a stream that runs for days keeps up.
+    """
+
+    today: date | None = None
     earliest_date: date = date(2000, 1, 1)
     min_price: int = 0
     min_rating: int = 1
@@ -35,6 +38,11 @@ class Rules:
     default_rating: float = 3.0
     default_text: str = "Sin comentarios"
 
+    @property
+    def latest_date(self) -> date:
+        """The last day that is not in the future."""
+        return self.today or datetime.now(timezone.utc).date()
+
     def negative_price(self) -> Column:
         """Whether the price is too low. Like the other tests it gives null for a null value."""
         return F.col("precio") < self.min_price
@@ -45,13 +53,13 @@ class Rules:
 
     def implausible_date(self, today: Column | None = None) -> Column:
         """Whether the date is too early or in the future, as seen from ``today`` if given."""
-        latest = self.today if today is None else today
+        latest = self.latest_date if today is None else today
         return ~F.col("fecha_publicacion").between(self.earliest_date, latest)
 
     def anomalies(self) -> dict[str, Column]:
         """For each kind of anomaly, whether the record shows it; never null."""
         tests = (
-            F.col("fecha_publicacion") > self.today,
+            F.col("fecha_publicacion") > self.latest_date,
             F.col("fecha_publicacion") < self.earliest_date,
             self.rating_out_of_range(),
             self.negative_price(),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starsift.functions.measures import sum_or_zero
 from starsift.operators.cleaning import Rules, digest_texts
 from starsift.operators.facts import DIMENSIONS, dimensions_of
+from starsift.operators.joins import narrowed_to
+from starsift.sources.scratch import stage
 from starsift.sources.tables import Star
 
 _FACT_KEYS = ("id_resena_sk", "id_registro_bk")
@@ -23,6 +25,14 @@ class ConstraintViolation(RuntimeError):
     """Rows break a required, unique or foreign key of the star."""
 
 
+class DuplicateReviews(ConstraintViolation):
+    """A strict load was refused. ``conflicts`` holds the rows of ``conflicting_review_ids``."""
+
+    def __init__(self, message: str, conflicts: DataFrame):
+        super().__init__(message)
+        self.conflicts = conflicts
+
+
 def audit_star(star: Star, rules: Rules) -> DataFrame:
     """One row per check of the stored star, with ``rows_checked`` and ``violations``.
 
@@ -50,7 +60,8 @@ def audit_star(star: Star, rules: Rules) -> DataFrame:
 def audit_new_facts(facts: DataFrame, star: Star) -> DataFrame:
     """The checks that facts must pass to be added: required, unique and foreign keys."""
     uses = [_key_uses(facts, _FACT_KEYS, _FOREIGN_KEYS)]
-    uses += [_key_uses(members, [dimension.key]) for dimension, members in dimensions_of(star)]
+    for (_, key, _), members in dimensions_of(star):
+        uses.append(_key_uses(narrowed_to(facts, members.select(key), key), [key]))
     checks = {**_required(_REQUIRED_KEYS), **_unique(_FACT_KEYS), **_foreign(_FOREIGN_KEYS)}
     return _evaluate(_count_per_value(uses), checks)
 
@@ -70,7 +81,7 @@ def conflicting_review_ids(accepted: DataFrame, facts: DataFrame) -> DataFrame:
     means a harmless copy, more an edit.
     """
     key = "id_registro_bk"
-    stored = facts.select(key).distinct().withColumn("already_loaded", F.lit(True))
+    stored = narrowed_to(accepted, facts.select(key), key).distinct()
     return (
         digest_texts(accepted)
         .groupBy(key, "precio", "rating", "resena")
@@ -81,19 +92,21 @@ def conflicting_review_ids(accepted: DataFrame, facts: DataFrame) -> DataFrame:
             F.min("linea").alias("first_linea"),
             F.count("*").alias("n_versions"),
         )
-        .join(stored, key, "left")
+        .join(stored.withColumn("already_loaded", F.lit(True)), key, "left")
         .fillna(False, ["already_loaded"])
         .where((F.col("n_rows") > 1) | F.col("already_loaded"))
     )
 
 
-def require_no_conflicts(conflicts: DataFrame) -> None:
-    """Raise ``ConstraintViolation`` if ``conflicting_review_ids`` found any."""
+def require_new_review_ids(accepted: DataFrame, facts: DataFrame) -> None:
+    """Raise ``DuplicateReviews`` unless every record has a review id of its own, not yet stored."""
+    conflicts = stage(conflicting_review_ids(accepted, facts))
     count, example = conflicts.agg(F.count("*"), F.min("id_registro_bk")).first()
     if count:
-        raise ConstraintViolation(
+        raise DuplicateReviews(
             f"Strict load refused: {count} review ids are repeated or already stored, "
-            f"such as {example!r}. A load that is not strict skips them."
+            f"such as {example!r}. A load that is not strict skips them.",
+            conflicts,
         )
 
 

@@ -1,20 +1,16 @@
-"""The word tables merged into one, and the lookup of a review's tokens in it."""
+"""The word tables merged into one, so that a token is looked up once."""
 
-import json
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup
-from starsift.sources.scratch import stage
+from starsift.operators.terms import MAX_INLINE_TERMS, TermTable
+from starsift.sources.tables import read_table
 
 # After one of these words a review says what it really means.
 CONTRAST_WORDS = ("pero",)
 
-MAX_INLINE_TERMS = 20_000
-
 # What can be known about a term. A stop word has an empty lemma.
 _ENTRY = {
     "lemma": "string",
@@ -25,94 +21,44 @@ _ENTRY = {
 }
 
 
-class Dictionary:
-    """One entry per term of the given word tables, any of which may be left out.
-
-    Up to ``max_inline_terms`` entries travel with the query plan as a hash table, and a lookup is
-    a plain projection: texts are neither exploded nor shuffled. A larger dictionary stays a table,
-    which the tokens are joined with.
-    """
-
-    def __init__(
-        self,
-        lemmas: DataFrame | None = None,
-        stopwords: DataFrame | None = None,
-        lexicon: DataFrame | None = None,
-        modifiers: DataFrame | None = None,
-        contrast_words: Sequence[str] = CONTRAST_WORDS,
-        max_inline_terms: int = MAX_INLINE_TERMS,
-    ):
-        entries = _merge(lemmas, stopwords, lexicon, modifiers, contrast_words)
-        hashed = entries.select(F.hash("term"), "term", "entry")
-        probe = hashed.limit(max_inline_terms + 1).collect()
-        if len(probe) <= max_inline_terms:
-            self._n_buckets = len(probe) // 2 + 1
-            self._buckets, self._table = _hash_table(probe, self._n_buckets), None
-        else:
-            self._buckets, self._table = None, stage(entries)
-
-    def annotate(self, rows: DataFrame, key: str, terms: Column, name: str) -> DataFrame:
-        """Add the array ``name`` with the entry of each of the ``terms``, null for unknown ones.
-
-        ``key`` is a unique column of the rows.
-        """
-        if self._table is None:
-            return rows.withColumn(name, F.transform(terms, self._inline_entry))
-        tokens = rows.select(key, F.posexplode(terms).alias("place", "term"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))
-        entries = (
-            lookup(tokens, self._table, "term", [key, "place"])
-            .groupBy(key)
-            .agg(in_order["entry"].alias(name))
-        )
-        return rows.join(entries, key, "left").select(*rows.columns, name)
+def read_dictionary(spark: SparkSession, folder: str, *names: str) -> TermTable:
+    """The dictionary of the named word tables, which the folder keeps as ``<name>.parquet``."""
+    return build_dictionary(**{name: read_table(spark, folder, name) for name in names})
 
-    def _inline_entry(self, term: Column) -> Column:
-        return F.try_element_at(self._buckets[F.pmod(F.hash(term), self._n_buckets)], term)
 
+def build_dictionary(
+    lemmas: DataFrame | None = None,
+    stopwords: DataFrame | None = None,
+    lexicon: DataFrame | None = None,
+    modifiers: DataFrame | None = None,
+    contrast_words: Sequence[str] = CONTRAST_WORDS,
+    max_inline_terms: int = MAX_INLINE_TERMS,
+) -> TermTable:
+    """One entry per term of the given word tables, any of which may be left out.
 
-def _merge(
-    lemmas: DataFrame | None,
-    stopwords: DataFrame | None,
-    lexicon: DataFrame | None,
-    modifiers: DataFrame | None,
-    contrast_words: Sequence[str],
-) -> DataFrame:
-    """``term`` and ``entry``. Being a stop word overrides a lemma, being a booster a valence."""
+    Being a stop word overrides a lemma, and being a booster a valence.
+    """
+    modifies = ["term", "if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"]
     selections = [
         (lemmas, ["form AS term", "lemma"]),
         (stopwords, ["term", "'' AS lemma"]),
         (lexicon, ["term", "valence"]),
-        (
-            modifiers,
-            ["term", "if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"],
-        ),
+        (modifiers, modifies),
     ]
     parts = [table.selectExpr(*columns) for table, columns in selections if table is not None]
     if not parts:
         raise ValueError("A dictionary needs at least one word table")
+
     unknown = {name: F.lit(None).cast(data_type) for name, data_type in _ENTRY.items()}
-    contrasts = (
-        parts[0]
-        .sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(contrast_words)).cast("array<string>")).alias("term"))
-        .withColumns({**unknown, "contrasts": F.lit(True)})
-    )
-    return (
-        reduce(lambda all, part: all.unionByName(part, allowMissingColumns=True), parts, contrasts)
-        .groupBy("term")
+    contrast = F.explode(F.lit(list(contrast_words)).cast("array<string>")).alias("term")
+    terms = parts[0].sparkSession.range(1, numPartitions=1).select(contrast)
+    terms = terms.withColumns({**unknown, "contrasts": F.lit(True)})
+    for part in parts:
+        terms = terms.unionByName(part, allowMissingColumns=True)
+    entries = (
+        terms.groupBy("term")
         .agg(*(F.min(name).cast(data_type).alias(name) for name, data_type in _ENTRY.items()))
         .withColumn("valence", F.when(F.col("boost").isNull(), F.col("valence")))
         .select("term", F.struct(*_ENTRY).alias("entry"))
     )
-
-
-def _hash_table(entries: list[Row], n_buckets: int) -> Column:
-    """A constant array of small maps. Spark searches a map key by key, so one big map is slow."""
-    buckets: list[dict] = [{} for _ in range(n_buckets)]
-    for term_hash, term, entry in entries:
-        known = {name: value for name, value in entry.asDict().items() if value is not None}
-        buckets[term_hash % n_buckets][term] = known
-    fields = ", ".join(f"{name}: {data_type}" for name, data_type in _ENTRY.items())
-    as_json = json.dumps(buckets, default=float)
-    return F.from_json(F.lit(as_json), f"array<map<string, struct<{fields}>>>")
+    return TermTable(entries, max_inline_terms)

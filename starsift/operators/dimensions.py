@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import calendar_attributes
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, narrowed_to
 from starsift.operators.medians import median_prices
 from starsift.operators.ordering import first_per_key, number_rows
 
 
 def next_key(table: DataFrame, key: str) -> int:
     """The surrogate key after the highest stored one. Gaps below that are never reused."""
-    return (table.agg(F.max(key)).first()[0] or 0) + 1
+    highest = table.select(key).orderBy(F.desc(key)).first()
+    return highest[key] + 1 if highest else 1
+
+
+def first_of_unknown(
+    records: DataFrame, table: DataFrame, key: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """One record for each business key that a table lacks: the first in ``order``, if given."""
+    firsts = first_per_key(records, key, order) if order else records.select(key).distinct()
+    return firsts.join(narrowed_to(records, table.select(key), key), key, "left_anti")
 
 
 def new_days(accepted: DataFrame, days: DataFrame) -> DataFrame:
     """The calendar rows of the publication days that are not stored yet."""
-    unknown = accepted.select("fecha").distinct().dropna().join(days, "fecha", "left_anti")
+    unknown = first_of_unknown(accepted, days, "fecha").dropna()
     return unknown.select(*calendar_attributes(F.col("fecha")))
 
 
 def new_users(accepted: DataFrame, users: DataFrame) -> DataFrame:
     """The users that are not stored yet, with the next surrogate keys."""
-    unknown = accepted.select("id_usuario_bk").distinct().join(users, "id_usuario_bk", "left_anti")
+    unknown = first_of_unknown(accepted, users, "id_usuario_bk")
     first_key = next_key(users, "id_usuario_sk")
     return number_rows(unknown, ["id_usuario_bk"], "id_usuario_sk", first_key)
 
@@ -38,8 +47,8 @@ def new_products(
     median of all its prices.
     """
     key = "id_producto_bk"
-    firsts = first_per_key(accepted.select(key, "nombre_producto", "categoria", *order), key, order)
-    unknown = firsts.drop(*order).join(products, key, "left_anti")
+    described = accepted.select(key, "nombre_producto", "categoria", *order)
+    unknown = first_of_unknown(described, products, key, order).drop(*order)
     numbered = number_rows(unknown, [key], "id_producto_sk", next_key(products, "id_producto_sk"))
     prices = accepted.select(key, "precio", *order)
     medians = median_prices(lookup(prices, numbered.select(key), key, order, "left_semi"), key)

@@ -1,6 +1,7 @@
 """Adding processed text, sentiment score and label to rows, beside their untouched original."""
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import sentiment_label, sentiment_score
 from starsift.functions.text import has_text, join_terms, lower_each, sentiment_tokens, word_tokens
-from starsift.operators.dictionary import Dictionary
+from starsift.operators.sizing import use_all_cores
+from starsift.operators.terms import TermTable
 from starsift.schemas import ENRICHMENT, SCORE
 
 # Takes rows and the names of their text column and of a unique one; sets the enrichment columns.
@@ -17,7 +19,7 @@ Enricher = Callable[[DataFrame, str, str], DataFrame]
 TextModel = Callable[[list[str]], list[tuple[str, float]]]
 
 
-def lemmatize(rows: DataFrame, dictionary: Dictionary, text: str, key: str) -> DataFrame:
+def lemmatize(rows: DataFrame, dictionary: TermTable, text: str, key: str) -> DataFrame:
     """Set ``comentario_procesado`` to the text's lemmas, without stop words and very short ones.
 
     An unknown form is its own lemma. The result is null if nothing is left.
@@ -29,16 +31,20 @@ def lemmatize(rows: DataFrame, dictionary: Dictionary, text: str, key: str) -> D
     return processed.drop("_tokens", "_entries")
 
 
-def score_sentiment(rows: DataFrame, dictionary: Dictionary, text: str, key: str) -> DataFrame:
+def score_sentiment(rows: DataFrame, dictionary: TermTable, text: str, key: str) -> DataFrame:
     """Set the sentiment score and label from the original text.
 
     The processed text would not do: it has lost capitals, negations and punctuation.
     """
-    tokens = F.col("_tokens")
     tokenized = rows.withColumn("_tokens", sentiment_tokens(F.col(text)))
-    annotated = dictionary.annotate(tokenized, key, lower_each(tokens), "_entries")
-    score = sentiment_score(F.col(text), tokens, F.col("_entries"))
-    return with_score(annotated, score).drop("_tokens", "_entries")
+    annotated = dictionary.annotate(tokenized, key, lower_each(F.col("_tokens")), "_entries")
+    return with_score(annotated, _score_of(text)).drop("_tokens", "_entries")
+
+
+@cache
+def _score_of(text: str) -> Column:
+    """This expression takes half a second to build, which a stream would spend on every batch."""
+    return sentiment_score(F.col(text), F.col("_tokens"), F.col("_entries"))
 
 
 def with_score(rows: DataFrame, score: Column) -> DataFrame:
@@ -47,7 +53,7 @@ def with_score(rows: DataFrame, score: Column) -> DataFrame:
     return scored.withColumn("sentimiento_etiqueta", sentiment_label(F.col("sentimiento_score")))
 
 
-def dictionary_enricher(dictionary: Dictionary) -> Enricher:
+def dictionary_enricher(dictionary: TermTable) -> Enricher:
     """Enrich by the word tables."""
 
     def enrich(rows: DataFrame, text: str, key: str) -> DataFrame:
@@ -81,14 +87,13 @@ def python_model_enricher(load_model: Callable[[], TextModel]) -> Enricher:
 
 
 def enrich_where(facts: DataFrame, chosen: Column, enricher: Enricher) -> DataFrame:
-    """Enrich the chosen facts and pass the others through, all in one pass and in their order."""
-    marked = facts.withColumns(
-        {
-            "_text": F.when(chosen, F.col("resena_texto")),
-            "_stored": F.when(~chosen, F.struct(*ENRICHMENT.names)),
-        }
-    )
-    return _prefer(enricher(marked, "_text", "id_resena_sk"), "_stored").select(*facts.columns)
+    """Enrich the chosen facts and pass the others through. ``chosen`` must never be null.
+
+    The two kinds end up in different files. Facts whose text reduces to nothing stay pending for
+    good, and would otherwise make every later run rewrite the settled facts around them.
+    """
+    enriched = enricher(use_all_cores(facts.where(chosen)), "resena_texto", "id_resena_sk")
+    return enriched.select(*facts.columns).union(facts.where(~chosen))
 
 
 def newest_outputs(outputs: DataFrame) -> DataFrame:
@@ -98,19 +103,16 @@ def newest_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def apply_outputs(facts: DataFrame, newest: DataFrame) -> DataFrame:
-    """Overwrite the enrichment of the facts that have an output; empty text is stored as null."""
+    """Overwrite the enrichment of the facts that have an output, also with null.
+
+    Empty text is stored as null.
+    """
+    output = F.col("_output")
     updates = newest.replace("", None, "comentario_procesado").select(
         "id_resena_sk", F.struct(*ENRICHMENT.names).alias("_output")
     )
-    return _prefer(facts.join(updates, "id_resena_sk", "left"), "_output").select(*facts.columns)
-
-
-def _prefer(rows: DataFrame, struct: str) -> DataFrame:
-    """Where the struct is present, take all three enrichment values from it, nulls included."""
-    values = F.col(struct)
-    return rows.withColumns(
-        {
-            name: F.when(values.isNotNull(), values[name]).otherwise(F.col(name))
-            for name in ENRICHMENT.names
-        }
-    )
+    values = {
+        name: F.when(output.isNotNull(), output[name]).otherwise(F.col(name))
+        for name in ENRICHMENT.names
+    }
+    return facts.join(updates, "id_resena_sk", "left").withColumns(values).select(*facts.columns)

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.dimensions import next_key
+from starsift.operators.dimensions import first_of_unknown, next_key
 from starsift.operators.joins import lookup
-from starsift.operators.ordering import first_per_key, number_rows
+from starsift.operators.ordering import number_rows
 from starsift.schemas import MONEY
 from starsift.sources.tables import Star
 
@@ -39,41 +39,34 @@ def resolve_keys(records: DataFrame, star: Star, row_key: str = "linea") -> Data
     Files don't enforce unique business keys. Should one be stored twice, its lower surrogate key
     wins, so that no record is doubled.
     """
+    resolved = records
     for (_, key, business_key), members in dimensions_of(star):
         keys = members.groupBy(business_key).agg(F.min(key).alias(key))
-        records = lookup(records, keys, business_key, row_key)
-    return records
+        resolved = lookup(resolved, keys, business_key, row_key, origin=records)
+    return resolved
 
 
-def unknown_reviews(accepted: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first record in ``order`` of each review id that is not stored yet."""
-    firsts = first_per_key(accepted, "id_registro_bk", order)
-    return firsts.join(facts, "id_registro_bk", "left_anti")
+def new_reviews(
+    accepted: DataFrame, facts: DataFrame, order: Sequence[str] = ("linea",)
+) -> DataFrame:
+    """The first record of each review id that is not stored yet, with its ``id_resena_sk``.
 
-
-def allocate_keys(reviews: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``id_resena_sk``: gapless along ``order``, continuing after the stored facts."""
-    return number_rows(reviews, order, "id_resena_sk", next_key(facts, "id_resena_sk"))
+    The keys follow ``order`` without gaps, and continue after the stored facts.
+    """
+    unknown = first_of_unknown(accepted, facts, "id_registro_bk", order)
+    return number_rows(unknown, order, "id_resena_sk", next_key(facts, "id_resena_sk"))
 
 
-def new_facts(accepted: DataFrame, star: Star, order: Sequence[str] = ("linea",)) -> DataFrame:
-    """The facts that records add to a star whose dimensions already cover them.
+def as_facts(reviews: DataFrame, staged: DataFrame, star: Star, order: Sequence[str]) -> DataFrame:
+    """Turn ``new_reviews`` into facts of a star whose dimensions already cover them.
 
-    The ``order`` columns are kept, to tell which record a fact came from. Keys are given last,
-    which leaves the rows sorted by key: a later update of a key range then touches few files.
+    Texts are most of a delivery's bytes. They sit out the shuffles that settle the keys, and are
+    fetched from the ``staged`` records last, by their place in ``order``.
     """
-    values = accepted.select(
-        "id_registro_bk",
-        *(dimension.business_key for dimension in DIMENSIONS),
-        F.col("precio").cast(MONEY),
-        F.round("rating").try_cast("int").alias("rating"),
-        F.col("resena").alias("resena_texto"),
-        "anomaly_type",
-        *order,
-    )
-    resolved = resolve_keys(unknown_reviews(values, star.facts, order), star, "id_registro_bk")
-    keyed = resolved.drop(*(dimension.business_key for dimension in DIMENSIONS))
-    return allocate_keys(keyed, star.facts, order)
+    texts = staged.select(*order, F.col("resena").alias("resena_texto"))
+    measures = {"precio": F.col("precio").cast(MONEY), "rating": F.round("rating").try_cast("int")}
+    keyed = resolve_keys(reviews, star, "id_resena_sk").withColumns(measures)
+    return keyed.join(texts, list(order))
 
 
 def with_attributes(star: Star, *columns: str, required: Sequence[str] = ()) -> DataFrame:
@@ -87,5 +80,5 @@ def with_attributes(star: Star, *columns: str, required: Sequence[str] = ()) ->
         wanted = [name for name in columns if name in members.columns and name not in rows.columns]
         if wanted:
             how = "inner" if key in required else "left"
-            rows = lookup(rows, members.select(key, *wanted), key, "id_resena_sk", how)
+            rows = lookup(rows, members.select(key, *wanted), key, "id_resena_sk", how, star.facts)
     return rows.select(*columns)

@@ -17,17 +17,6 @@ from starsift.sources.scratch import stage
 _CATEGORY = ["file_id", "categoria"]
 
 
-class FillValues(NamedTuple):
-    """The medians with which gaps are filled.
-
-    ``by_category`` has ``n_prices``, ``n_missing`` and ``category_median`` per file and category;
-    ``by_file`` has ``overall_median`` and ``median_date``.
-    """
-
-    by_category: DataFrame
-    by_file: DataFrame
-
-
 class StoredPrices(NamedTuple):
     """Median prices of the warehouse: a ``category_median`` per category, and the overall one."""
 
@@ -37,50 +26,53 @@ class StoredPrices(NamedTuple):
 
 def as_one_file(records: DataFrame) -> DataFrame:
     """Give all records the same ``file_id``, so that they share their medians."""
-    return records.withColumn("file_id", F.lit(0))
+    return records.withColumn("file_id", F.lit(0).cast("long"))
 
 
-def compute_fill_values(voided: DataFrame) -> FillValues:
+def compute_fill_values(voided: DataFrame) -> DataFrame:
     """Exact medians of records whose implausible values are already null.
 
+    One row per file and category: ``n_prices``, ``n_missing`` and ``category_median`` (none for a
+    null category), and the file's ``overall_median`` and ``median_date``.
+
     The overall price is the median after missing prices took their category's. Instead of filling
     the rows first, each category's median joins the observed prices with the weight of its gaps.
     """
     price = F.col("precio")
     by_category = stage(
-        voided.where(F.col("categoria").isNotNull())
-        .groupBy(*_CATEGORY)
+        voided.groupBy(*_CATEGORY)
         .agg(F.count(price).alias("n_prices"), F.count_if(price.isNull()).alias("n_missing"))
         .join(exact_medians(voided, _CATEGORY, price), _CATEGORY, "left")
         .select(*_CATEGORY, "n_prices", "n_missing", F.col("median").alias("category_median"))
     )
     samples = (
-        voided.selectExpr("file_id", "'price' AS measure", "precio AS value", "1L AS weight")
-        .union(by_category.selectExpr("file_id", "'price'", "category_median", "n_missing"))
-        .union(voided.selectExpr("file_id", "'date'", "unix_date(fecha_publicacion)", "1L"))
+        voided.selectExpr("file_id", "true AS is_price", "precio AS value", "1L AS weight")
+        .union(by_category.selectExpr("file_id", "true", "category_median", "n_missing"))
+        .union(voided.selectExpr("file_id", "false", "unix_date(fecha_publicacion)", "1L"))
     )
     by_file = (
-        exact_medians(samples, ["file_id", "measure"], F.col("value"), F.col("weight"))
+        exact_medians(samples, ["file_id", "is_price"], F.col("value"), F.col("weight"))
         .groupBy("file_id")
         .agg(
-            F.expr("max(median) FILTER (WHERE measure = 'price')").alias("overall_median"),
-            F.expr("max(median) FILTER (WHERE measure = 'date')").alias("median_date"),
+            F.expr("max(median) FILTER (WHERE is_price)").alias("overall_median"),
+            F.expr("max(median) FILTER (WHERE NOT is_price)").alias("median_date"),
         )
         .withColumn("median_date", from_epoch_days(F.col("median_date")))
     )
-    return FillValues(by_category, stage(by_file))
+    return stage(lookup(by_category, by_file, "file_id", "categoria"))
 
 
-def fill_gaps(voided: DataFrame, fills: FillValues, rules: Rules) -> DataFrame:
+def fill_gaps(voided: DataFrame, fills: DataFrame, rules: Rules) -> DataFrame:
     """Fill prices and dates with their medians, ratings and texts with the rules' stand-ins."""
-    category_medians = fills.by_category.select(*_CATEGORY, "category_median")
-    filled = lookup(voided, category_medians, _CATEGORY, "linea")
-    filled = lookup(filled, fills.by_file, "file_id", "linea").withColumns(
+    # Within a struct, a null category matches a null category.
+    group = F.struct(*_CATEGORY).alias("_group")
+    price = F.coalesce("category_median", "overall_median").alias("median_price")
+    medians = fills.select(group, price, "median_date")
+    published = F.col("fecha_publicacion").cast("timestamp_ntz")
+    filled = lookup(voided.select("*", group), medians, "_group", "linea").withColumns(
         {
-            "precio": F.coalesce("precio", "category_median", "overall_median"),
-            "fecha_publicacion": F.coalesce(
-                F.col("fecha_publicacion").cast("timestamp_ntz"), "median_date"
-            ),
+            "precio": F.coalesce("precio", "median_price"),
+            "fecha_publicacion": F.coalesce(published, "median_date"),
         }
     )
     return _fill_stand_ins(filled, rules).select(*voided.columns)

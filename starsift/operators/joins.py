@@ -1,14 +1,17 @@
-"""The many-to-one join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and cheap when one side is small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import fits_broadcast
-from starsift.sources.scratch import checkpoint
+from starsift.operators.sizing import is_small
 
-ROWS_PER_SALT = 50_000
+Names = str | Sequence[str]
+
+ROWS_PER_SALT = 20_000
+# A hot key is never spread wider than this, which already reaches every task of a large cluster.
+MAX_SALTS = 100_000
 # The list of hot keys is broadcast, at 16 bytes each. A key that misses the list has less than
 # 1/100,000 of the rows, and is joined like any other.
 MAX_HOT_KEYS = 100_000
@@ -17,31 +20,37 @@ MAX_HOT_KEYS = 100_000
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
-    row_key: str | Sequence[str],
+    on: Names,
+    row_key: Names,
     how: str = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: left, inner, left_semi or left_anti.
 
-    A table of checked size is broadcast. Otherwise the rows of each hot key are spread over as
-    many salts as they need, and the table's row is repeated for each. The salt is a hash of
+    A small table is broadcast, and few rows first pick their keys out of a large one. Otherwise
+    the rows of each hot key are spread over as many salts as they need. The salt is a hash of
     ``row_key``, columns that tell the rows apart, so a retried task deals them out the same way.
+
+    In a chain of lookups, pass the rows as they were before the first as ``origin``: they are
+    then sized and counted there, without running the earlier joins again.
     """
-    keys = _as_list(on)
-    if fits_broadcast(table):
+    keys, origin = _as_list(on), rows if origin is None else origin
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    if is_small(origin):
+        return rows.join(narrowed_to(origin, table, keys), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key_hash")
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot_keys = (
+        origin.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     left = with_salts(rows).select(
@@ -53,5 +62,17 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _as_list(names: str | Sequence[str]) -> list[str]:
+def narrowed_to(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:
+    """A table that is as good as ``table`` for a join with ``rows``, and cheaper if they are few.
+
+    A delivery is usually tiny beside the warehouse. Broadcasting its keys filters a stored table
+    as it is read, where a left or anti join would shuffle all of it.
+    """
+    keys = rows.select(*_as_list(on))
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def _as_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)

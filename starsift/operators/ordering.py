@@ -1,12 +1,13 @@
 """First rows, row numbers and ranks without sorting a table or a group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
@@ -25,10 +26,10 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Add gapless numbers from ``start`` on, along an ``order`` without ties.
 
     The rows are sorted into ranges and counted off within each; adding the sizes of the earlier
-    ranges gives the number. The checkpoint pins rows to their ranges, whose sampled borders could
-    otherwise differ between the counting and the numbering. The result stays in order.
+    ranges gives the number. Staging pins the rows to their ranges, whose sampled borders could
+    otherwise differ between the counting and the numbering. One row per range is collected.
     """
-    ranged = checkpoint(
+    ranged = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
@@ -45,16 +46,24 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 def rank_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 1, however large a group is."""
     numbered = number_rows(rows, [group, *order], "_number")
-    firsts = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
+    firsts = stage(numbered.groupBy(group).agg(F.min("_number").alias("_first")))
     rank = F.col("_number") - F.col("_first") + 1
     return lookup(numbered, firsts, group, "_number").select(*rows.columns, rank.alias(name))
 
 
-def last_of_lowest(rows: DataFrame, column: str, count: int):
-    """The highest of the ``count`` lowest values of a unique column; None if there are none."""
-    values = rows.select(column)
+def last_of_lowest(rows: DataFrame, key: str, count: int) -> int | None:
+    """The highest of the ``count`` lowest keys; None if there are none."""
+    keys = rows.select(key)
     if count <= MAX_TOP_K:
-        lowest = values.orderBy(column).limit(count)
+        lowest = keys.orderBy(key).limit(count)
     else:
-        lowest = number_rows(values, [column], "_number").where(F.col("_number") <= count)
-    return lowest.agg(F.max(column)).first()[0]
+        lowest = number_rows(keys, [key], "_number").where(F.col("_number") <= count)
+    return lowest.agg(F.max(key)).first()[0]
+
+
+def portion_ends(rows: DataFrame, key: str, portions: int) -> list[int]:
+    """The last key of each portion, if the rows are cut by key into equal ones, rounding up."""
+    numbered, number = number_rows(rows.select(key), [key], "_number"), F.col("_number")
+    count = numbered.count()
+    is_end = (number % max(math.ceil(count / portions), 1) == 0) | (number == count)
+    return sorted(row[key] for row in numbered.where(is_end).collect())

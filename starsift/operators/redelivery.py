@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import epoch_micros
-from starsift.operators.admission import business_key
+from starsift.operators.admission import with_business_keys
 from starsift.operators.joins import lookup
 from starsift.sources.scratch import checkpoint
 
@@ -20,7 +20,7 @@ ARRIVALS_PER_SWEEP = 1_000
 
 def arrivals_of(raw: DataFrame) -> DataFrame:
     """Position, business key and arrival time of the raw records that have a review id."""
-    return raw.select("linea", business_key(F.col("id_registro")).alias(KEY), "recibido").dropna()
+    return with_business_keys(raw, "id_registro").select("linea", KEY, "recibido").dropna()
 
 
 def let_through(arrivals: DataFrame, remembered: DataFrame, quiet_time: timedelta) -> DataFrame:

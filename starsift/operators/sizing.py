@@ -1,45 +1,46 @@
 """Size checks that choose between a plan for small inputs and one for any size.
 
-"Small" means no larger than ``spark.sql.autoBroadcastJoinThreshold``, the cluster's own statement
-of what one task can hold. Setting it to -1 sends every operator down its large-scale path.
+They go by Spark's estimate, which comes from the sizes of the files and costs no job. It is far too
+high for joined or aggregated rows, so ``stage`` those first if they are likely to be small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import math
 
+from pyspark.sql import DataFrame
 
-def _small_bytes(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+# Costly work on each row deserves a task for every so many bytes of input.
+MIN_BYTES_PER_TASK = 16 * 2**10
+# With more than this per core, the files' own splits deal out the work evenly.
+EVEN_BYTES_PER_CORE = 64 * 2**20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate, which comes from the sizes of the files, is small. Runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _small_bytes(rows.sparkSession)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small, by Spark's estimate or, failing that, by measuring its rows.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Estimates of aggregated or joined data are far too high, so a "no" from them is not final.
+    That setting is the cluster's own statement of what one task can hold. At -1 it sends every
+    operator down its large-scale path.
     """
-    limit = _small_bytes(table.sparkSession)
-    if limit < 0:
-        return False
-    if is_small(table):
-        return True
-    fixed_bytes = 8 * (len(table.columns) + 1) * table.count()
-    if fixed_bytes > limit:
-        return False
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
-    return fixed_bytes + (table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of a few small files over all cores, ahead of costly work on each row.
+    """Spread a modest scan over the cores, ahead of costly work on each row.
+
+    Large inputs are left alone and never pay for this shuffle.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not MIN_BYTES_PER_TASK < size <= cores * EVEN_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / MIN_BYTES_PER_TASK)))
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle groups that cost far more than their bytes suggest, keeping every partition.
 
-    A scan with a split for at least every other core is left alone, so large data never pays
-    for this shuffle.
+    Adaptive execution would otherwise merge them into a few slow tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,22 +1,21 @@
 """One-pass estimates from summaries of bounded size, which merge across any number of tasks."""
 
-from collections.abc import Iterator
+import math
 from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import split_terms
 from starsift.operators.facts import with_attributes
-from starsift.operators.joins import lookup
-from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import Star
 
 # An estimated median is off by at most one rank in this many.
 MEDIAN_ACCURACY = 1_000
 # 2^15 HyperLogLog registers: a standard error of 0.6% in at most 32 kB per group.
 DISTINCT_PRECISION = 15
+# A frequent-items sketch of N uses with k counters is off by less than this many times N / k.
+SKETCH_SLACK = 3
 
 
 def _approx_median(column: str) -> Column:
@@ -70,43 +69,25 @@ def distinct_reviewers(star: Star) -> DataFrame:
 
 
 def frequent_terms(
-    facts: DataFrame, share: Decimal = Decimal("0.005"), error: Decimal = Decimal("0.001")
+    facts: DataFrame, share: Decimal = Decimal("0.005"), error: Decimal = Decimal("0.0005")
 ) -> DataFrame:
     """Per sentiment label, the terms that make up at least ``share`` of its term uses.
 
-    Lossy counting (Manku and Motwani, 2002): each batch of reviews reports only the terms that
-    reach ``error`` of its own uses, so the long tail of the vocabulary is never shuffled. A count
-    falls short by less than ``error`` of the label's exact ``total_terms``; hence every term
-    that has the share is found, and none below ``share - error``.
+    A frequent-items sketch keeps a fixed number of counters per label, so the long tail of the
+    vocabulary is never shuffled. Its counts are never too low, and too high by at most ``error``
+    of the label's exact ``total_terms``: every term that has the share is found, and none below
+    ``share - error``.
     """
-    negligible = float(error)
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = pc.split_pattern(batch["text"], " ")
-            labels = batch["label"].take(pc.list_parent_indices(pieces))
-            uses = pa.table({"label": labels, "term": pc.list_flatten(pieces)})
-            counts = (
-                uses.filter(pc.not_equal(uses["term"], ""))
-                .group_by(["label", "term"], use_threads=False)
-                .aggregate([([], "count_all")])
-                .to_pandas()
-            )
-            in_label = counts.groupby("label")["count_all"].transform("sum")
-            # The tail is pooled under the empty term, which keeps the label's total exact.
-            counts.loc[counts["count_all"] < negligible * in_label, "term"] = ""
-            pooled = counts.groupby(["label", "term"], as_index=False)["count_all"].sum()
-            if len(pooled):
-                yield pa.RecordBatch.from_pandas(pooled, preserve_index=False)
-
-    label = "sentimiento_etiqueta"
-    counts = checkpoint(
-        facts.selectExpr(f"{label} AS label", "comentario_procesado AS text")
-        .dropna()
-        .mapInArrow(count_batches, "label string, term string, count_all long")
-        .groupBy(F.col("label").alias(label), "term")
-        .agg(F.sum("count_all").alias("occurrences"))
+    label, uses = "sentimiento_etiqueta", split_terms(F.col("comentario_procesado"))
+    candidates, counters = math.ceil(1 / (share - error)), math.ceil(SKETCH_SLACK / error)
+    return (
+        facts.where(F.col(label).isNotNull())
+        .select(label, F.explode(uses).alias("term"))
+        .groupBy(label)
+        .agg(
+            F.expr(f"approx_top_k(term, {candidates}, {counters})").alias("top"),
+            F.count("*").alias("total_terms"),
+        )
+        .select(label, F.inline("top").alias("term", "occurrences"), "total_terms")
+        .where(F.col("occurrences") >= F.col("total_terms") * share)
     )
-    label_totals = counts.groupBy(label).agg(F.sum("occurrences").alias("total_terms"))
-    terms = lookup(counts.where(F.col("term") != ""), label_totals, label, "term")
-    return terms.where(F.col("occurrences") >= F.col("total_terms") * (share - error))

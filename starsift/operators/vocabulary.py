@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import tally
 from starsift.functions.measures import mean, totals
 from starsift.functions.text import distinct_words, split_terms
+from starsift.operators.columns import compute_once
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import number_rows, rank_within
+from starsift.operators.terms import TermTable
 
 # A word in fewer reviews than this is taken for a slip of the pen.
 MIN_REVIEWS = 5
@@ -21,17 +23,16 @@ def processed_reviews(facts: DataFrame, products: DataFrame) -> DataFrame:
     return reviews.drop("id_producto_sk")
 
 
-def term_uses(reviews: DataFrame, *keep: str) -> DataFrame:
-    """One row per review and distinct ``term`` of its processed text, with the term's ``uses``."""
-    return reviews.select(*keep, F.inline(tally(split_terms(F.col("comentario_procesado")))))
-
-
 def category_vocabulary(facts: DataFrame, products: DataFrame) -> DataFrame:
     """How often and in how many reviews each category uses each term, ranked from 1 by uses."""
+    terms, is_use = F.col("terms"), F.col("list") == 0
     counts = (
-        term_uses(processed_reviews(facts, products), "categoria")
+        processed_reviews(facts, products)
+        .withColumn("terms", split_terms(F.col("comentario_procesado")))
+        .select("categoria", F.posexplode(F.array(terms, F.array_distinct(terms))))
+        .select("categoria", F.col("pos").alias("list"), F.explode("col").alias("term"))
         .groupBy("categoria", "term")
-        .agg(F.sum("uses").alias("occurrences"), F.count("*").alias("n_resenas"))
+        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("n_resenas"))
     )
     return rank_within(counts, "categoria", [F.desc("occurrences"), "term"], "rank_no")
 
@@ -51,12 +52,14 @@ def numbered_vocabulary(facts: DataFrame, min_reviews: int = MIN_REVIEWS) -> Dat
 
 def sparse_term_counts(facts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per review with a vocabulary term: its ``term_ids`` ascending, and their ``term_counts``."""
-    uses, ids = term_uses(facts, "id_resena_sk"), vocabulary.select("term", "term_id")
+    key, terms = "id_resena_sk", split_terms(F.col("comentario_procesado"))
+    numbers = TermTable(vocabulary.select("term", F.struct("term_id").alias("entry")))
+    reviews = facts.select(key, "comentario_procesado").dropna()
+    numbered = numbers.annotate(reviews, key, terms, "entries")
     return (
-        lookup(uses, ids, "term", "id_resena_sk", "inner")
-        .groupBy("id_resena_sk")
-        .agg(F.sort_array(F.collect_list(F.struct("term_id", "uses"))).alias("bag"))
-        .selectExpr("id_resena_sk", "bag.term_id AS term_ids", "bag.uses AS term_counts")
+        compute_once(numbered, {"bag": tally(F.col("entries.term_id"))})
+        .where(F.size("bag") > 0)
+        .selectExpr(key, "bag.term AS term_ids", "bag.uses AS term_counts")
     )
 
 

@@ -1,7 +1,6 @@
 """The cleaning job: type records, drop repeats, void implausible values, fill the gaps, write."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +13,7 @@ from starsift.reports.logbook import log_table
 from starsift.schemas import RAW_REVIEWS, RECORD_FIELDS, conform
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.exports import write_clean_records
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,6 @@ class CleaningResult:
     counts: dict[str, int]
     nulls_before: dict[str, int]
     nulls_after: int
-    per_file: DataFrame
 
 
 def clean_feed(raw: DataFrame, output_folder: str, rules: Rules) -> CleaningResult:
@@ -39,31 +37,31 @@ def clean_feed(raw: DataFrame, output_folder: str, rules: Rules) -> CleaningResu
 def clean_files(records: DataFrame, output_folder: str, rules: Rules) -> CleaningResult:
     """Clean every delivered file by itself: neither repeats nor medians cross files.
 
-    ``records`` come from ``read_folder`` or ``split_records``. Each file's clean records go to
-    ``clean/file_id=<id>`` below the output folder, and malformed ones to ``quarantine``.
+    ``records`` come from ``read_folder`` or ``split_records``. Below the output folder, ``clean``
+    gets each file's clean records, ``quarantine`` the malformed ones, and ``report`` each file's
+    name, id and rows in and out.
     """
-    parsed = parse_records(records)
+    parsed = stage(parse_records(records))
     malformed(parsed).write.parquet(f"{output_folder}/quarantine")
     kept = drop_repeats(type_records(well_formed(parsed), parse_any_date), within=["file_id"])
-    result = _clean(kept, f"{output_folder}/clean", rules, split_by=["file_id"])
-    log_table("Rows per file", result.per_file)
+    result = _clean(kept, f"{output_folder}/clean", rules, per_file=True)
+    report = checkpoint(rows_per_file(parsed, result.records))
+    report.write.parquet(f"{output_folder}/report")
+    log_table("Rows per file", report.orderBy("file_id"))
     return result
 
 
-def _clean(
-    kept: DataFrame, folder: str, rules: Rules, split_by: Sequence[str] = ()
-) -> CleaningResult:
-    """Texts are shuffled once, to drop repeats. The medians read only narrow columns of the staged
-    rows, and all counters ride along with the two writes."""
+def _clean(kept: DataFrame, folder: str, rules: Rules, per_file: bool = False) -> CleaningResult:
+    """The kept rows are staged, so the medians read only narrow columns. Counting costs no pass of
+    its own: all counters ride along with the two writes."""
     hits, gaps, left_over = Observation(), Observation(), Observation()
     voided = void_implausible(kept.observe(hits, *rule_counters(rules)), rules)
-    voided = stage(voided.observe(gaps, *null_counters()))
+    voided = stage(voided.select("file_id", "linea", *RECORD_FIELDS).observe(gaps, *null_counters()))
     clean = fill_gaps(voided, compute_fill_values(voided), rules)
-    clean = clean.select("file_id", "linea", *RECORD_FIELDS)
-    write_clean_records(clean.observe(left_over, *null_counters()), folder, split_by)
+    write_clean_records(clean.observe(left_over, *null_counters()), folder, per_file)
 
     nulls_before = {name: count for name, count in gaps.get.items() if count}
-    nulls_after = sum(left_over.get.values())
+    nulls_after = sum(left_over.get.values()) if nulls_before else 0
     log.info("Cleaned into %s: %s", folder, hits.get)
     log.info("Nulls before filling: %s; left in total: %d", nulls_before, nulls_after)
-    return CleaningResult(clean, hits.get, nulls_before, nulls_after, rows_per_file(voided))
+    return CleaningResult(clean, hits.get, nulls_before, nulls_after)

@@ -5,12 +5,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.admission import stage_clean_records
 from starsift.operators.cleaning import Rules
 from starsift.operators.enrichment import Enricher
 from starsift.plans.clean import CleaningResult, clean_feed
 from starsift.plans.enrich import enrich_facts
-from starsift.plans.load import Load, LoadResult
+from starsift.plans.load import LoadResult, load_clean_records
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.reviews import post_load_reports
 from starsift.reports.sentiment import post_enrichment_reports
@@ -32,12 +31,11 @@ def run_all_stages(
     """Clean, load, enrich and report. A rerun after a stop ends with the same warehouse.
 
     Each run writes its clean files into its own dated folder below ``clean_folder``. The load
-    takes the typed records rather than those files, which hold no positions.
+    takes the records while they are still typed, rather than parsing those files again.
     """
     run_folder = f"{clean_folder}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
     cleaning = clean_feed(raw, run_folder, rules)
-    staged = stage_clean_records(cleaning.records.drop("file_id"))
-    load = Load(staged, warehouse, quarantine="rejected_clean_records").run()
+    load = load_clean_records(cleaning.records, warehouse)
     enrich_facts(warehouse.facts, enricher)
     star = warehouse.star()
     reports = {**post_load_reports(star), **post_enrichment_reports(star.facts)}

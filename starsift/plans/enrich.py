@@ -1,20 +1,25 @@
 """The enrichment job: add processed text, score and label to facts, and change nothing else."""
 
 import logging
-import math
 import time
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.enrichment import Enricher, apply_outputs, enrich_where, newest_outputs
-from starsift.operators.ordering import last_of_lowest
-from starsift.operators.sizing import use_all_cores
+from starsift.operators.dictionary import read_dictionary
+from starsift.operators.enrichment import (
+    Enricher,
+    apply_outputs,
+    dictionary_enricher,
+    enrich_where,
+    newest_outputs,
+)
+from starsift.operators.ordering import last_of_lowest, portion_ends
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.sentiment import post_enrichment_reports
-from starsift.schemas import ENRICHMENT
+from starsift.schemas import ENRICHMENT, WORD_TABLES
 from starsift.sources.saved_table import Audit, Notes, SavedTable
 from starsift.sources.scratch import stage
 
@@ -31,6 +36,11 @@ class EnrichmentResult(NamedTuple):
     chosen: Column
 
 
+def word_table_enricher(spark: SparkSession, folder: str) -> Enricher:
+    """Enrichment by all four word tables in the folder."""
+    return dictionary_enricher(read_dictionary(spark, folder, *WORD_TABLES))
+
+
 def enrich_facts(
     facts: SavedTable, enricher: Enricher, limit: int | None = None, reprocess: bool = False
 ) -> EnrichmentResult:
@@ -65,23 +75,18 @@ def work_off_backlog(
     """
     facts.add_columns(ENRICHMENT)
     is_open = F.col("sentimiento_etiqueta").isNull()
-    n_open = facts.read().where(is_open).count()
-    progress = facts.notes.get(BACKLOG_NOTE, {"done": True, "last_keys": []})
-    if n_open and progress["done"]:
-        progress = {"size": math.ceil(n_open / portions), "last_keys": []}
-    while n_open > 0:
-        size = progress["size"]
-        last_keys = [*progress["last_keys"], last_of_lowest(facts.read().where(is_open), KEY, size)]
-        n_open -= size
-        progress = {"size": size, "last_keys": last_keys, "done": n_open <= 0}
-        _save_enriched(
-            facts,
-            is_open & (F.col(KEY) <= last_keys[-1]),
-            enricher,
-            notes={BACKLOG_NOTE: progress},
-            audit=lambda written, number=len(last_keys): before_saving(number),
-        )
-    return progress["last_keys"]
+    progress = facts.notes.get(BACKLOG_NOTE, {"last_keys": [], "saved": 0})
+    last_keys, saved = progress["last_keys"], progress["saved"]
+    if saved == len(last_keys):
+        last_keys, saved = [], 0
+    while saved < len(last_keys) or not facts.read().where(is_open).isEmpty():
+        if saved == len(last_keys):
+            last_keys = [*last_keys, *portion_ends(facts.read().where(is_open), KEY, portions)]
+        portion = is_open & (F.col(KEY) <= last_keys[saved])
+        saved += 1
+        notes = {BACKLOG_NOTE: {"last_keys": last_keys, "saved": saved}}
+        _save_enriched(facts, portion, enricher, notes, lambda _, n=saved: before_saving(n))
+    return last_keys
 
 
 def merge_outputs(facts: SavedTable, outputs: DataFrame) -> DataFrame:
@@ -112,13 +117,13 @@ def _save_enriched(
     started = time.monotonic()
     updated = facts.update(
         select=lambda rows: rows.where(chosen),
-        change=lambda rows: enrich_where(use_all_cores(rows), chosen, enricher),
+        change=lambda rows: enrich_where(rows, chosen, enricher),
         notes=notes,
         audit=audit,
     )
     if updated:
         seconds = time.monotonic() - started
-        log.info("Enriched %d facts in %.1f s (%.0f per second)", updated, seconds, updated / seconds)
+        log.info("Enriched %d facts in %.1f s, %.0f a second", updated, seconds, updated / seconds)
     else:
         log.info("No fact is pending; nothing was written")
     return updated

@@ -5,34 +5,55 @@ A load can therefore stop anywhere and simply be run again.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
 from starsift.functions.calendar import utc_literal
-from starsift.operators.admission import accepted, rejected, screen, stage_text_records
+from starsift.operators import admission
 from starsift.operators.constraints import (
     audit_new_facts,
-    conflicting_review_ids,
-    require_no_conflicts,
+    require_new_review_ids,
     require_sound_keys,
 )
 from starsift.operators.dimensions import new_days, new_products, new_users
-from starsift.operators.facts import new_facts
+from starsift.operators.facts import as_facts, new_reviews
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.reviews import post_load_reports
+from starsift.schemas import STAR_TABLES
 from starsift.sources.deliveries import malformed, parse_records, well_formed
-from starsift.sources.saved_table import SavedTable
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import scratch_scope, stage
 from starsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "rejected_reviews"
+MALFORMED = "malformed_records"
+
+_REVIEW_COLUMNS = (*admission.BUSINESS_KEYS, "fecha", "precio", "rating", "anomaly_type")
+_PRODUCT_COLUMNS = ("nombre_producto", "categoria")
+
+
+@dataclass(frozen=True)
+class Source:
+    """How the records of one kind of input are loaded.
+
+    ``order`` names the columns that identify a record and say which came first. Those named in
+    ``lineage`` are saved with each fact. Rejected records go to the side table ``quarantine``.
+    """
+
+    quarantine: str
+    order: Sequence[str] = ("linea",)
+    lineage: Sequence[str] = ()
+
+
+STAGED = Source("rejected_reviews")
+STREAMED = Source("rejected_reviews", order=("lote", "linea"), lineage=("lote",))
+DELIVERED_FILES = Source("rejected_records", order=("file_id", "linea"), lineage=("file_id",))
+CLEANED = Source("rejected_clean_records", order=("file_id", "linea"))
 
 
 @dataclass(frozen=True)
@@ -44,87 +65,63 @@ class LoadResult:
     skipped: int
 
 
-class Load:
-    """The load of one delivery of staged records, to be run whole or step by step.
+def load_delivery(
+    staged: DataFrame,
+    warehouse: Warehouse,
+    source: Source = STAGED,
+    strict: bool = False,
+    before_facts: Callable[[], None] = lambda: None,
+) -> LoadResult:
+    """Load staged records, skipping repeated and stored review ids.
 
-    ``order`` names the columns that say which of several records came first. Those also named in
-    ``lineage`` are saved with each fact. Rejected records go to the side table ``quarantine``.
+    A ``strict`` load raises ``DuplicateReviews`` on such ids instead, before any change.
+    ``before_facts`` is called once the dimensions are saved, and can stop the load by raising.
     """
-
-    def __init__(
-        self,
-        staged: DataFrame,
-        warehouse: Warehouse,
-        order: Sequence[str] = ("linea",),
-        lineage: Sequence[str] = (),
-        quarantine: str = QUARANTINE,
-    ):
-        self._staged = staged
-        self._accepted = accepted(staged)
-        self._warehouse = warehouse
-        self._order = order
-        self._lineage = lineage
-        self._quarantine = quarantine
-        self._load_time = utc_literal(datetime.now(timezone.utc))
-
-    def run(self, strict: bool = False) -> LoadResult:
-        """Load the delivery, skipping repeated and stored review ids.
-
-        A ``strict`` load raises ``ConstraintViolation`` on such ids instead, before any change.
-        """
-        tables = self._warehouse.star_tables()
-        if strict:
-            facts = tables["fact_resenas"].read()
-            require_no_conflicts(conflicting_review_ids(self._accepted, facts))
-        steps = {
-            "inserted": lambda: {**self.save_dimensions(), "fact_resenas": self.save_facts()},
-            "verdicts": self.quarantine_rejects,
-        }
-        inserted, verdicts = run_together(self._warehouse.spark, steps).values()
-        skipped = verdicts.pop("accepted", 0) - inserted["fact_resenas"]
-        log.info("Inserted %s; rejected %s; skipped %d", inserted, verdicts, skipped)
-        return LoadResult(inserted, verdicts, skipped)
-
-    def quarantine_rejects(self) -> dict[str, int]:
-        """Save the rejected records whole; return the rows per reason, and those ``accepted``."""
-        rejects = rejected(self._staged)
-        self._warehouse.side_table(self._quarantine, rejects.schema).append_missing(rejects)
-        verdict = F.coalesce("reason", F.lit("accepted"))
-        return dict(screen(self._staged).groupBy(verdict).count().collect())
-
-    def save_dimensions(self) -> dict[str, int]:
-        """Save the unknown days, products and users; return how many each table got."""
+    stored, order, load_time = warehouse.facts.read(), source.order, datetime.now(timezone.utc)
+    if strict:
+        require_new_review_ids(admission.accepted(staged), stored)
+    with scratch_scope():
+        accepted, verdicts = _screen_once(staged, order)
         steps = {
-            "dim_tiempo": self.save_days,
-            "dim_productos": self.save_products,
-            "dim_usuarios": self.save_users,
+            "quarantine": lambda: quarantine_rejects(staged, warehouse, source),
+            "reviews": lambda: new_reviews(accepted.drop(*_PRODUCT_COLUMNS), stored, order),
+            "dim_tiempo": lambda: save_days(accepted, warehouse),
+            "dim_productos": lambda: save_products(accepted, warehouse, load_time, order),
+            "dim_usuarios": lambda: save_users(accepted, warehouse, load_time),
         }
-        return run_together(self._warehouse.spark, steps)
+        done = run_together(warehouse.spark, steps)
+        before_facts()
+        done["fact_resenas"] = _save_facts(done["reviews"], staged, warehouse, source, load_time)
+
+    inserted = {name: done[name] for name in STAR_TABLES}
+    skipped = verdicts.pop("accepted") - inserted["fact_resenas"]
+    log.info("Inserted %s; rejected %s; skipped %d", inserted, verdicts, skipped)
+    return LoadResult(inserted, verdicts, skipped)
+
+
+def quarantine_rejects(staged: DataFrame, warehouse: Warehouse, source: Source = STAGED) -> int:
+    """Save the rejected records whole, each with its reason; return how many of them were new."""
+    rejects = admission.rejected(staged)
+    return warehouse.side_table(source.quarantine, rejects.schema).append_missing(rejects)
 
-    def save_days(self) -> int:
-        """Save the unknown days of publication and return their number."""
-        days = self._warehouse.days
-        return days.append(new_days(self._accepted, days.read()))
 
-    def save_products(self) -> int:
-        """Save the unknown products and return their number."""
-        table = self._warehouse.products
-        return table.append(self._stamp(new_products(self._accepted, table.read(), self._order)))
+def save_days(accepted: DataFrame, warehouse: Warehouse) -> int:
+    """Save the unknown days of publication and return their number."""
+    return warehouse.days.append(new_days(accepted, warehouse.days.read()))
 
-    def save_users(self) -> int:
-        """Save the unknown users and return their number."""
-        users = self._warehouse.users
-        return users.append(self._stamp(new_users(self._accepted, users.read())))
 
-    def save_facts(self) -> int:
-        """Save the unknown reviews, provided their keys pass the audit; return their number."""
-        table, star = self._warehouse.facts, self._warehouse.star()
-        facts = self._stamp(new_facts(self._accepted, star, self._order))
-        table.add_columns(self._staged.schema[name] for name in self._lineage)
-        return table.append(facts, audit=lambda new: require_sound_keys(audit_new_facts(new, star)))
+def save_products(
+    accepted: DataFrame, warehouse: Warehouse, load_time: datetime, order: Sequence[str] = ("linea",)
+) -> int:
+    """Save the unknown products and return their number."""
+    products = new_products(accepted, warehouse.products.read(), order)
+    return warehouse.products.append(products.select("*", _stamp(load_time)))
 
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("fecha_carga", self._load_time)
+
+def save_users(accepted: DataFrame, warehouse: Warehouse, load_time: datetime) -> int:
+    """Save the unknown users and return their number."""
+    users = new_users(accepted, warehouse.users.read())
+    return warehouse.users.append(users.select("*", _stamp(load_time)))
 
 
 def validate_load(warehouse: Warehouse) -> ReportSet:
@@ -137,11 +134,15 @@ def load_files(records: DataFrame, warehouse: Warehouse, strict: bool = False) -
 
     ``records`` come from ``read_folder`` or ``split_records``. Each fact keeps its ``file_id``.
     """
-    parsed = stage(stage_text_records(parse_records(records)))
+    parsed = stage(admission.stage_text_records(parse_records(records)))
     broken = malformed(parsed)
-    warehouse.side_table("malformed_records", broken.schema).append_missing(broken)
-    order, lineage = ("file_id", "linea"), ("file_id",)
-    return Load(well_formed(parsed), warehouse, order, lineage, "rejected_records").run(strict)
+    warehouse.side_table(MALFORMED, broken.schema).append_missing(broken)
+    return load_delivery(well_formed(parsed), warehouse, DELIVERED_FILES, strict)
+
+
+def load_clean_records(clean: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadResult:
+    """Load what the cleaning job returned, or what ``read_clean_records`` reads from its files."""
+    return load_delivery(admission.stage_clean_records(clean), warehouse, CLEANED, strict)
 
 
 def split_deliveries(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -150,19 +151,48 @@ def split_deliveries(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield lote, staged.where(F.col("lote") == lote)
 
 
-def backfill(staged: DataFrame, warehouse: Warehouse, strict: bool = False) -> dict[int, LoadResult]:
+def backfill(
+    staged: DataFrame, warehouse: Warehouse, strict: bool = False
+) -> dict[int, LoadResult]:
     """Load one delivery after the other: the first to bring a product fixes its base price."""
-    tables = warehouse.star_tables()
-    totals = count_rows(tables)
-    results = {}
+    totals, results = count_rows(warehouse), {}
     for lote, delivery in split_deliveries(staged):
-        results[lote] = Load(delivery, warehouse).run(strict)
+        results[lote] = load_delivery(delivery, warehouse, strict=strict)
         totals = {name: total + results[lote].inserted[name] for name, total in totals.items()}
         log.info("Delivery %d inserted %s, making %s", lote, results[lote].inserted, totals)
     return results
 
 
-def count_rows(tables: dict[str, SavedTable]) -> dict[str, int]:
-    """The number of saved rows in each table."""
-    spark = next(iter(tables.values())).spark
-    return run_together(spark, {name: table.read().count for name, table in tables.items()})
+def count_rows(warehouse: Warehouse) -> dict[str, int]:
+    """The number of saved rows in each table of the star."""
+    counts = {name: table.read().count for name, table in warehouse.star_tables().items()}
+    return run_together(warehouse.spark, counts)
+
+
+def _screen_once(staged: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the accepted records without their texts, and count the verdicts on the way."""
+    reason, verdicts = F.col("reason"), Observation()
+    per_reason = [F.count_if(reason == name).alias(name) for name in admission.REASONS]
+    accepted = stage(
+        admission.screen(staged)
+        .select(*order, *_REVIEW_COLUMNS, *_PRODUCT_COLUMNS, reason)
+        .observe(verdicts, F.count_if(reason.isNull()).alias("accepted"), *per_reason)
+        .where(reason.isNull())
+        .drop("reason")
+    )
+    return accepted, verdicts.get
+
+
+def _save_facts(
+    reviews: DataFrame, staged: DataFrame, warehouse: Warehouse, source: Source, load_time: datetime
+) -> int:
+    star = warehouse.star()
+    warehouse.facts.add_columns(staged.schema[name] for name in source.lineage)
+    return warehouse.facts.append(
+        as_facts(reviews, staged, star, source.order).select("*", _stamp(load_time)),
+        audit=lambda written: require_sound_keys(audit_new_facts(written, star)),
+    )
+
+
+def _stamp(load_time: datetime) -> Column:
+    return utc_literal(load_time).alias("fecha_carga")

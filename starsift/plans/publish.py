@@ -1,6 +1,7 @@
 """Jobs that hand the warehouse's content to dashboards, models and other systems."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,9 @@ from starsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Rows per insert, and the most connections that a copy opens to the database.
+JDBC_DEFAULTS = {"batchsize": "5000", "numPartitions": "16"}
+
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """Recompute the side table ``dashboard_measures`` and return it."""
@@ -32,3 +36,17 @@ def export_records(warehouse: Warehouse, folder: str) -> None:
     """Write all reviews into a new folder, as files in the source system's own layout."""
     write_source_records(as_source_records(warehouse.star()), folder)
     log.info("Exported the reviews to %s", folder)
+
+
+def copy_to_database(
+    warehouse: Warehouse, url: str, options: Mapping[str, str] | None = None, replace: bool = False
+) -> None:
+    """Copy the star into a relational database, for dashboards that can't read Parquet.
+
+    Dimensions go first. A table that exists already fails the copy, unless ``replace`` is set.
+    ``options`` are those of Spark's JDBC writer, such as ``user`` and ``password``.
+    """
+    mode, properties = "overwrite" if replace else "errorifexists", JDBC_DEFAULTS | (options or {})
+    for name, table in reversed(warehouse.star_tables().items()):
+        table.read().write.jdbc(url, name, mode, properties)
+        log.info("Copied %s to the database", name)

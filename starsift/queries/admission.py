@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.admission import BUSINESS_KEYS, ID_FIELDS, accepted, lacks_key, standardize
-from starsift.operators.constraints import (
-    ConstraintViolation,
-    conflicting_review_ids,
-    require_no_conflicts,
-)
-from starsift.operators.facts import allocate_keys, unknown_reviews
-from starsift.plans.load import QUARANTINE, Load
-from starsift.queries.setting import empty_warehouse
+from starsift.operators.constraints import DuplicateReviews, conflicting_review_ids
+from starsift.operators.facts import new_reviews
+from starsift.plans.load import STAGED, load_delivery, quarantine_rejects
+from starsift.queries.setting import empty_warehouse, working_copy
 from starsift.reports import deliveries
 from starsift.reports.logbook import log_table
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import stage
 from starsift.sources.tables import read_star, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -32,9 +28,10 @@ def standardize_loader_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_unloadable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cannot enter the warehouse, and list each with its reason."""
     warehouse = empty_warehouse(spark)
-    verdicts = Load(read_table(spark, data_dir, "staged_reviews"), warehouse).quarantine_rejects()
-    log.info("Staged rows by verdict: %s", verdicts)
-    return warehouse.side_table(QUARANTINE).read().select("linea", "lote", *ID_FIELDS, "reason")
+    quarantine_rejects(read_table(spark, data_dir, "staged_reviews"), warehouse)
+    rejects = warehouse.side_table(STAGED.quarantine).read()
+    log_table("Rejected rows by reason", rejects.groupBy("reason").count())
+    return rejects.select("linea", "lote", *ID_FIELDS, "reason")
 
 
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +42,7 @@ def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gapless surrogate keys that the new reviews get, in file order."""
     staged, facts = read_tables(spark, data_dir, "staged_reviews", "fact_resenas")
-    ids = accepted(staged).select("id_registro_bk", "linea")
-    return allocate_keys(unknown_reviews(ids, facts, ["linea"]), facts, ["linea"])
+    return new_reviews(accepted(staged).select("id_registro_bk", "linea"), facts)
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +50,7 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, "staged_reviews")
     keys = ["linea", "id_registro_bk", "id_producto_sk", "id_usuario_sk", "id_fecha"]
     resolution = deliveries.key_resolution(staged, read_star(spark, data_dir))
-    outcomes = checkpoint(resolution.select(*keys, "outcome"))
+    outcomes = stage(resolution.select(*keys, "outcome"))
     log_table("Staged rows by outcome", outcomes.groupBy("outcome").count())
     return outcomes.where(F.col("outcome") == "resolved").select(*keys)
 
@@ -71,14 +67,14 @@ def orphan_reviews(spark: SparkSession, data_dir: str, shown: int = 10) -> DataF
 
 
 def duplicate_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review ids for which a strict load is refused. The refusal is logged."""
+    """Attempt a strict load, and return the review ids for which it is refused, if any."""
     staged, facts = read_tables(spark, data_dir, "staged_reviews", "fact_resenas")
-    conflicts = checkpoint(conflicting_review_ids(accepted(staged), facts))
     try:
-        require_no_conflicts(conflicts)
-    except ConstraintViolation as refusal:
+        load_delivery(staged, working_copy(spark, data_dir), strict=True)
+    except DuplicateReviews as refusal:
         log.warning("%s", refusal)
-    return conflicts
+        return refusal.conflicts
+    return conflicting_review_ids(accepted(staged), facts)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import sketches
 from starsift.operators.cleaning import digest_texts, drop_repeats, type_records, void_implausible
 from starsift.operators.imputation import as_one_file, compute_fill_values
-from starsift.operators.joins import lookup
 from starsift.plans.clean import clean_feed
 from starsift.plans.publish import publish_table
 from starsift.queries.setting import RULES, empty_warehouse
@@ -58,7 +57,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the exact medians with which cleaning fills prices and dates, one row per category."""
     fills = compute_fill_values(_values_to_fill(spark, data_dir))
-    values = lookup(fills.by_category, fills.by_file, "file_id", "categoria").drop("file_id")
+    values = fills.dropna(subset=["categoria"]).drop("file_id")
     return publish_table(empty_warehouse(spark), "fill_values", values)
 
 

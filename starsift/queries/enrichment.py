@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from starsift.functions.measures import label_counts
 from starsift.functions.text import strip_noise
 from starsift.operators import enrichment, vocabulary
+from starsift.operators.dictionary import read_dictionary
 from starsift.operators.sizing import use_all_cores
-from starsift.plans.enrich import enrich_facts, merge_outputs, validate_enrichment, work_off_backlog
-from starsift.plans.publish import publish_table
-from starsift.queries.setting import (
-    PlannedStop,
-    empty_warehouse,
-    read_dictionary,
+from starsift.plans.enrich import (
+    enrich_facts,
+    merge_outputs,
+    validate_enrichment,
     word_table_enricher,
-    working_copy,
+    work_off_backlog,
 )
+from starsift.plans.publish import publish_table
+from starsift.queries.setting import PlannedStop, empty_warehouse, working_copy
 from starsift.reports.sentiment import label_moves
 from starsift.schemas import ENRICHMENT
 from starsift.sources.tables import read_table, read_tables

@@ -9,7 +9,7 @@ from starsift.plans.publish import export_records
 from starsift.queries.setting import RULES, empty_warehouse, working_copy
 from starsift.schemas import LOADED_FACTS, RECORD_FIELDS
 from starsift.sources import deliveries, exports
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import scratch_folder, stage
 from starsift.sources.tables import read_table
 
 
@@ -20,20 +20,20 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all files as one all-text table; malformed ones go to a quarantine."""
-    parsed = deliveries.parse_records(archived_records(spark, data_dir))
+    parsed = stage(deliveries.parse_records(archived_records(spark, data_dir)))
     deliveries.malformed(parsed).write.parquet(f"{scratch_folder(spark, 'reading')}/quarantine")
     return deliveries.well_formed(parsed).select("file_id", *RECORD_FIELDS)
 
 
 def profile_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's dialect, header faults and record shapes, as a check before cleaning."""
-    return deliveries.profile_files(archived_records(spark, data_dir))
+    return deliveries.profile_files(archived_records(spark, data_dir)).drop("file_name")
 
 
 def clean_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every file by itself and return the records that were written."""
-    result = clean_files(archived_records(spark, data_dir), scratch_folder(spark, "cleaning"), RULES)
-    return result.records.drop("linea")
+    output_folder = scratch_folder(spark, "cleaning")
+    return clean_files(archived_records(spark, data_dir), output_folder, RULES).records.drop("linea")
 
 
 def export_source_records(spark: SparkSession, data_dir: str) -> DataFrame:

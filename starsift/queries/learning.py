@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starsift.learning import anomalies, lexicon
 from starsift.learning.ratings import RatingModel, fill_ratings, label_accuracy, rating_error
-from starsift.learning.topics import TopicModel, heaviest_terms, topic_sentiment
+from starsift.learning.topics import TopicModel, heaviest_terms
 from starsift.operators.cleaning import type_records
 from starsift.operators.enrichment import Enricher
 from starsift.operators.sizing import use_all_cores
 from starsift.operators.vocabulary import processed_reviews
 from starsift.plans.enrich import enrich_facts
-from starsift.plans.publish import publish_table
-from starsift.queries.setting import empty_warehouse, working_copy
+from starsift.plans.learn import publish_lexicon, publish_topics
+from starsift.queries.setting import working_copy
 from starsift.reports.logbook import log_table
 from starsift.schemas import ENRICHMENT
 from starsift.sources.scratch import checkpoint, scratch_folder
@@ -25,8 +25,7 @@ def _topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
 
 
 def _rating_model(spark: SparkSession, data_dir: str) -> RatingModel:
-    facts = use_all_cores(read_table(spark, data_dir, "fact_resenas"))
-    return RatingModel.train(facts, f"{scratch_folder(spark, 'model')}/ratings")
+    return RatingModel.train(use_all_cores(read_table(spark, data_dir, "fact_resenas")))
 
 
 def _staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +46,15 @@ def review_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which topics draw praise or complaints in each category."""
-    return topic_sentiment(_topic_model(spark, data_dir), read_table(spark, data_dir, "fact_resenas"))
+    """Which topics draw praise or complaints in each category, with their heaviest terms."""
+    return publish_topics(working_copy(spark, data_dir))
 
 
 def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the stored reviews' stars, and label the staged reviews by their text."""
     model = _rating_model(spark, data_dir)
-    classified = checkpoint(model.classify(_staged_texts(spark, data_dir), "resena", "linea"))
+    model.save(f"{scratch_folder(spark, 'model')}/ratings")
+    classified = checkpoint(model.classify(_staged_texts(spark, data_dir), "resena"))
     log_table("Accuracy on the staged reviews", label_accuracy(classified, "resena"))
     return classified.select("linea", "sentimiento_etiqueta", "confidence")
 
@@ -62,7 +62,7 @@ def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the staged reviews' missing and invalid ratings with a prediction from their text."""
     model = _rating_model(spark, data_dir)
-    predicted = checkpoint(model.predict(_staged_texts(spark, data_dir), "resena", "linea"))
+    predicted = checkpoint(model.predict(_staged_texts(spark, data_dir), "resena"))
     log_table("Mean absolute error on the staged reviews", rating_error(predicted, "resena"))
     return fill_ratings(predicted).select("linea", "predicted", "was_filled", "rating_final")
 
@@ -84,17 +84,18 @@ def enrich_with_external_model(
 
 def learn_lexicon_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a lexicon from the star ratings, and set it beside the given one."""
-    facts, known = read_tables(spark, data_dir, "fact_resenas", "lexicon")
-    learned = checkpoint(lexicon.learn_valences(use_all_cores(facts)))
-    publish_table(empty_warehouse(spark), "learned_lexicon", lexicon.as_lexicon(learned))
-    return lexicon.beside_known(learned, known)
+    learned = publish_lexicon(working_copy(spark, data_dir))
+    return lexicon.beside_known(learned, read_table(spark, data_dir, "lexicon"))
 
 
-def learn_anomaly_types(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+def learn_anomaly_types(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01"
+) -> DataFrame:
     """Learn the kinds of anomaly from the records before the cutoff, and classify the later ones."""
     typed = type_records(read_table(spark, data_dir, "raw_reviews"))
     is_early = F.col("recibido") < F.lit(cutoff).cast("timestamp_ntz")
-    classified = anomalies.classify(typed.where(~is_early), anomalies.train_tree(typed.where(is_early)))
+    tree = anomalies.train_tree(typed.where(is_early))
+    classified = anomalies.classify(typed.where(~is_early), tree)
     verdicts = checkpoint(classified.select("linea", "anomaly_type", "predicted"))
     log_table("Precision and recall per class", anomalies.precision_and_recall(verdicts))
     return verdicts.drop("anomaly_type")

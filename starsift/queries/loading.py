@@ -1,18 +1,29 @@
 """Loading deliveries into a working copy of the star, and looking after that star."""
 
 import logging
-from itertools import accumulate
+from contextlib import suppress
+from datetime import datetime, timezone
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.admission import accepted
 from starsift.operators.constraints import ConstraintViolation, require_sound_keys
-from starsift.operators.dimensions import next_key
 from starsift.operators.facts import with_attributes
-from starsift.plans.load import Load, backfill, count_rows, load_files, validate_load
+from starsift.plans.load import (
+    backfill,
+    count_rows,
+    load_delivery,
+    load_files,
+    save_days,
+    save_products,
+    save_users,
+    validate_load,
+)
 from starsift.plans.maintain import audit_warehouse, prune_dimensions
 from starsift.queries.files import archived_records
-from starsift.queries.setting import RULES, empty_warehouse, working_copy
+from starsift.queries.setting import RULES, PlannedStop, empty_warehouse, stop, working_copy
 from starsift.reports.reviews import stack_reports
 from starsift.sources.saved_table import SavedTable
 from starsift.sources.tables import read_table
@@ -29,21 +40,20 @@ def added_facts(warehouse: Warehouse, *columns: str) -> DataFrame:
     return with_attributes(star, *columns)
 
 
-def _staged_load(spark: SparkSession, data_dir: str) -> tuple[Load, Warehouse]:
-    warehouse = working_copy(spark, data_dir)
-    return Load(read_table(spark, data_dir, "staged_reviews"), warehouse), warehouse
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_reviews")
 
 
-def _mark_new_members(table: SavedTable, key: str, inserted: int) -> DataFrame:
-    members = table.read()
-    log.info("Inserted %d rows into %s, making %d", inserted, table.folder, members.count())
-    return members.withColumn("is_new", F.col(key) >= next_key(table.read(version=0), key))
+def _mark_new_members(table: SavedTable, inserted: int) -> DataFrame:
+    log.info("Inserted %d rows into %s, making %d", inserted, table.folder, table.read().count())
+    stored = table.read(version=0).withColumn("is_new", F.lit(False))
+    return stored.union(table.read_written_since(0).withColumn("is_new", F.lit(True)))
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load job and return the added facts as the loaded star shows them."""
-    load, warehouse = _staged_load(spark, data_dir)
-    load.run()
+    warehouse = working_copy(spark, data_dir)
+    load_delivery(_staged(spark, data_dir), warehouse)
     review = ("id_resena_sk", "id_registro_bk")
     product = ("id_producto_sk", "id_producto_bk", "categoria")
     return added_facts(warehouse, *review, *product, "id_usuario_sk", "id_usuario_bk", *_FACT_VALUES)
@@ -59,8 +69,8 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_and_validate(spark: SparkSession, data_dir: str, skip_reports: bool = False) -> DataFrame:
     """Load the delivery, then return the five post-load reports on the saved star as one table."""
-    load, warehouse = _staged_load(spark, data_dir)
-    load.run()
+    warehouse = working_copy(spark, data_dir)
+    load_delivery(_staged(spark, data_dir), warehouse)
     return stack_reports(spark, {} if skip_reports else validate_load(warehouse).results)
 
 
@@ -69,14 +79,19 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each run knows only the saved tables. Returns what each added to each table, by their counts.
     """
-    staged, warehouse = read_table(spark, data_dir, "staged_reviews"), working_copy(spark, data_dir)
-    before = count_rows(warehouse.star_tables())
-    history = []
-    for run_no, steps in enumerate([Load.save_dimensions, Load.run, Load.run], start=1):
-        steps(Load(staged, warehouse.reopen()))
-        after = count_rows(warehouse.reopen().star_tables())
-        history += [(run_no, name, total - before[name], total) for name, total in after.items()]
-        before = after
+    staged, warehouse = _staged(spark, data_dir), working_copy(spark, data_dir)
+    sizes = [count_rows(warehouse)]
+    with suppress(PlannedStop):
+        load_delivery(staged, warehouse.reopen(), before_facts=stop)
+    sizes.append(count_rows(warehouse.reopen()))
+    for _ in ("restart", "repeat"):
+        load_delivery(staged, warehouse.reopen())
+        sizes.append(count_rows(warehouse.reopen()))
+    history = [
+        (run_no, name, total - before[name], total)
+        for run_no, (before, after) in enumerate(pairwise(sizes), start=1)
+        for name, total in after.items()
+    ]
     schema = "run_no int, table_name string, inserted long, total_rows long"
     return spark.createDataFrame(history, schema)
 
@@ -87,7 +102,7 @@ def load_deliveries_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys are handed out from 1 without gaps, so a product's key tells its delivery.
     """
     warehouse = empty_warehouse(spark)
-    results = backfill(read_table(spark, data_dir, "staged_reviews"), warehouse)
+    results = backfill(_staged(spark, data_dir), warehouse)
     last_keys = accumulate(result.inserted["dim_productos"] for result in results.values())
     brought_by = [
         F.when(F.col("id_producto_sk") <= last_key, lote)
@@ -110,23 +125,26 @@ def load_deliveries_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_dim_tiempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's unknown days to the calendar and return them."""
-    load, warehouse = _staged_load(spark, data_dir)
-    log.info("Added %d days to the calendar", load.save_days())
+    warehouse = working_copy(spark, data_dir)
+    inserted = save_days(accepted(_staged(spark, data_dir)), warehouse)
+    log.info("Added %d days to the calendar", inserted)
     return warehouse.days.read_written_since(0)
 
 
 def upsert_dim_productos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's unknown products with their median price, and return all products."""
-    load, warehouse = _staged_load(spark, data_dir)
-    products = _mark_new_members(warehouse.products, "id_producto_sk", load.save_products())
+    warehouse, now = working_copy(spark, data_dir), datetime.now(timezone.utc)
+    inserted = save_products(accepted(_staged(spark, data_dir)), warehouse, now)
+    products = _mark_new_members(warehouse.products, inserted)
     attributes = ("nombre_producto", "categoria", "precio_base")
     return products.select("id_producto_bk", "id_producto_sk", *attributes, "is_new")
 
 
 def upsert_dim_usuarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's unknown users and return the whole map from business to surrogate key."""
-    load, warehouse = _staged_load(spark, data_dir)
-    users = _mark_new_members(warehouse.users, "id_usuario_sk", load.save_users())
+    warehouse, now = working_copy(spark, data_dir), datetime.now(timezone.utc)
+    inserted = save_users(accepted(_staged(spark, data_dir)), warehouse, now)
+    users = _mark_new_members(warehouse.users, inserted)
     return users.select("id_usuario_bk", "id_usuario_sk", "is_new")
 
 

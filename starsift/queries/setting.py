@@ -1,15 +1,12 @@
-"""What all ready-made queries share: their clock, their scratch warehouse and their word tables."""
+"""What all ready-made queries share: their clock and their scratch warehouse."""
 
 from datetime import date
+from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
 from starsift.operators.cleaning import Rules
-from starsift.operators.dictionary import Dictionary
-from starsift.operators.enrichment import Enricher, dictionary_enricher
-from starsift.schemas import WORD_TABLES
 from starsift.sources.scratch import scratch_folder
-from starsift.sources.tables import read_table
 from starsift.sources.warehouse import Warehouse
 
 # The clock stands still, so that the same tables give the same answers on any day.
@@ -17,7 +14,12 @@ RULES = Rules(today=date(2025, 1, 1))
 
 
 class PlannedStop(RuntimeError):
-    """Ends a job at its most awkward moment, to show that it recovers."""
+    """Ends a job at its most awkward moment, to rehearse its recovery."""
+
+
+def stop(*_: object) -> NoReturn:
+    """A hook for any of the jobs, which ends it there."""
+    raise PlannedStop
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -28,13 +30,3 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A scratch warehouse without any rows."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def read_dictionary(spark: SparkSession, data_dir: str, *names: str) -> Dictionary:
-    """The dictionary of the named word tables in the folder."""
-    return Dictionary(**{name: read_table(spark, data_dir, name) for name in names})
-
-
-def word_table_enricher(spark: SparkSession, data_dir: str) -> Enricher:
-    """Enrichment by all four word tables in the folder."""
-    return dictionary_enricher(read_dictionary(spark, data_dir, *WORD_TABLES))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.imputation import compute_stored_prices
+from starsift.plans.enrich import word_table_enricher
 from starsift.plans.load import split_deliveries
 from starsift.queries.loading import added_facts
-from starsift.queries.setting import RULES, PlannedStop, word_table_enricher, working_copy
+from starsift.queries.setting import RULES, PlannedStop, working_copy
 from starsift.reports.dashboard import FINEST_GRAIN
 from starsift.schemas import ENRICHMENT, RECORD_FIELDS
 from starsift.sources.scratch import scratch_folder
@@ -38,7 +39,7 @@ def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived files as they land in a folder, and return the table of records."""
     folder, warehouse = scratch_folder(spark, "stream"), working_copy(spark, data_dir)
     inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/progress")
-    waves = replay.in_any_order(read_table(spark, data_dir, "review_files"), "file_id")
+    waves = replay.in_any_order(read_table(spark, data_dir, "review_files"), "file_id", waves=3)
     job = partial(feeds.ingest_files, inbox, warehouse, run, replay.replayed_file_id)
     replay.replay_files(waves, inbox, job)
     return warehouse.side_table(feeds.INGESTED).read().select("file_id", *RECORD_FIELDS)
@@ -54,7 +55,8 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each review id on once and suppress its re-deliveries for seven days."""
-    waves = replay.in_time_order(read_table(spark, data_dir, "raw_reviews"), "recibido")
+    arrivals = read_table(spark, data_dir, "raw_reviews").select("linea", "recibido", "id_registro")
+    waves = replay.in_time_order(arrivals, "recibido")
     warehouse = _replay(spark, data_dir, waves, feeds.suppress_redeliveries)
     return warehouse.side_table(feeds.PASSED).read()
 
@@ -62,8 +64,8 @@ def stream_dedupe_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaning rules' hits per day of arrival while the raw records stream in."""
     waves = replay.in_any_order(read_table(spark, data_dir, "raw_reviews"), "linea")
-    job = partial(feeds.monitor_quality, rules=RULES)
-    return _replay(spark, data_dir, waves, job).side_table(feeds.DAILY_QUALITY).read()
+    warehouse = _replay(spark, data_dir, waves, feeds.monitor_quality)
+    return warehouse.side_table(feeds.DAILY_QUALITY).read()
 
 
 def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.end_to_end import run_all_stages
-from starsift.queries.setting import RULES, empty_warehouse, word_table_enricher
+from starsift.plans.enrich import word_table_enricher
+from starsift.queries.setting import RULES, empty_warehouse
 from starsift.reports.dashboard import category_overview
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.tables import table_path

@@ -14,6 +14,7 @@ from starsift.operators.admission import (
 )
 from starsift.operators.facts import resolve_keys
 from starsift.operators.ordering import first_per_key
+from starsift.sources.scratch import stage
 from starsift.sources.tables import Star
 
 
@@ -86,7 +87,7 @@ def attribute_conflicts(staged: DataFrame, products: DataFrame) -> DataFrame:
     to one, however many spellings a product has.
     """
     key, attributes = "id_producto_bk", ["nombre_producto", "categoria"]
-    variants = (
+    variants = stage(
         accepted(staged)
         .groupBy(key, *attributes)
         .agg(F.count("*").alias("n"), F.min("linea").alias("linea"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.measures import sum_or_zero
 from starsift.operators.cleaning import ANOMALY_KINDS, Rules, count_gaps, type_records
-from starsift.operators.imputation import FillValues, fill_gaps
+from starsift.operators.columns import compute_once
+from starsift.operators.imputation import fill_gaps
 from starsift.schemas import RECORD_FIELDS
 
 _TYPED_FIELDS = ("precio", "rating", "fecha_publicacion")
@@ -63,13 +64,15 @@ def null_profile(voided: DataFrame) -> DataFrame:
     )
 
 
-def rows_per_file(kept: DataFrame) -> DataFrame:
-    """How many records each file had before and after dropping repeats."""
-    counts = [F.sum("n_copies").alias("rows_in"), F.count("*").alias("rows_out")]
-    return kept.groupBy("file_id").agg(*counts).orderBy("file_id")
+def rows_per_file(parsed: DataFrame, kept: DataFrame) -> DataFrame:
+    """How many records each file had, how many were malformed, and how many were kept."""
+    read = [F.count("*").alias("rows_in"), F.count("malformed").alias("n_malformed")]
+    written = kept.groupBy("file_id").agg(F.count("*").alias("rows_out"))
+    counts = parsed.groupBy("file_id", "file_name").agg(*read).join(written, "file_id", "left")
+    return counts.fillna(0, ["rows_out"])
 
 
-def imputation_effect(voided: DataFrame, fills: FillValues, rules: Rules) -> DataFrame:
+def imputation_effect(voided: DataFrame, fills: DataFrame, rules: Rules) -> DataFrame:
     """Per category: mean rating and price of the observed values, and with the gaps filled."""
     observed = voided.withColumns({"rating_seen": F.col("rating"), "precio_seen": F.col("precio")})
     return (
@@ -91,7 +94,7 @@ def anomalous_records(typed: DataFrame, rules: Rules) -> DataFrame:
     """The records showing an anomaly, with a flag for each kind and the name of the first."""
     first_kind = F.coalesce(*(F.when(F.col(kind), kind) for kind in ANOMALY_KINDS))
     return (
-        typed.withColumns(rules.anomalies())
+        compute_once(typed, rules.anomalies())
         .select("linea", first_kind.alias("first_kind"), *ANOMALY_KINDS)
         .where(F.col("first_kind").isNotNull())
     )

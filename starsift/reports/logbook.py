@@ -15,12 +15,21 @@ log = logging.getLogger(__name__)
 ROWS_SHOWN = 40
 
 
+class ReportsFailed(RuntimeError):
+    """Some of the reports after a job could not be computed."""
+
+
 class ReportSet(NamedTuple):
-    """The outcome of several reports: the whole result of each that ran, the error of each other."""
+    """The outcome of several reports: the whole result of each that ran, or else its error."""
 
     results: dict[str, DataFrame]
     failures: dict[str, Exception]
 
+    def require_success(self) -> None:
+        """Raise ``ReportsFailed`` unless every report ran."""
+        if self.failures:
+            raise ReportsFailed(f"These reports failed: {', '.join(self.failures)}")
+
 
 def log_table(title: str, rows: DataFrame) -> None:
     """Log the top of a report as a text table."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -60,6 +61,13 @@ def _record(**typed: DataType) -> list[StructField]:
 
 TEXT_RECORD = StructType(_record())
 
+CLEAN_RECORD = StructType(
+    [
+        *_record(precio=DoubleType(), rating=DoubleType(), fecha_publicacion=MOMENT),
+        _required("linea", LONG, "Position in the feed or file that was cleaned"),
+    ]
+)
+
 RAW_REVIEWS = StructType(
     [
         _required("linea", LONG, "Unique position in the feed; lower is earlier"),

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Long-running streams checkpoint a few frames per batch; let Spark reclaim them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

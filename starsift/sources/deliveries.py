@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from starsift.functions.text import trim
 from starsift.schemas import RECORD_FIELDS, RECORD_HEADERS, SOURCE_HEADERS, TEXT_RECORD
@@ -19,6 +20,9 @@ from starsift.schemas import RECORD_FIELDS, RECORD_HEADERS, SOURCE_HEADERS, TEXT
 # How spreadsheets and data tools spell a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "None", "NULL", "null")
 
+# What each record needs to know about its file.
+LAYOUT = ("separator", "header", "n_columns", "places")
+
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _HEADER_HAS_SEMICOLON = r'\A(?:\r?\n)*+(?:[^";\n]++|"[^";]*+"?+)*+;'
 
@@ -43,12 +47,13 @@ def _split_fields(record: Column) -> Column:
         is_quoted = field.startswith('"') & field.endswith('"')
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(_extract(F.concat(record, "separator"), _field_pattern), unquote)
+    with_quotes = F.transform(_extract(F.concat(record, "separator"), _field_pattern), unquote)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, F.col("separator")))
 
 
 def without_byte_order_mark(text: Column) -> Column:
     """The start of a file without the mark that spreadsheets put there."""
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
 
 
 def separator_of(text: Column) -> Column:
@@ -56,35 +61,40 @@ def separator_of(text: Column) -> Column:
     return F.when(text.rlike(_HEADER_HAS_SEMICOLON), ";").otherwise(",")
 
 
-def header_names(header: Column) -> Column:
-    """The trimmed column names of a header line, split at the row's ``separator``."""
+def with_header(files: DataFrame, header_line: Column) -> DataFrame:
+    """Read each file's header, which is split at its ``separator``.
+
+    Adds the trimmed names as ``header``, their number as ``n_columns``, and the ``places`` of the
+    ten record fields among them, -1 for an absent one.
+    """
 
     def standard(field: Column) -> Column:
         name = trim(field)
         return F.when(name == SOURCE_HEADERS["resena"], RECORD_HEADERS["resena"]).otherwise(name)
 
-    return F.transform(_split_fields(header), standard)
+    header, wanted = F.col("header"), F.lit(list(RECORD_HEADERS.values()))
+    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+    named = files.withColumn("header", F.transform(_split_fields(header_line), standard))
+    return named.withColumns({"n_columns": F.array_size(header), "places": places})
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """Cut each file's ``contenido`` into one row per ``record``, still as text.
 
-    Rows keep the file's other columns and get its ``separator`` and ``header``, and their own
-    position ``linea``. A file without records leaves one row with a null ``record``.
+    Rows keep the file's other columns and get its ``LAYOUT`` and their own position ``linea``.
+    A file without records leaves one row with a null ``record``.
     """
     text, lines = F.col("contenido"), F.col("lines")
-    kept = [name for name in files.columns if name != "contenido"]
-    return (
+    kept = [*(name for name in files.columns if name != "contenido"), *LAYOUT]
+    cut = (
         files.withColumn("contenido", without_byte_order_mark(text))
         .withColumn("separator", separator_of(text))
         .withColumn("lines", _extract(text, _record_pattern))
-        .select(
-            *kept,
-            "separator",
-            header_names(F.get(lines, 0)).alias("header"),
-            F.slice(lines, 2, F.size(lines)).alias("lines"),
-        )
-        .select(*kept, "separator", "header", F.posexplode_outer(lines).alias("linea", "record"))
+    )
+    return (
+        with_header(cut, F.get(lines, 0))
+        .select(*kept, F.slice(lines, 2, F.size(lines)).alias("lines"))
+        .select(*kept, F.posexplode_outer(lines).alias("linea", "record"))
         .withColumn("linea", F.col("linea").cast("long") + 1)
     )
 
@@ -96,20 +106,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     are null, and so is the end of a short record. A record with more fields than its header can't
     be matched; it alone keeps its text, as ``malformed``.
     """
-    fields, header = F.col("fields"), F.col("header")
+    fields, null_words = F.col("fields"), F.lit(list(NULL_WORDS))
 
-    def value(name: str) -> Column:
-        field = F.get(fields, F.array_position(header, RECORD_HEADERS[name]).cast("int") - 1)
-        return F.when(~field.isin(*NULL_WORDS), field)
+    def value(index: int, declared: StructField) -> Column:
+        field = F.get(fields, F.col("places")[index]).cast(declared.dataType)
+        return F.when(~F.array_contains(null_words, field), field).alias(declared.name)
 
-    kept = [name for name in records.columns if name not in ("separator", "header", "record")]
+    kept = [name for name in records.columns if name not in (*LAYOUT, "record")]
     return (
         records.where(F.col("record").isNotNull())
         .withColumn("fields", _split_fields(F.col("record")))
         .select(
             *kept,
-            *(value(field.name).cast(field.dataType).alias(field.name) for field in TEXT_RECORD),
-            F.when(F.size(fields) > F.size(header), F.col("record")).alias("malformed"),
+            *(value(index, declared) for index, declared in enumerate(TEXT_RECORD)),
+            F.when(F.size(fields) > F.col("n_columns"), F.col("record")).alias("malformed"),
         )
     )
 
@@ -137,7 +147,7 @@ def profile_files(records: DataFrame) -> DataFrame:
     surplus = F.array_size(_split_fields(F.col("record"))) - F.size(header)
     return (
         records.withColumn("surplus", surplus)
-        .groupBy("file_id", "separator", "header")
+        .groupBy("file_id", "file_name", "separator", "header")
         .agg(
             F.count("record").alias("n_records"),
             F.count_if(F.col("surplus") < 0).alias("n_short"),
@@ -145,6 +155,7 @@ def profile_files(records: DataFrame) -> DataFrame:
         )
         .select(
             "file_id",
+            "file_name",
             F.when(F.col("header").isNotNull(), F.col("separator")).alias("separator"),
             F.size(header).alias("n_columns"),
             F.size(unnamed).alias("n_unnamed"),

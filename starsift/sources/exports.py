@@ -1,19 +1,22 @@
 """Delimited files that the library writes: clean records, source records and bulk-load text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starsift.operators.facts import with_attributes
-from starsift.schemas import RECORD_FIELDS, RECORD_HEADERS, SOURCE_HEADERS
+from starsift.operators.sizing import spread_groups
+from starsift.schemas import CLEAN_RECORD, RECORD_FIELDS, RECORD_HEADERS, SOURCE_HEADERS
 from starsift.sources.tables import Star
 
 NULL_MARKER = "\\N"
 
-# Quotes are doubled, backslashes are ordinary and white space is data. Texts hold line breaks, so
-# a file can only be read by one task: its size is capped to keep the reading parallel.
+# Texts hold line breaks, so Spark reads a file in one task. Small files keep the reading parallel.
+MAX_RECORDS_PER_FILE = 250_000
+
+_CLEAN_HEADERS = {**RECORD_HEADERS, "linea": "Linea"}
+
+# Quotes are doubled, backslashes are ordinary and white space is data.
 _LOSSLESS = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -21,7 +24,7 @@ _LOSSLESS = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 250_000,
+    "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
 _CLEAN = {**_LOSSLESS, "sep": ";", "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _SOURCE = {**_LOSSLESS, "header": True, "emptyValue": ""}
@@ -32,10 +35,30 @@ _BULK = {
 }
 
 
-def write_clean_records(clean: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
-    """Write semicolon-separated files with the deliveries' header into a new folder."""
-    headed = clean.select(*split_by, *RECORD_FIELDS).toDF(*split_by, *RECORD_HEADERS.values())
-    headed.write.options(**_CLEAN).partitionBy(*split_by).csv(folder)
+def write_clean_records(clean: DataFrame, folder: str, per_file: bool = False) -> None:
+    """Write semicolon-separated files with the deliveries' header into a new folder.
+
+    Parts are written in no order, so a last column ``Linea`` keeps each record's position.
+    With ``per_file``, each delivered file gets a folder ``file_id=<id>`` and one part, or a few
+    if it is large.
+    """
+    folders = ["file_id"] if per_file else []
+    if per_file:
+        parts = clean.withColumn("part", F.floor(F.col("linea") / MAX_RECORDS_PER_FILE))
+        clean = spread_groups(parts, "file_id", "part").sortWithinPartitions("file_id", "linea")
+    headed = clean.select(*folders, *_CLEAN_HEADERS).toDF(*folders, *_CLEAN_HEADERS.values())
+    headed.write.options(**_CLEAN).partitionBy(*folders).csv(folder)
+
+
+def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back what ``write_clean_records`` wrote, with ``file_id`` 0 if that was a feed."""
+    schema = StructType([StructField(_CLEAN_HEADERS[f.name], f.dataType) for f in CLEAN_RECORD])
+    # With a null word that never occurs, a quoted empty text stays apart from an empty field.
+    options = {**_CLEAN, "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
+    records = spark.read.schema(schema).options(**options).csv(folder)
+    file_id = F.col("file_id") if "file_id" in records.columns else F.lit(0)
+    fields = [F.col(header).alias(name) for name, header in _CLEAN_HEADERS.items()]
+    return records.select(file_id.cast("long").alias("file_id"), *fields)
 
 
 def as_source_records(star: Star) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import first_per_key, number_rows
 from starsift.sources.deliveries import (
-    header_names,
+    LAYOUT,
     separator_of,
     split_records,
+    with_header,
     without_byte_order_mark,
 )
 from starsift.sources.scratch import stage
@@ -80,12 +81,12 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .select(*split, "start_parity", (F.sum(n_ends).over(in_file) - n_ends).alias("n_before"))
     )
     ends_record = (F.col("parity") == F.col("start_parity")).cast("int")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", line)))["line"], "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", line)))
     return (
         counted.join(splits, split)
         .withColumn("linea", F.col("n_before") + F.sum(ends_record).over(in_split) - ends_record)
         .groupBy("file_name", "linea")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
         .where(F.col("record") != "")
     )
 
@@ -94,16 +95,9 @@ def _attach_headers(records: DataFrame) -> DataFrame:
     """Take each file's first record for its header."""
     records = stage(records)
     header = without_byte_order_mark(F.col("record"))
-    headers = stage(
-        first_per_key(records, "file_name", ["linea"])
-        .withColumn("separator", separator_of(header))
-        .select(
-            "file_name",
-            "separator",
-            header_names(header).alias("header"),
-            F.col("linea").alias("header_linea"),
-        )
-    )
+    firsts = first_per_key(records, "file_name", ["linea"])
+    layouts = with_header(firsts.withColumn("separator", separator_of(header)), header)
+    headers = stage(layouts.select("file_name", *LAYOUT, F.col("linea").alias("header_linea")))
     return (
         lookup(records, headers, "file_name", "linea", "inner")
         .where(F.col("linea") > F.col("header_linea"))

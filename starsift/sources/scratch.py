@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.filesystem import FileSystem
+from starsift.sources.filesystem import FileSystem, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,13 +47,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in shared storage."""
+    """Compute the rows now and keep them in shared storage, in their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide rows of which most readers need few columns."""
+    """Compute the rows now and keep them in shared storage as Parquet.
+
+    Unlike after a ``checkpoint``, Spark knows their real size and reads only the columns in use.
+    """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -22,6 +22,13 @@ class Warehouse:
         self.folder = folder
         self._start_from = start_from
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """A warehouse that must exist, so that a mistyped folder doesn't pass for an empty one."""
+        warehouse = cls(spark, folder)
+        warehouse.facts = SavedTable(spark, f"{folder}/fact_resenas")
+        return warehouse
+
     @cached_property
     def facts(self) -> SavedTable:
         """One row per review."""

@@ -13,8 +13,12 @@ from starsift.sources.scratch import scratch_scope
 
 MAX_FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -82,12 +86,12 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started within keep their state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Let streams started within keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,13 +3,16 @@
 from collections.abc import Callable
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.cleaning import Rules, type_records, void_implausible
+from starsift.operators.columns import compute_once
 from starsift.operators.imputation import StoredPrices, fill_from_warehouse
 from starsift.operators.redelivery import arrivals_of, let_through, still_quiet
+from starsift.plans.load import MALFORMED
 from starsift.reports.feeds import daily_quality
 from starsift.schemas import RECORD_FIELDS
 from starsift.sources.deliveries import malformed, parse_records, well_formed
@@ -20,14 +23,11 @@ from starsift.streaming.batches import MAX_FILES_PER_BATCH, Batch, StreamRun, st
 
 # Side tables of the warehouse that these streams keep.
 INGESTED = "ingested_records"
-MALFORMED = "malformed_records"
 CLEANED = "cleaned_records"
 PASSED = "passed_review_ids"
 REMEMBERED = "remembered_review_ids"
 DAILY_QUALITY = "daily_quality"
 
-COPY_SALTS = 1_024
-
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -66,15 +66,21 @@ def clean_stream(
     """Clean raw records as they arrive, filling prices with medians computed beforehand.
 
     A copy is dropped however late it comes, so the state keeps a digest of every record seen.
-    Copies are first thinned out per salt, lest a flood of one record land in a single task.
     """
+
+    # A stream's dropDuplicates has no step before its shuffle, so a flood of one record would land
+    # in a single task. This thins the flood out where it is read; only digests reach Python.
+    @F.pandas_udf("boolean")
+    def is_first_nearby(digests: pd.Series) -> pd.Series:
+        return ~digests.duplicated()
+
     typed = type_records(raw)
     # Adding zero turns -0.0 into 0.0, which is equal but spelt differently.
     typed = typed.withColumns({name: F.col(name) + 0.0 for name in ("precio", "rating")})
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256))
     firsts = (
-        typed.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256)))
-        .withColumn("salt", F.pmod(F.xxhash64("linea"), COPY_SALTS))
-        .dropDuplicates(["digest", "salt"])
+        compute_once(typed, {"digest": digest})
+        .where(is_first_nearby.asNondeterministic()("digest"))
         .dropDuplicates(["digest"])
         .select("linea", *RECORD_FIELDS)
     )
@@ -107,13 +113,14 @@ def suppress_redeliveries(
             return
         passed = let_through(batch.rows, memory.read(), quiet_time)
         batch.append_once(warehouse.side_table(PASSED, passed.schema), passed)
-        memory.replace(still_quiet(memory.read().union(passed), batch.rows, quiet_time), batch.notes)
+        recent = still_quiet(memory.read().union(passed), batch.rows, quiet_time)
+        memory.replace(recent, batch.notes)
 
     return run.start(arrivals_of(raw), save)
 
 
 def monitor_quality(
-    raw: DataFrame, rules: Rules, warehouse: Warehouse, run: StreamRun
+    raw: DataFrame, warehouse: Warehouse, run: StreamRun, rules: Rules = Rules()
 ) -> StreamingQuery:
     """Keep the rules' hits per day of arrival current.
 

@@ -11,7 +11,7 @@ from starsift.functions.calendar import epoch_micros
 from starsift.operators.sizing import use_all_cores
 from starsift.streaming.batches import watch_table
 
-WAVES = 3
+WAVES = 2
 
 
 def in_any_order(rows: DataFrame, key: str, waves: int = WAVES) -> Iterator[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.operators.enrichment import Enricher, newest_outputs
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.enrich import save_outputs
-from starsift.plans.load import Load
+from starsift.plans.load import STREAMED, load_delivery
 from starsift.reports.dashboard import add_up, monthly_totals, with_monthly_means
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def load_stream(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> Stre
     """
 
     def save(batch: Batch) -> None:
-        Load(batch.rows, warehouse.reopen(), order=("lote", "linea"), lineage=("lote",)).run()
+        load_delivery(batch.rows, warehouse.reopen(), STREAMED)
 
     return run.start(staged, save)
 
