@@ -40,7 +40,7 @@ def lookup(
     if is_small(origin):
         return rows.join(narrowed_to(origin, table, keys), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_keys = (
         origin.groupBy(key_hash.alias("_key_hash"))
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))

@@ -24,7 +24,7 @@ from starsift.operators.dimensions import new_days, new_products, new_users
 from starsift.operators.facts import as_facts, new_reviews
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.reviews import post_load_reports
-from starsift.schemas import STAR_TABLES
+from starsift.schemas import MALFORMED_RECORDS, STAR_TABLES
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.scratch import scratch_scope, stage
 from starsift.sources.warehouse import Warehouse
@@ -135,8 +135,7 @@ def load_files(records: DataFrame, warehouse: Warehouse, strict: bool = False) -
     ``records`` come from ``read_folder`` or ``split_records``. Each fact keeps its ``file_id``.
     """
     parsed = stage(admission.stage_text_records(parse_records(records)))
-    broken = malformed(parsed)
-    warehouse.side_table(MALFORMED, broken.schema).append_missing(broken)
+    warehouse.side_table(MALFORMED, MALFORMED_RECORDS).append_missing(malformed(parsed))
     return load_delivery(well_formed(parsed), warehouse, DELIVERED_FILES, strict)
 
 

@@ -44,8 +44,9 @@ FROM screened WHERE reason IS NOT NULL
 
 CONSTRAINT_VIOLATIONS = f"""
 WITH {_SCREENED}
-SELECT field, rule, count(*) FILTER (broken) AS violations, min(linea) FILTER (broken) AS first_linea
-FROM standard, LATERAL (VALUES
+SELECT field, rule, count(linea) FILTER (broken) AS violations,
+    min(linea) FILTER (broken) AS first_linea
+FROM (SELECT 1) LEFT JOIN standard ON true, LATERAL (VALUES
     ('id_registro', 'not_null', id_registro_bk IS NULL),
     ('id_producto', 'not_null', id_producto_bk IS NULL),
     ('id_usuario', 'not_null', id_usuario_bk IS NULL),

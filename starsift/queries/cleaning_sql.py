@@ -137,5 +137,8 @@ SELECT kind,
     count(*) FILTER (detected AND anomaly_type = kind) AS n_both,
     count(*) FILTER (detected AND anomaly_type IS DISTINCT FROM kind) AS n_rule_only,
     count(*) FILTER (NOT detected AND anomaly_type = kind) AS n_label_only
-FROM verdicts GROUP BY kind
+FROM unnest([
+    'fecha_futura', 'fecha_inverosimil', 'rating_invalido', 'precio_negativo', 'null_cascade'
+]) AS kinds (kind) LEFT JOIN verdicts USING (kind)
+GROUP BY kind
 """

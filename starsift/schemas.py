@@ -84,6 +84,18 @@ REVIEW_FILES = StructType(
     ]
 )
 
+_PLACE_IN_FILE = [
+    _required("file_id", LONG),
+    _required("file_name", TEXT),
+    _required("linea", LONG, "Position of the record in its file"),
+]
+
+INGESTED_RECORDS = StructType([*_PLACE_IN_FILE, *TEXT_RECORD])
+
+MALFORMED_RECORDS = StructType(
+    [*_PLACE_IN_FILE, _required("record", TEXT, "As it was delivered"), _required("reason", TEXT)]
+)
+
 STAGED_REVIEWS = StructType(
     [
         _required("linea", LONG, "Unique position in file order"),

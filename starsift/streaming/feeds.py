@@ -14,10 +14,11 @@ from starsift.operators.imputation import StoredPrices, fill_from_warehouse
 from starsift.operators.redelivery import arrivals_of, let_through, still_quiet
 from starsift.plans.load import MALFORMED
 from starsift.reports.feeds import daily_quality
-from starsift.schemas import RECORD_FIELDS
+from starsift.schemas import INGESTED_RECORDS, MALFORMED_RECORDS, RECORD_FIELDS
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.filesystem import literal
 from starsift.sources.folders import read_files
+from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.batches import MAX_FILES_PER_BATCH, Batch, StreamRun, state_on_disk
 
@@ -41,15 +42,17 @@ def ingest_files(
 
     ``file_id`` turns a file's path into its number. Malformed records are quarantined.
     """
+    ingested = warehouse.side_table(INGESTED, INGESTED_RECORDS)
+    warehouse.side_table(MALFORMED, MALFORMED_RECORDS)
 
     def save(batch: Batch) -> None:
         paths = [literal(path) for (path,) in batch.rows.collect()]
         if not paths:
             return
         records = read_files(warehouse.spark, paths)
-        parsed = parse_records(records.withColumn("file_id", file_id(F.col("file_name"))))
-        for name, rows in ((MALFORMED, malformed(parsed)), (INGESTED, well_formed(parsed))):
-            batch.append_once(warehouse.side_table(name, rows.schema), rows)
+        parsed = stage(parse_records(records.withColumn("file_id", file_id(F.col("file_name")))))
+        batch.append_once(warehouse.side_table(MALFORMED), malformed(parsed))
+        batch.append_once(ingested, well_formed(parsed))
 
     new_files = (
         warehouse.spark.readStream.format("binaryFile")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.operators.enrichment import Enricher, newest_outputs
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.enrich import save_outputs
-from starsift.plans.load import STREAMED, load_delivery
+from starsift.plans.load import STREAMED, load_delivery, split_deliveries
 from starsift.reports.dashboard import add_up, monthly_totals, with_monthly_means
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
@@ -22,11 +22,13 @@ MONTHLY_FIGURES = "monthly_figures"
 def load_stream(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Load deliveries into the star as they arrive; each fact keeps its ``lote``.
 
-    A load adds only what is missing, so a replayed batch needs no special care.
+    Deliveries that pile up in one batch are still loaded one after the other. A load adds only
+    what is missing, so a replayed batch needs no special care.
     """
 
     def save(batch: Batch) -> None:
-        load_delivery(batch.rows, warehouse.reopen(), STREAMED)
+        for _, delivery in split_deliveries(batch.rows):
+            load_delivery(delivery, warehouse.reopen(), STREAMED)
 
     return run.start(staged, save)
 

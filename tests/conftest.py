@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,8 +9,6 @@ from starsift.session import create_session
 from starsift.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
-BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -38,6 +37,11 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(small_dir, tmp_path_factory) -> str:
     """The small tables with hand-written odd rows and a few very hot keys."""
@@ -52,12 +56,23 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes the operators treat any input as too large to broadcast, and any frequent key as hot."""
+def settings(spark):
+    """A function that changes a setting of the session for one test."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: str) -> None:
+            undo.callback(spark.conf.unset, name)
+            spark.conf.set(name, value)
+
+        yield change
+
+
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """Makes every input too large to broadcast or to merge into one task, and frequent keys hot."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    spark.conf.set(BROADCAST_THRESHOLD, "-1")
-    yield
-    spark.conf.unset(BROADCAST_THRESHOLD)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(params=["small", "large"])

@@ -72,7 +72,8 @@ ODD_FILES = [
     HEADER,
     f"\N{BYTE ORDER MARK}{HEADER}\r\n\r\n{RECORD}\r\n{RECORD}\r\n",
     f"\n\n{HEADER}\n{RECORD};extra\nF-2;PROD-F\n \n;;;;;;;;;\n{RECORD}",
-    f'{HEADER}\nF-3;P;U;"a;""b""";C;NA;"N/A";"";"dos\r\nlíneas\n\n";" nan"\nF-4;P;U;n;C;1;;;a\;""""',
+    f'{HEADER}\nF-3;P;U;"a;""b""";C;NA;"N/A";"";"dos\r\nlíneas\n\n";" nan"\n',
+    f'{HEADER}\nF-4;P;U;"a\N{REVERSE SOLIDUS}";C;1;;;b\N{REVERSE SOLIDUS};""""',
     ' Reseña ,Unnamed: 1,ID_Registro,,Resena,"Precio",precio\n"x, y;",z,F-5,,second,7,8\n',
     "ID_Registro\nF-6\nF-7,too long\n",
 ]
