@@ -10,12 +10,20 @@ from starsift.operators.constraints import ConstraintViolation
 from starsift.reports.logbook import ReportsFailed
 from starsift.schemas import SchemaMismatch
 from starsift.session import create_session
+from starsift.sources.folders import UnclosedQuote
 from starsift.sources.saved_table import ConcurrentChange
 
 log = logging.getLogger(__name__)
 
 # These are explained well enough by their message; anything else deserves its traceback.
-_REFUSALS = (ConcurrentChange, ConstraintViolation, FileNotFoundError, ReportsFailed, SchemaMismatch)
+_REFUSALS = (
+    ConcurrentChange,
+    ConstraintViolation,
+    FileNotFoundError,
+    ReportsFailed,
+    SchemaMismatch,
+    UnclosedQuote,
+)
 
 
 def build_parser() -> ArgumentParser:

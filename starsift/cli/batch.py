@@ -43,10 +43,16 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     cleaning.clean_feed(spark.read.parquet(args.input), args.output, rules_of(args))
 
 
-@COMMANDS.add(DELIVERED_FILES, OUTPUT, TODAY)
+@COMMANDS.add(
+    DELIVERED_FILES,
+    OUTPUT,
+    TODAY,
+    argument("--separately", "write one clean file per delivered file", action="store_true"),
+)
 def clean_files(spark: SparkSession, args: Namespace) -> None:
     """Clean every delivered file by itself."""
-    cleaning.clean_files(read_folder(spark, args.input), args.output, rules_of(args))
+    records = read_folder(spark, args.input)
+    cleaning.clean_files(records, args.output, rules_of(args), args.separately)
 
 
 @COMMANDS.add(DELIVERED_FILES, OUTPUT)
@@ -123,7 +129,7 @@ def merge_outputs(spark: SparkSession, args: Namespace) -> None:
     enrichment.merge_outputs(Warehouse.open(spark, args.warehouse).facts, outputs)
 
 
-@COMMANDS.add(RAW_FEED, argument("clean", "folder for the clean files"), WAREHOUSE, *ENRICHER, TODAY)
+@COMMANDS.add(RAW_FEED, argument("clean", "folder for clean files"), WAREHOUSE, *ENRICHER, TODAY)
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Clean, load, enrich and report."""
     raw, warehouse = spark.read.parquet(args.input), Warehouse(spark, args.warehouse)

@@ -27,9 +27,11 @@ _CLUTTER = rf"{_GAP}(?:{_GAP}++|(?<!{_SPACE}))"
 
 _VISIBLE = rf"[^{_SPACE}]"
 _PLAIN = rf"[^{_SPACE}\p{{P}}]"
+# What is left of a token without its outer punctuation, if that is three characters or more.
 _CORE = rf"{_PLAIN}{_VISIBLE}+{_PLAIN}"
 # Most tokens are plain letters before a blank, and skip the backtracking of the general case.
-_SENTIMENT_TOKEN = rf"(?:\p{{P}}++(?={_CORE}))?(\p{{L}}++(?= )|{_CORE}|{_VISIBLE}+)(?: |{_VISIBLE}*+)"
+_LETTERS = r"\p{L}++(?= )"
+_SENTIMENT_TOKEN = rf"(?:\p{{P}}++(?={_CORE}))?({_LETTERS}|{_CORE}|{_VISIBLE}+)(?: |{_VISIBLE}*+)"
 
 MIN_WORD_LENGTH = 3
 

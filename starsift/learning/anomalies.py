@@ -49,7 +49,8 @@ def train_tree(typed: DataFrame) -> DecisionTreeClassificationModel | None:
     hundred weighted rows to pass over once per level, however large the feed is.
     """
     label = F.array_position(F.lit(list(CLASSES)), labelled_class()) - 1
-    patterns = checkpoint(typed.groupBy(_features().alias("features"), label.alias("label")).count())
+    described = typed.select(_features().alias("features"), label.alias("label"))
+    patterns = checkpoint(described.groupBy("features", "label").count())
     if patterns.isEmpty():
         return None
     tree = DecisionTreeClassifier(

@@ -29,12 +29,12 @@ SMOOTHING = 0.1
 _NEGATION = "jam[aá]s|nada|ni|ning[uú]n|ninguna|no|nunca|sin|tampoco"
 _NEXT_WORD = r"\s++(\p{L}++)"
 _NEGATED_WORDS = rf"(?<!\p{{L}})(?:{_NEGATION}){_NEXT_WORD}(?:{_NEXT_WORD})?(?:{_NEXT_WORD})?"
-# A word's first six letters stand for all its inflections. Symbols count too: they form emoticons.
-_FEATURE = r"(_?\p{L}{1,6}+|[\p{P}\p{S}])(?:(?<=\p{L})\p{L}*+ ?)?"
+# A word's first six letters stand for all its inflections. Emoji and smileys' mouths count too.
+_FEATURE = r"([\p{L}_]{3,6}+|[\p{So}()])\p{L}*+ ?"
 
 
 def text_features(text: Column) -> Column:
-    """The word stems and symbols of a text; negated words start with an underscore."""
+    """The stems of all but the shortest words; negated ones start with an underscore."""
     marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NEGATED_WORDS, "_$1 _$2 _$3")
     return F.regexp_extract_all(marked, F.lit(_FEATURE), 1)
 
@@ -45,7 +45,9 @@ def label_of_rating(rating: Column) -> Column:
 
 
 def _with_features(rows: DataFrame, text: str, n_features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="_stems", outputCol="_features", numFeatures=n_features, binary=True)
+    hashing = HashingTF(
+        inputCol="_stems", outputCol="_features", numFeatures=n_features, binary=True
+    )
     return hashing.transform(rows.withColumn("_stems", text_features(F.col(text))))
 
 

@@ -98,7 +98,8 @@ def weights_of(terms: pa.Table) -> np.ndarray:
 def _weights(uses: np.ndarray, topic_sizes: np.ndarray) -> np.ndarray:
     """Each term's probability in each topic. A term without uses is equally unlikely in all."""
     background = uses.sum(axis=0) / topic_sizes.sum()
-    return (1 - BACKGROUND) * uses / np.maximum(topic_sizes, 1e-12) + BACKGROUND * background + 1e-30
+    own = uses / np.maximum(topic_sizes, 1e-12)
+    return (1 - BACKGROUND) * own + BACKGROUND * background + 1e-30
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -133,7 +133,8 @@ class TopicModel:
 def _deal_into_blocks(reviews: DataFrame) -> DataFrame:
     """Add ``block``: a category gets one per core, as far as the bounds on their size allow."""
     size, cores = F.count("*"), F.lit(reviews.sparkSession.sparkContext.defaultParallelism)
-    count = F.greatest(F.ceil(size / MAX_BLOCK_SIZE), F.least(cores, F.floor(size / MIN_BLOCK_SIZE)))
+    fewest, most = F.ceil(size / MAX_BLOCK_SIZE), F.floor(size / MIN_BLOCK_SIZE)
+    count = F.greatest(fewest, F.least(cores, most))
     blocks = stage(reviews.groupBy("categoria").agg(count.alias("n_blocks")))
     block = F.pmod(F.xxhash64("id_resena_sk"), F.col("n_blocks")).alias("block")
     return lookup(reviews, blocks, "categoria", "id_resena_sk").select(*reviews.columns, block)

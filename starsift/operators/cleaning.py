@@ -87,7 +87,7 @@ def type_records(
 
 
 def digest_texts(records: DataFrame) -> DataFrame:
-    """Replace ``resena`` by its SHA-256, so that a job that only compares texts never moves them."""
+    """Replace ``resena`` by its SHA-256, so a job that only compares texts never moves them."""
     return records.withColumn("resena", F.unhex(F.sha2("resena", 256)))
 
 

@@ -38,12 +38,12 @@ def build_dictionary(
 
     Being a stop word overrides a lemma, and being a booster a valence.
     """
-    modifies = ["term", "if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"]
+    effects = ["if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"]
     selections = [
         (lemmas, ["form AS term", "lemma"]),
         (stopwords, ["term", "'' AS lemma"]),
         (lexicon, ["term", "valence"]),
-        (modifiers, modifies),
+        (modifiers, ["term", *effects]),
     ]
     parts = [table.selectExpr(*columns) for table, columns in selections if table is not None]
     if not parts:

@@ -10,6 +10,8 @@ from starsift.operators.joins import lookup, narrowed_to
 from starsift.operators.medians import median_prices
 from starsift.operators.ordering import first_per_key, number_rows
 
+PRODUCT_ATTRIBUTES = ("nombre_producto", "categoria")
+
 
 def next_key(table: DataFrame, key: str) -> int:
     """The surrogate key after the highest stored one. Gaps below that are never reused."""
@@ -47,10 +49,9 @@ def new_products(
     median of all its prices.
     """
     key = "id_producto_bk"
-    described = accepted.select(key, "nombre_producto", "categoria", *order)
-    unknown = first_of_unknown(described, products, key, order).drop(*order)
-    numbered = number_rows(unknown, [key], "id_producto_sk", next_key(products, "id_producto_sk"))
-    prices = accepted.select(key, "precio", *order)
-    medians = median_prices(lookup(prices, numbered.select(key), key, order, "left_semi"), key)
-    base_prices = medians.select(key, F.col("median_price").alias("precio_base"))
-    return numbered.join(base_prices, key, "left")
+    stored, described = products.select(key), accepted.select(key, *PRODUCT_ATTRIBUTES, *order)
+    unknown = first_of_unknown(described, stored, key, order).drop(*order)
+    prices = lookup(accepted.select(key, "precio", *order), stored, key, order, "left_anti")
+    medians = median_prices(prices, key).select(key, F.col("median_price").alias("precio_base"))
+    first_key = next_key(products, "id_producto_sk")
+    return number_rows(unknown.join(medians, key, "left"), [key], "id_producto_sk", first_key)

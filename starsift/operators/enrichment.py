@@ -24,11 +24,12 @@ def lemmatize(rows: DataFrame, dictionary: TermTable, text: str, key: str) -> Da
 
     An unknown form is its own lemma. The result is null if nothing is left.
     """
-    tokenized = rows.withColumn("_tokens", word_tokens(F.col(text)))
-    annotated = dictionary.annotate(tokenized, key, F.col("_tokens"), "_entries")
-    lemmas = F.zip_with("_entries", "_tokens", lambda entry, form: F.coalesce(entry["lemma"], form))
-    processed = annotated.withColumn("comentario_procesado", join_terms(lemmas))
-    return processed.drop("_tokens", "_entries")
+
+    def lemma(form: Column, entry: Column) -> Column:
+        return F.coalesce(entry["lemma"], form)
+
+    lemmas = dictionary.translate(rows, key, word_tokens(F.col(text)), lemma, "_lemmas")
+    return lemmas.withColumn("comentario_procesado", join_terms(F.col("_lemmas"))).drop("_lemmas")
 
 
 def score_sentiment(rows: DataFrame, dictionary: TermTable, text: str, key: str) -> DataFrame:
@@ -37,7 +38,8 @@ def score_sentiment(rows: DataFrame, dictionary: TermTable, text: str, key: str)
     The processed text would not do: it has lost capitals, negations and punctuation.
     """
     tokenized = rows.withColumn("_tokens", sentiment_tokens(F.col(text)))
-    annotated = dictionary.annotate(tokenized, key, lower_each(F.col("_tokens")), "_entries")
+    terms = lower_each(F.col("_tokens"))
+    annotated = dictionary.translate(tokenized, key, terms, lambda _, entry: entry, "_entries")
     return with_score(annotated, _score_of(text)).drop("_tokens", "_entries")
 
 
@@ -87,13 +89,14 @@ def python_model_enricher(load_model: Callable[[], TextModel]) -> Enricher:
 
 
 def enrich_where(facts: DataFrame, chosen: Column, enricher: Enricher) -> DataFrame:
-    """Enrich the chosen facts and pass the others through. ``chosen`` must never be null.
+    """Enrich the facts that are ``chosen``, marking them ``updated``, and pass the others through.
 
     The two kinds end up in different files. Facts whose text reduces to nothing stay pending for
     good, and would otherwise make every later run rewrite the settled facts around them.
     """
     enriched = enricher(use_all_cores(facts.where(chosen)), "resena_texto", "id_resena_sk")
-    return enriched.select(*facts.columns).union(facts.where(~chosen))
+    others = facts.where(~chosen | chosen.isNull()).withColumn("updated", F.lit(False))
+    return enriched.select(*facts.columns, F.lit(True).alias("updated")).union(others)
 
 
 def newest_outputs(outputs: DataFrame) -> DataFrame:
@@ -103,9 +106,9 @@ def newest_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def apply_outputs(facts: DataFrame, newest: DataFrame) -> DataFrame:
-    """Overwrite the enrichment of the facts that have an output, also with null.
+    """Overwrite the enrichment of the facts that have an output, marking them ``updated``.
 
-    Empty text is stored as null.
+    Nulls overwrite too, and empty text is stored as null.
     """
     output = F.col("_output")
     updates = newest.replace("", None, "comentario_procesado").select(
@@ -115,4 +118,5 @@ def apply_outputs(facts: DataFrame, newest: DataFrame) -> DataFrame:
         name: F.when(output.isNotNull(), output[name]).otherwise(F.col(name))
         for name in ENRICHMENT.names
     }
-    return facts.join(updates, "id_resena_sk", "left").withColumns(values).select(*facts.columns)
+    merged = facts.join(updates, "id_resena_sk", "left").withColumns(values)
+    return merged.select(*facts.columns, output.isNotNull().alias("updated"))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data, and cheap when one side is small."""
+"""Joins that stay balanced when one key holds much of the data, and cheap if a side is small."""
 
 from collections.abc import Sequence
 
@@ -50,7 +50,8 @@ def lookup(
     )
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        hashed = side.withColumn("_key_hash", key_hash)
+        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     left = with_salts(rows).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.sizing import is_small
 from starsift.schemas import MONEY
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, stage
 
 
 def exact_medians(
@@ -41,7 +41,7 @@ def exact_medians(
     )
     slice_key = [*groups, "_slice"]
     slices_of_group = Window.partitionBy(*groups)
-    middle_slices = (
+    middle_slices = stage(
         sliced.groupBy(*slice_key)
         .agg(F.sum("_n").alias("_n"))
         .withColumn("n_values", F.sum("_n").over(slices_of_group))

@@ -51,13 +51,13 @@ def let_through(arrivals: DataFrame, remembered: DataFrame, quiet_time: timedelt
 
 
 def still_quiet(passed: DataFrame, arrivals: DataFrame, quiet_time: timedelta) -> DataFrame:
-    """The passed arrivals that can still hold back one after ``arrivals``; the rest is forgotten."""
+    """The passed arrivals that can still hold back one that comes after ``arrivals``."""
     now = arrivals.agg(F.max("recibido")).scalar()
     return passed.where(F.coalesce(F.col("recibido") + quiet_time >= now, F.lit(True)))
 
 
 def _sweep(waiting: DataFrame, quiet: int) -> DataFrame:
-    """Per id: the arrivals ``passed``, the time of the ``last_pass``, and whether it ``stopped``."""
+    """Per id: the arrivals ``passed``, the time of the ``last_pass``, and if it ``stopped``."""
     at, last_pass = F.col("at"), F.col("last_pass")
 
     def walk(passed: Column, latest: Column, stopped: Column) -> Column:

@@ -1,6 +1,7 @@
 """Looking up every term of a review in a table of any size."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from starsift.sources.scratch import stage
 
 MAX_INLINE_TERMS = 20_000
 
+# Takes a term and its entry, which is null for an unknown term.
+Pick = Callable[[Column, Column], Column]
+
 
 class TermTable:
     """One ``entry``, a struct, per ``term``.
@@ -28,21 +32,24 @@ class TermTable:
         else:
             self._table = stage(entries)
 
-    def annotate(self, rows: DataFrame, key: str, terms: Column, name: str) -> DataFrame:
-        """Add the array ``name`` with the entry of each of the ``terms``, null for unknown ones.
+    def translate(
+        self, rows: DataFrame, key: str, terms: Column, pick: Pick, name: str
+    ) -> DataFrame:
+        """Add the array ``name`` with what ``pick`` makes of each of the ``terms``.
 
         ``key`` is a unique column of the rows.
         """
         if self._table is None:
-            return rows.withColumn(name, F.transform(terms, self._inline_entry))
+            values = F.transform(terms, lambda term: pick(term, self._inline_entry(term)))
+            return rows.withColumn(name, values)
         tokens = rows.select(key, F.posexplode(terms).alias("place", "term"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))
-        entries = (
+        placed = F.struct("place", pick(F.col("term"), F.col("entry")).alias("value"))
+        values = (
             lookup(tokens, self._table, "term", [key, "place"])
             .groupBy(key)
-            .agg(in_order["entry"].alias(name))
+            .agg(F.sort_array(F.collect_list(placed))["value"].alias(name))
         )
-        return rows.join(entries, key, "left").select(*rows.columns, name)
+        return rows.join(values, key, "left").select(*rows.columns, name)
 
     def _inline_entry(self, term: Column) -> Column:
         return F.try_element_at(self._buckets[F.pmod(F.hash(term), self._n_buckets)], term)

@@ -55,9 +55,9 @@ def sparse_term_counts(facts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     key, terms = "id_resena_sk", split_terms(F.col("comentario_procesado"))
     numbers = TermTable(vocabulary.select("term", F.struct("term_id").alias("entry")))
     reviews = facts.select(key, "comentario_procesado").dropna()
-    numbered = numbers.annotate(reviews, key, terms, "entries")
+    numbered = numbers.translate(reviews, key, terms, lambda _, entry: entry["term_id"], "ids")
     return (
-        compute_once(numbered, {"bag": tally(F.col("entries.term_id"))})
+        compute_once(numbered, {"bag": tally(F.col("ids"))})
         .where(F.size("bag") > 0)
         .selectExpr(key, "bag.term AS term_ids", "bag.uses AS term_counts")
     )

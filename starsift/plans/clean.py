@@ -34,31 +34,34 @@ def clean_feed(raw: DataFrame, output_folder: str, rules: Rules) -> CleaningResu
     return _clean(as_one_file(drop_repeats(typed)), output_folder, rules)
 
 
-def clean_files(records: DataFrame, output_folder: str, rules: Rules) -> CleaningResult:
+def clean_files(
+    records: DataFrame, output_folder: str, rules: Rules, separately: bool = False
+) -> CleaningResult:
     """Clean every delivered file by itself: neither repeats nor medians cross files.
 
     ``records`` come from ``read_folder`` or ``split_records``. Below the output folder, ``clean``
-    gets each file's clean records, ``quarantine`` the malformed ones, and ``report`` each file's
-    name, id and rows in and out.
+    gets the clean records, file by file if ``separately``; ``quarantine`` gets the malformed ones,
+    and ``report`` each file's name, id and rows in and out.
     """
     parsed = stage(parse_records(records))
     malformed(parsed).write.parquet(f"{output_folder}/quarantine")
     kept = drop_repeats(type_records(well_formed(parsed), parse_any_date), within=["file_id"])
-    result = _clean(kept, f"{output_folder}/clean", rules, per_file=True)
+    result = _clean(kept, f"{output_folder}/clean", rules, separately)
     report = checkpoint(rows_per_file(parsed, result.records))
     report.write.parquet(f"{output_folder}/report")
     log_table("Rows per file", report.orderBy("file_id"))
     return result
 
 
-def _clean(kept: DataFrame, folder: str, rules: Rules, per_file: bool = False) -> CleaningResult:
+def _clean(kept: DataFrame, folder: str, rules: Rules, separately: bool = False) -> CleaningResult:
     """The kept rows are staged, so the medians read only narrow columns. Counting costs no pass of
     its own: all counters ride along with the two writes."""
     hits, gaps, left_over = Observation(), Observation(), Observation()
     voided = void_implausible(kept.observe(hits, *rule_counters(rules)), rules)
-    voided = stage(voided.select("file_id", "linea", *RECORD_FIELDS).observe(gaps, *null_counters()))
+    voided = voided.select("file_id", "linea", *RECORD_FIELDS)
+    voided = stage(voided.observe(gaps, *null_counters()))
     clean = fill_gaps(voided, compute_fill_values(voided), rules)
-    write_clean_records(clean.observe(left_over, *null_counters()), folder, per_file)
+    write_clean_records(clean.observe(left_over, *null_counters()), folder, separately)
 
     nulls_before = {name: count for name, count in gaps.get.items() if count}
     nulls_after = sum(left_over.get.values()) if nulls_before else 0

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.sentiment import post_enrichment_reports
 from starsift.schemas import ENRICHMENT, WORD_TABLES
 from starsift.sources.saved_table import Audit, Notes, SavedTable
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +28,6 @@ KEY = "id_resena_sk"
 BACKLOG_NOTE = "backlog"
 
 
-class EnrichmentResult(NamedTuple):
-    """How many facts were ``updated``, and the condition that had ``chosen`` them beforehand."""
-
-    updated: int
-    chosen: Column
-
-
 def word_table_enricher(spark: SparkSession, folder: str) -> Enricher:
     """Enrichment by all four word tables in the folder."""
     return dictionary_enricher(read_dictionary(spark, folder, *WORD_TABLES))
@@ -43,17 +35,17 @@ def word_table_enricher(spark: SparkSession, folder: str) -> Enricher:
 
 def enrich_facts(
     facts: SavedTable, enricher: Enricher, limit: int | None = None, reprocess: bool = False
-) -> EnrichmentResult:
+) -> int:
     """Enrich the pending facts, those without a processed text; with ``reprocess``, all facts.
 
-    A ``limit`` takes only that many, lowest keys first.
+    A ``limit`` takes only that many, lowest keys first. Returns the number of facts updated.
     """
     facts.add_columns(ENRICHMENT)
     chosen = F.lit(True) if reprocess else F.col("comentario_procesado").isNull()
     if limit is not None:
         last_key = last_of_lowest(facts.read().where(chosen), KEY, limit)
         chosen &= F.lit(False) if last_key is None else F.col(KEY) <= last_key
-    return EnrichmentResult(_save_enriched(facts, chosen, enricher), chosen)
+    return _save_enriched(facts, chosen, enricher)
 
 
 def validate_enrichment(facts: SavedTable) -> ReportSet:
@@ -89,15 +81,14 @@ def work_off_backlog(
     return last_keys
 
 
-def merge_outputs(facts: SavedTable, outputs: DataFrame) -> DataFrame:
-    """Overwrite the facts' enrichment with an outside model's newest outputs, and return those."""
-    newest = stage(newest_outputs(outputs))
-    save_outputs(facts, newest)
-    return newest
+def merge_outputs(facts: SavedTable, outputs: DataFrame) -> int:
+    """Save an outside model's newest outputs into the facts; return how many facts had one."""
+    with scratch_scope():
+        return save_outputs(facts, stage(newest_outputs(outputs)))
 
 
 def save_outputs(facts: SavedTable, newest: DataFrame) -> int:
-    """Save one output per review into the facts and return how many facts had one."""
+    """The same for outputs that are known to be one per review."""
     facts.add_columns(ENRICHMENT)
     updated = facts.update(
         select=lambda rows: rows.join(newest, KEY, "left_semi"),

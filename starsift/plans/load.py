@@ -20,7 +20,7 @@ from starsift.operators.constraints import (
     require_new_review_ids,
     require_sound_keys,
 )
-from starsift.operators.dimensions import new_days, new_products, new_users
+from starsift.operators.dimensions import PRODUCT_ATTRIBUTES, new_days, new_products, new_users
 from starsift.operators.facts import as_facts, new_reviews
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.reviews import post_load_reports
@@ -34,7 +34,6 @@ log = logging.getLogger(__name__)
 MALFORMED = "malformed_records"
 
 _REVIEW_COLUMNS = (*admission.BUSINESS_KEYS, "fecha", "precio", "rating", "anomaly_type")
-_PRODUCT_COLUMNS = ("nombre_producto", "categoria")
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,7 @@ def load_delivery(
         accepted, verdicts = _screen_once(staged, order)
         steps = {
             "quarantine": lambda: quarantine_rejects(staged, warehouse, source),
-            "reviews": lambda: new_reviews(accepted.drop(*_PRODUCT_COLUMNS), stored, order),
+            "reviews": lambda: new_reviews(accepted.drop(*PRODUCT_ATTRIBUTES), stored, order),
             "dim_tiempo": lambda: save_days(accepted, warehouse),
             "dim_productos": lambda: save_products(accepted, warehouse, load_time, order),
             "dim_usuarios": lambda: save_users(accepted, warehouse, load_time),
@@ -111,7 +110,10 @@ def save_days(accepted: DataFrame, warehouse: Warehouse) -> int:
 
 
 def save_products(
-    accepted: DataFrame, warehouse: Warehouse, load_time: datetime, order: Sequence[str] = ("linea",)
+    accepted: DataFrame,
+    warehouse: Warehouse,
+    load_time: datetime,
+    order: Sequence[str] = STAGED.order,
 ) -> int:
     """Save the unknown products and return their number."""
     products = new_products(accepted, warehouse.products.read(), order)
@@ -174,7 +176,7 @@ def _screen_once(staged: DataFrame, order: Sequence[str]) -> tuple[DataFrame, di
     per_reason = [F.count_if(reason == name).alias(name) for name in admission.REASONS]
     accepted = stage(
         admission.screen(staged)
-        .select(*order, *_REVIEW_COLUMNS, *_PRODUCT_COLUMNS, reason)
+        .select(*order, *_REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES, reason)
         .observe(verdicts, F.count_if(reason.isNull()).alias("accepted"), *per_reason)
         .where(reason.isNull())
         .drop("reason")

@@ -79,7 +79,8 @@ def duplicate_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of each delivery accounted for as rejected, already loaded, repeated or new."""
-    return deliveries.reconciliation(*read_tables(spark, data_dir, "staged_reviews", "fact_resenas"))
+    staged, facts = read_tables(spark, data_dir, "staged_reviews", "fact_resenas")
+    return deliveries.reconciliation(staged, facts)
 
 
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

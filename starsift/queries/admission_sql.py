@@ -7,6 +7,13 @@ staged AS (
     SELECT *, linea AS turn, {iso_timestamp("fecha_publicacion")} AS published FROM staged_reviews
 )"""
 
+STAGED_CLEAN = """
+staged AS (
+    SELECT * REPLACE (precio::VARCHAR::DECIMAL(38, 2) AS precio), (file_id, linea) AS turn,
+        fecha_publicacion AS published
+    FROM clean
+)"""
+
 # From ``staged`` records, which are ordered by ``turn``, to the ``accepted`` ones.
 SCREENING_STEPS = f"""
 standard AS (

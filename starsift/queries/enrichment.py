@@ -18,9 +18,10 @@ from starsift.plans.enrich import (
     work_off_backlog,
 )
 from starsift.plans.publish import publish_table
-from starsift.queries.setting import PlannedStop, empty_warehouse, working_copy
+from starsift.queries.setting import PlannedStop, empty_warehouse, was_updated, working_copy
 from starsift.reports.sentiment import label_moves
 from starsift.schemas import ENRICHMENT
+from starsift.sources.saved_table import SavedTable
 from starsift.sources.tables import read_table, read_tables
 
 KEY = "id_resena_sk"
@@ -31,11 +32,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "fact_resenas"))
 
 
-def _flag_facts(facts: DataFrame, flagged: DataFrame, name: str) -> DataFrame:
-    """Each fact's texts and sentiment, and whether its key is among the flagged ones."""
-    flags = flagged.select(KEY, F.lit(True).alias(name))
-    shown = facts.select(KEY, TEXT, *ENRICHMENT.names)
-    return shown.join(flags, KEY, "left").fillna(False, [name])
+def _flag_updated(facts: SavedTable, name: str) -> DataFrame:
+    """Each fact's texts and sentiment, and whether it was updated in the working copy."""
+    return facts.read_with_history().select(KEY, TEXT, *ENRICHMENT.names, was_updated().alias(name))
 
 
 def strip_text_noise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +79,17 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole enrichment job; return all facts, marking those that were pending."""
     facts = working_copy(spark, data_dir).facts
-    before = facts.read()
-    chosen = enrich_facts(facts, word_table_enricher(spark, data_dir)).chosen
+    enrich_facts(facts, word_table_enricher(spark, data_dir))
     validate_enrichment(facts)
-    return _flag_facts(facts.read(), before.where(chosen), "was_pending")
+    return _flag_updated(facts, "was_pending")
 
 
 def enrich_first_pending(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """A trial run on the first pending facts: their new values, and how many facts stay pending."""
     facts = working_copy(spark, data_dir).facts
-    before = facts.read()
-    chosen = enrich_facts(facts, word_table_enricher(spark, data_dir), limit).chosen
-    after = facts.read()
+    enrich_facts(facts, word_table_enricher(spark, data_dir), limit)
     still_pending = facts.read().agg(F.count_if(F.col("comentario_procesado").isNull())).scalar()
-    enriched = after.join(before.where(chosen), KEY, "left_semi")
+    enriched = facts.read_with_history().where(was_updated())
     return enriched.select(KEY, *ENRICHMENT.names, still_pending.alias("pending_after"))
 
 
@@ -108,7 +104,7 @@ def reprocess_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the unlabelled facts in four portions, with a stop before the second is saved.
 
-    Returns the key range and the outcome of each saved portion.
+    Returns the key range and the outcome of each saved portion, which is a version of the table.
     """
 
     def stop_at_second(portion: int) -> None:
@@ -116,17 +112,14 @@ def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
             raise PlannedStop
 
     warehouse, enricher = working_copy(spark, data_dir), word_table_enricher(spark, data_dir)
-    were_open = warehouse.facts.read().where(F.col("sentimiento_etiqueta").isNull())
     with suppress(PlannedStop):
         work_off_backlog(warehouse.facts, enricher, before_saving=stop_at_second)
     facts = warehouse.reopen().facts
-    last_keys = work_off_backlog(facts, enricher)
-
-    portion = sum(((F.col(KEY) > last_key).cast("int") for last_key in last_keys), F.lit(1))
+    work_off_backlog(facts, enricher)
     return (
-        facts.read()
-        .join(were_open, KEY, "left_semi")
-        .groupBy(portion.alias("round_no"))
+        facts.read_with_history()
+        .where(was_updated())
+        .groupBy(F.col("updated_in").alias("round_no"))
         .agg(
             F.min(KEY).alias("first_sk"),
             F.max(KEY).alias("last_sk"),
@@ -141,5 +134,5 @@ def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of model outputs into the facts; return all facts, marking the updated."""
     facts = working_copy(spark, data_dir).facts
-    newest = merge_outputs(facts, read_table(spark, data_dir, "model_outputs"))
-    return _flag_facts(facts.read(), newest, "updated")
+    merge_outputs(facts, read_table(spark, data_dir, "model_outputs"))
+    return _flag_updated(facts, "updated")

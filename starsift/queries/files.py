@@ -32,8 +32,8 @@ def profile_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every file by itself and return the records that were written."""
-    output_folder = scratch_folder(spark, "cleaning")
-    return clean_files(archived_records(spark, data_dir), output_folder, RULES).records.drop("linea")
+    folder = scratch_folder(spark, "cleaning")
+    return clean_files(archived_records(spark, data_dir), folder, RULES).records.drop("linea")
 
 
 def export_source_records(spark: SparkSession, data_dir: str) -> DataFrame:

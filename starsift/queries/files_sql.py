@@ -78,8 +78,8 @@ FROM review_files LEFT JOIN layouts USING (file_id) LEFT JOIN shapes USING (file
 GROUP BY ALL
 """
 
-CLEAN_FILE_RECORDS = f"""
-WITH {READING_STEPS},
+FILE_CLEANING_STEPS = f"""
+{READING_STEPS},
 typed AS (
     SELECT * REPLACE (
         {number("precio")} AS precio,
@@ -87,9 +87,9 @@ typed AS (
         {any_date("fecha_publicacion")} AS fecha_publicacion
     )
     FROM records
-), {CLEANING_STEPS}
-SELECT file_id, {FIELDS} FROM clean
-"""
+), {CLEANING_STEPS}"""
+
+CLEAN_FILE_RECORDS = f"WITH {FILE_CLEANING_STEPS} SELECT file_id, {FIELDS} FROM clean"
 
 SOURCE_RECORDS = """
 SELECT nullif(COLUMNS(*)::VARCHAR, '') AS '\\0'

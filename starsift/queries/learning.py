@@ -12,7 +12,7 @@ from starsift.operators.sizing import use_all_cores
 from starsift.operators.vocabulary import processed_reviews
 from starsift.plans.enrich import enrich_facts
 from starsift.plans.learn import publish_lexicon, publish_topics
-from starsift.queries.setting import working_copy
+from starsift.queries.setting import was_updated, working_copy
 from starsift.reports.logbook import log_table
 from starsift.schemas import ENRICHMENT
 from starsift.sources.scratch import checkpoint, scratch_folder
@@ -51,7 +51,7 @@ def topic_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn sentiment from the stored reviews' stars, and label the staged reviews by their text."""
+    """Learn sentiment from the stored reviews' stars, and label the staged ones by their text."""
     model = _rating_model(spark, data_dir)
     model.save(f"{scratch_folder(spark, 'model')}/ratings")
     classified = checkpoint(model.classify(_staged_texts(spark, data_dir), "resena"))
@@ -76,10 +76,8 @@ def enrich_with_external_model(
     a rating model is trained on the stored reviews and stands in.
     """
     facts = working_copy(spark, data_dir).facts
-    before = facts.read()
-    chosen = enrich_facts(facts, enricher or _rating_model(spark, data_dir).enrich).chosen
-    enriched = facts.read().join(before.where(chosen), "id_resena_sk", "left_semi")
-    return enriched.select("id_resena_sk", *ENRICHMENT.names)
+    enrich_facts(facts, enricher or _rating_model(spark, data_dir).enrich)
+    return facts.read_with_history().where(was_updated()).select("id_resena_sk", *ENRICHMENT.names)
 
 
 def learn_lexicon_valences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,7 @@ def learn_lexicon_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_anomaly_types(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01"
 ) -> DataFrame:
-    """Learn the kinds of anomaly from the records before the cutoff, and classify the later ones."""
+    """Learn the kinds of anomaly from records before the cutoff, and classify the later ones."""
     typed = type_records(read_table(spark, data_dir, "raw_reviews"))
     is_early = F.col("recibido") < F.lit(cutoff).cast("timestamp_ntz")
     tree = anomalies.train_tree(typed.where(is_early))

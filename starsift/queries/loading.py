@@ -3,17 +3,18 @@
 import logging
 from contextlib import suppress
 from datetime import datetime, timezone
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.admission import accepted
+from starsift.operators.admission import BUSINESS_KEYS, accepted
 from starsift.operators.constraints import ConstraintViolation, require_sound_keys
 from starsift.operators.facts import with_attributes
+from starsift.plans.clean import clean_files
 from starsift.plans.load import (
     backfill,
-    count_rows,
+    load_clean_records,
     load_delivery,
     load_files,
     save_days,
@@ -24,8 +25,11 @@ from starsift.plans.load import (
 from starsift.plans.maintain import audit_warehouse, prune_dimensions
 from starsift.queries.files import archived_records
 from starsift.queries.setting import RULES, PlannedStop, empty_warehouse, stop, working_copy
+from starsift.reports.deliveries import growth_per_run
 from starsift.reports.reviews import stack_reports
+from starsift.sources.exports import read_clean_records
 from starsift.sources.saved_table import SavedTable
+from starsift.sources.scratch import scratch_folder
 from starsift.sources.tables import read_table
 from starsift.sources.warehouse import Warehouse
 
@@ -56,7 +60,8 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     load_delivery(_staged(spark, data_dir), warehouse)
     review = ("id_resena_sk", "id_registro_bk")
     product = ("id_producto_sk", "id_producto_bk", "categoria")
-    return added_facts(warehouse, *review, *product, "id_usuario_sk", "id_usuario_bk", *_FACT_VALUES)
+    user = ("id_usuario_sk", "id_usuario_bk")
+    return added_facts(warehouse, *review, *product, *user, *_FACT_VALUES)
 
 
 def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,14 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_facts(warehouse, *origin, *_FACT_VALUES)
 
 
+def load_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the archived files, load the files that cleaning wrote and return the added facts."""
+    folder, warehouse = scratch_folder(spark, "cleaning"), working_copy(spark, data_dir)
+    clean_files(archived_records(spark, data_dir), folder, RULES)
+    load_clean_records(read_clean_records(spark, f"{folder}/clean"), warehouse)
+    return added_facts(warehouse, *BUSINESS_KEYS, "categoria", *_FACT_VALUES)
+
+
 def load_and_validate(spark: SparkSession, data_dir: str, skip_reports: bool = False) -> DataFrame:
     """Load the delivery, then return the five post-load reports on the saved star as one table."""
     warehouse = working_copy(spark, data_dir)
@@ -80,20 +93,14 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run knows only the saved tables. Returns what each added to each table, by their counts.
     """
     staged, warehouse = _staged(spark, data_dir), working_copy(spark, data_dir)
-    sizes = [count_rows(warehouse)]
+    states = [warehouse.star()]
     with suppress(PlannedStop):
         load_delivery(staged, warehouse.reopen(), before_facts=stop)
-    sizes.append(count_rows(warehouse.reopen()))
+    states.append(warehouse.reopen().star())
     for _ in ("restart", "repeat"):
         load_delivery(staged, warehouse.reopen())
-        sizes.append(count_rows(warehouse.reopen()))
-    history = [
-        (run_no, name, total - before[name], total)
-        for run_no, (before, after) in enumerate(pairwise(sizes), start=1)
-        for name, total in after.items()
-    ]
-    schema = "run_no int, table_name string, inserted long, total_rows long"
-    return spark.createDataFrame(history, schema)
+        states.append(warehouse.reopen().star())
+    return growth_per_run(states)
 
 
 def load_deliveries_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

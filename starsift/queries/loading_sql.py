@@ -1,7 +1,7 @@
 """The results of the loading queries, stated in DuckDB's SQL."""
 
-from starsift.queries.admission_sql import SCREENING_STEPS, STAGED
-from starsift.queries.files_sql import READING_STEPS
+from starsift.queries.admission_sql import SCREENING_STEPS, STAGED, STAGED_CLEAN
+from starsift.queries.files_sql import FILE_CLEANING_STEPS, READING_STEPS
 from starsift.queries.shared_sql import MEAN_PRICE, MEAN_RATING, MEDIAN_PRICE, any_date, number
 
 # From ``accepted`` records to the extended ``products`` and ``users``, and the ``added`` facts.
@@ -58,6 +58,13 @@ SELECT id_registro_bk, file_id, id_producto_bk, categoria, id_usuario_bk, fecha,
 FROM added
 """
 
+FACTS_ADDED_FROM_CLEANED_FILES = f"""
+WITH {FILE_CLEANING_STEPS}, {STAGED_CLEAN}, {SCREENING_STEPS}, {LOADING_STEPS}
+SELECT id_registro_bk, id_producto_bk, id_usuario_bk, categoria, fecha, precio, rating,
+    resena_texto, anomaly_type
+FROM added
+"""
+
 POST_LOAD_REPORTS = f"""
 WITH {_LOADED},
 reviews AS (
@@ -142,8 +149,8 @@ _UNIQUE_CHECKS = [
     for key in keys
 ]
 _FOREIGN_CHECKS = [
-    f"SELECT 'fk_{key}', count({key}), count({key}) FILTER ({key} NOT IN (SELECT {key} FROM {table}))"
-    " FROM fact_resenas"
+    f"SELECT 'fk_{key}', count({key}),"
+    f" count({key}) FILTER ({key} NOT IN (SELECT {key} FROM {table})) FROM fact_resenas"
     for table, key in {
         "dim_productos": "id_producto_sk",
         "dim_usuarios": "id_usuario_sk",
@@ -171,5 +178,6 @@ UNION ALL
 SELECT 'dim_usuarios', id_usuario_sk, id_usuario_bk
 FROM dim_usuarios ANTI JOIN fact_resenas USING (id_usuario_sk)
 UNION ALL
-SELECT 'dim_tiempo', id_fecha, fecha::VARCHAR FROM dim_tiempo ANTI JOIN fact_resenas USING (id_fecha)
+SELECT 'dim_tiempo', id_fecha, fecha::VARCHAR
+FROM dim_tiempo ANTI JOIN fact_resenas USING (id_fecha)
 """

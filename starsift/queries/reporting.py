@@ -19,6 +19,11 @@ def _facts_and(spark: SparkSession, data_dir: str, *dimensions: str) -> list[Dat
     return read_tables(spark, data_dir, "fact_resenas", *dimensions)
 
 
+def total_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of loaded reviews."""
+    return reviews.total_reviews(_facts(spark, data_dir))
+
+
 def reviews_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, mean rating and mean price of each product category."""
     return reviews.by_category(*_facts_and(spark, data_dir, "dim_productos"))
@@ -77,6 +82,11 @@ def dashboard_kpis(
     return dashboard.kpis(*_facts_and(spark, data_dir, "dim_productos"), categories)
 
 
+def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's reviews, exact numbers of products, users and days, means and labels."""
+    return dashboard.category_overview(read_star(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the dashboard's measures: overall and per category, year and month."""
     return refresh_dashboard(working_copy(spark, data_dir))

@@ -13,6 +13,8 @@ _HEADLINES = f"""
     {percentage(_POSITIVES, "count(sentimiento_etiqueta)")} AS pct_positivas,
     {MEAN_RATING} AS rating_promedio, {MEAN_SCORE} AS score_promedio"""
 
+TOTAL_REVIEWS = "SELECT count(*) AS total_resenas FROM fact_resenas"
+
 REVIEWS_BY_CATEGORY = f"""
 SELECT categoria, count(*) AS total_resenas,
     {MEAN_RATING} AS rating_promedio, {MEAN_PRICE} AS precio_promedio
@@ -66,6 +68,16 @@ SELECT 'filtered', count(*), {_HEADLINES}
 FROM fact_resenas JOIN dim_productos USING (id_producto_sk) WHERE categoria IN ('Cocina', 'Jardín')
 """
 
+CATEGORY_OVERVIEW = f"""
+SELECT categoria, count(*) AS total_resenas, count(DISTINCT id_producto_sk) AS n_productos,
+    count(DISTINCT id_usuario_sk) AS n_usuarios, count(DISTINCT id_fecha) AS n_dias,
+    {MEAN_RATING} AS rating_promedio, {MEAN_PRICE} AS precio_promedio,
+    {MEAN_SCORE} AS score_promedio, {_POSITIVES} AS n_pos,
+    count(*) FILTER (sentimiento_etiqueta = 'NEG') AS n_neg,
+    count(comentario_procesado) AS n_procesados
+FROM fact_resenas JOIN dim_productos USING (id_producto_sk) GROUP BY categoria
+"""
+
 DASHBOARD_MEASURES = f"""
 SELECT grain, category AS categoria, year AS anio, month AS mes, count(*) AS total_resenas,
     {_POSITIVES} AS n_pos,

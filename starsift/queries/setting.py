@@ -3,7 +3,8 @@
 from datetime import date
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import Rules
 from starsift.sources.scratch import scratch_folder
@@ -30,3 +31,8 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A scratch warehouse without any rows."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def was_updated() -> Column:
+    """Whether a row that was read with its history has changed since the copy was made."""
+    return F.col("updated_in") > 0

@@ -53,7 +53,8 @@ WITH staged AS (
     SELECT *, (lote, linea) AS turn, {iso_timestamp("fecha_publicacion")} AS published
     FROM staged_reviews
 ), {SCREENING_STEPS}, {LOADING_STEPS}
-SELECT id_registro_bk, id_resena_sk, lote, id_producto_bk, categoria, id_usuario_bk, fecha FROM added
+SELECT id_registro_bk, id_resena_sk, lote, id_producto_bk, categoria, id_usuario_bk, fecha
+FROM added
 """
 
 ENRICHED_REVIEWS = f"""

@@ -1,17 +1,12 @@
 """The outcome of all stages in a row, stated in DuckDB's SQL."""
 
-from starsift.queries.admission_sql import SCREENING_STEPS
+from starsift.queries.admission_sql import SCREENING_STEPS, STAGED_CLEAN
 from starsift.queries.cleaning_sql import CLEANING_STEPS, TYPED
 from starsift.queries.enrichment_sql import ENRICHING_STEPS
 from starsift.queries.shared_sql import MEAN_PRICE, MEAN_RATING, MEAN_SCORE
 
-CATEGORY_OVERVIEW = f"""
-WITH {TYPED}, {CLEANING_STEPS},
-staged AS (
-    SELECT * REPLACE (precio::VARCHAR::DECIMAL(38, 2) AS precio),
-        fecha_publicacion AS published
-    FROM clean
-), {SCREENING_STEPS},
+OVERVIEW_OF_RAW_REVIEWS = f"""
+WITH {TYPED}, {CLEANING_STEPS}, {STAGED_CLEAN}, {SCREENING_STEPS},
 facts AS (
     SELECT linea AS id_resena_sk, id_producto_bk, id_usuario_bk, fecha, precio, resena,
         round(rating)::INT AS rating,

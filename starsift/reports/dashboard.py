@@ -69,18 +69,9 @@ def kpis(facts: DataFrame, products: DataFrame, categories: Sequence[str]) -> Da
 
 
 def monthly_totals(star: Star) -> DataFrame:
-    """Additive totals per category, year and month; the last two are null for undated reviews.
-
-    Facts are totalled per product and month before the products are joined, which leaves a
-    best-seller no heavier than any other product.
-    """
-    per_product = (
-        with_attributes(star, "id_producto_sk", "anio", "mes", *_MEASURED)
-        .groupBy("id_producto_sk", "anio", "mes")
-        .agg(*_totals())
-    )
-    categories = star.products.select("id_producto_sk", "categoria")
-    return add_up(per_product.join(categories, "id_producto_sk").drop("id_producto_sk"))
+    """Additive totals per category, year and month; the last two are null for undated reviews."""
+    reviews = with_attributes(star, *FINEST_GRAIN, *_MEASURED, required=["id_producto_sk"])
+    return reviews.groupBy(*FINEST_GRAIN).agg(*_totals())
 
 
 def add_up(monthly: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""What loading staged records would do, and what stands in its way."""
+"""What loading staged records would do, what stands in its way, and what it did."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +15,11 @@ from starsift.operators.admission import (
     screen,
     standardize,
 )
+from starsift.operators.dimensions import PRODUCT_ATTRIBUTES
 from starsift.operators.facts import resolve_keys
+from starsift.operators.joins import narrowed_to
 from starsift.operators.ordering import first_per_key
+from starsift.schemas import STAR_TABLES
 from starsift.sources.scratch import stage
 from starsift.sources.tables import Star
 
@@ -58,7 +64,8 @@ def reconciliation(staged: DataFrame, facts: DataFrame) -> DataFrame:
     join and the window once per delivery.
     """
     key, reason, rows = "id_registro_bk", F.col("reason"), F.col("n")
-    stored = facts.select(key).distinct().withColumn("is_stored", F.lit(True))
+    screened = screen(staged)
+    stored = narrowed_to(screened, facts.select(key), key).distinct()
     is_first = F.col("linea") == F.min("linea").over(Window.partitionBy(key))
     is_new = reason.isNull() & F.col("is_stored").isNull()
     classes = {
@@ -70,10 +77,9 @@ def reconciliation(staged: DataFrame, facts: DataFrame) -> DataFrame:
         "n_loaded": F.when(is_new, F.col("n_first")),
     }
     return (
-        screen(staged)
-        .groupBy("lote", "reason", F.when(reason.isNull(), F.col(key)).alias(key))
+        screened.groupBy("lote", "reason", F.when(reason.isNull(), F.col(key)).alias(key))
         .agg(F.count("*").alias("n"), F.min("linea").alias("linea"))
-        .join(stored, key, "left")
+        .join(stored.withColumn("is_stored", F.lit(True)), key, "left")
         .withColumn("n_first", is_first.cast("int"))
         .groupBy("lote")
         .agg(*(sum_or_zero(amount).alias(name) for name, amount in classes.items()))
@@ -86,7 +92,7 @@ def attribute_conflicts(staged: DataFrame, products: DataFrame) -> DataFrame:
     The conflicts are a product's rows less those that agree. Counted that way, every join is one
     to one, however many spellings a product has.
     """
-    key, attributes = "id_producto_bk", ["nombre_producto", "categoria"]
+    key, attributes = "id_producto_bk", PRODUCT_ATTRIBUTES
     variants = stage(
         accepted(staged)
         .groupBy(key, *attributes)
@@ -107,3 +113,19 @@ def attribute_conflicts(staged: DataFrame, products: DataFrame) -> DataFrame:
             *report.columns, conflicts.alias(name)
         )
     return report.where(F.col("n_name_conflicts") + F.col("n_category_conflicts") > 0)
+
+
+def growth_per_run(states: Sequence[Star]) -> DataFrame:
+    """From the star before the first load and after each: every table's inserted and total rows."""
+    sizes = [
+        table.selectExpr(f"{run_no} AS run_no", f"'{name}' AS table_name", "count(*) AS total_rows")
+        for run_no, star in enumerate(states)
+        for name, table in zip(STAR_TABLES, star)
+    ]
+    before = F.lag("total_rows").over(Window.partitionBy("table_name").orderBy("run_no"))
+    return (
+        reduce(DataFrame.union, sizes)
+        .withColumn("inserted", F.col("total_rows") - before)
+        .where(F.col("run_no") > 0)
+        .select("run_no", "table_name", "inserted", "total_rows")
+    )

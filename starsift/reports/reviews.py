@@ -76,6 +76,7 @@ def top_rated(
         .orderBy(*order)
         .limit(count)
     )
+    # This window has no partitions, but sees only the few rows that are left.
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 

@@ -105,7 +105,7 @@ def integrity(facts: DataFrame) -> DataFrame:
 
 
 def backlog(facts: DataFrame) -> DataFrame:
-    """The pending reviews of each load. A stuck one has a label, but its text reduces to nothing."""
+    """The pending reviews of each load. A stuck one is labelled, but its text holds no term."""
     pending = F.col("comentario_procesado").isNull()
     return facts.groupBy("fecha_carga").agg(
         F.count("*").alias("n_facts"),

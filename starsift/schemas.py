@@ -64,6 +64,7 @@ TEXT_RECORD = StructType(_record())
 CLEAN_RECORD = StructType(
     [
         *_record(precio=DoubleType(), rating=DoubleType(), fecha_publicacion=MOMENT),
+        _required("file_id", LONG, "0 for a feed"),
         _required("linea", LONG, "Position in the feed or file that was cleaned"),
     ]
 )

@@ -14,7 +14,7 @@ NULL_MARKER = "\\N"
 # Texts hold line breaks, so Spark reads a file in one task. Small files keep the reading parallel.
 MAX_RECORDS_PER_FILE = 250_000
 
-_CLEAN_HEADERS = {**RECORD_HEADERS, "linea": "Linea"}
+_CLEAN_HEADERS = {**RECORD_HEADERS, "file_id": "Archivo", "linea": "Linea"}
 
 # Quotes are doubled, backslashes are ordinary and white space is data.
 _LOSSLESS = {
@@ -35,19 +35,19 @@ _BULK = {
 }
 
 
-def write_clean_records(clean: DataFrame, folder: str, per_file: bool = False) -> None:
+def write_clean_records(clean: DataFrame, folder: str, separately: bool = False) -> None:
     """Write semicolon-separated files with the deliveries' header into a new folder.
 
-    Parts are written in no order, so a last column ``Linea`` keeps each record's position.
-    With ``per_file``, each delivered file gets a folder ``file_id=<id>`` and one part, or a few
-    if it is large.
+    Two last columns, ``Archivo`` and ``Linea``, tell each record's file and position, so parts can
+    have a good size whatever was delivered. Written ``separately``, each delivered file gets a
+    folder ``file_id=<id>`` with one part in the original order, or a few if it is large.
     """
-    folders = ["file_id"] if per_file else []
-    if per_file:
+    folders = ["file_id"] if separately else []
+    if separately:
         parts = clean.withColumn("part", F.floor(F.col("linea") / MAX_RECORDS_PER_FILE))
         clean = spread_groups(parts, "file_id", "part").sortWithinPartitions("file_id", "linea")
-    headed = clean.select(*folders, *_CLEAN_HEADERS).toDF(*folders, *_CLEAN_HEADERS.values())
-    headed.write.options(**_CLEAN).partitionBy(*folders).csv(folder)
+    headed = [F.col(name).alias(header) for name, header in _CLEAN_HEADERS.items()]
+    clean.select(*headed, *folders).write.options(**_CLEAN).partitionBy(*folders).csv(folder)
 
 
 def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +55,8 @@ def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType([StructField(_CLEAN_HEADERS[f.name], f.dataType) for f in CLEAN_RECORD])
     # With a null word that never occurs, a quoted empty text stays apart from an empty field.
     options = {**_CLEAN, "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
-    records = spark.read.schema(schema).options(**options).csv(folder)
-    file_id = F.col("file_id") if "file_id" in records.columns else F.lit(0)
-    fields = [F.col(header).alias(name) for name, header in _CLEAN_HEADERS.items()]
-    return records.select(file_id.cast("long").alias("file_id"), *fields)
+    reader = spark.read.schema(schema).options(**options, recursiveFileLookup=True)
+    return reader.csv(folder).toDF(*CLEAN_RECORD.names)
 
 
 def as_source_records(star: Star) -> DataFrame:

@@ -12,7 +12,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(settings)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme and authority."""

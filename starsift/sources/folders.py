@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
@@ -17,37 +17,42 @@ from starsift.sources.deliveries import (
 from starsift.sources.scratch import stage
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+MAX_RECORD_BYTES = 32 * 2**20
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files below a folder, with a ``file_id`` that follows their paths."""
-    paths = _open(spark, [folder]).select(F.col("path").alias("file_name"))
-    numbered = number_rows(paths, ["file_name"], "file_id")
-    return lookup(read_files(spark, [folder]), numbered, "file_name", "linea", "inner")
+class UnclosedQuote(ValueError):
+    """A large file can't be cut into records."""
 
 
-def read_files(
-    spark: SparkSession, paths: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of the files, as ``split_records`` gives them, with the path as ``file_name``.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files below a folder, as ``split_records`` gives them.
 
-    A file of ordinary size is read whole by one task, a larger one in splits by many.
+    ``file_name`` is a file's path, and ``file_id`` numbers the paths in order. A file of ordinary
+    size is read whole by one task, a larger one in splits by many.
     """
-    files = _open(spark, paths)
-    is_large = F.col("length") > max_whole_bytes
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    records = split_whole_files(files.where(~is_large()))
+    if not files.where(is_large()).select("path").isEmpty():
+        records = records.unionByName(split_large_files(spark, [folder]))
+    numbered = number_rows(files.select(F.col("path").alias("file_name")), ["file_name"], "file_id")
+    return lookup(records, numbered, "file_name", "linea", "inner")
+
+
+def is_large(size: str = "length") -> Column:
+    """Whether a file of this size is too large to be read whole."""
+    return F.col(size) > MAX_WHOLE_FILE_BYTES
+
+
+def split_whole_files(files: DataFrame) -> DataFrame:
+    """The records of files given by their ``path`` and their binary ``content``."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    records = split_records(
-        files.where(~is_large).select(F.col("path").alias("file_name"), text.alias("contenido"))
-    )
-    if files.where(is_large).select("path").isEmpty():
-        return records
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    large = lines.where(F.col("_metadata.file_size") > max_whole_bytes)
-    return records.unionByName(_attach_headers(_join_quoted_lines(large)))
+    return split_records(files.select(F.col("path").alias("file_name"), text.alias("contenido")))
 
 
-def _open(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of the large files at or below the paths."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return _attach_headers(_join_quoted_lines(lines.where(is_large("_metadata.file_size"))))
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -76,10 +81,13 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
             F.max_by("parity", "place").alias("parity"),
             F.count_if(F.col("parity") == 0).alias("n_even"),
             F.count_if(F.col("parity") == 1).alias("n_odd"),
+            F.sum(F.octet_length(line) + 1).alias("n_bytes"),
         )
         .withColumn("start_parity", (F.sum("parity").over(in_file) - F.col("parity")) % 2)
-        .select(*split, "start_parity", (F.sum(n_ends).over(in_file) - n_ends).alias("n_before"))
+        .withColumn("n_before", F.sum(n_ends).over(in_file) - n_ends)
+        .drop("parity")
     )
+    _refuse_endless_records(splits.where(n_ends == 0))
     ends_record = (F.col("parity") == F.col("start_parity")).cast("int")
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", line)))
     return (
@@ -91,6 +99,13 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_endless_records(splits_within_a_record: DataFrame) -> None:
+    """After an unclosed quote the rest of a file is one record, which no task could hold."""
+    spans = splits_within_a_record.groupBy("file_name").agg(F.sum("n_bytes").alias("n_bytes"))
+    if broken := spans.where(F.col("n_bytes") > MAX_RECORD_BYTES).first():
+        raise UnclosedQuote(f"A quote is opened but not closed in {broken.file_name}")
+
+
 def _attach_headers(records: DataFrame) -> DataFrame:
     """Take each file's first record for its header."""
     records = stage(records)

@@ -7,14 +7,14 @@ was. Published files are never overwritten or removed.
 """
 
 import json
-import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starsift.schemas import SchemaMismatch, conform
 from starsift.sources.filesystem import FileSystem, literal, path_of
@@ -26,6 +26,9 @@ Notes = Mapping[str, Any]
 # An update rewrites whole files, so this bounds what changing one row can cost.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# Kept in rewritten files beside the schema's columns, so that finding updated rows takes no join.
+_UPDATED_IN = StructField("updated_in", IntegerType())
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published a version since this table was opened."""
@@ -82,9 +85,14 @@ class SavedTable:
     def read_written_since(self, version: int) -> DataFrame:
         """The rows of the files written after a version: the new rows, if all were appended."""
         earlier = set(self._load(version).paths)
-        later = [path for path in self.version.paths if not {path, posixpath.dirname(path)} & earlier]
+        later = [path for path in self.version.paths if not {path, dirname(path)} & earlier]
         return self._scan(later, self.version.schema)
 
+    def read_with_history(self) -> DataFrame:
+        """The rows, each with the version that it was last ``updated_in``; 0 if it never was."""
+        schema = StructType([*self.version.schema, _UPDATED_IN])
+        return self._scan(self.version.paths, schema).fillna(0, [_UPDATED_IN.name])
+
     def append(
         self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
     ) -> int:
@@ -110,10 +118,10 @@ class SavedTable:
         notes: Notes | None = None,
         audit: Audit | None = None,
     ) -> int:
-        """Rewrite only the files that hold a row kept by ``select``; return the number of those rows.
+        """Rewrite only the files that hold a row kept by ``select``; return how many rows it kept.
 
-        ``change`` gets all rows of these files and returns what takes their place. If nothing is
-        selected, nothing is written.
+        ``change`` gets all rows of these files and returns what takes their place, saying of each
+        whether it was ``updated``. If nothing is selected, nothing is written.
         """
         if not self.version.paths:
             return 0
@@ -121,9 +129,11 @@ class SavedTable:
         selected = select(rows.withColumn("_file", F.col("_metadata.file_path")))
         hits = {path_of(uri): count for uri, count in selected.groupBy("_file").count().collect()}
         if hits:
-            untouched = _without([path_of(uri) for uri in rows.inputFiles()], set(hits), self.version)
-            changed = change(self._scan(sorted(hits), self.version.schema))
-            self._save(changed, untouched, notes, audit)
+            now, files = self.version, [path_of(uri) for uri in rows.inputFiles()]
+            changed = change(self._scan(sorted(hits), StructType([*now.schema, _UPDATED_IN])))
+            version = F.when(F.col("updated"), now.number + 1).otherwise(F.col(_UPDATED_IN.name))
+            stamped = changed.withColumn(_UPDATED_IN.name, version)
+            self._save(stamped, _without(files, set(hits), now), notes, audit, _UPDATED_IN)
         return sum(hits.values())
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
@@ -147,13 +157,18 @@ class SavedTable:
         return self.spark.read.schema(schema).parquet(*map(literal, paths))
 
     def _save(
-        self, rows: DataFrame, kept_paths: list[str], notes: Notes | None, audit: Audit | None
+        self,
+        rows: DataFrame,
+        kept_paths: list[str],
+        notes: Notes | None,
+        audit: Audit | None,
+        *hidden: StructField,
     ) -> int:
         now = self.version
         lacking = [f for f in now.schema if f.nullable and f.name not in rows.columns]
         rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
-        written = Observation()
-        counted = conform(rows, now.schema).observe(written, F.count("*").alias("rows"))
+        rows, written = conform(rows, StructType([*now.schema, *hidden])), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
         draft = self._files.new_folder(f"{self.folder}/data", f"{now.number + 1:08d}")
         try:
             counted.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path)
@@ -167,7 +182,8 @@ class SavedTable:
             draft.remove()
         paths = [*kept_paths, draft.path] if count else kept_paths
         if notes or paths != now.paths:
-            self._publish(Version(now.number + 1, now.schema, paths, {**now.notes, **(notes or {})}))
+            all_notes = {**now.notes, **(notes or {})}
+            self._publish(Version(now.number + 1, now.schema, paths, all_notes))
         return count
 
     def _version_file(self, number: int) -> str:
@@ -206,6 +222,6 @@ class SavedTable:
 
 def _without(files: list[str], dropped: set[str], version: Version) -> list[str]:
     """The paths that cover ``files`` but not ``dropped``. Intact folders stay one entry each."""
-    intact = set(version.paths) - {posixpath.dirname(file) for file in dropped}
-    folder_of = {file: posixpath.dirname(file) for file in files if file not in dropped}
+    intact = set(version.paths) - {dirname(file) for file in dropped}
+    folder_of = {file: dirname(file) for file in files if file not in dropped}
     return sorted({folder if folder in intact else file for file, folder in folder_of.items()})

@@ -36,7 +36,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in shared storage that lasts for the ``scratch_scope``, or else the application."""
+    """A new shared folder that lasts for the ``scratch_scope``, or else for the application."""
     parent = shared_folder(spark)
     folder = FileSystem(spark, parent).new_folder(parent, f"starsift-{label}")
     if cleanup := _scope.get():

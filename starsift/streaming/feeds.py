@@ -15,12 +15,13 @@ from starsift.operators.redelivery import arrivals_of, let_through, still_quiet
 from starsift.plans.load import MALFORMED
 from starsift.reports.feeds import daily_quality
 from starsift.schemas import INGESTED_RECORDS, MALFORMED_RECORDS, RECORD_FIELDS
+from starsift.session import using
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.filesystem import literal
-from starsift.sources.folders import read_files
+from starsift.sources.folders import is_large, split_large_files, split_whole_files
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.batches import MAX_FILES_PER_BATCH, Batch, StreamRun, state_on_disk
+from starsift.streaming.batches import MAX_FILES_PER_BATCH, Batch, StreamRun
 
 # Side tables of the warehouse that these streams keep.
 INGESTED = "ingested_records"
@@ -29,6 +30,16 @@ PASSED = "passed_review_ids"
 REMEMBERED = "remembered_review_ids"
 DAILY_QUALITY = "daily_quality"
 
+# State that grows with the feed is kept in RocksDB rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Every partition of a state is saved with every batch, so a small state should have few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -45,12 +56,14 @@ def ingest_files(
     ingested = warehouse.side_table(INGESTED, INGESTED_RECORDS)
     warehouse.side_table(MALFORMED, MALFORMED_RECORDS)
 
+    def parse(records: DataFrame) -> DataFrame:
+        return stage(parse_records(records.withColumn("file_id", file_id(F.col("file_name")))))
+
     def save(batch: Batch) -> None:
-        paths = [literal(path) for (path,) in batch.rows.collect()]
-        if not paths:
-            return
-        records = read_files(warehouse.spark, paths)
-        parsed = stage(parse_records(records.withColumn("file_id", file_id(F.col("file_name")))))
+        parsed = parse(split_whole_files(batch.rows))
+        unread = batch.rows.where(F.col("content").isNull()).select("path")
+        if paths := [literal(path) for (path,) in unread.collect()]:
+            parsed = parsed.unionByName(parse(split_large_files(parsed.sparkSession, paths)))
         batch.append_once(warehouse.side_table(MALFORMED), malformed(parsed))
         batch.append_once(ingested, well_formed(parsed))
 
@@ -60,7 +73,9 @@ def ingest_files(
         .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         .load(folder)
     )
-    return run.start(new_files.select("path"), save)
+    whole = new_files.where(~is_large()).select("path", "content")
+    too_large = new_files.where(is_large()).select("path")
+    return run.start(whole.unionByName(too_large, allowMissingColumns=True), save)
 
 
 def clean_stream(
@@ -96,7 +111,7 @@ def clean_stream(
             batch.rows.write.format("noop").mode("append").save()
         batch.append_once(table, clean)
 
-    with state_on_disk(raw.sparkSession):
+    with using(raw.sparkSession, _STATE_ON_DISK):
         return run.start(firsts, save)
 
 
@@ -133,4 +148,5 @@ def monitor_quality(
     def save(batch: Batch) -> None:
         warehouse.side_table(DAILY_QUALITY, batch.rows.schema).replace(batch.rows)
 
-    return run.start(daily_quality(type_records(raw), rules), save, output_mode="complete")
+    with using(raw.sparkSession, _SMALL_STATE):
+        return run.start(daily_quality(type_records(raw), rules), save, output_mode="complete")

@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.calendar import epoch_micros
 from starsift.operators.sizing import use_all_cores
+from starsift.session import using
 from starsift.streaming.batches import watch_table
 
 WAVES = 2
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def in_any_order(rows: DataFrame, key: str, waves: int = WAVES) -> Iterator[DataFrame]:
     """All rows, dealt into waves regardless of their order."""
@@ -45,7 +48,10 @@ def replay_files(
     for wave in waves:
         files = use_all_cores(wave.select("file_id", "contenido"))
         files.write.mode("append").partitionBy("file_id").text(inbox)
-        job().awaitTermination()
+        # By default Spark spends a task on listing each of these one-file folders.
+        tasks = str(wave.sparkSession.sparkContext.defaultParallelism)
+        with using(wave.sparkSession, {_LISTING_TASKS: tasks}):
+            job().awaitTermination()
 
 
 def replayed_file_id(path: Column) -> Column:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.enrichment import Enricher, newest_outputs
+from starsift.operators.joins import narrowed_to
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.enrich import save_outputs
 from starsift.plans.load import STREAMED, load_delivery, split_deliveries
 from starsift.reports.dashboard import add_up, monthly_totals, with_monthly_means
+from starsift.schemas import STAGED_REVIEWS
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.batches import Batch, StreamRun
@@ -25,6 +27,7 @@ def load_stream(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> Stre
     Deliveries that pile up in one batch are still loaded one after the other. A load adds only
     what is missing, so a replayed batch needs no special care.
     """
+    warehouse.facts.add_columns([STAGED_REVIEWS["lote"]])
 
     def save(batch: Batch) -> None:
         for _, delivery in split_deliveries(batch.rows):
@@ -59,12 +62,12 @@ def merge_output_stream(outputs: DataFrame, warehouse: Warehouse, run: StreamRun
             return
         news = stage(
             newest_outputs(batch.rows)
-            .join(applied_seqs(applied.read()), key, "left")
+            .join(applied_seqs(narrowed_to(batch.rows, applied.read(), key)), key, "left")
             .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq")))
         )
         facts = warehouse.reopen().facts
         save_outputs(facts, news)
-        applied.append(news.join(facts.read(), key, "left_semi"), batch.notes)
+        applied.append(facts.read().select(key).join(news, key), batch.notes)
 
     return run.start(outputs, save)
 

@@ -35,10 +35,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
-        for field in table.schema
-    ]
+    types = [pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types]
+    return list(zip(table.column_names, types))
 
 
 def _count_rows(table: pa.Table) -> Counter:

@@ -120,7 +120,7 @@ def _review_files() -> list[dict]:
 
     values = zip(cycle(ODD_NUMBERS), ODD_DATES, cycle(ODD_TEXTS))
     records = [
-        f"V-{n};PROD-V;USR-V;Olla;Cocina;{quoted(price)};{quoted(day)};{quoted(price)};{quoted(text)}"
+        f"V-{n};PROD-V;USR-V;Olla;Cocina;" + ";".join(map(quoted, (price, day, price, text)))
         for n, (price, day, text) in enumerate(values)
     ]
     return [
@@ -145,7 +145,7 @@ def _staged_reviews() -> list[dict]:
         *({"id_producto": "HOT", "id_usuario": "HOT", "precio": Decimal(n)} for n in range(200)),
     ]
     return [
-        {**_REVIEW, "id_registro": f"ODD-{n}", **change, "linea": 2**62 - 9**9 * n, "lote": 1 + n % 3}
+        {**_REVIEW, "id_registro": f"O-{n}", **change, "linea": 2**62 - 9**9 * n, "lote": 1 + n % 3}
         for n, change in enumerate(changes)
     ]
 
@@ -159,7 +159,7 @@ def _products() -> list[dict]:
             "categoria": category,
             "fecha_carga": _START,
         }
-        for n, (name, category) in enumerate([("", ""), ("NA", "cocina"), (" ", "Cocina ")], start=1)
+        for n, (name, category) in enumerate([("", ""), ("NA", "cocina"), (" ", "Cocina ")], 1)
     ]
 
 

@@ -3,8 +3,11 @@
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.operators.cleaning import Rules
@@ -19,14 +22,14 @@ def raw(spark: SparkSession, *records: dict) -> DataFrame:
     """Raw records, numbered from 1, with ordinary ids unless they say otherwise."""
     usual = {**_RECORD, "recibido": NOON}
     rows = [{**usual, "linea": n, "id_registro": f"R{n}", **r} for n, r in enumerate(records, 1)]
-    return spark.createDataFrame(rows, schemas.RAW_REVIEWS)
+    return _table(spark, rows, schemas.RAW_REVIEWS)
 
 
 def staged(spark: SparkSession, *records: dict) -> DataFrame:
     """Staged records, numbered from 1, which are loadable unless they say otherwise."""
     usual = {**_RECORD, "lote": 1}
     rows = [{**usual, "linea": n, "id_registro": f"R{n}", **r} for n, r in enumerate(records, 1)]
-    return spark.createDataFrame(rows, schemas.STAGED_REVIEWS)
+    return _table(spark, rows, schemas.STAGED_REVIEWS)
 
 
 def facts(spark: SparkSession, *reviews: dict, first_key: int = 1) -> DataFrame:
@@ -36,7 +39,7 @@ def facts(spark: SparkSession, *reviews: dict, first_key: int = 1) -> DataFrame:
         {**usual, "id_resena_sk": key, "id_registro_bk": f"R{key}", **review}
         for key, review in enumerate(reviews, first_key)
     ]
-    return spark.createDataFrame(rows, schemas.FACT_RESENAS)
+    return _table(spark, rows, schemas.FACT_RESENAS)
 
 
 def evaluate(
@@ -51,3 +54,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, sorted by these with nulls first."""
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def _table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -52,11 +52,12 @@ def test_each_delivered_file_gets_one_clean_file_and_a_line_in_the_report(spark,
     files = [(number, f"{number}.csv", text) for number, text in enumerate(texts)]
     archive = spark.createDataFrame(files, "file_id long, file_name string, contenido string")
 
-    records = clean_files(split_records(archive), str(tmp_path), RULES).records
+    records = clean_files(split_records(archive), str(tmp_path), RULES, separately=True).records
 
     parts = sorted(part.parent.name for part in tmp_path.glob("clean/*/*.csv"))
     assert parts == ["file_id=0", "file_id=1"]
-    assert tuples(read_clean_records(spark, f"{tmp_path}/clean"), *records.columns) == tuples(records)
+    written = read_clean_records(spark, f"{tmp_path}/clean")
+    assert tuples(written, *records.columns) == tuples(records)
     report = spark.read.parquet(f"{tmp_path}/report")
     assert tuples(report) == [(0, "0.csv", 3, 1, 1), (1, "1.csv", 2, 0, 2)]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1

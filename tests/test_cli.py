@@ -122,7 +122,7 @@ def test_a_stream_that_finds_several_deliveries_loads_them_in_order(
     staged.write.mode("append").parquet(str(inbox))
 
     assert run("stream-load", inbox, folder) == 0
-    assert run("load", inbox, tmp_path / "batch", "--format", "deliveries", "--skip-validation") == 0
+    assert run("load", inbox, tmp_path / "batch", "--format=deliveries", "--skip-validation") == 0
 
     streamed, batch = (Warehouse.open(spark, str(path)) for path in (folder, tmp_path / "batch"))
     assert count_rows(streamed) == count_rows(batch)

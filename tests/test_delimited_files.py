@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.schemas import RECORD_FIELDS, RECORD_HEADERS
+from starsift.sources import folders
 from starsift.sources.deliveries import NULL_WORDS, malformed, parse_records, well_formed
-from starsift.sources.folders import read_files, read_folder
+from starsift.sources.folders import read_folder
 from starsift.sources.tables import table_path
 from tests.odd_tables import HEADER, RECORD
 from tests.rows import tuples
@@ -17,7 +18,7 @@ from tests.rows import tuples
 def read_with_python(text: str) -> list[tuple]:
     text = text.removeprefix("\N{BYTE ORDER MARK}").lstrip("\r\n")
     separator = ";" if ";" in text.partition("\n")[0] else ","
-    lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=separator) if line]
+    lines = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator)))
     header = [name.strip().replace("ñ", "n") for line in lines[:1] for name in line]
     records = []
     for line in lines[1:]:
@@ -30,15 +31,16 @@ def read_with_python(text: str) -> list[tuple]:
 
 @pytest.mark.parametrize("max_whole_bytes", [2**20, 300, 0], ids=["whole", "mixed", "in splits"])
 def test_files_give_the_same_records_however_they_are_split(
-    spark, odd_dir, tmp_path, settings, max_whole_bytes
+    spark, odd_dir, tmp_path, settings, monkeypatch, max_whole_bytes
 ):
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", max_whole_bytes)
     settings("spark.sql.files.maxPartitionBytes", "4000")
     texts = pq.read_table(table_path(odd_dir, "review_files"))["contenido"].to_pylist()
     texts.append(f'{HEADER}\n{RECORD}"' + "una línea más\r\n" * 2_000 + f'"\n{RECORD}\n')
     for number, text in enumerate(texts):
         (tmp_path / f"{number:03d} día + 5%.csv").write_bytes(text.encode())
 
-    parsed = parse_records(read_files(spark, [str(tmp_path)], max_whole_bytes))
+    parsed = parse_records(read_folder(spark, str(tmp_path)))
 
     found = tuples(well_formed(parsed), "file_name", "linea", *RECORD_FIELDS)
     assert [(name.rpartition("/")[2], *fields) for name, _, *fields in found] == [
@@ -63,3 +65,12 @@ def test_files_are_numbered_by_path_and_long_records_set_aside(spark, tmp_path):
     assert tuples(malformed(parsed), "file_id", "linea", "record", "reason") == [
         (2, 1, f"{RECORD};extra", "too_many_fields")
     ]
+
+
+def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path, settings, monkeypatch):
+    settings("spark.sql.files.maxPartitionBytes", "4000")
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(folders, "MAX_RECORD_BYTES", 10_000)
+    (tmp_path / "broken.csv").write_text(f'{HEADER}\n{RECORD}"\n' + f"{RECORD}\n" * 1_000)
+    with pytest.raises(folders.UnclosedQuote, match="broken.csv"):
+        read_folder(spark, str(tmp_path))

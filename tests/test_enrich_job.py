@@ -42,10 +42,10 @@ def test_absent_columns_are_added_and_nothing_is_written_without_need(spark, tmp
     table = SavedTable(spark, str(tmp_path), LOADED_FACTS)
     table.append(facts(spark, {"resena_texto": "Una olla muy buena"}))
 
-    assert enrich_facts(table, enricher).updated == 1
+    assert enrich_facts(table, enricher) == 1
     version = table.version
-    assert enrich_facts(table, enricher).updated == 0
-    assert enrich_facts(table, enricher, limit=5).updated == 0
+    assert enrich_facts(table, enricher) == 0
+    assert enrich_facts(table, enricher, limit=5) == 0
 
     assert table.version == version and table.read().columns == FACT_RESENAS.names
     assert tuples(table.read(), "sentimiento_etiqueta") == [("POS",)]
@@ -54,7 +54,7 @@ def test_absent_columns_are_added_and_nothing_is_written_without_need(spark, tmp
 def test_facts_that_stay_pending_stop_dragging_the_others_along(stored, enricher):
     for _ in range(3):
         version = stored.version.number
-        updated = enrich_facts(stored, enricher).updated
+        updated = enrich_facts(stored, enricher)
     assert 0 < updated == stored.read_written_since(version).count()
 
 
@@ -78,7 +78,7 @@ def test_a_stopped_portion_leaves_no_trace_and_the_run_resumes(spark, warehouse,
 
 def test_a_callers_own_model_never_sees_blank_text(spark, warehouse):
     def load_model():
-        return lambda texts: [(text.split()[0].lower().strip("."), len(text) / -30) for text in texts]
+        return lambda texts: [(t.split()[0].lower().strip("."), len(t) / -30) for t in texts]
 
     texts = ["MALA olla", "...", " ", None]
     warehouse.facts.append(facts(spark, *({"resena_texto": text} for text in texts)))

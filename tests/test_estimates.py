@@ -72,7 +72,8 @@ def test_distinct_users(spark, data_dir):
 def test_frequent_terms(spark, data_dir):
     uses, totals = Counter(), Counter()
     facts = read_table(spark, data_dir, "fact_resenas")
-    for label, text in facts.select("sentimiento_etiqueta", "comentario_procesado").dropna().collect():
+    labelled = facts.select("sentimiento_etiqueta", "comentario_procesado").dropna()
+    for label, text in labelled.collect():
         terms = [term for term in text.split(" ") if term]
         uses.update((label, term) for term in terms)
         totals[label] += len(terms)

@@ -10,7 +10,7 @@ KINDS = ("left", "inner", "left_semi", "left_anti")
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0, a third none, and the rest a key of their own."""
-    return spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    return spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key")
 
 
 def squares(spark, count: int):

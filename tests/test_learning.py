@@ -51,21 +51,25 @@ def test_predicted_ratings_beat_the_constant_and_fill_only_gaps(spark, medium_di
     assert mean(abs(r - p) for r, p in rated) <= 0.85 * mean(abs(r - 3) for r, _ in rated)
     for row in rows.collect():
         assert row.was_filled == (row.rating is None or not 1 <= row.rating <= 5)
-        assert 1 <= row.rating_final == (row.predicted if row.was_filled else float(row.rating)) <= 5
+        assert row.rating_final == (row.predicted if row.was_filled else float(row.rating))
+        assert 1 <= row.predicted <= 5
 
 
 def test_a_saved_model_answers_alike_even_if_most_ratings_never_occurred(spark, tmp_path):
     reviews = [{"rating": 5, "resena_texto": "buena"}, {"rating": 2, "resena_texto": "no es buena"}]
     model = RatingModel.train(facts(spark, *reviews * 200))
     model.save(str(tmp_path / "model"))
-    texts = spark.createDataFrame(enumerate(["BUENA", "nunca buena", *ODD_TEXTS]), "n int, t string")
+    texts = spark.createDataFrame(enumerate(["BUENA", "ni buena", *ODD_TEXTS]), "n int, t string")
 
     verdicts = tuples(RatingModel.load(str(tmp_path / "model")).classify(texts, "t"))
 
     assert verdicts == tuples(model.classify(texts.repartition(3), "t"))
     assert [label for _, _, label, _ in verdicts[:2]] == ["POS", "NEG"]
     for _, text, label, confidence in verdicts:
-        assert 1 / 3 <= confidence <= 1 if text and text.strip() else (label, confidence) == ("NEU", None)
+        if text and text.strip():
+            assert 1 / 3 <= confidence <= 1
+        else:
+            assert (label, confidence) == ("NEU", None)
 
 
 def test_a_model_can_stand_in_for_the_word_tables(spark, medium_dir):

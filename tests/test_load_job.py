@@ -16,7 +16,7 @@ from tests.rows import NOON, staged, tuples
 def delivery(spark):
     return staged(
         spark,
-        {"id_registro": " B ", "precio": Decimal(10), "rating": Decimal("2.5"), "resena": "primera"},
+        {"id_registro": " B ", "precio": Decimal(10), "rating": Decimal("2.5"), "resena": "buena"},
         {"id_registro": "B", "precio": Decimal(21), "id_usuario": "V", "resena": "editada"},
         {"id_registro": "A", "nombre_producto": "Otra", "fecha_publicacion": "2024-01-07 10:00:00"},
         {"id_usuario": "nan", "resena": "sin usuario"},
@@ -33,7 +33,7 @@ def test_a_first_load_creates_the_star_and_a_second_adds_nothing(delivery, wareh
         (1, "B", None, 3),
         (2, "A", 20240107, None),
     ]
-    assert tuples(star.facts, "resena_texto") == [(None,), ("primera",)]
+    assert tuples(star.facts, "resena_texto") == [(None,), ("buena",)]
     assert tuples(star.products, "nombre_producto", "precio_base") == [("Olla", Decimal("15.50"))]
     assert first.inserted == count_rows(warehouse) and list(first.inserted.values()) == [2, 1, 2, 1]
     assert (first.rejected["missing_key"], first.skipped) == (1, 1)

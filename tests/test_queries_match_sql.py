@@ -48,6 +48,7 @@ STATEMENTS = {
     admission.product_attribute_conflicts: admission_sql.ATTRIBUTE_CONFLICTS,
     loading.load_star_schema: loading_sql.ADDED_FACTS,
     loading.load_review_files: loading_sql.FACTS_ADDED_FROM_FILES,
+    loading.load_cleaned_files: loading_sql.FACTS_ADDED_FROM_CLEANED_FILES,
     loading.load_and_validate: loading_sql.POST_LOAD_REPORTS,
     loading.load_restart_after_stop: loading_sql.ROWS_PER_RUN,
     loading.load_deliveries_in_order: loading_sql.BACKFILLED_PRODUCTS,
@@ -67,7 +68,8 @@ STATEMENTS = {
     enrichment.reprocess_all_reviews: enrichment_sql.LABEL_MOVES,
     enrichment.enrich_resume_until_done: enrichment_sql.BACKLOG_PORTIONS,
     enrichment.merge_model_outputs: enrichment_sql.FACTS_AFTER_MERGE,
-    whole_run.reviews_end_to_end: whole_run_sql.CATEGORY_OVERVIEW,
+    whole_run.reviews_end_to_end: whole_run_sql.OVERVIEW_OF_RAW_REVIEWS,
+    reporting.total_reviews: reporting_sql.TOTAL_REVIEWS,
     reporting.reviews_by_category: reporting_sql.REVIEWS_BY_CATEGORY,
     reporting.top_rated_products: reporting_sql.TOP_RATED_PRODUCTS,
     reporting.anomaly_counts: reporting_sql.ANOMALY_COUNTS,
@@ -76,6 +78,7 @@ STATEMENTS = {
     reporting.reviews_by_quarter_and_weekday: reporting_sql.REVIEWS_BY_QUARTER_AND_WEEKDAY,
     reporting.base_price_drift: reporting_sql.BASE_PRICE_DRIFT,
     reporting.dashboard_kpis: reporting_sql.DASHBOARD_KPIS,
+    reporting.category_overview: reporting_sql.CATEGORY_OVERVIEW,
     reporting.dashboard_refresh: reporting_sql.DASHBOARD_MEASURES,
     reporting.flatten_star: reporting_sql.WIDE_REVIEWS,
     reporting.sentiment_distribution: reporting_sql.SENTIMENT_DISTRIBUTION,

@@ -27,6 +27,12 @@ def reopened(table: SavedTable) -> SavedTable:
     return SavedTable(table.spark, table.folder)
 
 
+def renew(table: SavedTable, key: int) -> int:
+    chosen = F.col("key") == key
+    values = {"value": F.when(chosen, "new").otherwise(F.col("value")), "updated": chosen}
+    return table.update(lambda rows: rows.where(chosen), lambda rows: rows.withColumns(values))
+
+
 def test_changes_and_notes_are_there_for_the_next_reader(table, rows):
     before = table.read()
     for key in range(3, 8):
@@ -64,19 +70,19 @@ def test_an_update_rewrites_only_the_files_it_touches(table, rows):
     untouched = set(table.read().inputFiles())
     table.append(rows(3, 4, 5, 6).repartitionByRange(2, "key"))
 
-    updated = table.update(lambda all: all.where("key = 3"), lambda some: some.replace("old", "new"))
+    assert renew(table, 3) == renew(table, 4) == 1
 
-    assert updated == 1
-    assert tuples(reopened(table).read()) == [
-        (key, "new" if key in (3, 4) else "old") for key in range(1, 7)
-    ]
+    renewed = {3: ("new", 3), 4: ("new", 4)}
+    history = [(key, *renewed.get(key, ("old", 0))) for key in range(1, 7)]
+    assert tuples(reopened(table).read_with_history()) == history
+    assert table.read().columns == SCHEMA.names
     assert untouched < set(table.read().inputFiles())
 
 
 def test_a_change_without_rows_makes_no_version(table, rows):
     version = table.version
     assert table.append(rows()) == 0
-    assert table.update(lambda all: all.where("key = 9"), lambda some: some) == 0
+    assert renew(table, 9) == 0
     assert reopened(table).version == version
 
 
@@ -108,7 +114,7 @@ def test_adopted_files_are_never_changed(spark, tmp_path, rows):
     rows(1, 2).write.parquet(str(tmp_path / "theirs"))
     before = contents()
     table = SavedTable(spark, str(tmp_path / "ours"), SCHEMA, str(tmp_path / "theirs"))
-    table.update(lambda all: all, lambda some: some.where("key = 2"))
+    renew(table, 2)
 
-    assert tuples(table.read(), "key") == [(2,)]
+    assert tuples(table.read()) == [(1, "old"), (2, "new")]
     assert contents() == before

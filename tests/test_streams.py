@@ -1,4 +1,4 @@
-"""What the streams do across stops. Their results on whole tables are held against SQL elsewhere."""
+"""What the streams do across stops and replayed batches."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -13,6 +13,7 @@ from starsift.plans.enrich import word_table_enricher
 from starsift.plans.load import MALFORMED
 from starsift.queries.setting import stop, working_copy
 from starsift.schemas import MODEL_OUTPUTS
+from starsift.sources import folders
 from starsift.streaming import feeds, star
 from starsift.streaming.batches import StreamRun, watch_table
 from tests.odd_tables import HEADER, RECORD
@@ -49,7 +50,11 @@ def deliver(spark, tmp_path, run_with_a_crash):
     return deliver_waves
 
 
-def test_each_file_is_ingested_once_even_if_it_equals_another(warehouse, tmp_path, run_with_a_crash):
+@pytest.mark.parametrize("max_whole_bytes", [2**20, 0], ids=["whole", "in splits"])
+def test_each_file_is_ingested_once_even_if_it_equals_another(
+    warehouse, tmp_path, run_with_a_crash, monkeypatch, max_whole_bytes
+):
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", max_whole_bytes)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name in ("first [1].csv", "second.csv"):
