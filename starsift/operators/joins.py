@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import is_small
+from starsift.operators.sizing import estimated_bytes, is_small
 
 Names = str | Sequence[str]
 
@@ -15,6 +15,8 @@ MAX_SALTS = 100_000
 # The list of hot keys is broadcast, at 16 bytes each. A key that misses the list has less than
 # 1/100,000 of the rows, and is joined like any other.
 MAX_HOT_KEYS = 100_000
+# Narrowing a table reads the other side twice, which pays if the table is this much larger.
+NARROWING_RATIO = 8
 
 
 def lookup(
@@ -70,7 +72,8 @@ def narrowed_to(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:
     as it is read, where a left or anti join would shuffle all of it.
     """
     keys = rows.select(*_as_list(on))
-    if is_small(table) or not is_small(keys):
+    is_worth_it = estimated_bytes(table) > NARROWING_RATIO * estimated_bytes(keys)
+    if not is_worth_it or is_small(table) or not is_small(keys):
         return table
     return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 

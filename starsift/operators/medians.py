@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.sizing import is_small
 from starsift.schemas import MONEY
-from starsift.sources.scratch import checkpoint, stage
+from starsift.sources.scratch import stage
 
 
 def exact_medians(
@@ -33,7 +33,7 @@ def exact_medians(
         median = F.percentile("_value", 0.5, F.col("_n"))
         return values.groupBy(*groups).agg(F.sum("_n").alias("n_values"), median.alias("median"))
 
-    sliced = checkpoint(
+    sliced = stage(
         values.groupBy(*groups, "_value")
         .agg(F.sum("_n").alias("_n"))
         .repartitionByRange(*groups, "_value")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.calendar import epoch_micros
 from starsift.operators.admission import with_business_keys
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import stage
 
 KEY = "id_registro_bk"
 
@@ -42,7 +42,7 @@ def let_through(arrivals: DataFrame, remembered: DataFrame, quiet_time: timedelt
     waiting = lookup(moments, last_passes, KEY, "linea")
     sweeps = []
     while True:
-        walks = checkpoint(_sweep(waiting, quiet))
+        walks = stage(_sweep(waiting, quiet))
         sweeps.append(walks.select(KEY, F.inline("passed")).select(*arrivals.columns))
         unfinished = walks.where("stopped").select(KEY, "last_pass")
         if unfinished.isEmpty():

@@ -14,7 +14,8 @@ MIN_BYTES_PER_TASK = 16 * 2**10
 EVEN_BYTES_PER_CORE = 64 * 2**20
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -24,7 +25,7 @@ def is_small(rows: DataFrame) -> bool:
     That setting is the cluster's own statement of what one task can hold. At -1 it sends every
     operator down its large-scale path.
     """
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     Large inputs are left alone and never pay for this shuffle.
     """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if not MIN_BYTES_PER_TASK < size <= cores * EVEN_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, math.ceil(size / MIN_BYTES_PER_TASK)))

@@ -1,6 +1,5 @@
 """Looking up every term of a review in a table of any size."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,7 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 from starsift.operators.joins import lookup
 from starsift.sources.scratch import stage
 
+# Together these keep the constant within 10 MB.
 MAX_INLINE_TERMS = 20_000
+MAX_INLINE_ENTRY_BYTES = 500
 
 # Takes a term and its entry, which is null for an unknown term.
 Pick = Callable[[Column, Column], Column]
@@ -25,8 +26,10 @@ class TermTable:
     """
 
     def __init__(self, entries: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        probe = entries.select(F.hash("term"), "term", "entry").take(max_inline_terms + 1)
-        if len(probe) <= max_inline_terms:
+        as_json = F.to_json(F.create_map("term", "entry"))
+        if_short = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
+        probe = entries.select(F.hash("term"), if_short).take(max_inline_terms + 1)
+        if len(probe) <= max_inline_terms and all(text for _, text in probe):
             self._n_buckets, self._table = len(probe) // 2 + 1, None
             self._buckets = _as_constant(probe, self._n_buckets, entries.schema["entry"].dataType)
         else:
@@ -57,9 +60,8 @@ class TermTable:
 
 def _as_constant(entries: list[Row], n_buckets: int, entry_type: DataType) -> Column:
     """An array of small maps. Spark searches a map key by key, so one big map would be slow."""
-    buckets: list[dict] = [{} for _ in range(n_buckets)]
-    for term_hash, term, entry in entries:
-        known = {name: value for name, value in entry.asDict().items() if value is not None}
-        buckets[term_hash % n_buckets][term] = known
-    as_json = json.dumps(buckets, default=float)
-    return F.from_json(F.lit(as_json), ArrayType(MapType(StringType(), entry_type)))
+    buckets: list[list[str]] = [[] for _ in range(n_buckets)]
+    for term_hash, as_json in entries:
+        buckets[term_hash % n_buckets].append(as_json[1:-1])
+    maps = ",".join("{" + ",".join(bucket) + "}" for bucket in buckets)
+    return F.from_json(F.lit(f"[{maps}]"), ArrayType(MapType(StringType(), entry_type)))

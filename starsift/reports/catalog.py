@@ -18,6 +18,7 @@ def warehouse_reports(
     return {
         **reviews.post_load_reports(star),
         **sentiment.post_enrichment_reports(facts),
+        "headlines": lambda: dashboard.headline_figures(facts),
         "months": lambda: reviews.by_period(facts, star.days, ["anio", "mes", "nombre_mes"]),
         "weekdays": lambda: reviews.by_quarter_and_weekday(facts, star.days),
         "price_drift": lambda: reviews.price_drift(facts, star.products),

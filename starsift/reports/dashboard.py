@@ -57,12 +57,16 @@ def _headlines() -> list[Column]:
     return [positives, mean("rating"), mean("sentimiento_score")]
 
 
+def headline_figures(facts: DataFrame) -> DataFrame:
+    """One row: the reviews, their share of positives, their mean rating and their mean score."""
+    return facts.agg(*_totals()).select("total_resenas", *_headlines())
+
+
 def kpis(facts: DataFrame, products: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The headline figures twice: for ``all`` reviews and ``filtered`` to the categories."""
 
     def figures(selection: str, reviews: DataFrame) -> DataFrame:
-        named = F.lit(selection).alias("selection")
-        return reviews.agg(*_totals()).select(named, "total_resenas", *_headlines())
+        return headline_figures(reviews).select(F.lit(selection).alias("selection"), "*")
 
     chosen = in_categories(facts, products, categories)
     return figures("all", facts).union(figures("filtered", chosen))

@@ -2,6 +2,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from starsift.operators.constraints import ConstraintViolation, DuplicateReviews
 from starsift.plans import load
@@ -62,6 +63,20 @@ def test_a_restart_keeps_the_keys_saved_before_the_stop(delivery, warehouse):
     assert tuples(finished.users) == tuples(stopped.users) != []
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(delivery, warehouse):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky = delivery.mapInArrow(die_at_first_attempt, delivery.schema)
+
+    result = load_delivery(flaky, warehouse)
+
+    assert list(result.inserted.values()) == list(count_rows(warehouse).values()) == [2, 1, 2, 1]
+    assert (result.rejected["missing_key"], result.skipped) == (1, 1)
+
+
 def test_a_strict_load_is_refused_before_any_change(delivery, warehouse):
     with pytest.raises(DuplicateReviews, match="1 review ids .* such as 'B'") as refusal:
         load_delivery(delivery, warehouse, strict=True)

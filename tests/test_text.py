@@ -113,6 +113,15 @@ def test_lemmas_and_scores_follow_the_rules(spark, as_if_large, max_inline_terms
     assert tuples(enriched, "key", "text", "comentario_procesado", "sentimiento_score") == expected
 
 
+def test_a_table_with_a_huge_term_is_joined_instead_of_shipped(spark):
+    huge = "x" * 10_000
+    dictionary = build_dictionary(spark.createDataFrame([(huge, "equis")], schemas.LEMMAS))
+    reviews = spark.createDataFrame([(1, f"una {huge}")], "key long, text string")
+    enriched = dictionary_enricher(dictionary)(reviews, "text", "key")
+    assert tuples(enriched, "comentario_procesado") == [("una equis",)]
+    assert enriched.inputFiles()
+
+
 def test_labels_include_their_thresholds(spark):
     scores = [*map(Decimal, ("0.05", "0.0499", "-0.0499", "-0.05")), None]
     labels = evaluate(spark, sentiment_label, scores, "decimal(6,4)")
