@@ -64,7 +64,7 @@ def profile_files(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(argument("input", "folder with the four tables as <name>.parquet"), WAREHOUSE)
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from an existing star, without copying or changing it."""
-    Warehouse(spark, args.warehouse, start_from=args.input).star_tables()
+    maintain.adopt_star(spark, args.input, args.warehouse)
 
 
 @COMMANDS.add(

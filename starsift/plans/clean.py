@@ -13,7 +13,7 @@ from starsift.reports.logbook import log_table
 from starsift.schemas import RAW_REVIEWS, RECORD_FIELDS, conform
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.exports import write_clean_records
-from starsift.sources.scratch import checkpoint, stage
+from starsift.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,7 @@ def clean_files(
     malformed(parsed).write.parquet(f"{output_folder}/quarantine")
     kept = drop_repeats(type_records(well_formed(parsed), parse_any_date), within=["file_id"])
     result = _clean(kept, f"{output_folder}/clean", rules, separately)
-    report = checkpoint(rows_per_file(parsed, result.records))
-    report.write.parquet(f"{output_folder}/report")
+    report = stage(rows_per_file(parsed, result.records), f"{output_folder}/report")
     log_table("Rows per file", report.orderBy("file_id"))
     return result
 

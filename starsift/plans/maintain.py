@@ -1,9 +1,9 @@
-"""Looking after the warehouse: auditing it, pruning its dimensions and restoring facts in bulk."""
+"""Looking after the warehouse: starting, auditing and pruning it, and restoring facts in bulk."""
 
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
@@ -11,15 +11,30 @@ from starsift.operators.cleaning import Rules
 from starsift.operators.constraints import ConstraintViolation, audit_star
 from starsift.operators.facts import DIMENSIONS, Dimension
 from starsift.reports.logbook import log_table
-from starsift.schemas import LOADED_FACTS
+from starsift.schemas import LOADED_FACTS, STAR_TABLES, conform
 from starsift.sources.exports import read_bulk_text
 from starsift.sources.saved_table import SavedTable
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, stage
+from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def adopt_star(spark: SparkSession, source: str, folder: str) -> Warehouse:
+    """Start a warehouse from the plain Parquet star in ``source``, whose files stay where they are.
+
+    The files themselves must hold the declared columns, other than the enrichment: a value that
+    only the name of a partition folder tells would be lost when its row is updated.
+    """
+    for name, schema in {**STAR_TABLES, "fact_resenas": LOADED_FACTS}.items():
+        conform(spark.read.parquet(table_path(source, name), recursiveFileLookup=True), schema)
+    warehouse = Warehouse(spark, folder, start_from=source)
+    for name, table in warehouse.star_tables().items():
+        log.info("%s consists of %s", name, table.version.paths)
+    return warehouse
+
+
 def audit_warehouse(warehouse: Warehouse, rules: Rules) -> DataFrame:
     """Run and log all checks of the star. ``require_sound_keys`` turns them into a verdict."""
     checks = checkpoint(audit_star(warehouse.star(), rules))
@@ -39,7 +54,7 @@ def prune_dimensions(warehouse: Warehouse) -> DataFrame:
 
 def _prune(table: SavedTable, dimension: Dimension, facts: DataFrame) -> DataFrame:
     key, before = dimension.key, table.read()
-    in_use = checkpoint(facts.select(key).distinct())
+    in_use = stage(facts.select(key).distinct())
 
     def refuse_deleting_used_rows(kept: DataFrame) -> None:
         if not before.join(kept, key, "left_anti").join(in_use, key, "left_semi").isEmpty():

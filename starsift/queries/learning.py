@@ -15,7 +15,7 @@ from starsift.plans.learn import publish_lexicon, publish_topics
 from starsift.queries.setting import was_updated, working_copy
 from starsift.reports.logbook import log_table
 from starsift.schemas import ENRICHMENT
-from starsift.sources.scratch import checkpoint, scratch_folder
+from starsift.sources.scratch import scratch_folder, stage
 from starsift.sources.tables import read_table, read_tables
 
 
@@ -54,7 +54,7 @@ def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the stored reviews' stars, and label the staged ones by their text."""
     model = _rating_model(spark, data_dir)
     model.save(f"{scratch_folder(spark, 'model')}/ratings")
-    classified = checkpoint(model.classify(_staged_texts(spark, data_dir), "resena"))
+    classified = stage(model.classify(_staged_texts(spark, data_dir), "resena"))
     log_table("Accuracy on the staged reviews", label_accuracy(classified, "resena"))
     return classified.select("linea", "sentimiento_etiqueta", "confidence")
 
@@ -62,7 +62,7 @@ def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the staged reviews' missing and invalid ratings with a prediction from their text."""
     model = _rating_model(spark, data_dir)
-    predicted = checkpoint(model.predict(_staged_texts(spark, data_dir), "resena"))
+    predicted = stage(model.predict(_staged_texts(spark, data_dir), "resena"))
     log_table("Mean absolute error on the staged reviews", rating_error(predicted, "resena"))
     return fill_ratings(predicted).select("linea", "predicted", "was_filled", "rating_final")
 
@@ -94,6 +94,6 @@ def learn_anomaly_types(
     is_early = F.col("recibido") < F.lit(cutoff).cast("timestamp_ntz")
     tree = anomalies.train_tree(typed.where(is_early))
     classified = anomalies.classify(typed.where(~is_early), tree)
-    verdicts = checkpoint(classified.select("linea", "anomaly_type", "predicted"))
+    verdicts = stage(classified.select("linea", "anomaly_type", "predicted"))
     log_table("Precision and recall per class", anomalies.precision_and_recall(verdicts))
     return verdicts.drop("anomaly_type")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.operators.imputation import compute_stored_prices
 from starsift.plans.enrich import word_table_enricher
@@ -14,7 +15,14 @@ from starsift.plans.load import split_deliveries
 from starsift.queries.loading import added_facts
 from starsift.queries.setting import RULES, PlannedStop, working_copy
 from starsift.reports.dashboard import FINEST_GRAIN
-from starsift.schemas import ENRICHMENT, RECORD_FIELDS
+from starsift.schemas import (
+    ENRICHMENT,
+    FACT_RESENAS,
+    MODEL_OUTPUTS,
+    RAW_REVIEWS,
+    RECORD_FIELDS,
+    STAGED_REVIEWS,
+)
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.tables import read_table, read_tables
 from starsift.sources.warehouse import Warehouse
@@ -23,15 +31,15 @@ from starsift.streaming.batches import StreamRun
 
 
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
+    warehouse: Warehouse,
     waves: Iterable[DataFrame],
+    schema: StructType,
     job: Callable[..., StreamingQuery],
 ) -> Warehouse:
-    """Run a job over the waves against a working copy of the star, and return that copy."""
-    folder, warehouse = scratch_folder(spark, "stream"), working_copy(spark, data_dir)
-    run = StreamRun(f"{folder}/progress")
-    replay.replay_rows(waves, f"{folder}/inbox", partial(job, warehouse=warehouse, run=run))
+    """Run a job over the waves, which it reads with a declared schema; return what it left."""
+    folder = scratch_folder(warehouse.spark, "stream")
+    start = partial(job, warehouse=warehouse, run=StreamRun(f"{folder}/progress"))
+    replay.replay_rows(waves, schema, f"{folder}/inbox", start)
     return warehouse.reopen()
 
 
@@ -50,21 +58,22 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = compute_stored_prices(*read_tables(spark, data_dir, "fact_resenas", "dim_productos"))
     waves = replay.in_any_order(read_table(spark, data_dir, "raw_reviews"), "linea")
     job = partial(feeds.clean_stream, prices=prices, rules=RULES)
-    return _replay(spark, data_dir, waves, job).side_table(feeds.CLEANED).read()
+    warehouse = _replay(working_copy(spark, data_dir), waves, RAW_REVIEWS, job)
+    return warehouse.side_table(feeds.CLEANED).read()
 
 
 def stream_dedupe_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each review id on once and suppress its re-deliveries for seven days."""
     arrivals = read_table(spark, data_dir, "raw_reviews").select("linea", "recibido", "id_registro")
-    waves = replay.in_time_order(arrivals, "recibido")
-    warehouse = _replay(spark, data_dir, waves, feeds.suppress_redeliveries)
+    waves, job = replay.in_time_order(arrivals, "recibido"), feeds.suppress_redeliveries
+    warehouse = _replay(working_copy(spark, data_dir), waves, RAW_REVIEWS, job)
     return warehouse.side_table(feeds.PASSED).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaning rules' hits per day of arrival while the raw records stream in."""
     waves = replay.in_any_order(read_table(spark, data_dir, "raw_reviews"), "linea")
-    warehouse = _replay(spark, data_dir, waves, feeds.monitor_quality)
+    warehouse = _replay(working_copy(spark, data_dir), waves, RAW_REVIEWS, feeds.monitor_quality)
     return warehouse.side_table(feeds.DAILY_QUALITY).read()
 
 
@@ -93,7 +102,7 @@ def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, "staged_reviews")
     waves = [delivery for _, delivery in split_deliveries(staged)] or [staged]
     return added_facts(
-        _replay(spark, data_dir, waves, job),
+        _replay(working_copy(spark, data_dir), waves, STAGED_REVIEWS, job),
         *("id_registro_bk", "id_resena_sk", "lote"),
         *("id_producto_bk", "categoria", "id_usuario_bk", "fecha"),
     )
@@ -103,14 +112,15 @@ def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add processed text, score and label to the staged reviews as they arrive."""
     waves = replay.in_any_order(read_table(spark, data_dir, "staged_reviews"), "linea")
     job = partial(star.enrich_stream, enricher=word_table_enricher(spark, data_dir))
-    enriched = _replay(spark, data_dir, waves, job).side_table(star.ENRICHED).read()
-    return enriched.select("linea", "resena", *ENRICHMENT.names)
+    warehouse = _replay(working_copy(spark, data_dir), waves, STAGED_REVIEWS, job)
+    return warehouse.side_table(star.ENRICHED).read().select("linea", "resena", *ENRICHMENT.names)
 
 
 def stream_merge_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge model outputs that arrive out of order, and return the facts that had one."""
     waves = replay.in_any_order(read_table(spark, data_dir, "model_outputs"), "seq")
-    warehouse = _replay(spark, data_dir, waves, star.merge_output_stream)
+    stored = working_copy(spark, data_dir)
+    warehouse = _replay(stored, waves, MODEL_OUTPUTS, star.merge_output_stream)
     applied = star.applied_seqs(warehouse.side_table(star.APPLIED_OUTPUTS).read())
     enrichment = warehouse.facts.read().select("id_resena_sk", *ENRICHMENT.names)
     return applied.join(enrichment, "id_resena_sk")
@@ -119,6 +129,6 @@ def stream_merge_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts, ratings and sentiment per category and month current as the facts arrive."""
     waves = replay.in_any_order(read_table(spark, data_dir, "fact_resenas"), "id_resena_sk")
-    warehouse = _replay(spark, data_dir, waves, star.track_months)
+    warehouse = _replay(working_copy(spark, data_dir), waves, FACT_RESENAS, star.track_months)
     figures = ("total_resenas", "n_labelled", "n_pos", "rating_promedio", "score_promedio")
     return warehouse.side_table(star.MONTHLY_FIGURES).read().select(*FINEST_GRAIN, *figures)

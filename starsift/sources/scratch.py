@@ -52,11 +52,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in shared storage as Parquet.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows now and keep them as Parquet: in scratch space, or for good at a ``path``.
 
     Unlike after a ``checkpoint``, Spark knows their real size and reads only the columns in use.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    path = path or f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

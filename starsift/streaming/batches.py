@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 from starsift.sources.saved_table import Notes, SavedTable
 from starsift.sources.scratch import scratch_scope
 
-MAX_FILES_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -71,6 +69,8 @@ class StreamRun:
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the rows of the Parquet files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    return reader.parquet(folder)
+    """A stream of the rows of the Parquet files that land in a folder.
+
+    A batch takes all that has landed. A limit could cut a delivery in two and upset its order.
+    """
+    return spark.readStream.schema(schema).parquet(folder)

@@ -21,7 +21,7 @@ from starsift.sources.filesystem import literal
 from starsift.sources.folders import is_large, split_large_files, split_whole_files
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.batches import MAX_FILES_PER_BATCH, Batch, StreamRun
+from starsift.streaming.batches import Batch, StreamRun
 
 # Side tables of the warehouse that these streams keep.
 INGESTED = "ingested_records"
@@ -30,6 +30,8 @@ PASSED = "passed_review_ids"
 REMEMBERED = "remembered_review_ids"
 DAILY_QUALITY = "daily_quality"
 
+MAX_FILES_PER_BATCH = 100_000
+
 # State that grows with the feed is kept in RocksDB rather than on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.functions.calendar import epoch_micros
 from starsift.operators.sizing import use_all_cores
@@ -33,12 +34,15 @@ def in_time_order(rows: DataFrame, column: str, waves: int = WAVES) -> Iterator[
 
 
 def replay_rows(
-    waves: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], StreamingQuery]
+    waves: Iterable[DataFrame],
+    schema: StructType,
+    inbox: str,
+    job: Callable[[DataFrame], StreamingQuery],
 ) -> None:
     """Land each wave in the inbox, then start the job, which works it off and stops again."""
     for wave in waves:
         wave.write.mode("append").parquet(inbox)
-        job(watch_table(wave.sparkSession, inbox, wave.schema)).awaitTermination()
+        job(watch_table(wave.sparkSession, inbox, schema)).awaitTermination()
 
 
 def replay_files(

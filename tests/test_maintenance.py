@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starsift.operators.constraints import ConstraintViolation, require_sound_keys
-from starsift.plans.maintain import audit_warehouse, bulk_load, prune_dimensions
+from starsift.plans.maintain import adopt_star, audit_warehouse, bulk_load, prune_dimensions
 from starsift.plans.publish import copy_to_database, refresh_dashboard
 from starsift.queries.setting import working_copy
+from starsift.schemas import SchemaMismatch
 from tests.rows import RULES, tuples
 
 
@@ -13,6 +14,13 @@ def stored(spark, small_dir):
     return working_copy(spark, small_dir)
 
 
+def test_a_star_that_keeps_a_column_in_folder_names_is_not_adopted(spark, stored, tmp_path):
+    stored.facts.read().write.partitionBy("rating").parquet(f"{tmp_path}/fact_resenas.parquet")
+    with pytest.raises(SchemaMismatch, match="rating"):
+        adopt_star(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_implausible_values_pass_the_audit_but_repeated_keys_fail_it(stored):
     checks = audit_warehouse(stored, RULES)
     assert checks.where("violations > 0").count() > 0
