@@ -1,64 +1,46 @@
-"""The word tables merged into one, so that a token is looked up once."""
+"""The four word tables, merged into one lookup for lemmas and one for sentiment.
+
+They are kept apart because a language has far more word forms than words with a sentiment: the
+second can stay a constant even where the first has to be joined.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.terms import MAX_INLINE_TERMS, TermTable
-from starsift.sources.tables import read_table
+from starsift.operators.terms import TermTable
 
 # After one of these words a review says what it really means.
 CONTRAST_WORDS = ("pero",)
 
-# What can be known about a term. A stop word has an empty lemma.
-_ENTRY = {
-    "lemma": "string",
-    "valence": "decimal(6,3)",
-    "boost": "decimal(4,3)",
-    "negates": "boolean",
-    "contrasts": "boolean",
-}
-
 
-def read_dictionary(spark: SparkSession, folder: str, *names: str) -> TermTable:
-    """The dictionary of the named word tables, which the folder keeps as ``<name>.parquet``."""
-    return build_dictionary(**{name: read_table(spark, folder, name) for name in names})
+def lemma_dictionary(lemmas: DataFrame, stopwords: DataFrame) -> TermTable:
+    """The lemma of each known form. That of a stop word is empty, whatever ``lemmas`` says."""
+    forms = lemmas.selectExpr("form AS term", "lemma").union(stopwords.selectExpr("term", "''"))
+    return TermTable(forms.groupBy("term").agg(F.min("lemma").alias("entry")))
 
 
-def build_dictionary(
-    lemmas: DataFrame | None = None,
-    stopwords: DataFrame | None = None,
-    lexicon: DataFrame | None = None,
-    modifiers: DataFrame | None = None,
-    contrast_words: Sequence[str] = CONTRAST_WORDS,
-    max_inline_terms: int = MAX_INLINE_TERMS,
+def sentiment_dictionary(
+    lexicon: DataFrame, modifiers: DataFrame, contrast_words: Sequence[str] = CONTRAST_WORDS
 ) -> TermTable:
-    """One entry per term of the given word tables, any of which may be left out.
+    """Each term's ``valence`` and ``boost``, and whether it ``negates`` or ``contrasts``.
 
-    Being a stop word overrides a lemma, and being a booster a valence.
+    A booster has no valence of its own, whatever the lexicon says.
     """
-    effects = ["if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"]
-    selections = [
-        (lemmas, ["form AS term", "lemma"]),
-        (stopwords, ["term", "'' AS lemma"]),
-        (lexicon, ["term", "valence"]),
-        (modifiers, ["term", *effects]),
-    ]
-    parts = [table.selectExpr(*columns) for table, columns in selections if table is not None]
-    if not parts:
-        raise ValueError("A dictionary needs at least one word table")
-
-    unknown = {name: F.lit(None).cast(data_type) for name, data_type in _ENTRY.items()}
-    contrast = F.explode(F.lit(list(contrast_words)).cast("array<string>")).alias("term")
-    terms = parts[0].sparkSession.range(1, numPartitions=1).select(contrast)
-    terms = terms.withColumns({**unknown, "contrasts": F.lit(True)})
-    for part in parts:
-        terms = terms.unionByName(part, allowMissingColumns=True)
-    entries = (
-        terms.groupBy("term")
-        .agg(*(F.min(name).cast(data_type).alias(name) for name, data_type in _ENTRY.items()))
-        .withColumn("valence", F.when(F.col("boost").isNull(), F.col("valence")))
-        .select("term", F.struct(*_ENTRY).alias("entry"))
+    effects = modifiers.selectExpr(
+        "term", "if(kind = 'booster', delta, NULL) AS boost", "kind = 'negation' AS negates"
+    )
+    contrasts = lexicon.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(contrast_words))).alias("term"), F.lit(True).alias("contrasts")
+    )
+    entry = F.struct(
+        F.when(F.max("boost").isNull(), F.max("valence")).alias("valence"),
+        *(F.max(name).alias(name) for name in ("boost", "negates", "contrasts")),
+    )
+    return TermTable(
+        lexicon.unionByName(effects, allowMissingColumns=True)
+        .unionByName(contrasts, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(entry.alias("entry"))
     )
-    return TermTable(entries, max_inline_terms)

@@ -24,11 +24,7 @@ def lemmatize(rows: DataFrame, dictionary: TermTable, text: str, key: str) -> Da
 
     An unknown form is its own lemma. The result is null if nothing is left.
     """
-
-    def lemma(form: Column, entry: Column) -> Column:
-        return F.coalesce(entry["lemma"], form)
-
-    lemmas = dictionary.translate(rows, key, word_tokens(F.col(text)), lemma, "_lemmas")
+    lemmas = dictionary.translate(rows, key, word_tokens(F.col(text)), "_lemmas", keep_unknown=True)
     return lemmas.withColumn("comentario_procesado", join_terms(F.col("_lemmas"))).drop("_lemmas")
 
 
@@ -38,8 +34,7 @@ def score_sentiment(rows: DataFrame, dictionary: TermTable, text: str, key: str)
     The processed text would not do: it has lost capitals, negations and punctuation.
     """
     tokenized = rows.withColumn("_tokens", sentiment_tokens(F.col(text)))
-    terms = lower_each(F.col("_tokens"))
-    annotated = dictionary.translate(tokenized, key, terms, lambda _, entry: entry, "_entries")
+    annotated = dictionary.translate(tokenized, key, lower_each(F.col("_tokens")), "_entries")
     return with_score(annotated, _score_of(text)).drop("_tokens", "_entries")
 
 
@@ -55,11 +50,11 @@ def with_score(rows: DataFrame, score: Column) -> DataFrame:
     return scored.withColumn("sentimiento_etiqueta", sentiment_label(F.col("sentimiento_score")))
 
 
-def dictionary_enricher(dictionary: TermTable) -> Enricher:
-    """Enrich by the word tables."""
+def dictionary_enricher(lemmas: TermTable, sentiments: TermTable) -> Enricher:
+    """Enrich by a ``lemma_dictionary`` and a ``sentiment_dictionary``."""
 
     def enrich(rows: DataFrame, text: str, key: str) -> DataFrame:
-        return score_sentiment(lemmatize(rows, dictionary, text, key), dictionary, text, key)
+        return score_sentiment(lemmatize(rows, lemmas, text, key), sentiments, text, key)
 
     return enrich
 

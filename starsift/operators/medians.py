@@ -71,7 +71,7 @@ def _holds_middle() -> Column:
 def median_prices(rows: DataFrame, group: str) -> DataFrame:
     """Per group with a decimal ``precio``: ``n_prices`` and ``median_price``, exact to the cent.
 
-    Counted in cents, prices and their halves are exact doubles, so half a cent always rounds
+    Counted in cents, prices and their halves are exact doubles, so half a cent is always rounded
     away from zero.
     """
     medians = exact_medians(rows, [group], F.col("precio") * 100)

@@ -45,7 +45,7 @@ def product_base_prices(facts: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviewers(star: Star) -> DataFrame:
+def distinct_users(star: Star) -> DataFrame:
     """Reviews and estimated distinct users per category and year; year 0 stands for all.
 
     A category's overall figure is the union of its yearly sketches, so the facts are read once.

@@ -1,7 +1,5 @@
 """Looking up every term of a review in a table of any size."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
@@ -13,35 +11,36 @@ from starsift.sources.scratch import stage
 MAX_INLINE_TERMS = 20_000
 MAX_INLINE_ENTRY_BYTES = 500
 
-# Takes a term and its entry, which is null for an unknown term.
-Pick = Callable[[Column, Column], Column]
-
 
 class TermTable:
-    """One ``entry``, a struct, per ``term``.
+    """A table with one ``entry``, of any type, per ``term``.
 
-    Up to ``max_inline_terms`` entries travel with the tasks as a constant, and a lookup is a plain
+    Up to ``MAX_INLINE_TERMS`` entries travel with the tasks as a constant, and a lookup is a plain
     projection: reviews are neither exploded nor shuffled. A larger table is joined with the terms,
     which are then grouped by review again.
     """
 
-    def __init__(self, entries: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
+    def __init__(self, entries: DataFrame):
         as_json = F.to_json(F.create_map("term", "entry"))
         if_short = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
-        probe = entries.select(F.hash("term"), if_short).take(max_inline_terms + 1)
-        if len(probe) <= max_inline_terms and all(text for _, text in probe):
+        probe = entries.select(F.hash("term"), if_short).take(MAX_INLINE_TERMS + 1)
+        if len(probe) <= MAX_INLINE_TERMS and all(text for _, text in probe):
             self._n_buckets, self._table = len(probe) // 2 + 1, None
             self._buckets = _as_constant(probe, self._n_buckets, entries.schema["entry"].dataType)
         else:
             self._table = stage(entries)
 
     def translate(
-        self, rows: DataFrame, key: str, terms: Column, pick: Pick, name: str
+        self, rows: DataFrame, key: str, terms: Column, name: str, keep_unknown: bool = False
     ) -> DataFrame:
-        """Add the array ``name`` with what ``pick`` makes of each of the ``terms``.
+        """Add the array ``name`` with the entry of each of the ``terms``.
 
-        ``key`` is a unique column of the rows.
+        An unknown term gives null, or with ``keep_unknown`` itself. ``key`` is a unique column.
         """
+
+        def pick(term: Column, entry: Column) -> Column:
+            return F.coalesce(entry, term) if keep_unknown else entry
+
         if self._table is None:
             values = F.transform(terms, lambda term: pick(term, self._inline_entry(term)))
             return rows.withColumn(name, values)

@@ -25,6 +25,7 @@ def processed_reviews(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_vocabulary(facts: DataFrame, products: DataFrame) -> DataFrame:
     """How often and in how many reviews each category uses each term, ranked from 1 by uses."""
+    # Each review lists its terms twice: once per use, and once per distinct term.
     terms, is_use = F.col("terms"), F.col("list") == 0
     counts = (
         processed_reviews(facts, products)
@@ -53,9 +54,9 @@ def numbered_vocabulary(facts: DataFrame, min_reviews: int = MIN_REVIEWS) -> Dat
 def sparse_term_counts(facts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per review with a vocabulary term: its ``term_ids`` ascending, and their ``term_counts``."""
     key, terms = "id_resena_sk", split_terms(F.col("comentario_procesado"))
-    numbers = TermTable(vocabulary.select("term", F.struct("term_id").alias("entry")))
+    numbers = TermTable(vocabulary.selectExpr("term", "term_id AS entry"))
     reviews = facts.select(key, "comentario_procesado").dropna()
-    numbered = numbers.translate(reviews, key, terms, lambda _, entry: entry["term_id"], "ids")
+    numbered = numbers.translate(reviews, key, terms, "ids")
     return (
         compute_once(numbered, {"bag": tally(F.col("ids"))})
         .where(F.size("bag") > 0)

@@ -3,11 +3,12 @@
 import logging
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.dictionary import read_dictionary
+from starsift.operators.dictionary import lemma_dictionary, sentiment_dictionary
 from starsift.operators.enrichment import (
     Enricher,
     apply_outputs,
@@ -18,9 +19,10 @@ from starsift.operators.enrichment import (
 from starsift.operators.ordering import last_of_lowest, portion_ends
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.sentiment import post_enrichment_reports
-from starsift.schemas import ENRICHMENT, WORD_TABLES
+from starsift.schemas import ENRICHMENT
 from starsift.sources.saved_table import Audit, Notes, SavedTable
 from starsift.sources.scratch import scratch_scope, stage
+from starsift.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,10 @@ BACKLOG_NOTE = "backlog"
 
 def word_table_enricher(spark: SparkSession, folder: str) -> Enricher:
     """Enrichment by all four word tables in the folder."""
-    return dictionary_enricher(read_dictionary(spark, folder, *WORD_TABLES))
+    return dictionary_enricher(
+        lemma_dictionary(*read_tables(spark, folder, "lemmas", "stopwords")),
+        sentiment_dictionary(*read_tables(spark, folder, "lexicon", "modifiers")),
+    )
 
 
 def enrich_facts(
@@ -57,28 +62,27 @@ def work_off_backlog(
     facts: SavedTable,
     enricher: Enricher,
     portions: int = 4,
-    before_saving: Callable[[int], None] = lambda portion: None,
+    audit: Callable[[int, DataFrame], None] = lambda number, written: None,
 ) -> list[int]:
-    """Label all unlabelled facts in equal portions, lowest keys first; return each one's last key.
+    """Label all unlabelled facts in equal portions, lowest keys first; return their sizes.
 
     The label decides what is open, so that facts whose text reduces to nothing get done too. Each
     portion is saved together with a note of the progress, from which a stopped run resumes.
-    ``before_saving`` gets a portion's number, from 1, and can stop the run by raising.
+    ``audit`` sees a portion's number, from 1, and its files, and can stop the run by raising.
     """
     facts.add_columns(ENRICHMENT)
     is_open = F.col("sentimiento_etiqueta").isNull()
     progress = facts.notes.get(BACKLOG_NOTE, {"last_keys": [], "saved": 0})
     last_keys, saved = progress["last_keys"], progress["saved"]
     if saved == len(last_keys):
-        last_keys, saved = [], 0
-    while saved < len(last_keys) or not facts.read().where(is_open).isEmpty():
-        if saved == len(last_keys):
-            last_keys = [*last_keys, *portion_ends(facts.read().where(is_open), KEY, portions)]
-        portion = is_open & (F.col(KEY) <= last_keys[saved])
-        saved += 1
-        notes = {BACKLOG_NOTE: {"last_keys": last_keys, "saved": saved}}
-        _save_enriched(facts, portion, enricher, notes, lambda _, n=saved: before_saving(n))
-    return last_keys
+        last_keys, saved = portion_ends(facts.read().where(is_open), KEY, portions), 0
+    sizes = []
+    for number, last_key in enumerate(last_keys[saved:], start=saved + 1):
+        # The last portion also takes the facts that were loaded while the run was stopped.
+        portion = is_open if number == len(last_keys) else is_open & (F.col(KEY) <= last_key)
+        notes = {BACKLOG_NOTE: {"last_keys": last_keys, "saved": number}}
+        sizes.append(_save_enriched(facts, portion, enricher, notes, partial(audit, number)))
+    return sizes
 
 
 def merge_outputs(facts: SavedTable, outputs: DataFrame) -> int:

@@ -81,8 +81,10 @@ def load_delivery(
         require_new_review_ids(admission.accepted(staged), stored)
     with scratch_scope():
         accepted, verdicts = _screen_once(staged, order)
+        rejected = {reason: verdicts[reason] for reason in admission.REASONS}
+        suspects = staged if any(rejected.values()) else staged.limit(0)
         steps = {
-            "quarantine": lambda: quarantine_rejects(staged, warehouse, source),
+            "quarantine": lambda: quarantine_rejects(suspects, warehouse, source),
             "reviews": lambda: new_reviews(accepted.drop(*PRODUCT_ATTRIBUTES), stored, order),
             "dim_tiempo": lambda: save_days(accepted, warehouse),
             "dim_productos": lambda: save_products(accepted, warehouse, load_time, order),
@@ -93,9 +95,9 @@ def load_delivery(
         done["fact_resenas"] = _save_facts(done["reviews"], staged, warehouse, source, load_time)
 
     inserted = {name: done[name] for name in STAR_TABLES}
-    skipped = verdicts.pop("accepted") - inserted["fact_resenas"]
-    log.info("Inserted %s; rejected %s; skipped %d", inserted, verdicts, skipped)
-    return LoadResult(inserted, verdicts, skipped)
+    skipped = verdicts["accepted"] - inserted["fact_resenas"]
+    log.info("Inserted %s; rejected %s; skipped %d", inserted, rejected, skipped)
+    return LoadResult(inserted, rejected, skipped)
 
 
 def quarantine_rejects(staged: DataFrame, warehouse: Warehouse, source: Source = STAGED) -> int:

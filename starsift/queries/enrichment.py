@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.measures import label_counts
 from starsift.functions.text import strip_noise
 from starsift.operators import enrichment, vocabulary
-from starsift.operators.dictionary import read_dictionary
+from starsift.operators.dictionary import lemma_dictionary, sentiment_dictionary
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.enrich import (
     enrich_facts,
@@ -44,14 +44,14 @@ def strip_text_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review reduced to its content lemmas, in order."""
-    dictionary = read_dictionary(spark, data_dir, "lemmas", "stopwords")
+    dictionary = lemma_dictionary(*read_tables(spark, data_dir, "lemmas", "stopwords"))
     lemmatized = enrichment.lemmatize(_texts(spark, data_dir), dictionary, TEXT, KEY)
     return lemmatized.select(KEY, "comentario_procesado")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's score and label by the lexicon and its rules."""
-    dictionary = read_dictionary(spark, data_dir, "lexicon", "modifiers")
+    dictionary = sentiment_dictionary(*read_tables(spark, data_dir, "lexicon", "modifiers"))
     scored = enrichment.score_sentiment(_texts(spark, data_dir), dictionary, TEXT, KEY)
     return scored.select(KEY, "sentimiento_score", "sentimiento_etiqueta")
 
@@ -107,13 +107,13 @@ def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the key range and the outcome of each saved portion, which is a version of the table.
     """
 
-    def stop_at_second(portion: int) -> None:
+    def stop_at_second(portion: int, written: DataFrame) -> None:
         if portion == 2:
             raise PlannedStop
 
     warehouse, enricher = working_copy(spark, data_dir), word_table_enricher(spark, data_dir)
     with suppress(PlannedStop):
-        work_off_backlog(warehouse.facts, enricher, before_saving=stop_at_second)
+        work_off_backlog(warehouse.facts, enricher, audit=stop_at_second)
     facts = warehouse.reopen().facts
     work_off_backlog(facts, enricher)
     return (

@@ -72,7 +72,7 @@ def approx_product_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users reviewed in each category, per year and overall."""
-    return sketches.distinct_reviewers(read_star(spark, data_dir))
+    return sketches.distinct_users(read_star(spark, data_dir))
 
 
 def dashboard_kpis(

@@ -1,7 +1,7 @@
 """The streaming jobs, fed with the stored tables in waves and restarted between the waves."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import replace
+from contextlib import suppress
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,7 @@ from starsift.operators.imputation import compute_stored_prices
 from starsift.plans.enrich import word_table_enricher
 from starsift.plans.load import split_deliveries
 from starsift.queries.loading import added_facts
-from starsift.queries.setting import RULES, PlannedStop, working_copy
+from starsift.queries.setting import RULES, stop, working_copy
 from starsift.reports.dashboard import FINEST_GRAIN
 from starsift.schemas import (
     ENRICHMENT,
@@ -83,29 +83,20 @@ def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream dies once after saving its first batch but before recording it, so that the restart
     loads this batch a second time.
     """
-    stopped: list[int] = []
-
-    def stop(number: int) -> None:
-        stopped.append(number)
-        raise PlannedStop
-
-    def job(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-        if not stopped:
-            doomed = star.load_stream(staged, warehouse, replace(run, after_batch=stop))
-            try:
-                doomed.awaitTermination()
-            except StreamingQueryException:
-                if not stopped:
-                    raise
-        return star.load_stream(staged, warehouse, run)
-
     staged = read_table(spark, data_dir, "staged_reviews")
-    waves = [delivery for _, delivery in split_deliveries(staged)] or [staged]
-    return added_facts(
-        _replay(working_copy(spark, data_dir), waves, STAGED_REVIEWS, job),
-        *("id_registro_bk", "id_resena_sk", "lote"),
-        *("id_producto_bk", "categoria", "id_usuario_bk", "fecha"),
-    )
+    deliveries, nothing = [rows for _, rows in split_deliveries(staged)], [staged.limit(0)]
+    folder, warehouse = scratch_folder(spark, "stream"), working_copy(spark, data_dir)
+
+    def deliver(waves: list[DataFrame], run: StreamRun) -> None:
+        job = partial(star.load_stream, warehouse=warehouse, run=run)
+        replay.replay_rows(waves or nothing, STAGED_REVIEWS, f"{folder}/inbox", job)
+
+    # Any failure other than the planned one comes back when the batch is replayed.
+    with suppress(StreamingQueryException):
+        deliver(deliveries[:1], StreamRun(f"{folder}/progress", after_batch=stop))
+    deliver(deliveries[1:], StreamRun(f"{folder}/progress"))
+    review, product = ("id_registro_bk", "id_resena_sk", "lote"), ("id_producto_bk", "categoria")
+    return added_facts(warehouse.reopen(), *review, *product, "id_usuario_bk", "fecha")
 
 
 def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

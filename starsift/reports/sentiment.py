@@ -75,20 +75,21 @@ def examples(facts: DataFrame, seed: int = 42) -> DataFrame:
     """One review with a text per label, drawn at random, with excerpts of both its texts.
 
     The lot is a seeded hash of the key, so the draw doesn't depend on how the facts are split.
+    Only keys take part in it; the texts of the three winners are fetched afterwards.
     """
-    example = F.struct(
-        "id_resena_sk",
+    key = F.col("id_resena_sk")
+    winners = (
+        facts.where(F.col(LABEL).isin("POS", "NEG", "NEU") & F.col("resena_texto").isNotNull())
+        .groupBy(LABEL)
+        .agg(F.min_by(key, F.xxhash64(F.lit(seed), key)))
+    )
+    return facts.where(key.isin([drawn for _, drawn in winners.collect()])).select(
+        LABEL,
+        key,
         F.substring("resena_texto", 1, EXCERPT_LENGTH).alias("original"),
         F.substring("comentario_procesado", 1, EXCERPT_LENGTH).alias("processed"),
         SCORE,
     )
-    lot = F.struct(F.xxhash64(F.lit(seed), "id_resena_sk"), "id_resena_sk")
-    return (
-        facts.where(F.col(LABEL).isin("POS", "NEG", "NEU") & F.col("resena_texto").isNotNull())
-        .groupBy(LABEL)
-        .agg(F.min_by(example, lot).alias("example"))
-        .select(LABEL, "example.*")
-    )
 
 
 def integrity(facts: DataFrame) -> DataFrame:

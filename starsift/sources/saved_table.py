@@ -121,7 +121,7 @@ class SavedTable:
         """Rewrite only the files that hold a row kept by ``select``; return how many rows it kept.
 
         ``change`` gets all rows of these files and returns what takes their place, saying of each
-        whether it was ``updated``. If nothing is selected, nothing is written.
+        whether it was ``updated``. If nothing is selected, no rows are written.
         """
         if not self.version.paths:
             return 0
@@ -134,6 +134,8 @@ class SavedTable:
             version = F.when(F.col("updated"), now.number + 1).otherwise(F.col(_UPDATED_IN.name))
             stamped = changed.withColumn(_UPDATED_IN.name, version)
             self._save(stamped, _without(files, set(hits), now), notes, audit, _UPDATED_IN)
+        else:
+            self._advance(self.version.paths, notes)
         return sum(hits.values())
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
@@ -180,11 +182,14 @@ class SavedTable:
         count = written.get["rows"]
         if not count:
             draft.remove()
-        paths = [*kept_paths, draft.path] if count else kept_paths
+        self._advance([*kept_paths, draft.path] if count else kept_paths, notes)
+        return count
+
+    def _advance(self, paths: list[str], notes: Notes | None) -> None:
+        now = self.version
         if notes or paths != now.paths:
             all_notes = {**now.notes, **(notes or {})}
             self._publish(Version(now.number + 1, now.schema, paths, all_notes))
-        return count
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:08d}.json"

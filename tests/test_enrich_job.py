@@ -59,19 +59,19 @@ def test_facts_that_stay_pending_stop_dragging_the_others_along(stored, enricher
 
 
 def test_a_stopped_portion_leaves_no_trace_and_the_run_resumes(spark, warehouse, enricher):
-    def stop_at_second(portion):
+    def stop_at_second(portion, written):
         if portion == 2:
             raise PlannedStop
 
     reviews = [{"sentimiento_etiqueta": "NEG", "resena_texto": "buena"}, *[{}] * 8]
     warehouse.facts.append(facts(spark, *reviews))
     with pytest.raises(PlannedStop):
-        work_off_backlog(warehouse.facts, enricher, before_saving=stop_at_second)
+        work_off_backlog(warehouse.facts, enricher, audit=stop_at_second)
     table = warehouse.reopen().facts
     assert table.read().where("sentimiento_etiqueta IS NULL").count() == 6
     table.append(facts(spark, {}, first_key=10))
 
-    assert work_off_backlog(table, enricher) == [3, 5, 7, 9, 10]
+    assert work_off_backlog(table, enricher) == [2, 2, 3]
     assert tuples(table.read(), "sentimiento_etiqueta") == [("NEG",), *[("NEU",)] * 9]
     assert work_off_backlog(table, enricher) == []
 

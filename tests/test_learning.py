@@ -7,7 +7,7 @@ import pytest
 
 from starsift.learning.ratings import RatingModel
 from starsift.operators.cleaning import ANOMALY_KINDS
-from starsift.operators.dictionary import build_dictionary
+from starsift.operators.dictionary import sentiment_dictionary
 from starsift.operators.enrichment import score_sentiment
 from starsift.operators.vocabulary import rated_texts
 from starsift.plans.learn import publish_lexicon
@@ -92,7 +92,8 @@ def test_learned_valences_have_the_sign_of_the_known_ones(spark, medium_dir):
 def test_the_learned_lexicon_can_score_new_reviews(spark, medium_dir):
     warehouse = working_copy(spark, medium_dir)
     publish_lexicon(warehouse)
-    dictionary = build_dictionary(lexicon=warehouse.side_table("learned_lexicon").read())
+    learned = warehouse.side_table("learned_lexicon").read()
+    dictionary = sentiment_dictionary(learned, read_table(spark, medium_dir, "modifiers"))
     staged = read_table(spark, medium_dir, "staged_reviews").where(RATED)
 
     scored = score_sentiment(staged, dictionary, "resena", "linea")

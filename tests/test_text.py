@@ -11,8 +11,8 @@ from starsift import schemas
 from starsift.functions import text
 from starsift.functions.arrays import tally
 from starsift.functions.sentiment import sentiment_label
-from starsift.operators.dictionary import build_dictionary
-from starsift.operators.enrichment import dictionary_enricher
+from starsift.operators.dictionary import lemma_dictionary, sentiment_dictionary
+from starsift.operators.enrichment import dictionary_enricher, lemmatize
 from tests.odd_tables import ODD_TEXTS
 from tests.rows import evaluate, tuples
 
@@ -94,20 +94,22 @@ def test_white_space_is_unicodes():
 
 
 @pytest.mark.parametrize("max_inline_terms", [1_000, 0], ids=["inline", "joined"])
-def test_lemmas_and_scores_follow_the_rules(spark, as_if_large, max_inline_terms):
+def test_lemmas_and_scores_follow_the_rules(spark, as_if_large, monkeypatch, max_inline_terms):
+    monkeypatch.setattr("starsift.operators.terms.MAX_INLINE_TERMS", max_inline_terms)
     modifiers = [(term, "booster", Decimal(delta)) for term, delta in BOOSTS.items()]
     modifiers += [(term, "negation", Decimal(0)) for term in NEGATIONS]
-    dictionary = build_dictionary(
+    lemmas = lemma_dictionary(
         spark.createDataFrame(LEMMAS.items(), schemas.LEMMAS),
         spark.createDataFrame(zip(STOPWORDS), schemas.STOPWORDS),
+    )
+    sentiments = sentiment_dictionary(
         spark.createDataFrame(zip(VALENCES, map(Decimal, VALENCES.values())), schemas.LEXICON),
         spark.createDataFrame(modifiers, schemas.MODIFIERS),
-        max_inline_terms=max_inline_terms,
     )
     texts = list(enumerate(garbled_texts(5_000)))
     reviews = spark.createDataFrame(texts, "key long, text string")
 
-    enriched = dictionary_enricher(dictionary)(reviews, "text", "key")
+    enriched = dictionary_enricher(lemmas, sentiments)(reviews, "text", "key")
 
     expected = [(key, review, plain_lemmas(review), plain_score(review)) for key, review in texts]
     assert tuples(enriched, "key", "text", "comentario_procesado", "sentimiento_score") == expected
@@ -115,9 +117,10 @@ def test_lemmas_and_scores_follow_the_rules(spark, as_if_large, max_inline_terms
 
 def test_a_table_with_a_huge_term_is_joined_instead_of_shipped(spark):
     huge = "x" * 10_000
-    dictionary = build_dictionary(spark.createDataFrame([(huge, "equis")], schemas.LEMMAS))
+    lemmas = spark.createDataFrame([(huge, "equis")], schemas.LEMMAS)
+    dictionary = lemma_dictionary(lemmas, spark.createDataFrame([], schemas.STOPWORDS))
     reviews = spark.createDataFrame([(1, f"una {huge}")], "key long, text string")
-    enriched = dictionary_enricher(dictionary)(reviews, "text", "key")
+    enriched = lemmatize(reviews, dictionary, "text", "key")
     assert tuples(enriched, "comentario_procesado") == [("una equis",)]
     assert enriched.inputFiles()
 
