@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.vocabulary import rated_texts, word_ratings
+from starsift.operators.vocabulary import word_ratings
 from starsift.schemas import LEXICON
+from starsift.sources.scratch import stage
 
 MAX_VALENCE = 4.0
 # Two stars above average, the most that there can be, make the strongest valence.
@@ -15,11 +16,12 @@ AVERAGE_REVIEWS = 5
 
 def learn_valences(facts: DataFrame) -> DataFrame:
     """Per common word: a ``valence`` for how far its reviews' ratings lie from the average."""
-    average = rated_texts(facts).agg(F.avg("rating")).scalar()
+    words = stage(word_ratings(facts))
+    average = words.agg(F.sum("rating_sum") / F.sum("n_resenas")).scalar()
     surplus = F.col("rating_sum") - F.col("n_resenas") * average
     valence = VALENCE_PER_STAR * surplus / (F.col("n_resenas") + AVERAGE_REVIEWS)
     bounded = F.greatest(F.lit(-MAX_VALENCE), F.least(F.lit(MAX_VALENCE), valence))
-    return word_ratings(facts).select("word", "n_resenas", bounded.alias("valence"))
+    return words.select("word", "n_resenas", bounded.alias("valence"))
 
 
 def as_lexicon(learned: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import sum_or_zero
 from starsift.operators.cleaning import Rules, digest_texts
-from starsift.operators.facts import DIMENSIONS, dimensions_of
+from starsift.operators.facts import DIMENSIONS, dimensions_of, with_attributes
 from starsift.operators.joins import narrowed_to
 from starsift.sources.scratch import stage
 from starsift.sources.tables import Star
@@ -17,8 +16,13 @@ _FACT_KEYS = ("id_resena_sk", "id_registro_bk")
 _FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 _REQUIRED_KEYS = (*_FACT_KEYS, "id_producto_sk", "id_usuario_sk")
 
-# A check by its name: two aggregates, the rows checked and the violations among them.
-Checks = dict[str, tuple[Column, Column]]
+# For each kind of check on a key: what one of its values adds to the rows checked and to the
+# violations, given how many rows have the value as their own and how many point at it.
+_KEY_CHECKS = {
+    "not_null": ("owners + pointers", "if(value IS NULL, owners + pointers, 0)"),
+    "unique": ("if(value IS NULL, 0, owners)", "if(value IS NULL OR owners = 0, 0, owners - 1)"),
+    "fk": ("if(value IS NULL, 0, pointers)", "if(value IS NULL OR owners > 0, 0, pointers)"),
+}
 
 
 class ConstraintViolation(RuntimeError):
@@ -39,22 +43,11 @@ def audit_star(star: Star, rules: Rules) -> DataFrame:
     ``unique_*`` and ``fk_*`` checks test its keys; ``range_*`` checks count the values that
     escaped cleaning. Nulls never violate.
     """
-    unique = [*_FACT_KEYS]
-    uses = [_key_uses(star.facts, _FACT_KEYS, _FOREIGN_KEYS)]
+    unique, uses = [*_FACT_KEYS], [_key_uses(star.facts, _FACT_KEYS, _FOREIGN_KEYS)]
     for (_, key, business_key), members in dimensions_of(star):
         unique += [key, business_key]
         uses.append(_key_uses(members, [key, business_key]))
-    keys = _evaluate(_count_per_value(uses), {**_unique(unique), **_foreign(_FOREIGN_KEYS)})
-
-    values = {
-        "range_rating": (F.count("rating"), F.count_if(rules.rating_out_of_range())),
-        "range_precio": (F.count("precio"), F.count_if(rules.negative_price())),
-    }
-    days = star.days.select("id_fecha", F.col("fecha").alias("fecha_publicacion"))
-    facts_per_day = star.facts.groupBy("id_fecha").count().join(days, "id_fecha")
-    implausible = F.when(rules.implausible_date(), F.col("count"))
-    dates = {"range_fecha": (sum_or_zero("count"), sum_or_zero(implausible))}
-    return keys.union(_evaluate(star.facts, values)).union(_evaluate(facts_per_day, dates))
+    return _check_keys(uses, unique=unique, fk=_FOREIGN_KEYS).union(_check_ranges(star, rules))
 
 
 def audit_new_facts(facts: DataFrame, star: Star) -> DataFrame:
@@ -62,8 +55,7 @@ def audit_new_facts(facts: DataFrame, star: Star) -> DataFrame:
     uses = [_key_uses(facts, _FACT_KEYS, _FOREIGN_KEYS)]
     for (_, key, _), members in dimensions_of(star):
         uses.append(_key_uses(narrowed_to(facts, members.select(key), key), [key]))
-    checks = {**_required(_REQUIRED_KEYS), **_unique(_FACT_KEYS), **_foreign(_FOREIGN_KEYS)}
-    return _evaluate(_count_per_value(uses), checks)
+    return _check_keys(uses, not_null=_REQUIRED_KEYS, unique=_FACT_KEYS, fk=_FOREIGN_KEYS)
 
 
 def require_sound_keys(audit: DataFrame) -> None:
@@ -120,43 +112,42 @@ def _key_uses(table: DataFrame, defined: Sequence[str], foreign: Sequence[str] =
     return table.selectExpr(f"stack({count}, {uses}) AS (key, value, owners, pointers)")
 
 
-def _count_per_value(uses: list[DataFrame]) -> DataFrame:
+def _check_keys(uses: list[DataFrame], **keys_by_kind: Sequence[str]) -> DataFrame:
+    """Run each kind of check on the keys named for it."""
+    names = [f"{kind}_{key}" for kind, keys in keys_by_kind.items() for key in keys]
+    # One use that counts for nothing gives a key its checks even if its table is empty.
+    every_key = F.explode(F.lit(sorted(set().union(*keys_by_kind.values())))).alias("key")
+    blanks = uses[0].sparkSession.range(1, numPartitions=1).select(every_key)
+    results = [
+        _result(F.concat(F.lit(f"{kind}_"), "key"), *map(F.sum, map(F.expr, _KEY_CHECKS[kind])))
+        for kind in keys_by_kind
+    ]
     return (
-        reduce(DataFrame.union, uses)
+        reduce(DataFrame.union, [*uses, blanks.selectExpr("key", "NULL", "0", "0")])
         .groupBy("key", "value")
         .agg(F.sum("owners").alias("owners"), F.sum("pointers").alias("pointers"))
+        .groupBy("key")
+        .agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
+        .where(F.col("check_name").isin(names))
     )
 
 
-def _total(amount: str, key: str, condition: str = "value IS NOT NULL") -> Column:
-    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE key = '{key}' AND {condition}), 0)")
-
-
-def _required(keys: Sequence[str]) -> Checks:
-    rows = "owners + pointers"
-    return {
-        f"not_null_{key}": (_total(rows, key, "true"), _total(rows, key, "value IS NULL"))
-        for key in keys
+def _check_ranges(star: Star, rules: Rules) -> DataFrame:
+    tests = {
+        "rating": rules.rating_out_of_range(),
+        "precio": rules.negative_price(),
+        "fecha": rules.implausible_date(),
     }
-
-
-def _unique(keys: Sequence[str]) -> Checks:
-    surplus = "greatest(owners - 1, 0)"
-    return {f"unique_{key}": (_total("owners", key), _total(surplus, key)) for key in keys}
-
-
-def _foreign(keys: Sequence[str]) -> Checks:
-    dangling = "if(owners = 0, pointers, 0)"
-    return {f"fk_{key}": (_total("pointers", key), _total(dangling, key)) for key in keys}
-
-
-def _evaluate(rows: DataFrame, checks: Checks) -> DataFrame:
     results = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            checked.alias("rows_checked"),
-            violations.alias("violations"),
-        )
-        for name, (checked, violations) in checks.items()
+        _result(F.lit(f"range_{name}"), F.count(name), F.count_if(test))
+        for name, test in tests.items()
     ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    values = with_attributes(star, *tests).withColumn("fecha_publicacion", F.col("fecha"))
+    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _result(name: Column, checked: Column, violations: Column) -> Column:
+    return F.struct(
+        name.alias("check_name"), checked.alias("rows_checked"), violations.alias("violations")
+    )

@@ -8,13 +8,12 @@ from starsift.operators.sizing import use_all_cores
 from starsift.operators.vocabulary import processed_reviews
 from starsift.plans.publish import publish_table
 from starsift.reports.logbook import log_table
-from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
 
 
 def publish_lexicon(warehouse: Warehouse) -> DataFrame:
     """Recompute the side table ``learned_lexicon``; return its words with unrounded valences."""
-    learned = stage(learn_valences(use_all_cores(warehouse.facts.read())))
+    learned = learn_valences(use_all_cores(warehouse.facts.read()))
     publish_table(warehouse, "learned_lexicon", as_lexicon(learned))
     return learned
 

@@ -1,5 +1,7 @@
 """Delimited files that the library writes: clean records, source records and bulk-load text."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -20,6 +22,8 @@ _CLEAN_HEADERS = {**RECORD_HEADERS, "file_id": "Archivo", "linea": "Linea"}
 _LOSSLESS = {
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is NUL, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -54,7 +58,7 @@ def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_clean_records`` wrote, with ``file_id`` 0 if that was a feed."""
     schema = StructType([StructField(_CLEAN_HEADERS[f.name], f.dataType) for f in CLEAN_RECORD])
     # With a null word that never occurs, a quoted empty text stays apart from an empty field.
-    options = {**_CLEAN, "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_CLEAN, "nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
     reader = spark.read.schema(schema).options(**options, recursiveFileLookup=True)
     return reader.csv(folder).toDF(*CLEAN_RECORD.names)
 

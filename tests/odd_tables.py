@@ -5,7 +5,7 @@ All ids, texts and corrupted values in here are made up for the tests.
 
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import cycle
+from itertools import cycle, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +41,13 @@ ODD_TEXTS = [
     "bueno " * 3_000 + "pero MALO",
 ]
 
+# Every text of up to four characters that mean something to a reader of delimited files.
+HOSTILE_TEXTS = [
+    "".join(characters)
+    for length in range(5)
+    for characters in product('",;\n\r\0 #N\N{REVERSE SOLIDUS}', repeat=length)
+]
+
 ODD_NUMBERS = [
     *(" 5 ", "+5.0", ".5", "5.", "1e3", "1E-2", "4.5", "5.01", "0", "-0", "-0.0", "-0.01", "2.675"),
     *("5d", "5f", "1,000", "$ 5", "inf", "-Infinity", "NaN", "", ".", "e3", "1e", "0x10", "1_0"),

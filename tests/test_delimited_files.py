@@ -11,10 +11,17 @@ from starsift.sources import folders
 from starsift.sources.deliveries import NULL_WORDS, malformed, parse_records, well_formed
 from starsift.sources.folders import read_folder
 from starsift.sources.tables import table_path
-from tests.odd_tables import HEADER, RECORD
+from tests.odd_tables import HEADER, HOSTILE_TEXTS, RECORD
 from tests.rows import tuples
 
 
+def written_with_python(separator: str) -> str:
+    text = io.StringIO()
+    records = zip(HOSTILE_TEXTS, reversed(HOSTILE_TEXTS))
+    csv.writer(text, delimiter=separator).writerows([("Resena", "Categoria"), *records])
+    return text.getvalue()
+
+
 def read_with_python(text: str) -> list[tuple]:
     text = text.removeprefix("\N{BYTE ORDER MARK}").lstrip("\r\n")
     separator = ";" if ";" in text.partition("\n")[0] else ","
@@ -37,6 +44,7 @@ def test_files_give_the_same_records_however_they_are_split(
     settings("spark.sql.files.maxPartitionBytes", "4000")
     texts = pq.read_table(table_path(odd_dir, "review_files"))["contenido"].to_pylist()
     texts.append(f'{HEADER}\n{RECORD}"' + "una línea más\r\n" * 2_000 + f'"\n{RECORD}\n')
+    texts += [written_with_python(separator) for separator in ";,"]
     for number, text in enumerate(texts):
         (tmp_path / f"{number:03d} día + 5%.csv").write_bytes(text.encode())
 

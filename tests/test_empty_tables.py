@@ -35,3 +35,8 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 )
 def test_nothing_comes_of_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
+
+
+def test_an_empty_star_passes_all_fourteen_checks(spark, empty_dir):
+    checks = loading.audit_star_constraints(spark, empty_dir).collect()
+    assert [(check.rows_checked, check.violations) for check in checks] == [(0, 0)] * 14

@@ -95,6 +95,11 @@ def test_facts_with_unresolved_keys_are_never_published(delivery, warehouse):
     assert warehouse.reopen().facts.read().count() == 0
 
 
+def test_records_that_share_a_position_are_refused_rather_than_mixed_up(spark, warehouse):
+    with pytest.raises(ConstraintViolation, match="unique_id_registro_bk"):
+        load_delivery(staged(spark, {"resena": "buena"}, {"resena": "mala", "linea": 1}), warehouse)
+
+
 def test_a_business_key_stored_twice_doubles_no_fact(spark, delivery, warehouse):
     warehouse.users.append(spark.createDataFrame([(7, "U", NOON), (4, "U", NOON)], DIM_USUARIOS))
 

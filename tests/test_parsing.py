@@ -1,5 +1,6 @@
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,31 @@ def test_only_well_formed_text_is_read(spark, parse):
     assert set(evaluate(spark, parse, [*junk, None])) == {None}
 
 
+def or_none(read, text: str):
+    try:
+        return read(text)
+    except (ValueError, ArithmeticError):
+        return None
+
+
+def test_all_short_spellings_of_numbers_are_read_as_python_reads_them(spark):
+    texts = ["".join(marks) for length in range(5) for marks in product("05.e+- ", repeat=length)]
+
+    def in_cents(text: str) -> Decimal:
+        return min(Decimal(text), Decimal("999999.99")).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    assert evaluate(spark, parsing.parse_number, texts) == [or_none(float, text) for text in texts]
+    decimals = evaluate(spark, lambda text: parsing.parse_decimal(text, DecimalType(8, 2)), texts)
+    assert decimals == [or_none(in_cents, text) for text in texts]
+
+
+def test_only_real_days_are_dates(spark):
+    years = ("0004", "1500", "1582", "1900", "2000", "2023", "2024")
+    texts = [f"{d}/{month:02}/{year}" for d, month, year in product(range(33), range(14), years)]
+    days = [or_none(lambda t: datetime.strptime(t, "%d/%m/%Y").date(), text) for text in texts]
+    assert evaluate(spark, parsing.parse_day_first_date, texts) == days
+
+
 def test_decimals_round_from_their_digits_and_saturate(spark):
     cases = {"1.005": "1.01", "-2.675": "-2.68", "1e-99": "0", "1e99": "99.99", "-99.995": "-99.99"}
     parsed = evaluate(spark, lambda text: parsing.parse_decimal(text, DecimalType(4, 2)), cases)
