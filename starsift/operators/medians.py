@@ -20,8 +20,8 @@ def exact_medians(
     ignored, and an even count averages the middle two.
 
     Spark's ``percentile`` gathers a group's distinct values in one task, so it serves small
-    inputs only. Others are counted per value and cut into sorted slices of even size; the slices'
-    totals tell which one or two hold the middle, and only those are looked at value by value.
+    inputs only. Others are first counted per value, which is often enough, and cut into sorted
+    slices of even size, which always is.
     """
     weight = F.lit(1) if weight is None else weight
     values = (
@@ -29,16 +29,21 @@ def exact_medians(
         .dropna()
         .where(F.col("_n") > 0)
     )
-    if is_small(values):
-        median = F.percentile("_value", 0.5, F.col("_n"))
-        return values.groupBy(*groups).agg(F.sum("_n").alias("n_values"), median.alias("median"))
+    if not is_small(values):
+        values = stage(
+            values.groupBy(*groups, "_value")
+            .agg(F.sum("_n").alias("_n"))
+            .repartitionByRange(*groups, "_value")
+            .withColumn("_slice", F.spark_partition_id())
+        )
+        if not is_small(values):
+            return _medians_of_slices(values, groups)
+    median = F.percentile("_value", 0.5, F.col("_n"))
+    return values.groupBy(*groups).agg(F.sum("_n").alias("n_values"), median.alias("median"))
 
-    sliced = stage(
-        values.groupBy(*groups, "_value")
-        .agg(F.sum("_n").alias("_n"))
-        .repartitionByRange(*groups, "_value")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+
+def _medians_of_slices(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The slices' totals tell which one or two hold the middle; only those are looked into."""
     slice_key = [*groups, "_slice"]
     slices_of_group = Window.partitionBy(*groups)
     middle_slices = stage(

@@ -22,8 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    That setting is the cluster's own statement of what one task can hold. At -1 it sends every
-    operator down its large-scale path.
+    That setting is the cluster's own statement of what one task can hold. At -1 nothing is small.
     """
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

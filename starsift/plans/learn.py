@@ -8,6 +8,7 @@ from starsift.operators.sizing import use_all_cores
 from starsift.operators.vocabulary import processed_reviews
 from starsift.plans.publish import publish_table
 from starsift.reports.logbook import log_table
+from starsift.sources.scratch import scratch_scope
 from starsift.sources.warehouse import Warehouse
 
 
@@ -18,6 +19,7 @@ def publish_lexicon(warehouse: Warehouse) -> DataFrame:
     return learned
 
 
+@scratch_scope()
 def publish_topics(warehouse: Warehouse) -> DataFrame:
     """Recompute ``topic_weights``, ``topic_mixtures`` and ``topic_sentiment``; return the last."""
     facts = warehouse.facts.read()

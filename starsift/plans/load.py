@@ -133,6 +133,7 @@ def validate_load(warehouse: Warehouse) -> ReportSet:
     return run_reports(warehouse.spark, post_load_reports(warehouse.star()))
 
 
+@scratch_scope()
 def load_files(records: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadResult:
     """Load delivered files as they are, gaps and anomalies included, earlier files first.
 

@@ -29,7 +29,7 @@ from starsift.reports.deliveries import growth_per_run
 from starsift.reports.reviews import stack_reports
 from starsift.sources.exports import read_clean_records
 from starsift.sources.saved_table import SavedTable
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import scratch_folder, scratch_scope
 from starsift.sources.tables import read_table
 from starsift.sources.warehouse import Warehouse
 
@@ -74,9 +74,11 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the archived files, load the files that cleaning wrote and return the added facts."""
-    folder, warehouse = scratch_folder(spark, "cleaning"), working_copy(spark, data_dir)
-    clean_files(archived_records(spark, data_dir), folder, RULES)
-    load_clean_records(read_clean_records(spark, f"{folder}/clean"), warehouse)
+    warehouse = working_copy(spark, data_dir)
+    with scratch_scope():
+        folder = scratch_folder(spark, "cleaning")
+        clean_files(archived_records(spark, data_dir), folder, RULES)
+        load_clean_records(read_clean_records(spark, f"{folder}/clean"), warehouse)
     return added_facts(warehouse, *BUSINESS_KEYS, "categoria", *_FACT_VALUES)
 
 

@@ -23,7 +23,7 @@ from starsift.schemas import (
     RECORD_FIELDS,
     STAGED_REVIEWS,
 )
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import scratch_folder, scratch_scope
 from starsift.sources.tables import read_table, read_tables
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import feeds, replay, star
@@ -37,9 +37,9 @@ def _replay(
     job: Callable[..., StreamingQuery],
 ) -> Warehouse:
     """Run a job over the waves, which it reads with a declared schema; return what it left."""
-    folder = scratch_folder(warehouse.spark, "stream")
-    start = partial(job, warehouse=warehouse, run=StreamRun(f"{folder}/progress"))
-    replay.replay_rows(waves, schema, f"{folder}/inbox", start)
+    start = partial(job, warehouse=warehouse, run=StreamRun(f"{warehouse.folder}/_progress"))
+    with scratch_scope():
+        replay.replay_rows(waves, schema, scratch_folder(warehouse.spark, "inbox"), start)
     return warehouse.reopen()
 
 

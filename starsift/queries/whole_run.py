@@ -6,7 +6,7 @@ from starsift.plans.end_to_end import run_all_stages
 from starsift.plans.enrich import word_table_enricher
 from starsift.queries.setting import RULES, empty_warehouse
 from starsift.reports.dashboard import category_overview
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import scratch_folder, scratch_scope
 from starsift.sources.tables import table_path
 
 
@@ -14,5 +14,6 @@ def reviews_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw records, load an empty star, enrich it and return each category's overview."""
     raw = spark.read.parquet(table_path(data_dir, "raw_reviews"))
     warehouse, enricher = empty_warehouse(spark), word_table_enricher(spark, data_dir)
-    run_all_stages(raw, scratch_folder(spark, "cleaning"), warehouse, enricher, RULES)
+    with scratch_scope():
+        run_all_stages(raw, scratch_folder(spark, "cleaning"), warehouse, enricher, RULES)
     return category_overview(warehouse.star())

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block when it ends, as a stream must per batch."""
+    """Remove the scratch folders made within a block or a decorated function when it ends."""
     with ExitStack() as cleanup:
         cleanup.callback(_scope.reset, _scope.set(cleanup))
         yield

@@ -4,7 +4,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from starsift.operators import joins
+from starsift.operators import joins, terms
 from starsift.session import create_session
 from starsift.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
@@ -74,6 +74,7 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Makes every input too large to broadcast or to merge into one task, and frequent keys hot."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(terms, "MAX_INLINE_TERMS", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

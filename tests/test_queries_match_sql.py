@@ -105,7 +105,9 @@ SIZE_DEPENDENT = (
     admission.resolve_fact_keys,
     loading.load_star_schema,
     loading.upsert_dim_productos,
+    loading.audit_star_constraints,
     enrichment.category_vocabulary,
+    enrichment.review_term_counts,
     reporting.base_price_drift,
     reporting.dashboard_kpis,
     reporting.flatten_star,

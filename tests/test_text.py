@@ -93,9 +93,7 @@ def test_white_space_is_unicodes():
     assert sorted(text.WHITE_SPACE) == regex.findall(r"\p{White_Space}", everything)
 
 
-@pytest.mark.parametrize("max_inline_terms", [1_000, 0], ids=["inline", "joined"])
-def test_lemmas_and_scores_follow_the_rules(spark, as_if_large, monkeypatch, max_inline_terms):
-    monkeypatch.setattr("starsift.operators.terms.MAX_INLINE_TERMS", max_inline_terms)
+def test_lemmas_and_scores_follow_the_rules(spark, any_size):
     modifiers = [(term, "booster", Decimal(delta)) for term, delta in BOOSTS.items()]
     modifiers += [(term, "negation", Decimal(0)) for term in NEGATIONS]
     lemmas = lemma_dictionary(
