@@ -16,8 +16,6 @@ def spark(tmp_path_factory) -> SparkSession:
         # A failed task gets a second attempt, as on a cluster.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
-        # These jobs are over before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
