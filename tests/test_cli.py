@@ -1,6 +1,8 @@
 """The commands as a user would chain them."""
 
 import shutil
+import sys
+from types import ModuleType
 
 import pytest
 
@@ -128,3 +130,25 @@ def test_a_stream_that_finds_several_deliveries_loads_them_in_order(
     assert count_rows(streamed) == count_rows(batch)
     prices = ("id_producto_bk", "precio_base")
     assert tuples(streamed.products.read(), *prices) == tuples(batch.products.read(), *prices)
+
+
+def test_bulk_loaded_facts_are_enriched_by_a_model_named_on_the_command_line(
+    spark, inbox, folder, monkeypatch
+):
+    module = ModuleType("own_model")
+    module.load = lambda: lambda texts: [(text.lower(), 0.5) for text in texts]
+    monkeypatch.setitem(sys.modules, "own_model", module)
+    (inbox / "facts.csv").write_text("1,R,1,1,\\N,9.90,5,Buena,\\N,2024-06-01 12:00:00.000000\n")
+
+    assert run("bulk-load", inbox, folder) == 0
+    assert run("enrich", folder, "own_model:load", "--model-kind=python", "--skip-validation") == 0
+
+    facts = Warehouse.open(spark, str(folder)).facts.read()
+    assert tuples(facts, "comentario_procesado", "sentimiento_etiqueta") == [("buena", "POS")]
+
+
+def test_a_second_run_of_a_stream_takes_only_the_new_files(spark, inbox, folder):
+    for name in ("may.csv", "june.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{RECORD}\n")
+        assert run("stream-files", inbox, folder) == 0
+    assert Warehouse(spark, str(folder)).side_table(feeds.INGESTED).read().count() == 2

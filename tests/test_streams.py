@@ -127,3 +127,19 @@ def test_monthly_means_cover_all_batches_once(spark, warehouse, deliver):
 
     figures = warehouse.side_table(star.MONTHLY_FIGURES).read()
     assert tuples(figures, "mes", "total_resenas", "rating_promedio") == [(1, 4, Decimal("2.67"))]
+
+
+def test_a_stream_with_an_interval_keeps_running(warehouse, tmp_path):
+    inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"), "200 milliseconds")
+    inbox.mkdir()
+    stream = feeds.ingest_files(str(inbox), warehouse, run)
+    try:
+        for count in (1, 2):
+            (tmp_path / "upload").write_text(f"{HEADER}\n{RECORD}\n")
+            (tmp_path / "upload").rename(inbox / f"{count}.csv")
+            # The first wait may end with a look at the folder that began before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert warehouse.side_table(feeds.INGESTED).read().count() == count
+    finally:
+        stream.stop()
