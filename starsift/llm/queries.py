@@ -4,13 +4,28 @@ They read ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``b
 text), and report digests in place of whole texts.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import exact_dedup, licenses, sharding
-from starsift.llm.corpus import texts_of
+from starsift.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    language_id,
+    licenses,
+    lm_scoring,
+    packing,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
+from starsift.llm.corpus import fold, texts_of
 from starsift.sources.tables import table_path
 
+TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the folder's tables."""
@@ -22,6 +37,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, ``predicted`` from 0.7 on. A third of the labels is ``held_out``."""
+    docs, is_held_out = read(spark, data_dir), fold(3) == 1
+    model = toxicity.train_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of exact copies and the SHA-256 of its normalised text."""
     texts = texts_of(read(spark, data_dir))
@@ -29,6 +53,27 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(texts).join(texts.select("doc_id", digest), "doc_id")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of links at 85% Jaccard similarity of four-word shingles."""
+    return jaccard.find_near_copies(read(spark, data_dir), shingle_words=4, min_percent=85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. The model learns from all but a ``held_out`` tenth."""
+    docs, is_held_out = read(spark, data_dir), fold(10) == 0
+    model = lm_scoring.train_corpus_model(docs.where(~is_held_out))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards whose row counts are at most one apart.
 
@@ -49,3 +94,42 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "hops",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occurred before are removed."""
+    return suffix_dedup.remove_repeats(read(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. The labels of a fifth are ``held_out``."""
+    docs, is_held_out = read(spark, data_dir), fold(5) == 0
+    found = language_id.identify_languages(docs, language_id.train_languages(docs.where(~is_held_out)))
+    return found.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run of a document's tokens lies among sequences of up to 4,096 tokens."""
+    pieces = pack(read(spark, data_dir))
+    return pieces.select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
+        *("sequence_id", "offset", "window", "step_id"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document, whether it holds a benchmark item, and the closest one."""
+    benchmark = read(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read(spark, data_dir), benchmark)
+
+
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the word-level tokenizer of a folder, by default the one in ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack_documents(docs, path, END_OF_DOCUMENT, windows=(1024, 2048, 4096))
