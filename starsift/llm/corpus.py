@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starsift.session import using
 from starsift.sources.scratch import scratch_folder, scratch_scope, stage
 
+# Of 64 bits each, for four ids.
+MAX_FILTER_WORDS = 2**23
 # Once a step's result is written, nothing can need its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -47,6 +49,21 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(ids, rows["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
+def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join some documents' rows to their texts, without shuffling the texts of all others.
+
+    A Bloom filter of the chosen ids, of ``MAX_FILTER_WORDS`` at most, sifts the texts as they are
+    read. It lets about 1% of the others through, and gradually more once it has reached that size.
+    """
+    size = min(chosen.count() // 4 + 1, MAX_FILTER_WORDS)
+    word = dealt_to(size, "doc_id")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(doc_id, {n}) & 63))" for n in range(4)))
+    bloom = chosen.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    sifted = texts.join(F.broadcast(bloom), passes, "left_semi")
+    return sifted.join(chosen.hint("merge"), "doc_id")
+
+
 def fold(folds: int) -> Column:
     """The document's fold for cross-validation: the CRC-32 of its id's digits, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

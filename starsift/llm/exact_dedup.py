@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.corpus import cut_bytes, keeps_only_result, materialize, texts_of, without
+from starsift.llm import corpus
+from starsift.llm.corpus import materialize
 from starsift.operators.joins import lookup
 from starsift.shipping import ship_library
 
@@ -37,7 +38,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, prime: int = PR
     texts form one group. Long texts are compared whole, and a group of any size is spread over
     tasks. Rows are read as ``corpus.texts_of`` says; an empty table gives no rows.
     """
-    texts = texts_of(docs)
+    texts = corpus.texts_of(docs)
     keep_id = F.coalesce("keep_id", "doc_id")
     return texts.join(_groups(texts, chunk_bytes, prime), "doc_id", "left").select(
         "doc_id",
@@ -49,7 +50,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, prime: int = PR
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that ``find_copies`` keeps, with all their columns."""
-    return without(docs, find_copies(docs).where(~F.col("kept")))
+    return corpus.without(docs, find_copies(docs).where(~F.col("kept")))
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, prime: int = PRIME) -> DataFrame:
@@ -82,10 +83,10 @@ def _shifted_hash(piece: bytes, start: int, prime: int) -> int:
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    return cut_bytes(texts.withColumn("text", normalised(F.col("text"))), chunk_bytes)
+    return corpus.cut_bytes(texts.withColumn("text", normalised(F.col("text"))), chunk_bytes)
 
 
-@keeps_only_result
+@corpus.keeps_only_result
 def _groups(texts: DataFrame, chunk_bytes: int, prime: int) -> DataFrame:
     """The suspects' groups. Those that differ from their first go round again among themselves."""
     undecided, confirmed = materialize(fingerprints(texts, chunk_bytes, prime)), []
@@ -108,7 +109,7 @@ def _groups(texts: DataFrame, chunk_bytes: int, prime: int) -> DataFrame:
 
 def _different(texts: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The suspects with a chunk unlike that of their ``keep_id``. A task holds a pair at a time."""
-    chunks = materialize(_chunks(texts.join(suspects, "doc_id"), chunk_bytes).drop("n_bytes"))
+    chunks = materialize(_chunks(corpus.with_texts(suspects, texts), chunk_bytes))
     is_first = F.col("doc_id") == F.col("keep_id")
     originals = chunks.where(is_first).select("keep_id", "start", F.col("piece").alias("original"))
     pairs = lookup(chunks.where(~is_first), originals, ["keep_id", "start"], "doc_id", "inner")
