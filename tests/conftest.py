@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsift.operators import joins, terms
-from starsift.session import create_session
+from starsift.session import create_session, using
 from starsift.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -62,8 +62,7 @@ def settings(spark):
     with ExitStack() as undo:
 
         def change(name: str, value: str) -> None:
-            undo.callback(spark.conf.unset, name)
-            spark.conf.set(name, value)
+            undo.enter_context(using(spark, {name: value}))
 
         yield change
 
