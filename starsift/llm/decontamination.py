@@ -2,7 +2,8 @@
 
 An item's seeds are its rare word n-grams. Rare means unlikely to arise by chance, going by the
 frequencies of its words in the whole corpus, and not part of a form that many items share. The
-n-gram's own count is not used, or an item would hide by leaking often.
+n-gram's own count is not used, or an item would hide by leaking often. Where an item has only
+common words, its rarest n-grams serve, so that any seven words in a row hold a seed.
 
 Wherever a seed occurs, the passage around it is aligned with the item. The benchmark is broadcast
 in blocks of bounded size and joined to the texts where they are read, so no text is shuffled.
@@ -44,7 +45,7 @@ class LeakRules:
     seed_words: int = 3
     max_chance: float = 1e-9  # that a seed stands at a given place by chance
     max_items: int = 16  # that share a seed
-    min_seeds: int = 6  # an item's rarest n-grams are seeds even if they fail the two tests above
+    seed_spacing: int = 3  # of so many n-grams in a row, the rarest is a seed whatever its chance
     min_similarity: float = 0.5  # score over that of a perfect copy: a third of the words changed
     min_score: int = 6 * MATCH  # less than six words in a row may well be chance
     sure_score: int = 13 * MATCH  # thirteen words in a row are a leak, however long the item is
@@ -142,10 +143,11 @@ class SeedIndex:
             }
         )
         grams["is_form"] = grams.groupby("hash")["item"].transform("nunique") > rules.max_items
-        grams = grams[grams["chance"] > 0].sort_values(["is_form", "chance", "place"])
-        is_rare = ~grams["is_form"] & (grams["chance"] <= rules.max_chance)
-        seeds = grams[is_rare | (grams.groupby("item").cumcount() < rules.min_seeds)]
-        seeds = seeds.sort_values("hash")
+        is_all_form = grams.groupby("item")["is_form"].transform("all")
+        grams = grams[(~grams["is_form"] | is_all_form) & (grams["chance"] > 0)]
+        stretches = grams.groupby(["item", grams["place"] // rules.seed_spacing])
+        limits = np.maximum(stretches["chance"].transform("min"), rules.max_chance)
+        seeds = grams[grams["chance"] <= limits].sort_values("hash")
 
         distinct, counts = np.unique(seeds["hash"].to_numpy(), return_counts=True)
         self._index, self._offsets = pd.Index(distinct), words.offsets_of(counts)

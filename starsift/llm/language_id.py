@@ -3,8 +3,9 @@
 Each language has a codeword of bits, far from all others. Each bit splits the languages in two and
 has a naive Bayes classifier on hashed character n-grams. A text gets the codeword on which its
 margins have the least loss, each bit weighted by how reliably it recognised that language in
-training (Escalera et al., 2010). A few wrong bits therefore change nothing. A text that lies
-between codewords, or far from all as in an unknown script, is flagged as ambiguous.
+training (Escalera et al., 2010). A few wrong bits therefore change nothing. The score is low for
+a text that lies between codewords, and is scaled by the share of its letters that training has
+seen, so mixed texts and unknown scripts are flagged as ambiguous.
 """
 
 import functools
@@ -26,18 +27,22 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 FEATURE_BITS = 18
 
+# The first features are the single letters; longer n-grams are hashed into the others.
+_LETTERS = 2**16
 _SMOOTHING = 0.5
 _BLANK = ord(" ")
 _WINDOW = 2**16
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
 class LanguageModel(NamedTuple):
-    """A row per language and a column per bit, except that ``weights`` has a row per feature."""
+    """A trained identifier."""
 
     languages: list[str]
-    codewords: np.ndarray
-    weights: np.ndarray
-    reliability: np.ndarray
+    codewords: np.ndarray  # by language and bit
+    reliability: np.ndarray  # by language and bit
+    weights: np.ndarray  # by feature and bit
+    alphabet: np.ndarray  # whether training has seen each letter
 
 
 @scratch_scope()
@@ -51,8 +56,9 @@ def train_languages(docs: DataFrame, max_rows: int = 20_000) -> LanguageModel:
     code = codewords(len(languages))
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1
     sample = sample.select("text", number.alias("language"))
-    weights = _bit_classifiers(_ngram_counts(sample, len(languages)), code)
-    return LanguageModel(languages, code, weights, _reliability(sample, code, weights))
+    counts = _ngram_counts(sample, len(languages))
+    weights, alphabet = _bit_classifiers(counts, code), counts[:, :_LETTERS].any(axis=0)
+    return LanguageModel(languages, code, _reliability(sample, code, weights), weights, alphabet)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
@@ -100,10 +106,15 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray
     """The languages and scores of a batch of texts."""
     if not model.languages:
         return pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))
-    margins, has_letters = _margins(texts, model.weights)
+    letters, offsets = _letters(texts)
+    margins = _margins(letters, offsets, model.weights)
     best, scores = decode(margins, model.codewords, model.reliability)
+    known, total = (
+        np.add.reduceat(counted, offsets[:-1], dtype=np.int64)
+        for counted in (model.alphabet[letters % _LETTERS], letters != _BLANK)
+    )
     names = pa.array([*model.languages, UNDETERMINED])
-    return names.take(np.where(has_letters, best, len(model.languages))), scores * has_letters
+    return names.take(np.where(total, best, len(names) - 1)), scores * known / np.maximum(total, 1)
 
 
 def decode(
@@ -147,7 +158,8 @@ def _reliability(sample: DataFrame, code: np.ndarray, weights: np.ndarray) -> np
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right = np.zeros(code.shape, np.int64)
         for rows in words.slices(batches):
-            language, (margins, _) = rows["language"].to_numpy(), _margins(rows["text"], shared.value)
+            language = rows["language"].to_numpy()
+            margins = _margins(*_letters(rows["text"]), shared.value)
             np.add.at(right, language, margins * code[language] > 0)
         yield pa.record_batch({"cell": np.arange(right.size), "n": right.ravel()})
 
@@ -158,18 +170,17 @@ def _reliability(sample: DataFrame, code: np.ndarray, weights: np.ndarray) -> np
     return right * code.shape[1] / np.maximum(right.sum(axis=1, keepdims=True), 1)
 
 
-def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's margin for each bit, and whether it has a letter.
+def _margins(letters: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's margin for each bit.
 
     Overlapping n-grams tell the same thing many times, so the sums are damped by the text's size.
     """
-    letters, offsets = _letters(texts)
-    margins, sizes = np.zeros((len(texts), weights.shape[1])), np.diff(offsets)
+    margins = np.zeros((len(offsets) - 1, weights.shape[1]))
     for features, owners in _ngrams(letters, offsets):
         evidence = sum(weights.take(row, axis=0) for row in features)
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         margins[owners[starts]] += np.add.reduceat(evidence, starts, dtype=np.float64)
-    return margins / np.sqrt(sizes)[:, None], sizes > 1
+    return margins / np.sqrt(np.diff(offsets))[:, None]
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -199,10 +210,12 @@ def _ngrams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
         end = min(start + _WINDOW, offsets[-1])
         owners = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, start, end)))
         room = offsets[1:][owners] - np.arange(start, end)
-        features, hashes = np.empty((LONGEST_NGRAM, end - start), np.int64), np.uint32(0)
-        for extra in range(LONGEST_NGRAM):
-            hashes = (hashes + letters[start + extra : end + extra]) * np.uint32(0x9E3779B1)
-            features[extra] = (hashes >> np.uint32(32 - FEATURE_BITS)) * (room > extra)
-        # A blank alone only tells how long the words are, in any script.
-        features[0, letters[start:end] == _BLANK] = 0
+        features = np.empty((LONGEST_NGRAM, end - start), np.int64)
+        # A blank alone would only tell how long the words are.
+        features[0] = letters[start:end] % _LETTERS * (letters[start:end] != _BLANK)
+        hashes = letters[start:end] * _GOLDEN_RATIO
+        for extra in range(1, LONGEST_NGRAM):
+            hashes = (hashes + letters[start + extra : end + extra]) * _GOLDEN_RATIO
+            hashed = _LETTERS + (hashes >> 8) % (2**FEATURE_BITS - _LETTERS)
+            features[extra] = hashed * (room > extra)
         yield features, owners

@@ -71,6 +71,7 @@ def pack_documents(
     def pack_block(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         ids, offsets = encoder_for(definition.value).encode(table["text"])
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         steps = group_steps(pack_tiers(np.diff(offsets).tolist(), windows), step_tokens)
         return _piece_rows(table, ids.astype("<u4", copy=False), offsets.tolist(), steps)
 
