@@ -5,7 +5,8 @@ tell how many fields a record had. Deliveries differ in all three, so they are r
 into records and fields by column expressions, in the JVM and without a shuffle.
 
 The separator is ``;`` if the header holds one, else ``,``. Quoted fields may hold separators, line
-breaks and doubled quotes. Lines end in LF or CRLF, and empty ones are skipped.
+breaks and doubled quotes. Any other quote, one inside an unquoted field or one that is never closed,
+is an ordinary character. Lines end in LF or CRLF, and empty ones are skipped.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,8 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "None", "NUL
 # What each record needs to know about its file.
 LAYOUT = ("separator", "header", "n_columns", "places")
 
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'(?:{_OPEN_QUOTE}")?+'
 _HEADER_HAS_SEMICOLON = r'\A(?:\r?\n)*+(?:[^";\n]++|"[^";]*+"?+)*+;'
 
 
@@ -36,9 +38,29 @@ def _field_pattern(separator: str) -> str:
     return rf"({_QUOTED}[^{separator}]*+){separator}"
 
 
+def _unfinished_pattern(separator: str) -> str:
+    field = rf'(?:{_OPEN_QUOTE}"|(?!"))[^{separator}]*+'
+    return rf"\A(?:{field}{separator})*+{_OPEN_QUOTE}\z"
+
+
+def _in_dialect(pattern: Callable[[str], str]) -> Column:
+    return F.when(F.col("separator") == ";", pattern(";")).otherwise(pattern(","))
+
+
 def _extract(text: Column, pattern: Callable[[str], str]) -> Column:
-    by_dialect = F.when(F.col("separator") == ";", pattern(";")).otherwise(pattern(","))
-    return F.regexp_extract_all(text, by_dialect, 1)
+    return F.regexp_extract_all(text, _in_dialect(pattern), 1)
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line of a file with this ``separator``."""
+    from_field_start = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    is_open = F.rlike(from_field_start, _in_dialect(_unfinished_pattern))
+    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether the line has a quote that is not half of a doubled one."""
+    return line.contains('"') & line.rlike('(?<!")(?:"")*+"')
 
 
 def _split_fields(record: Column) -> Column:

@@ -2,39 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.operators.ordering import first_per_key, number_rows
+from starsift.operators.ordering import number_rows
 from starsift.sources.deliveries import (
     LAYOUT,
+    can_close_quotes,
+    ends_in_quotes,
     separator_of,
     split_records,
     with_header,
     without_byte_order_mark,
 )
+from starsift.sources.filesystem import path_of
 from starsift.sources.scratch import stage
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
 MAX_RECORD_BYTES = 32 * 2**20
+# Quoted column names may hold line breaks, so a header can take more than one line.
+MAX_HEADER_LINES = 1_000
+
+_SPLIT = ["file_name", "split"]
 
 
 class UnclosedQuote(ValueError):
-    """A large file can't be cut into records."""
+    """A quoted field goes on for longer than a task could hold."""
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all files below a folder, as ``split_records`` gives them.
 
     ``file_name`` is a file's path, and ``file_id`` numbers the paths in order. A file of ordinary
-    size is read whole by one task, a larger one in splits by many.
+    size is read whole by one task, a larger one in splits by many, with the same result.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    records = split_whole_files(files.where(~is_large()))
+    # Spark lists files without any bytes, but gives them no row.
+    listed = pa.table({"path": pa.array(map(path_of, files.inputFiles()), pa.string())})
+    listed = spark.createDataFrame(listed)
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    records = split_whole_files(files.where(~is_large()).select(empty.columns).union(empty))
     if not files.where(is_large()).select("path").isEmpty():
         records = records.unionByName(split_large_files(spark, [folder]))
-    numbered = number_rows(files.select(F.col("path").alias("file_name")), ["file_name"], "file_id")
+    numbered = number_rows(listed.toDF("file_name"), ["file_name"], "file_id")
     return lookup(records, numbered, "file_name", "linea", "inner")
 
 
@@ -52,69 +64,101 @@ def split_whole_files(files: DataFrame) -> DataFrame:
 def split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of the large files at or below the paths."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return _attach_headers(_join_quoted_lines(lines.where(is_large("_metadata.file_size"))))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put lines together into records, wherever the splits have cut the file.
-
-    A line ends a record if the number of quotes from the start of the file to its end is even.
-    Each split counts for itself; a running total over the splits' counts supplies the rest. This
-    relies on proper quoting: a quote may not stand alone in an unquoted field.
-    """
-    line, split = F.col("line"), ["file_name", "split"]
-    in_split = Window.partitionBy(*split).orderBy("place")
-    in_file = Window.partitionBy("file_name").orderBy("split")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    counted = stage(
-        lines.select(
+    lines = stage(
+        lines.where(is_large("_metadata.file_size")).select(
             path.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.make_valid_utf8("value").alias("line"),
-        ).withColumn("parity", F.sum(F.regexp_count(line, F.lit('"'))).over(in_split) % 2)
-    )
-    n_ends = F.when(F.col("start_parity") == 0, F.col("n_even")).otherwise(F.col("n_odd"))
-    splits = stage(
-        counted.groupBy(*split)
-        .agg(
-            F.max_by("parity", "place").alias("parity"),
-            F.count_if(F.col("parity") == 0).alias("n_even"),
-            F.count_if(F.col("parity") == 1).alias("n_odd"),
-            F.sum(F.octet_length(line) + 1).alias("n_bytes"),
         )
-        .withColumn("start_parity", (F.sum("parity").over(in_file) - F.col("parity")) % 2)
-        .withColumn("n_before", F.sum(n_ends).over(in_file) - n_ends)
-        .drop("parity")
     )
-    _refuse_endless_records(splits.where(n_ends == 0))
-    ends_record = (F.col("parity") == F.col("start_parity")).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", line)))
+    lines = lookup(lines, _separators(lines), "file_name", "place", "inner")
+    return _attach_headers(stage(_join_quoted_lines(lines)))
+
+
+def _in_order() -> Column:
+    """An aggregate: the lines as one text."""
+    lines = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    return F.array_join(lines, "\n")
+
+
+def _is_empty() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _separators(lines: DataFrame) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("split", "place"))
+    first_splits = lines.where(~_is_empty()).groupBy("file_name").agg(F.min("split").alias("split"))
+    heads = lines.where(~_is_empty()).join(stage(first_splits), _SPLIT).withColumn("number", number)
+    separator = separator_of(without_byte_order_mark(_in_order())).alias("separator")
+    return stage(heads.where(f"number <= {MAX_HEADER_LINES}").groupBy("file_name").agg(separator))
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put lines together into records, numbered from 0, wherever the splits have cut the file.
+
+    A split doesn't know whether it starts inside a quoted field, so it follows both cases. Chaining
+    the splits' outcomes then tells each which case holds.
+    """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    cases = [ends_in_quotes(F.col("line"), starts_in_quotes) for starts_in_quotes in (False, True)]
+    lines = lines.withColumns({"open": F.array(*cases), "closes": can_close_quotes(F.col("line"))})
+    lines = _chain(lines, in_split)
+
+    position, in_file = F.struct("split", "place"), Window.partitionBy("file_name")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.max_by("open", "place").alias("open"),
+        F.max(F.when(F.col("closes"), position)).alias("last_closing"),
+    )
+    splits = _chain(splits, in_file.orderBy("split")).select(
+        *_SPLIT,
+        F.lag(F.col("open")[0].cast("int"), 1, 0).over(in_file.orderBy("split")).alias("case"),
+        F.max("last_closing").over(in_file).alias("last_closing"),
+    )
+    # A quote that nothing closes opens no field.
+    goes_on = F.col("open")[F.col("case")] & (position < F.col("last_closing"))
+    lines = lines.join(stage(splits), _SPLIT).withColumn("ends", (~goes_on).cast("int"))
+    lines = lines.where(goes_on | ~_is_empty()).withColumn("n_bytes", F.octet_length("line") + 1)
+
+    counts = lines.groupBy(*_SPLIT).agg(F.sum("ends").alias("n"), F.sum("n_bytes").alias("n_bytes"))
+    n_before = F.sum("n").over(in_file.orderBy("split")) - F.col("n")
+    counts = stage(counts.withColumn("n_before", n_before))
+    _refuse_endless_records(counts.where("n = 0"))
+    return (
+        lines.join(counts.select(*_SPLIT, "n_before"), _SPLIT)
+        .withColumn("linea", F.col("n_before") + F.sum("ends").over(in_split) - F.col("ends"))
+        .groupBy("file_name", "separator", "linea")
+        .agg(F.regexp_replace(_in_order(), r"\r\z", "").alias("record"))
+    )
+
+
+def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make ``open``, a step's two outcomes, those of all steps up to it.
+
+    A step either settles the matter whatever came before, or keeps or swaps the two cases.
+    """
+    outside, inside, swapped = F.col("open")[0], F.col("open")[1], F.col("swapped")
+    settled = F.last(F.when(outside == inside, outside != swapped), ignorenulls=True).over(in_order)
+    outcomes = [F.coalesce("settled", F.lit(start)) != swapped for start in (False, True)]
     return (
-        counted.join(splits, split)
-        .withColumn("linea", F.col("n_before") + F.sum(ends_record).over(in_split) - ends_record)
-        .groupBy("file_name", "linea")
-        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
+        steps.withColumn("swapped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+        .withColumn("settled", settled)
+        .withColumn("open", F.array(*outcomes))
+        .drop("swapped", "settled")
     )
 
 
 def _refuse_endless_records(splits_within_a_record: DataFrame) -> None:
-    """After an unclosed quote the rest of a file is one record, which no task could hold."""
+    """A stray quote that a far later one happens to close would make one huge record."""
     spans = splits_within_a_record.groupBy("file_name").agg(F.sum("n_bytes").alias("n_bytes"))
     if broken := spans.where(F.col("n_bytes") > MAX_RECORD_BYTES).first():
-        raise UnclosedQuote(f"A quote is opened but not closed in {broken.file_name}")
+        raise UnclosedQuote(f"A quote is opened and not closed in time in {broken.file_name}")
 
 
 def _attach_headers(records: DataFrame) -> DataFrame:
-    """Take each file's first record for its header."""
-    records = stage(records)
-    header = without_byte_order_mark(F.col("record"))
-    firsts = first_per_key(records, "file_name", ["linea"])
-    layouts = with_header(firsts.withColumn("separator", separator_of(header)), header)
-    headers = stage(layouts.select("file_name", *LAYOUT, F.col("linea").alias("header_linea")))
-    return (
-        lookup(records, headers, "file_name", "linea", "inner")
-        .where(F.col("linea") > F.col("header_linea"))
-        .drop("header_linea")
-    )
+    """Take each file's first record for its header, which leaves a row with a null ``record``."""
+    headers = with_header(records.where("linea = 0"), without_byte_order_mark(F.col("record")))
+    layouts = stage(headers.select("file_name", *LAYOUT))
+    below = records.withColumn("record", F.when(F.col("linea") > 0, F.col("record")))
+    return lookup(below.drop("separator"), layouts, "file_name", "linea", "inner")

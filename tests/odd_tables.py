@@ -199,3 +199,9 @@ def _model_outputs() -> list[dict]:
         {"seq": -n, "id_resena_sk": key, "comentario_procesado": text, **verdict}
         for n, (key, text) in enumerate(outputs, start=1)
     ]
+
+
+def with_inch_marks(count: int) -> str:
+    """A file of sixty records, of which so many have a bare quote in an unquoted field."""
+    names = ['TV 55" LED' if n in (7, 44)[:count] else '"Olla;\n\ngrande"' for n in range(60)]
+    return "\n\n".join([HEADER, *(RECORD.replace("Olla", name) for name in names)])

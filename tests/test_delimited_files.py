@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from starsift.sources import folders
 from starsift.sources.deliveries import NULL_WORDS, malformed, parse_records, well_formed
 from starsift.sources.folders import read_folder
 from starsift.sources.tables import table_path
-from tests.odd_tables import HEADER, HOSTILE_TEXTS, RECORD
+from tests.odd_tables import HEADER, HOSTILE_TEXTS, RECORD, with_inch_marks
 from tests.rows import tuples
 
 
@@ -75,10 +76,38 @@ def test_files_are_numbered_by_path_and_long_records_set_aside(spark, tmp_path):
     ]
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path, settings, monkeypatch):
+def test_stray_quotes_give_the_same_records_and_positions_at_any_size(
+    spark, tmp_path, settings, monkeypatch
+):
+    settings("spark.sql.files.maxPartitionBytes", "700")
+    settings("spark.sql.files.openCostInBytes", "0")
+    texts = [with_inch_marks(count) for count in (0, 1, 2)]
+    # Made-up jumbles of quotes, separators and line ends; some end in an unclosed quote.
+    chance, parts = random.Random(1), [*'"";,xy\n\n', "\r\n", '""']
+    jumbles = ["".join(chance.choices(parts, k=900)) for _ in range(8)]
+    texts += [f"\nResena{';,'[n % 2]}Rating\n{jumble}\n" for n, jumble in enumerate(jumbles)]
+    texts += [f'{HEADER}\n{RECORD}"\n' + f'{RECORD}""\n\n' * 40, '"Res\nena";Rating\n1,"2;3\n4";5']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02d}.csv").write_bytes(text.encode())
+
+    def read(max_whole_bytes: int) -> list[tuple]:
+        monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", max_whole_bytes)
+        parsed = parse_records(read_folder(spark, str(tmp_path)))
+        return tuples(parsed, "file_id", "linea", "malformed", *RECORD_FIELDS)
+
+    in_splits = read(0)
+    assert in_splits == read(2**20)
+    assert in_splits[:180] == [
+        (file_id, linea, None, *record)
+        for file_id, text in enumerate(texts[:3], 1)
+        for linea, record in enumerate(read_with_python(text), 1)
+    ]
+
+
+def test_a_quoted_field_too_long_for_a_task_is_refused(spark, tmp_path, settings, monkeypatch):
     settings("spark.sql.files.maxPartitionBytes", "4000")
     monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(folders, "MAX_RECORD_BYTES", 10_000)
-    (tmp_path / "broken.csv").write_text(f'{HEADER}\n{RECORD}"\n' + f"{RECORD}\n" * 1_000)
+    (tmp_path / "broken.csv").write_text(f'{HEADER}\n{RECORD}"\n' + f"{RECORD}\n" * 1_000 + '"')
     with pytest.raises(folders.UnclosedQuote, match="broken.csv"):
         read_folder(spark, str(tmp_path))

@@ -16,7 +16,7 @@ from starsift.schemas import MODEL_OUTPUTS
 from starsift.sources import folders
 from starsift.streaming import feeds, star
 from starsift.streaming.batches import StreamRun, watch_table
-from tests.odd_tables import HEADER, RECORD
+from tests.odd_tables import HEADER, RECORD, with_inch_marks
 from tests.rows import NOON, RULES, facts, raw, staged, tuples
 
 
@@ -65,6 +65,21 @@ def test_each_file_is_ingested_once_even_if_it_equals_another(
     assert warehouse.side_table(MALFORMED).read().count() == 2
 
 
+def test_bare_quotes_lose_no_record_of_a_large_file(warehouse, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", 0)
+    settings("spark.sql.files.maxPartitionBytes", "2000")
+    inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"))
+    inbox.mkdir()
+    for count in (0, 1, 2):
+        (inbox / f"{count}.csv").write_text(with_inch_marks(count))
+
+    feeds.ingest_files(str(inbox), warehouse, run).awaitTermination()
+
+    ingested = warehouse.side_table(feeds.INGESTED).read()
+    assert tuples(ingested, "linea") == [(linea,) for linea in range(1, 61) for _ in range(3)]
+    assert tuples(ingested.where("nombre_producto LIKE 'TV%'"), "linea") == [(8,), (8,), (45,)]
+
+
 def test_a_late_copy_is_dropped_after_a_replayed_batch(spark, warehouse, deliver):
     prices = compute_stored_prices(warehouse.facts.read(), warehouse.products.read())
     late_copy = {"id_registro": "R1", "rating": "4.0", "recibido": NOON + timedelta(days=900)}
