@@ -98,20 +98,3 @@ def newest_outputs(outputs: DataFrame) -> DataFrame:
     """Of a model's outputs for each review, the one with the highest ``seq``."""
     newest = F.max_by(F.struct("seq", *ENRICHMENT.names), "seq").alias("newest")
     return outputs.groupBy("id_resena_sk").agg(newest).select("id_resena_sk", "newest.*")
-
-
-def apply_outputs(facts: DataFrame, newest: DataFrame) -> DataFrame:
-    """Overwrite the enrichment of the facts that have an output, marking them ``updated``.
-
-    Nulls overwrite too, and empty text is stored as null.
-    """
-    output = F.col("_output")
-    updates = newest.replace("", None, "comentario_procesado").select(
-        "id_resena_sk", F.struct(*ENRICHMENT.names).alias("_output")
-    )
-    values = {
-        name: F.when(output.isNotNull(), output[name]).otherwise(F.col(name))
-        for name in ENRICHMENT.names
-    }
-    merged = facts.join(updates, "id_resena_sk", "left").withColumns(values)
-    return merged.select(*facts.columns, output.isNotNull().alias("updated"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starsift.operators.dictionary import lemma_dictionary, sentiment_dictionary
 from starsift.operators.enrichment import (
     Enricher,
-    apply_outputs,
     dictionary_enricher,
     enrich_where,
     newest_outputs,
@@ -28,6 +27,9 @@ log = logging.getLogger(__name__)
 
 KEY = "id_resena_sk"
 BACKLOG_NOTE = "backlog"
+# Merged outputs are folded into the facts once they weigh this share of them, and enough to matter.
+# Over time a merge thus writes a fixed multiple of its own size.
+MAX_PATCH_SHARE, MIN_BYTES_TO_FOLD = 0.1, 2**23
 
 
 def word_table_enricher(spark: SparkSession, folder: str) -> Enricher:
@@ -85,6 +87,11 @@ def work_off_backlog(
     return sizes
 
 
+def portion_of_version(facts: SavedTable, version: int) -> int | None:
+    """The number of the last portion of a backlog that had been saved as of a version."""
+    return facts.notes_at(version).get(BACKLOG_NOTE, {}).get("saved")
+
+
 def merge_outputs(facts: SavedTable, outputs: DataFrame) -> int:
     """Save an outside model's newest outputs into the facts; return how many facts had one."""
     with scratch_scope():
@@ -92,12 +99,16 @@ def merge_outputs(facts: SavedTable, outputs: DataFrame) -> int:
 
 
 def save_outputs(facts: SavedTable, newest: DataFrame) -> int:
-    """The same for outputs that are known to be one per review."""
+    """The same for outputs that are known to be one per review.
+
+    Nulls overwrite too, and empty text is stored as null. The original texts aren't even read.
+    """
     facts.add_columns(ENRICHMENT)
-    updated = facts.update(
-        select=lambda rows: rows.join(newest, KEY, "left_semi"),
-        change=lambda rows: apply_outputs(rows, newest),
-    )
+    values = newest.select(KEY, *ENRICHMENT.names).replace("", None, "comentario_procesado")
+    updated = facts.patch(values, [KEY])
+    stored, patched = facts.sizes()
+    if patched > max(MAX_PATCH_SHARE * stored, MIN_BYTES_TO_FOLD):
+        facts.compact()
     log.info("Updated %d facts from model outputs", updated)
     return updated
 

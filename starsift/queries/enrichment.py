@@ -13,6 +13,7 @@ from starsift.operators.sizing import use_all_cores
 from starsift.plans.enrich import (
     enrich_facts,
     merge_outputs,
+    portion_of_version,
     validate_enrichment,
     word_table_enricher,
     work_off_backlog,
@@ -104,7 +105,7 @@ def reprocess_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the unlabelled facts in four portions, with a stop before the second is saved.
 
-    Returns the key range and the outcome of each saved portion, which is a version of the table.
+    Returns the key range and the outcome of each saved portion.
     """
 
     def stop_at_second(portion: int, written: DataFrame) -> None:
@@ -116,10 +117,11 @@ def enrich_resume_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
         work_off_backlog(warehouse.facts, enricher, audit=stop_at_second)
     facts = warehouse.reopen().facts
     work_off_backlog(facts, enricher)
+    portions = [portion_of_version(facts, number) for number in range(facts.version.number + 1)]
     return (
         facts.read_with_history()
         .where(was_updated())
-        .groupBy(F.col("updated_in").alias("round_no"))
+        .groupBy(F.lit(portions).cast("array<int>")[F.col("updated_in")].alias("round_no"))
         .agg(
             F.min(KEY).alias("first_sk"),
             F.max(KEY).alias("last_sk"),

@@ -4,11 +4,14 @@ Spark writes each change into a new folder below ``data/``. After an optional au
 in ``versions/`` publishes it by listing the paths that now make up the table. Readers go by the
 newest list, so they never see a half-written change, and a job that dies leaves the table as it
 was. Published files are never overwritten or removed.
+
+New values for scattered rows are saved as a patch, Parquet with only the key and the changed
+columns, which readers join in until the table is compacted.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from posixpath import dirname
 from typing import Any
 
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from starsift.operators.sizing import estimated_bytes
 from starsift.schemas import SchemaMismatch, conform
 from starsift.sources.filesystem import FileSystem, literal, path_of
 
@@ -26,6 +30,9 @@ Notes = Mapping[str, Any]
 # An update rewrites whole files, so this bounds what changing one row can cost.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# One more patch than this takes the earlier ones in, so that readers open few folders.
+MAX_PATCHES = 32
+
 # Kept in rewritten files beside the schema's columns, so that finding updated rows takes no join.
 _UPDATED_IN = StructField("updated_in", IntegerType())
 
@@ -42,6 +49,9 @@ class Version:
     schema: StructType
     paths: list[str]
     notes: Notes = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    patch_key: list[str] = field(default_factory=list)
+    patched_columns: list[str] = field(default_factory=list)
 
 
 class SavedTable:
@@ -77,27 +87,36 @@ class SavedTable:
         """What the jobs have noted along with their changes."""
         return self.version.notes
 
+    def notes_at(self, version: int) -> Notes:
+        """The notes as they were in an earlier version."""
+        return self._load(version).notes
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows, now or as of an earlier version. Later changes don't affect the frame."""
         state = self.version if version is None else self._load(version)
-        return self._scan(state.paths, state.schema)
+        return self._rows(state.paths, state).select(*state.schema.names)
 
     def read_written_since(self, version: int) -> DataFrame:
         """The rows of the files written after a version: the new rows, if all were appended."""
         earlier = set(self._load(version).paths)
         later = [path for path in self.version.paths if not {path, dirname(path)} & earlier]
-        return self._scan(later, self.version.schema)
+        return self._rows(later, self.version).select(*self.version.schema.names)
 
     def read_with_history(self) -> DataFrame:
         """The rows, each with the version that it was last ``updated_in``; 0 if it never was."""
-        schema = StructType([*self.version.schema, _UPDATED_IN])
-        return self._scan(self.version.paths, schema).fillna(0, [_UPDATED_IN.name])
+        return self._rows(self.version.paths, self.version).drop("_file")
+
+    def sizes(self) -> tuple[int, int]:
+        """The bytes of the rows' files, and of the patches that readers still have to join in."""
+        now = self.version
+        rows, patches = self._scan(now.paths, now.schema), self._scan(now.patches, now.schema)
+        return estimated_bytes(rows), estimated_bytes(patches)
 
     def append(
         self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
     ) -> int:
         """Add rows and return their number. Columns that they lack become null."""
-        return self._save(rows, self.version.paths, notes, audit)
+        return self._save(rows, self.version, notes, audit)
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add the rows that the table doesn't hold yet, so that a rerun doubles nothing."""
@@ -109,7 +128,31 @@ class SavedTable:
         self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
     ) -> int:
         """Make ``rows`` the whole content of the table and return their number."""
-        return self._save(rows, [], notes, audit)
+        return self._save(rows, self._emptied(), notes, audit)
+
+    def patch(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> int:
+        """Set the other columns of ``rows``, one per key, in the stored rows that have their key.
+
+        Unknown keys change nothing. Only the stored keys are read, and only ``rows`` are written;
+        their number is returned. Until it is compacted, all patches of a table have one layout.
+        """
+        now, columns = self.version, sorted(set(rows.columns) - set(key))
+        state = replace(now, patch_key=list(key), patched_columns=columns)
+        if now.patches and state != now:
+            raise SchemaMismatch(f"{self.folder} has patches of other columns; compact it first")
+        known = rows.join(self._scan(now.paths, now.schema), list(key), "left_semi")
+        stamped = known.withColumn(_UPDATED_IN.name, F.lit(now.number + 1))
+        written, count = self._write(stamped, _patch_schema(state))
+        state = replace(state, patches=[*now.patches, *written])
+        if len(state.patches) > MAX_PATCHES:
+            merged, _ = self._write(self._newest_patches(state), _patch_schema(state))
+            state = replace(state, patches=merged)
+        self._advance(state if count else now, notes)
+        return count
+
+    def compact(self) -> int:
+        """Write all rows anew, patches applied and small files merged; return their number."""
+        return self._save(self.read_with_history(), self._emptied(), None, None, _UPDATED_IN)
 
     def update(
         self,
@@ -123,19 +166,18 @@ class SavedTable:
         ``change`` gets all rows of these files and returns what takes their place, saying of each
         whether it was ``updated``. If nothing is selected, no rows are written.
         """
-        if not self.version.paths:
+        now = self.version
+        if not now.paths:
             return 0
-        rows = self.read()
-        selected = select(rows.withColumn("_file", F.col("_metadata.file_path")))
+        selected = select(self._rows(now.paths, now))
         hits = {path_of(uri): count for uri, count in selected.groupBy("_file").count().collect()}
         if hits:
-            now, files = self.version, [path_of(uri) for uri in rows.inputFiles()]
-            changed = change(self._scan(sorted(hits), StructType([*now.schema, _UPDATED_IN])))
+            changed = change(self._rows(sorted(hits), now).drop("_file"))
             version = F.when(F.col("updated"), now.number + 1).otherwise(F.col(_UPDATED_IN.name))
             stamped = changed.withColumn(_UPDATED_IN.name, version)
-            self._save(stamped, _without(files, set(hits), now), notes, audit, _UPDATED_IN)
+            self._save(stamped, self._without(set(hits)), notes, audit, _UPDATED_IN)
         else:
-            self._advance(self.version.paths, notes)
+            self._advance(now, notes)
         return sum(hits.values())
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
@@ -151,45 +193,78 @@ class SavedTable:
             elif now.schema[column.name].dataType != column.dataType:
                 raise SchemaMismatch(f"{column.name} exists with another type in {self.folder}")
         if absent:
-            schema = StructType([*now.schema, *absent])
-            self._publish(Version(now.number + 1, schema, now.paths, now.notes))
+            self._advance(replace(now, schema=StructType([*now.schema, *absent])), None)
         return [column.name for column in absent]
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal, paths))
 
+    def _rows(self, paths: list[str], state: Version) -> DataFrame:
+        """The rows at some of a state's paths, patched, with ``updated_in`` and their ``_file``."""
+        rows = self._scan(paths, StructType([*state.schema, _UPDATED_IN]))
+        rows = rows.withColumn("_file", F.col("_metadata.file_path")).fillna(0, [_UPDATED_IN.name])
+        if not state.patches:
+            return rows
+        changed, patch = [*state.patched_columns, _UPDATED_IN.name], F.col("_patch")
+        patches = self._newest_patches(state).withColumn("_patch", F.struct(*changed)).drop(*changed)
+        is_newer = patch[_UPDATED_IN.name] > F.col(_UPDATED_IN.name)
+        values = {name: F.when(is_newer, patch[name]).otherwise(F.col(name)) for name in changed}
+        return rows.join(patches, state.patch_key, "left").withColumns(values).select(*rows.columns)
+
+    def _newest_patches(self, state: Version) -> DataFrame:
+        patches = self._scan(state.patches, _patch_schema(state))
+        if len(state.patches) == 1:
+            return patches
+        newest = F.max_by(F.struct("*"), _UPDATED_IN.name).alias("newest")
+        return patches.groupBy(*state.patch_key).agg(newest).select("newest.*")
+
+    def _emptied(self) -> Version:
+        return Version(self.version.number, self.version.schema, [], self.notes)
+
+    def _without(self, files: set[str]) -> Version:
+        """The state less some files. Only their folders are listed; others stay one entry each."""
+        now = self.version
+        touched = set(now.paths) & {path for file in files for path in _with_parents(file)}
+        neighbours = set(map(path_of, self._scan(sorted(touched), now.schema).inputFiles()))
+        return replace(now, paths=sorted((set(now.paths) - touched) | (neighbours - files)))
+
     def _save(
         self,
         rows: DataFrame,
-        kept_paths: list[str],
+        kept: Version,
         notes: Notes | None,
         audit: Audit | None,
         *hidden: StructField,
     ) -> int:
-        now = self.version
-        lacking = [f for f in now.schema if f.nullable and f.name not in rows.columns]
+        lacking = [f for f in kept.schema if f.nullable and f.name not in rows.columns]
         rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
-        rows, written = conform(rows, StructType([*now.schema, *hidden])), Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        draft = self._files.new_folder(f"{self.folder}/data", f"{now.number + 1:08d}")
+        written, count = self._write(rows, StructType([*kept.schema, *hidden]), audit)
+        self._advance(replace(kept, paths=[*kept.paths, *written]), notes)
+        return count
+
+    def _write(
+        self, rows: DataFrame, schema: StructType, audit: Audit | None = None
+    ) -> tuple[list[str], int]:
+        """Write an unpublished folder; return it, unless there were no rows, and their number."""
+        written = Observation()
+        counted = conform(rows, schema).observe(written, F.count("*").alias("rows"))
+        draft = self._files.new_folder(f"{self.folder}/data", f"{self.version.number + 1:08d}")
         try:
             counted.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path)
             if audit:
-                audit(self._scan([draft.path], now.schema))
+                audit(self._scan([draft.path], self.version.schema))
         except Exception:
             draft.remove()
             raise
-        count = written.get["rows"]
-        if not count:
-            draft.remove()
-        self._advance([*kept_paths, draft.path] if count else kept_paths, notes)
-        return count
+        if count := written.get["rows"]:
+            return [draft.path], count
+        draft.remove()
+        return [], 0
 
-    def _advance(self, paths: list[str], notes: Notes | None) -> None:
-        now = self.version
-        if notes or paths != now.paths:
-            all_notes = {**now.notes, **(notes or {})}
-            self._publish(Version(now.number + 1, now.schema, paths, all_notes))
+    def _advance(self, state: Version, notes: Notes | None) -> None:
+        if notes or state != self.version:
+            all_notes = {**state.notes, **(notes or {})}
+            self._publish(replace(state, number=state.number + 1, notes=all_notes))
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:08d}.json"
@@ -209,15 +284,14 @@ class SavedTable:
 
     def _load(self, number: int) -> Version:
         saved = json.loads(self._files.read_text(self._version_file(number)))
-        paths = [path if ":/" in path else f"{self.folder}/{path}" for path in saved["paths"]]
-        return Version(number, StructType.fromJson(saved["schema"]), paths, saved["notes"])
+        for name in saved.keys() & {"paths", "patches"}:
+            saved[name] = [path if ":/" in path else f"{self.folder}/{path}" for path in saved[name]]
+        return Version(**saved | {"number": number, "schema": StructType.fromJson(saved["schema"])})
 
     def _publish(self, version: Version) -> None:
-        saved = {
-            "paths": [path.removeprefix(f"{self.folder}/") for path in version.paths],
-            "notes": version.notes,
-            "schema": version.schema.jsonValue(),
-        }
+        saved = vars(version) | {"schema": version.schema.jsonValue()}
+        for name in ("paths", "patches"):
+            saved[name] = [path.removeprefix(f"{self.folder}/") for path in saved[name]]
         try:
             self._files.create_text(self._version_file(version.number), json.dumps(saved))
         except FileExistsError as taken:
@@ -225,8 +299,11 @@ class SavedTable:
         self.version = version
 
 
-def _without(files: list[str], dropped: set[str], version: Version) -> list[str]:
-    """The paths that cover ``files`` but not ``dropped``. Intact folders stay one entry each."""
-    intact = set(version.paths) - {dirname(file) for file in dropped}
-    folder_of = {file: dirname(file) for file in files if file not in dropped}
-    return sorted({folder if folder in intact else file for file, folder in folder_of.items()})
+def _patch_schema(state: Version) -> StructType:
+    names = [*state.patch_key, *state.patched_columns]
+    return StructType([*(state.schema[name] for name in names), _UPDATED_IN])
+
+
+def _with_parents(path: str) -> list[str]:
+    parts = path.split("/")
+    return ["/".join(parts[: count + 1]) for count in range(len(parts))]

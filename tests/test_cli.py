@@ -75,7 +75,7 @@ def test_an_export_can_be_loaded_elsewhere(spark, tmp_path, adopted):
 
 
 def test_a_warehouse_is_audited_pruned_published_and_reported_on(spark, tmp_path, adopted):
-    for command in ("audit", "prune", "publish"):
+    for command in ("audit", "prune", "compact", "publish"):
         assert run(command, adopted) == 0
     assert run("report", adopted, "--categories", "Cocina", "--output", tmp_path / "reports") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/reports/categoria"), "categoria") == [("Cocina",)]

@@ -3,10 +3,11 @@ from decimal import Decimal
 import pytest
 
 from starsift.operators.enrichment import python_model_enricher
+from starsift.plans import enrich
 from starsift.plans.end_to_end import run_all_stages
 from starsift.plans.enrich import enrich_facts, merge_outputs, word_table_enricher, work_off_backlog
 from starsift.queries.setting import PlannedStop, stop, working_copy
-from starsift.schemas import ENRICHMENT, FACT_RESENAS, LOADED_FACTS
+from starsift.schemas import ENRICHMENT, FACT_RESENAS, LOADED_FACTS, MODEL_OUTPUTS
 from starsift.sources.saved_table import SavedTable
 from starsift.sources.tables import read_table
 from starsift.sources.warehouse import Warehouse
@@ -38,6 +39,26 @@ def test_only_the_enrichment_changes_and_only_once(spark, odd_dir, stored, enric
     assert tuples(before) != tuples(once) == tuples(twice)
 
 
+def test_scattered_outputs_cost_their_own_size(spark, medium_dir, tmp_path, monkeypatch):
+    table = Warehouse(spark, str(tmp_path), start_from=medium_dir).facts
+    keys = [key for (key,) in tuples(table.read(), "id_resena_sk")[::40][:100]]
+    outputs = [(1, key, "nuevo", Decimal(1), "POS") for key in keys]
+    outputs = spark.createDataFrame(outputs, MODEL_OUTPUTS)
+
+    assert merge_outputs(table, outputs) == 100
+
+    written = list(tmp_path.rglob("*.parquet"))
+    assert sum(path.stat().st_size for path in written) < 5_000 < table.sizes()[0] / 50
+    assert "resena_texto" not in spark.read.parquet(*map(str, written)).columns
+    merged = tuples(table.read())
+    assert [row[0] for row in merged if "nuevo" in row] == keys
+
+    monkeypatch.setattr(enrich, "MIN_BYTES_TO_FOLD", 0)
+    monkeypatch.setattr(enrich, "MAX_PATCH_SHARE", 0.001)
+    merge_outputs(table, outputs)
+    assert table.sizes()[1] == 0 and tuples(table.read()) == merged
+
+
 def test_absent_columns_are_added_and_nothing_is_written_without_need(spark, tmp_path, enricher):
     table = SavedTable(spark, str(tmp_path), LOADED_FACTS)
     table.append(facts(spark, {"resena_texto": "Una olla muy buena"}))
@@ -96,10 +117,10 @@ def test_a_callers_own_model_never_sees_blank_text(spark, warehouse):
 def test_a_whole_run_that_was_stopped_ends_with_the_same_warehouse(
     spark, small_dir, tmp_path, enricher
 ):
-    def run(name: str, enrich) -> list:
+    def run(name: str, model) -> list:
         warehouse = Warehouse(spark, str(tmp_path / name))
         raw = read_table(spark, small_dir, "raw_reviews")
-        run_all_stages(raw, f"{tmp_path}/clean", warehouse, enrich, RULES).reports.require_success()
+        run_all_stages(raw, f"{tmp_path}/clean", warehouse, model, RULES).reports.require_success()
         return [tuples(table.drop("fecha_carga")) for table in warehouse.star()]
 
     with pytest.raises(PlannedStop):

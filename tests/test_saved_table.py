@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starsift.schemas import SchemaMismatch
+from starsift.sources import saved_table
 from starsift.sources.saved_table import ConcurrentChange, SavedTable
 from tests.rows import tuples
 
@@ -79,10 +80,33 @@ def test_an_update_rewrites_only_the_files_it_touches(table, rows):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_the_newest_of_patches_and_rewrites_wins(spark, table, rows, monkeypatch):
+    def patch(*pairs) -> int:
+        return table.patch(spark.createDataFrame(list(pairs), SCHEMA), ["key"])
+
+    monkeypatch.setattr(saved_table, "MAX_PATCHES", 2)
+    assert patch((1, "a"), (2, "a"), (3, "too early")) == 2
+    table.append(rows(3, 4))
+    renew(table, 1)
+    assert patch((4, "b")) == patch((4, None)) == 1
+
+    history = [(1, "new", 4), (2, "a", 2), (3, "old", 0), (4, None, 6)]
+    assert tuples(reopened(table).read_with_history()) == history
+    assert tuples(table.read(version=2)) == [(1, "a"), (2, "a")]
+    assert len(table.version.patches) == 1
+    with pytest.raises(SchemaMismatch, match="compact"):
+        table.patch(rows(1), ["value"])
+
+    table.compact()
+    assert tuples(reopened(table).read_with_history()) == history
+    assert (len(table.version.paths), table.version.patches) == (1, [])
+
+
 def test_a_change_without_rows_makes_no_version(table, rows):
     version = table.version
     assert table.append(rows()) == 0
     assert renew(table, 9) == 0
+    assert table.patch(rows(9), ["key"]) == 0
     assert reopened(table).version == version
 
 
