@@ -38,8 +38,8 @@ def let_through(arrivals: DataFrame, remembered: DataFrame, quiet_time: timedelt
         .agg(F.min("linea").alias("linea"))
         .withColumn("at", epoch_micros(F.col("recibido")))
     )
-    last_passes = remembered.select(KEY, epoch_micros(F.col("recibido")).alias("last_pass"))
-    waiting = lookup(moments, last_passes, KEY, "linea")
+    earlier = remembered.select(KEY, epoch_micros(F.col("recibido")).alias("last_pass"))
+    waiting = lookup(moments, earlier, KEY, "linea")
     sweeps = []
     while True:
         walks = stage(_sweep(waiting, quiet))
@@ -50,10 +50,17 @@ def let_through(arrivals: DataFrame, remembered: DataFrame, quiet_time: timedelt
         waiting = lookup(moments, unfinished, KEY, "linea", "inner")
 
 
-def still_quiet(passed: DataFrame, arrivals: DataFrame, quiet_time: timedelta) -> DataFrame:
-    """The passed arrivals that can still hold back one that comes after ``arrivals``."""
-    now = arrivals.agg(F.max("recibido")).scalar()
-    return passed.where(F.coalesce(F.col("recibido") + quiet_time >= now, F.lit(True)))
+def last_passes(passed: DataFrame) -> DataFrame:
+    """The latest of each id's passed arrivals."""
+    latest = F.max(F.struct("recibido", "linea")).alias("latest")
+    return passed.groupBy(KEY).agg(latest).select("latest.linea", KEY, "latest.recibido")
+
+
+def earlier_twins(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The arrivals that take the place of a passed one: same id and moment, but a lower position."""
+    firsts = arrivals.groupBy(KEY, "recibido").agg(F.min("linea").alias("linea"))
+    twins = firsts.join(remembered.withColumnRenamed("linea", "passed"), [KEY, "recibido"])
+    return twins.where("linea < passed").select(*arrivals.columns)
 
 
 def _sweep(waiting: DataFrame, quiet: int) -> DataFrame:

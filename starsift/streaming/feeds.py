@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.functions.calendar import epoch_micros
 from starsift.operators.cleaning import Rules, type_records, void_implausible
 from starsift.operators.columns import compute_once
 from starsift.operators.imputation import StoredPrices, fill_from_warehouse
-from starsift.operators.redelivery import arrivals_of, let_through, still_quiet
+from starsift.operators.redelivery import KEY, arrivals_of, earlier_twins, last_passes, let_through
 from starsift.plans.load import MALFORMED
 from starsift.reports.feeds import daily_quality
 from starsift.schemas import INGESTED_RECORDS, MALFORMED_RECORDS, RECORD_FIELDS
@@ -19,6 +20,7 @@ from starsift.session import using
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.filesystem import literal
 from starsift.sources.folders import is_large, split_large_files, split_whole_files
+from starsift.sources.saved_table import Notes, SavedTable
 from starsift.sources.scratch import stage
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.batches import Batch, StreamRun
@@ -27,7 +29,6 @@ from starsift.streaming.batches import Batch, StreamRun
 INGESTED = "ingested_records"
 CLEANED = "cleaned_records"
 PASSED = "passed_review_ids"
-REMEMBERED = "remembered_review_ids"
 DAILY_QUALITY = "daily_quality"
 
 MAX_FILES_PER_BATCH = 100_000
@@ -42,6 +43,10 @@ _STATE_ON_DISK = {
 # Every partition of a state is saved with every batch, so a small state should have few.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+# A note of the passed ids: since when they still count, and the version before each recent day.
+_MEMORY = "memory"
+_MICROSECOND, _DAY = timedelta(microseconds=1), 86_400_000_000
+
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -123,22 +128,44 @@ def suppress_redeliveries(
     """Pass each review id on, then hold it back for the quiet time. Records must come in order.
 
     ``dropDuplicatesWithinWatermark`` forgets an id whenever the watermark happens to move, so its
-    result depends on the batches. Here the ids still in their quiet time are kept in a table, and
-    every decision follows from arrival times alone.
+    result depends on the batches. Here the recent end of the table of passed rows is the memory,
+    and every decision follows from arrival times and positions alone. If a batch border falls
+    within one moment and a lower position comes late, it replaces the row that had passed.
     """
 
     def save(batch: Batch) -> None:
-        memory = warehouse.side_table(REMEMBERED, batch.rows.schema)
-        if batch.is_saved_in(memory):
+        passed = warehouse.side_table(PASSED, batch.rows.schema)
+        moment = epoch_micros(F.col("recibido"))
+        first, last = batch.rows.agg(F.min(moment), F.max(moment)).first()
+        if last is None or batch.is_saved_in(passed):
             return
-        passed = let_through(batch.rows, memory.read(), quiet_time)
-        batch.append_once(warehouse.side_table(PASSED, passed.schema), passed)
-        recent = still_quiet(memory.read().union(passed), batch.rows, quiet_time)
-        memory.replace(recent, batch.notes)
+        remembered = last_passes(remembered_passes(passed))
+        if _MEMORY in passed.notes and first <= passed.notes[_MEMORY]["until"]:
+            passed.patch(earlier_twins(batch.rows, remembered), [KEY, "recibido"])
+        notes = {**batch.notes, _MEMORY: _memory_until(last, passed, quiet_time)}
+        passed.append(let_through(batch.rows, remembered, quiet_time), notes)
 
     return run.start(arrivals_of(raw), save)
 
 
+def remembered_passes(passed: SavedTable) -> DataFrame:
+    """The passed rows whose quiet time isn't over. The files of earlier days are not opened."""
+    if not (memory := passed.notes.get(_MEMORY)):
+        return passed.read()
+    recent = passed.read_written_since(min(memory["days"].values()))
+    return recent.where(epoch_micros(F.col("recibido")) >= memory["since"])
+
+
+def _memory_until(now: int, passed: SavedTable, quiet_time: timedelta) -> Notes:
+    since = now - quiet_time // _MICROSECOND
+    if _MEMORY in passed.notes:
+        days = {str(now // _DAY): passed.version.number, **passed.notes[_MEMORY]["days"]}
+    else:
+        days = {str(now // _DAY): 0}
+    recent = {day: version for day, version in days.items() if int(day) >= since // _DAY}
+    return {"since": since, "until": now, "days": recent}
+
+
 def monitor_quality(
     raw: DataFrame, warehouse: Warehouse, run: StreamRun, rules: Rules = Rules()
 ) -> StreamingQuery:

@@ -25,8 +25,8 @@ def in_any_order(rows: DataFrame, key: str, waves: int = WAVES) -> Iterator[Data
 
 
 def in_time_order(rows: DataFrame, column: str, waves: int = WAVES) -> Iterator[DataFrame]:
-    """All rows, in waves of similar size that follow a timestamp column."""
-    moment = epoch_micros(F.col(column))
+    """All rows, in waves of similar size that follow a timestamp column, ties in any order."""
+    moment = 2 * epoch_micros(F.col(column)) + F.pmod(F.xxhash64(*rows.columns), 2)
     shares = [wave / waves for wave in range(1, waves)]
     borders = rows.select(moment.alias("at")).approxQuantile("at", shares, 0.01)
     for start, end in pairwise([float("-inf"), *borders, float("inf")]):

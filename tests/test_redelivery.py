@@ -37,5 +37,3 @@ def test_the_quiet_time_includes_its_last_moment(spark):
     arrivals = spark.createDataFrame([(3, "a", NOON + WEEK), (4, "b", just_after)], SCHEMA)
 
     assert tuples(redelivery.let_through(arrivals, remembered, WEEK), "linea") == [(4,)]
-    assert redelivery.still_quiet(remembered, arrivals.where("linea = 3"), WEEK).count() == 2
-    assert redelivery.still_quiet(remembered, arrivals, WEEK).count() == 0

@@ -102,8 +102,25 @@ def test_ids_are_held_back_across_batches_and_then_forgotten(spark, warehouse, d
 
     deliver(feeds.suppress_redeliveries, arrivals((0, "a"), (1, "b")), arrivals((6, "a"), (9, "a")))
 
-    assert tuples(warehouse.side_table(feeds.PASSED).read(), "linea") == [(0,), (1,), (9,)]
-    assert tuples(warehouse.side_table(feeds.REMEMBERED).read(), "linea") == [(9,)]
+    passed = warehouse.side_table(feeds.PASSED)
+    remembered = feeds.remembered_passes(passed)
+    assert tuples(passed.read(), "linea") == [(0,), (1,), (9,)]
+    assert tuples(remembered, "linea") == [(9,)]
+    assert set(remembered.inputFiles()).isdisjoint(passed.read(version=1).inputFiles())
+    assert spark.read.parquet(f"{passed.folder}/data/*").count() == 3
+
+
+def test_batch_borders_within_a_moment_change_nothing(spark, warehouse, deliver):
+    def arrivals(days: int, **positions: int):
+        moment = NOON + timedelta(days=days)
+        rows = [{"id_registro": key, "linea": n, "recibido": moment} for key, n in positions.items()]
+        return raw(spark, *rows)
+
+    tied = arrivals(0, a=1, b=12, c=23), arrivals(0, a=2, b=11, c=21)
+    last_quiet_moment = arrivals(0, c=22).union(arrivals(7, d=30)), arrivals(7, a=0)
+    deliver(feeds.suppress_redeliveries, *tied, *last_quiet_moment)
+
+    assert tuples(warehouse.side_table(feeds.PASSED).read(), "linea") == [(1,), (11,), (21,), (30,)]
 
 
 def test_daily_counts_include_late_rows_once(spark, warehouse, deliver):
