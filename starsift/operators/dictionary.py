@@ -1,7 +1,7 @@
 """The four word tables, merged into one lookup for lemmas and one for sentiment.
 
 They are kept apart because a language has far more word forms than words with a sentiment: the
-second can stay a constant even where the first has to be joined.
+second can stay a constant even where the first is too large for that.
 """
 
 from collections.abc import Sequence

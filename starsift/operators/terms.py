@@ -1,5 +1,12 @@
 """Looking up every term of a review in a table of any size."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
@@ -10,25 +17,35 @@ from starsift.sources.scratch import stage
 # Together these keep the constant within 10 MB.
 MAX_INLINE_TERMS = 20_000
 MAX_INLINE_ENTRY_BYTES = 500
+# What a broadcast table may take in a Python worker: about two million word forms.
+MAX_BROADCAST_BYTES = 256 * 2**20
+_BYTES_PER_ENTRY = 100
 
 
 class TermTable:
     """A table with one ``entry``, of any type, per ``term``.
 
-    Up to ``MAX_INLINE_TERMS`` entries travel with the tasks as a constant, and a lookup is a plain
-    projection: reviews are neither exploded nor shuffled. A larger table is joined with the terms,
-    which are then grouped by review again.
+    Up to ``MAX_INLINE_TERMS`` entries travel with the tasks as a constant. A table of up to
+    ``MAX_BROADCAST_BYTES``, such as all forms of a language, is broadcast and searched batch by
+    batch in Arrow. Either way reviews are neither exploded nor shuffled. Only a still larger table
+    is joined with the terms, which are then grouped by review again.
     """
 
     def __init__(self, entries: DataFrame):
         as_json = F.to_json(F.create_map("term", "entry"))
         if_short = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
         probe = entries.select(F.hash("term"), if_short).take(MAX_INLINE_TERMS + 1)
+        self._entry_type, self._broadcast, self._table = entries.schema["entry"].dataType, None, None
         if len(probe) <= MAX_INLINE_TERMS and all(text for _, text in probe):
-            self._n_buckets, self._table = len(probe) // 2 + 1, None
-            self._buckets = _as_constant(probe, self._n_buckets, entries.schema["entry"].dataType)
-        else:
-            self._table = stage(entries)
+            self._n_buckets = len(probe) // 2 + 1
+            self._buckets = _as_constant(probe, self._n_buckets, self._entry_type)
+            return
+        self._table = stage(entries)
+        size = self._table.agg(F.sum(F.octet_length(as_json) + _BYTES_PER_ENTRY)).first()[0]
+        if size <= MAX_BROADCAST_BYTES:
+            whole = self._table.toArrow()
+            searchable = pd.Index(whole["term"].to_pandas()), whole["entry"].combine_chunks()
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(searchable)
 
     def translate(
         self, rows: DataFrame, key: str, terms: Column, name: str, keep_unknown: bool = False
@@ -41,6 +58,9 @@ class TermTable:
         def pick(term: Column, entry: Column) -> Column:
             return F.coalesce(entry, term) if keep_unknown else entry
 
+        if self._broadcast:
+            search = _batch_search(self._broadcast, self._entry_type, keep_unknown)
+            return rows.withColumn(name, search(terms))
         if self._table is None:
             values = F.transform(terms, lambda term: pick(term, self._inline_entry(term)))
             return rows.withColumn(name, values)
@@ -57,6 +77,22 @@ class TermTable:
         return F.try_element_at(self._buckets[F.pmod(F.hash(term), self._n_buckets)], term)
 
 
+def _batch_search(table: Broadcast, entry_type: DataType, keep_unknown: bool) -> Callable:
+    """A function from arrays of terms to arrays of entries. A batch seeks each term only once."""
+
+    @F.arrow_udf(ArrayType(entry_type))
+    def search(lists: pa.Array) -> pa.Array:
+        (index, entries), terms = table.value, lists.flatten().dictionary_encode()
+        places = index.get_indexer(terms.dictionary.to_pandas())
+        found = entries.take(pa.array(places, mask=places < 0))
+        if keep_unknown:
+            found = pc.coalesce(found, terms.dictionary)
+        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, found.take(terms.indices), mask=lists.is_null())
+
+    return search
+
+
 def _as_constant(entries: list[Row], n_buckets: int, entry_type: DataType) -> Column:
     """An array of small maps. Spark searches a map key by key, so one big map would be slow."""
     buckets: list[list[str]] = [[] for _ in range(n_buckets)]

@@ -72,6 +72,7 @@ def as_if_large(settings, monkeypatch):
     """Makes every input too large to broadcast or to merge into one task, and frequent keys hot."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(terms, "MAX_INLINE_TERMS", 0)
+    monkeypatch.setattr(terms, "MAX_BROADCAST_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

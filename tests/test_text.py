@@ -93,7 +93,12 @@ def test_white_space_is_unicodes():
     assert sorted(text.WHITE_SPACE) == regex.findall(r"\p{White_Space}", everything)
 
 
-def test_lemmas_and_scores_follow_the_rules(spark, any_size):
+@pytest.mark.parametrize("tables", ["constant", "broadcast", "joined"])
+def test_lemmas_and_scores_follow_the_rules(spark, request, monkeypatch, tables):
+    if tables == "broadcast":
+        monkeypatch.setattr("starsift.operators.terms.MAX_INLINE_TERMS", 0)
+    elif tables == "joined":
+        request.getfixturevalue("as_if_large")
     modifiers = [(term, "booster", Decimal(delta)) for term, delta in BOOSTS.items()]
     modifiers += [(term, "negation", Decimal(0)) for term in NEGATIONS]
     lemmas = lemma_dictionary(
@@ -113,7 +118,21 @@ def test_lemmas_and_scores_follow_the_rules(spark, any_size):
     assert tuples(enriched, "key", "text", "comentario_procesado", "sentimiento_score") == expected
 
 
-def test_a_table_with_a_huge_term_is_joined_instead_of_shipped(spark):
+def test_half_a_million_forms_are_looked_up_without_a_shuffle(spark):
+    lemmas = spark.range(500_000).selectExpr("'forma' || id AS form", "'lema' || id % 9 AS lemma")
+    dictionary = lemma_dictionary(lemmas, spark.createDataFrame([("forma7",)], schemas.STOPWORDS))
+    reviews = spark.range(0, 500_001, 250).selectExpr("id", "'Forma' || id || ' forma7 otra' text")
+
+    enriched = lemmatize(reviews, dictionary, "text", "id")
+
+    expected = [(n, f"lema{n % 9} otra") for n in range(0, 500_000, 250)]
+    unknown = 500_000, "forma500000 otra"
+    assert tuples(enriched, "id", "comentario_procesado") == [*expected, unknown]
+    assert "Exchange" not in enriched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_with_a_huge_term_is_joined_instead_of_shipped(spark, monkeypatch):
+    monkeypatch.setattr("starsift.operators.terms.MAX_BROADCAST_BYTES", 10_000)
     huge = "x" * 10_000
     lemmas = spark.createDataFrame([(huge, "equis")], schemas.LEMMAS)
     dictionary = lemma_dictionary(lemmas, spark.createDataFrame([], schemas.STOPWORDS))
