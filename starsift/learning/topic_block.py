@@ -1,8 +1,10 @@
-"""What one task does for the topic model: variational inference on one block of documents.
+"""What one task does for the topic model: variational EM on one block of documents.
 
-The updates are those of Blei, Ng and Jordan, "Latent Dirichlet Allocation" (JMLR 2003).
+The updates are those of Blei, Ng and Jordan, "Latent Dirichlet Allocation" (JMLR 2003). Arrays of
+uses, weights and shares have a row per topic.
 """
 
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -12,19 +14,13 @@ import pyarrow.compute as pc
 N_TOPICS = 5
 # The Dirichlet prior of a document's topic shares. It is low because a review is about few things.
 SHARE_PRIOR = 0.1
-# The part of every topic that follows the category's plain term frequencies. It keeps a stray word
-# from ruling out the topic that fits the rest of a review.
-BACKGROUND = 0.3
+# The Dirichlet prior of a topic's terms.
+TERM_PRIOR = 0.1
 
-INFERENCE_STEPS = 15
-START_ATTEMPTS = 4
-START_STEPS = 40
-# The starting point comes from this many documents. Every pass after it reads all of them.
-START_DOCUMENTS = 2_000
-
-# Columns of the model: a term's expected uses in each topic, and those of all terms together.
-USES = [f"uses_{topic}" for topic in range(N_TOPICS)]
-SIZES = [f"size_{topic}" for topic in range(N_TOPICS)]
+# A model has converged once a step moves less than this share of all uses to another topic.
+TOLERANCE = 1e-3
+MAX_STEPS = 1_000
+START_ATTEMPTS, START_STEPS = 4, 40
 
 
 class Block(NamedTuple):
@@ -34,7 +30,6 @@ class Block(NamedTuple):
     starts: np.ndarray
     document: np.ndarray
     term: np.ndarray
-    n_terms: int
 
     @classmethod
     def of(cls, reviews: pa.Table, vocabulary: pa.ChunkedArray) -> "Block":
@@ -46,60 +41,91 @@ class Block(NamedTuple):
         rows = pc.list_parent_indices(pieces).filter(terms.is_valid()).to_numpy()
         kept, starts, document = np.unique(rows, return_index=True, return_inverse=True)
         ids = reviews["id_resena_sk"].to_numpy()[kept]
-        return cls(ids, starts, document, terms.drop_null().to_numpy(), len(vocabulary))
-
-    def thinned(self, size: int) -> "Block":
-        """At most ``size`` of the documents, evenly spaced."""
-        step = -(-len(self.ids) // size)
-        kept = self.document % step == 0
-        _, starts, document = np.unique(self.document[kept], return_index=True, return_inverse=True)
-        return Block(self.ids[::step], starts, document, self.term[kept], self.n_terms)
-
-    def infer(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given term weights per topic: each document's unnormalised shares, each term's uses.
-
-        All three arrays have a row per topic.
-        """
-        likelihood = weights.take(self.term, axis=1)
-        shares = np.ones((N_TOPICS, len(self.ids)))
-        for _ in range(INFERENCE_STEPS):
-            assignment = _exp_digamma(shares).take(self.document, axis=1)
-            assignment *= likelihood
-            assignment /= assignment.sum(axis=0)
-            shares = SHARE_PRIOR + np.add.reduceat(assignment, self.starts, axis=1)
-        return shares, self._uses(assignment)
+        return cls(ids, starts, document, terms.drop_null().to_numpy())
+
+    @classmethod
+    def decode(cls, arrays: list[bytes]) -> "Block":
+        """The block that was encoded."""
+        ids, sizes, term = map(np.frombuffer, arrays, (np.int64, np.int32, np.int32))
+        document = np.repeat(np.arange(len(ids)), sizes)
+        return cls(ids, np.cumsum(sizes) - sizes, document, term.astype(np.int64))
+
+    def encode(self) -> list[bytes]:
+        """The block as one compact value."""
+        sizes = np.diff(self.starts, append=len(self.term)).astype(np.int32)
+        return [self.ids.tobytes(), sizes.tobytes(), self.term.astype(np.int32).tobytes()]
 
     def starting_uses(self, seed: int) -> np.ndarray:
-        """Term uses per topic to start from: the best of a few soft clusterings of the block."""
+        """Term uses to start from: the best of a few seeded soft clusterings of all documents."""
         random = np.random.default_rng(seed)
         attempts = []
         for _ in range(START_ATTEMPTS):
             membership = random.dirichlet(np.ones(N_TOPICS), len(self.ids)).T
             for step in range(START_STEPS):
                 uses = self._uses(membership.take(self.document, axis=1))
-                weights = _weights(uses, uses.sum(axis=1, keepdims=True))
-                fit = np.add.reduceat(np.log(weights).take(self.term, axis=1), self.starts, axis=1)
+                fit = self._fit(term_weights(uses, sizes_of(uses)))
                 # Memberships harden slowly, which avoids freezing the random start.
-                membership = np.exp((fit - fit.max(axis=0)) * min(1, 0.3 + step / START_STEPS))
-                membership /= membership.sum(axis=0)
+                membership = _softmax(fit * min(1, 0.3 + step / START_STEPS))
             attempts.append((fit.max(axis=0).sum(), uses))
         return max(attempts, key=lambda attempt: attempt[0])[1]
 
+    def settled_uses(self, own: np.ndarray, uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The block's ``own`` part of all ``uses`` after EM, while the other blocks' stands still."""
+        shares = self._first_shares(term_weights(uses, sizes))
+        for _ in range(MAX_STEPS):
+            shares, assignment = self._step(shares, term_weights(uses, sizes))
+            change = self._uses(assignment) - own
+            own, uses, sizes = own + change, uses + change, sizes + change.sum(axis=1, keepdims=True)
+            if np.abs(change).sum() < 2 * TOLERANCE * len(self.term):
+                break
+        return own
+
+    def shares(self, weights: np.ndarray) -> np.ndarray:
+        """Each document's shares of the topics with these term weights."""
+        shares = self._first_shares(weights)
+        for _ in range(MAX_STEPS):
+            before, (shares, _) = shares, self._step(shares, weights)
+            if np.abs(shares - before).sum() < 2 * TOLERANCE * len(self.term):
+                break
+        return shares / shares.sum(axis=0)
+
+    def _first_shares(self, weights: np.ndarray) -> np.ndarray:
+        """Inference starts from the topics that would explain a document by themselves."""
+        sizes = np.diff(self.starts, append=len(self.term))
+        return SHARE_PRIOR + sizes * _softmax(self._fit(weights))
+
+    def _step(self, shares: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        assignment = _exp_digamma(shares).take(self.document, axis=1)
+        assignment *= weights.take(self.term, axis=1)
+        assignment /= assignment.sum(axis=0)
+        return SHARE_PRIOR + np.add.reduceat(assignment, self.starts, axis=1), assignment
+
+    def _fit(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.log(weights).take(self.term, axis=1), self.starts, axis=1)
+
     def _uses(self, assignment: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.term, part, self.n_terms) for part in assignment])
+        return np.stack([np.bincount(self.term, part) for part in assignment])
+
+
+def term_weights(uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each term's probability in each topic, the mean of its posterior."""
+    return (uses + TERM_PRIOR) / sizes
+
+
+def sizes_of(uses: np.ndarray) -> np.ndarray:
+    """Each topic's uses of all terms, the prior included."""
+    return (uses + TERM_PRIOR).sum(axis=1, keepdims=True)
 
 
-def weights_of(terms: pa.Table) -> np.ndarray:
-    """The term weights per topic, from a block's rows of the model."""
-    uses, sizes = (np.stack([terms[name].to_numpy() for name in names]) for names in (USES, SIZES))
-    return _weights(uses, sizes[:, :1])
+def renumbered(uses: np.ndarray, example: np.ndarray) -> np.ndarray:
+    """The topics in the order in which they are most like those of the example."""
+    likeness = np.sqrt(np.maximum(uses, 0)) @ np.sqrt(np.maximum(example, 0)).T
+    return uses[max(map(list, permutations(range(N_TOPICS))), key=lambda p: likeness[p].trace())]
 
 
-def _weights(uses: np.ndarray, topic_sizes: np.ndarray) -> np.ndarray:
-    """Each term's probability in each topic. A term without uses is equally unlikely in all."""
-    background = uses.sum(axis=0) / topic_sizes.sum()
-    own = uses / np.maximum(topic_sizes, 1e-12)
-    return (1 - BACKGROUND) * own + BACKGROUND * background + 1e-30
+def _softmax(values: np.ndarray) -> np.ndarray:
+    powers = np.exp(values - values.max(axis=0))
+    return powers / powers.sum(axis=0)
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:

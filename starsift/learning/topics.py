@@ -1,17 +1,20 @@
 """Topics of each product category, learned by latent Dirichlet allocation.
 
 MLlib fits one model at a time and holds its whole topic matrix on one machine. Here all categories
-are fitted in the same few jobs, and the model is a table. Each category's reviews are dealt into
-blocks of bounded size; in a pass, a block gets the rows of just the terms it uses, infers its
-documents' topics, and returns term uses that Spark adds up into the next model.
+are fitted in the same few jobs, and the model is a table.
+
+Each category's reviews are dealt into blocks of bounded size by a hash of their key, and encoded
+once. Every block finds topics in all its documents, and these are numbered alike and added up. In
+each further pass a block gets the model's rows for the terms it uses and revises its own part of
+them, until the model stands still. Nothing depends on the number of cores or partitions.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,122 +22,137 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.measures import mean, totals
 from starsift.functions.text import split_terms
-from starsift.learning import topic_block
 from starsift.learning.topic_block import (
-    BACKGROUND,
     N_TOPICS,
-    SIZES,
-    START_DOCUMENTS,
-    USES,
+    TERM_PRIOR,
+    TOLERANCE,
     Block,
-    weights_of,
+    renumbered,
+    sizes_of,
+    term_weights,
 )
 from starsift.operators.joins import lookup
 from starsift.operators.sizing import spread_groups
 from starsift.operators.vocabulary import MIN_REVIEWS
+from starsift.shipping import ship_library
 from starsift.sources.scratch import stage
 
-# The block code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(topic_block)
+log = logging.getLogger(__name__)
 
 MIN_DOCUMENTS = 50
-MIN_BLOCK_SIZE, MAX_BLOCK_SIZE = 3_000, 50_000
-PASSES = 2
+MAX_BLOCK_SIZE = 50_000
+MAX_PASSES = 50
 
 _BLOCK = ["categoria", "block"]
 _TERM = ["categoria", "term"]
-_COUNTS = "categoria string, term string, n_documents long, " + ", ".join(
-    f"{name} double" for name in USES
-)
+# A block's part of the model: how often it is expected to use a term in each topic.
+_PARTS = "categoria string, block long, term string, own array<double>"
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The blocks' ``reviews`` and vocabulary ``terms``, and each term's ``counts`` per topic."""
+    """The encoded ``blocks``, and their ``parts`` of the model."""
 
-    reviews: DataFrame
-    terms: DataFrame
-    counts: DataFrame
+    blocks: DataFrame
+    parts: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, passes: int = PASSES, seed: int = 42) -> "TopicModel":
-        """Learn from the rows of ``processed_reviews``, in at least one pass over all of them.
+    def fit(cls, reviews: DataFrame, seed: int = 42) -> "TopicModel":
+        """Learn from all rows of ``processed_reviews``.
 
         A category's vocabulary holds the terms of at least five of its reviews, and its documents
         are the reviews with such a term. Categories with under fifty documents get no topics.
         """
-        blocked = stage(_deal_into_blocks(reviews))
-        terms = stage(_vocabulary_by_block(blocked))
-
-        def start(block: Block, _: pa.Table) -> np.ndarray:
-            return block.thinned(START_DOCUMENTS).starting_uses(seed)
-
-        # All blocks must mean the same by a topic's number, so one block proposes the start.
-        first = terms.groupBy("categoria").agg(F.min("block").alias("block"))
-        first_reviews = lookup(blocked, first, _BLOCK, "id_resena_sk", "left_semi")
-        first_terms = lookup(terms, first, _BLOCK, "term", "left_semi")
-        model = cls(blocked, terms, stage(_count(first_reviews, first_terms, start)))
-        for _ in range(max(passes, 1)):
-            model = model._refined()
-        return model
+        ship_library(reviews.sparkSession)
+        blocks = stage(_fit_each_block(stage(_deal_into_blocks(reviews)), seed))
+        extent = stage(
+            blocks.groupBy("categoria")
+            .agg(F.sum("n_documents").alias("n"), (F.count("*") > 1).alias("is_split"))
+            .where(F.col("n") >= MIN_DOCUMENTS)
+        )
+        blocks = lookup(blocks, extent, "categoria", "block", "inner")
+
+        def model_of(chosen: DataFrame) -> "TopicModel":
+            parts = chosen.select(*_BLOCK, F.inline(F.arrays_zip("term", "own")))
+            return cls(chosen.select(*_BLOCK, "encoded"), parts)
+
+        # The only block of a category has converged by itself.
+        if extent.where("is_split").isEmpty():
+            return model_of(blocks)
+        agreed = model_of(blocks.where("is_split"))._numbered_alike()._converged()
+        parts = agreed.parts.unionByName(model_of(blocks.where("NOT is_split")).parts)
+        return cls(model_of(blocks).blocks, parts)
 
     def weights(self) -> DataFrame:
         """Per category, ``topic`` and ``term``: the term's probability in the topic, ``weight``."""
-        background = sum(map(F.col, USES)) / sum(map(F.col, SIZES))
-        weights = [
-            (1 - BACKGROUND) * F.col(uses) / F.col(size) + BACKGROUND * background
-            for uses, size in zip(USES, SIZES)
-        ]
-        return (
-            lookup(self.counts, self._sizes(MIN_DOCUMENTS), "categoria", "term", "inner")
-            .select(*_TERM, F.posexplode(F.array(*weights)).alias("topic", "weight"))
-            .select("categoria", "topic", "term", "weight")
-        )
+        weights = F.zip_with("uses", "sizes", lambda uses, size: (uses + TERM_PRIOR) / size)
+        by_topic = self._summed().select(*_TERM, F.posexplode(weights).alias("topic", "weight"))
+        return by_topic.select("categoria", "topic", "term", "weight")
 
     def mixtures(self) -> DataFrame:
         """Per document: its topic ``shares`` and its ``main_topic``, the lowest on ties."""
 
-        def mix(reviews: pa.Table, terms: pa.Table) -> dict:
-            block = Block.of(reviews, terms["term"])
-            shares, _ = block.infer(weights_of(terms))
-            shares /= shares.sum(axis=0)
-            return {
-                "id_resena_sk": block.ids,
-                "categoria": pa.repeat(terms["categoria"][0], len(block.ids)),
-                "main_topic": shares.argmax(axis=0),
-                "shares": pa.FixedSizeListArray.from_arrays(shares.T.ravel(), N_TOPICS),
-            }
+        def mix(blocks: pa.Table, terms: pa.Table) -> dict:
+            block = Block.decode(blocks["encoded"][0].as_py())
+            shares = block.shares(term_weights(_matrix(terms["uses"]), _matrix(terms["sizes"][:1])))
+            main_topics = shares.argmax(axis=0)
+            return {"id_resena_sk": block.ids, "main_topic": main_topics, "shares": _lists(shares)}
 
         schema = "id_resena_sk long, categoria string, main_topic int, shares array<double>"
-        return _per_block(self.reviews, self._counts_by_block(MIN_DOCUMENTS), mix, schema)
-
-    def _refined(self) -> "TopicModel":
-        def infer(block: Block, terms: pa.Table) -> np.ndarray:
-            return block.infer(weights_of(terms))[1]
-
-        per_block = _count(self.reviews, self._counts_by_block(), infer)
-        sums = [F.sum(name).alias(name) for name in ("n_documents", *USES)]
-        return TopicModel(self.reviews, self.terms, stage(per_block.groupBy(*_TERM).agg(*sums)))
-
-    def _sizes(self, min_documents: int) -> DataFrame:
-        sizes = [F.sum(uses).alias(size) for uses, size in zip(USES, SIZES)]
-        return (
-            self.counts.groupBy("categoria")
-            .agg(F.sum("n_documents").alias("n_documents"), *sizes)
-            .where(F.col("n_documents") >= min_documents)
-            .drop("n_documents")
-        )
+        return _per_block(_spread(self.blocks), self._parts_with_sums(), mix, schema)
+
+    def _numbered_alike(self) -> "TopicModel":
+        """All blocks must mean the same by a topic's number; they follow their category's first."""
+
+        def renumber(_: pa.Table, terms: pa.Table) -> dict:
+            own = renumbered(_matrix(terms["own"]), _matrix(terms["example"]))
+            return {"term": terms["term"], "own": _lists(own)}
+
+        firsts = stage(self.blocks.groupBy("categoria").agg(F.min("block").alias("block")))
+        examples = self.parts.join(firsts, _BLOCK).select(*_TERM, F.col("own").alias("example"))
+        example = F.coalesce("example", F.array_repeat(F.lit(0.0), N_TOPICS))
+        given = lookup(self.parts, stage(examples), _TERM, "block").withColumn("example", example)
+        parts = _per_block(_spread(self.blocks.select(_BLOCK)), given, renumber, _PARTS)
+        return TopicModel(self.blocks, stage(parts))
+
+    def _converged(self) -> "TopicModel":
+        """The blocks stay cached where they are, so that a pass moves only the model."""
+
+        def revise(blocks: pa.Table, terms: pa.Table) -> dict:
+            before, uses, sizes = map(_matrix, (terms["own"], terms["uses"], terms["sizes"][:1]))
+            own = Block.decode(blocks["encoded"][0].as_py()).settled_uses(before, uses, sizes)
+            moved = np.abs(own - before).sum(axis=0) / 2
+            return {"term": terms["term"], "own": _lists(own), "moved": moved, "n": own.sum(axis=0)}
+
+        blocks, model = _spread(self.blocks).persist(), self
+        try:
+            for _ in range(MAX_PASSES):
+                schema = f"{_PARTS}, moved double, n double"
+                parts = stage(_per_block(blocks, model._parts_with_sums(), revise, schema))
+                model = TopicModel(self.blocks, parts.drop("moved", "n"))
+                change = parts.groupBy("categoria").agg((F.sum("moved") / F.sum("n")).alias("share"))
+                if change.where(F.col("share") >= TOLERANCE).isEmpty():
+                    return model
+        finally:
+            blocks.unpersist()
+        log.warning("The topics still change after %d passes", MAX_PASSES)
+        return model
 
-    def _counts_by_block(self, min_documents: int = 0) -> DataFrame:
-        counted = lookup(self.terms, self.counts, _TERM, "block").fillna(0.0, USES)
-        return lookup(counted, self._sizes(min_documents), "categoria", ["block", "term"], "inner")
+    def _summed(self) -> DataFrame:
+        """Per category and term: its ``uses`` in all blocks, and the topics' ``sizes``."""
+        topics = range(N_TOPICS)
+        uses = F.array(*(F.sum(F.col("own")[topic]) for topic in topics))
+        sizes = F.array(*(F.sum(F.col("uses")[topic] + TERM_PRIOR) for topic in topics))
+        terms = stage(self.parts.groupBy(*_TERM).agg(uses.alias("uses")))
+        categories = terms.groupBy("categoria").agg(sizes.alias("sizes"))
+        return lookup(terms, categories, "categoria", "term", "inner")
+
+    def _parts_with_sums(self) -> DataFrame:
+        return lookup(self.parts, self._summed(), _TERM, "block", "inner")
 
 
 def _deal_into_blocks(reviews: DataFrame) -> DataFrame:
-    """Add ``block``: a category gets one per core, as far as the bounds on their size allow."""
-    size, cores = F.count("*"), F.lit(reviews.sparkSession.sparkContext.defaultParallelism)
-    fewest, most = F.ceil(size / MAX_BLOCK_SIZE), F.floor(size / MIN_BLOCK_SIZE)
-    count = F.greatest(fewest, F.least(cores, most))
+    count = F.ceil(F.count("*") / MAX_BLOCK_SIZE)
     blocks = stage(reviews.groupBy("categoria").agg(count.alias("n_blocks")))
     block = F.pmod(F.xxhash64("id_resena_sk"), F.col("n_blocks")).alias("block")
     return lookup(reviews, blocks, "categoria", "id_resena_sk").select(*reviews.columns, block)
@@ -153,36 +171,54 @@ def _vocabulary_by_block(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _count(
-    reviews: DataFrame, terms: DataFrame, uses_of: Callable[[Block, pa.Table], np.ndarray]
-) -> DataFrame:
-    """Per block and term: its uses per topic. A document is counted under its first term."""
+def _fit_each_block(reviews: DataFrame, seed: int) -> DataFrame:
+    """One row per block: its ``encoded`` documents, and lists of each ``term`` and its uses."""
 
-    def count(reviews: pa.Table, terms: pa.Table) -> dict:
-        block = Block.of(reviews, terms["term"])
+    def fit(block_reviews: pa.Table, terms: pa.Table) -> dict:
+        block = Block.of(block_reviews, terms["term"])
+        start = block.starting_uses(seed)
         return {
-            "categoria": terms["categoria"],
-            "term": terms["term"],
-            "n_documents": np.bincount(block.term[block.starts], minlength=block.n_terms),
-            **dict(zip(USES, uses_of(block, terms))),
+            "n_documents": [len(block.ids)],
+            "encoded": [block.encode()],
+            "term": [terms["term"].to_pylist()],
+            "own": [block.settled_uses(start, start, sizes_of(start)).T.tolist()],
         }
 
-    return _per_block(reviews, terms, count, _COUNTS)
+    schema = (
+        "categoria string, block long, n_documents long, encoded array<binary>, "
+        "term array<string>, own array<array<double>>"
+    )
+    return _per_block(_spread(reviews), _vocabulary_by_block(reviews), fit, schema)
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    # Renaming in place sets the columns of two sides apart where they share an origin.
+    return spread_groups(rows.toDF(*rows.columns), *_BLOCK)
 
 
 def _per_block(
-    reviews: DataFrame, terms: DataFrame, work: Callable[[pa.Table, pa.Table], dict], schema: str
+    rows: DataFrame, terms: DataFrame, work: Callable[[pa.Table, pa.Table], dict], schema: str
 ) -> DataFrame:
+    """Give ``work`` each block's rows and its sorted terms, and add the block's keys to the result."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(block_reviews, block_terms):
+    def run(block_rows, block_terms):
         if not len(block_terms):
             return arrow_schema.empty_table()
-        return pa.table(work(block_reviews, block_terms)).cast(arrow_schema)
+        result = pa.table(work(block_rows, block_terms.sort_by("term")))
+        for key in _BLOCK:
+            result = result.append_column(key, pa.repeat(block_terms[key][0], len(result)))
+        return result.select(arrow_schema.names).cast(arrow_schema)
+
+    return rows.groupBy(*_BLOCK).cogroup(_spread(terms).groupBy(*_BLOCK)).applyInArrow(run, schema)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, N_TOPICS).T
+
 
-    # Renaming in place sets the columns of the two sides apart where they share an origin.
-    reviews, terms = (spread_groups(side.toDF(*side.columns), *_BLOCK) for side in (reviews, terms))
-    return reviews.groupBy(*_BLOCK).cogroup(terms.groupBy(*_BLOCK)).applyInArrow(run, schema)
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), N_TOPICS)
 
 
 def heaviest_terms(weights: DataFrame, count: int = 8) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from starsift.learning import topics
 from starsift.learning.topics import TopicModel, heaviest_terms
 from starsift.queries import learning
+from starsift.sources.tables import read_table
 from tests.duck import connect
+from tests.rows import tuples
 
 
 @pytest.fixture(scope="module")
@@ -66,15 +69,47 @@ def test_reviews_sharing_a_main_topic_share_their_words(spark, medium_dir, docum
         assert gain_per_use(sum(map(log_likelihood, clusters[category].values())), texts) >= 0.25
 
 
-def test_topic_sentiment_counts_each_document_once(spark, medium_dir, documents):
-    counted = Counter()
+def test_topic_sentiment_has_the_exact_means_of_each_topic(spark, medium_dir, documents):
+    def mean(values: list, unit: str) -> Decimal:
+        return (Decimal(sum(values)) / len(values)).quantize(Decimal(unit), ROUND_HALF_UP)
+
+    facts = {row.id_resena_sk: row for row in read_table(spark, medium_dir, "fact_resenas").collect()}
+    members, counted = defaultdict(list), Counter()
+    for row in learning.review_topic_mixtures(spark, medium_dir).collect():
+        members[row.categoria, row.main_topic].append(facts[row.id_resena_sk])
+
     for row in learning.topic_sentiment_by_category(spark, medium_dir).collect():
-        counted[row.categoria] += row.n_resenas
-        assert 1 <= row.rating_promedio <= 5 and -1 <= row.score_promedio <= 1
+        own = members[row.categoria, row.topic]
+        ratings = [fact.rating for fact in own if fact.rating in range(1, 6)]
+        scores = [fact.sentimiento_score for fact in own if fact.sentimiento_score is not None]
+        assert row[3:] == (len(own), mean(ratings, "0.01"), mean(scores, "0.0001"))
         assert len(row.top_terms.split()) == 8
+        counted[row.categoria] += row.n_resenas
     assert counted == {category: len(texts) for category, texts in documents.items()}
 
 
+def test_topics_of_several_blocks_do_not_depend_on_parallelism(
+    spark, documents, settings, monkeypatch, caplog
+):
+    monkeypatch.setattr(topics, "MAX_BLOCK_SIZE", 450)
+    rows = [(key, "Cocina", " ".join(terms)) for key, terms in documents["Cocina"].items()]
+    schema = "id_resena_sk long, categoria string, comentario_procesado string"
+
+    def weights_with(tasks: int) -> list[tuple]:
+        settings("spark.sql.shuffle.partitions", str(tasks))
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
+        reviews = spark.createDataFrame(rows, schema).repartition(tasks)
+        return tuples(TopicModel.fit(reviews).weights(), "term", "topic", "weight")
+
+    few, many = weights_with(1), weights_with(5)
+    assert [row[:2] for row in few] == [row[:2] for row in many]
+    assert [row[2] for row in few] == pytest.approx([row[2] for row in many], rel=1e-9)
+    assert "still change" not in caplog.text
+    logs, texts = {row[:2]: math.log(row[2]) for row in few}, documents["Cocina"]
+    best = [max(sum(logs[t, topic] for t in own) for topic in range(5)) for own in texts.values()]
+    assert gain_per_use(sum(best), texts) >= 0.15
+
+
 def test_planted_topics_are_found_across_many_blocks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(topics, "MAX_BLOCK_SIZE", 200)
     random = np.random.default_rng(1)
