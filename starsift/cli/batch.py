@@ -140,16 +140,12 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     WAREHOUSE,
     argument("--categories", "count only the reviews of these categories", nargs="+"),
-    argument("--output", "new folder for the whole reports; the log shows only their top"),
+    argument("--output", "new folder for the reports; the log then shows only their top"),
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report on volumes, ratings, prices, sentiment and the backlog."""
     star = Warehouse.open(spark, args.warehouse).star()
-    reports = run_reports(spark, warehouse_reports(star, args.categories))
-    if args.output:
-        for name, rows in reports.results.items():
-            rows.write.parquet(f"{args.output}/{name}")
-    reports.require_success()
+    run_reports(spark, warehouse_reports(star, args.categories), args.output).require_success()
 
 
 @COMMANDS.add(WAREHOUSE, TODAY)

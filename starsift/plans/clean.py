@@ -43,12 +43,12 @@ def clean_files(
     gets the clean records, file by file if ``separately``; ``quarantine`` gets the malformed ones,
     and ``report`` each file's name, id and rows in and out.
     """
-    parsed = stage(parse_records(records))
+    parsed = stage(parse_records(records, keep_empty_files=True))
     malformed(parsed).write.parquet(f"{output_folder}/quarantine")
     kept = drop_repeats(type_records(well_formed(parsed), parse_any_date), within=["file_id"])
     result = _clean(kept, f"{output_folder}/clean", rules, separately)
     report = stage(rows_per_file(parsed, result.records), f"{output_folder}/report")
-    log_table("Rows per file", report.orderBy("file_id"))
+    log_table("Rows per file", report.orderBy("file_id"), f"{output_folder}/report")
     return result
 
 

@@ -27,5 +27,5 @@ def publish_topics(warehouse: Warehouse) -> DataFrame:
     weights = publish_table(warehouse, "topic_weights", model.weights())
     mixtures = publish_table(warehouse, "topic_mixtures", model.mixtures())
     summary = publish_table(warehouse, "topic_sentiment", topic_sentiment(weights, mixtures, facts))
-    log_table("Sentiment per topic", summary.orderBy("categoria", "topic"))
+    log_table("Sentiment per topic", summary.orderBy("categoria", "topic"), warehouse.folder)
     return summary

@@ -1,5 +1,7 @@
 """Models learned from the stored reviews, and what they say about those and about new ones."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,21 @@ from starsift.plans.learn import publish_lexicon, publish_topics
 from starsift.queries.setting import was_updated, working_copy
 from starsift.reports.logbook import log_table
 from starsift.schemas import ENRICHMENT
-from starsift.sources.scratch import scratch_folder, stage
+from starsift.sources.filesystem import FileSystem
+from starsift.sources.scratch import shared_folder, stage
 from starsift.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def _topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
     facts, products = read_tables(spark, data_dir, "fact_resenas", "dim_productos")
     return TopicModel.fit(processed_reviews(facts, products))
 
 
-def _rating_model(spark: SparkSession, data_dir: str) -> RatingModel:
-    return RatingModel.train(use_all_cores(read_table(spark, data_dir, "fact_resenas")))
+def _rating_model(spark: SparkSession, data_dir: str, condition: str = "true") -> RatingModel:
+    facts = read_table(spark, data_dir, "fact_resenas")
+    return RatingModel.train(use_all_cores(facts.where(condition)))
 
 
 def _staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +56,20 @@ def topic_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return publish_topics(working_copy(spark, data_dir))
 
 
-def learn_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn sentiment from the stored reviews' stars, and label the staged ones by their text."""
+def learn_sentiment_model(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
+    """Learn sentiment from the stored reviews' stars, and label the staged ones by their text.
+
+    The model is kept for ``RatingModel.load``: in ``model_folder``, or else in a new folder below
+    the cluster's shared one, whose name is logged.
+    """
+    if not model_folder:
+        shared = shared_folder(spark)
+        model_folder = FileSystem(spark, shared).new_folder(shared, "sentiment-model").path
     model = _rating_model(spark, data_dir)
-    model.save(f"{scratch_folder(spark, 'model')}/ratings")
+    model.save(model_folder)
+    log.info("Saved the sentiment model in %s", model_folder)
     classified = stage(model.classify(_staged_texts(spark, data_dir), "resena"))
     log_table("Accuracy on the staged reviews", label_accuracy(classified, "resena"))
     return classified.select("linea", "sentimiento_etiqueta", "confidence")
@@ -73,10 +89,11 @@ def enrich_with_external_model(
     """Enrich the pending facts by a model instead of the word tables, and return them as saved.
 
     Wrap a pretrained model in ``python_model_enricher`` to pass it as ``enricher``. Without one,
-    a rating model is trained on the stored reviews and stands in.
+    a rating model stands in, which is trained on the reviews that are not pending.
     """
     facts = working_copy(spark, data_dir).facts
-    enrich_facts(facts, enricher or _rating_model(spark, data_dir).enrich)
+    settled = "comentario_procesado IS NOT NULL"
+    enrich_facts(facts, enricher or _rating_model(spark, data_dir, settled).enrich)
     return facts.read_with_history().where(was_updated()).select("id_resena_sk", *ENRICHMENT.names)
 
 

@@ -66,7 +66,7 @@ def null_profile(voided: DataFrame) -> DataFrame:
 
 def rows_per_file(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     """How many records each file had, how many were malformed, and how many were kept."""
-    read = [F.count("*").alias("rows_in"), F.count("malformed").alias("n_malformed")]
+    read = [F.count("linea").alias("rows_in"), F.count("malformed").alias("n_malformed")]
     written = kept.groupBy("file_id").agg(F.count("*").alias("rows_out"))
     counts = parsed.groupBy("file_id", "file_name").agg(*read).join(written, "file_id", "left")
     return counts.fillna(0, ["rows_out"])

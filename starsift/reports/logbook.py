@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from starsift.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-ROWS_SHOWN = 40
+# A report that is saved elsewhere shows only so many rows; others are logged in pages.
+ROWS_SHOWN, ROWS_PER_PAGE = 40, 1_000
 
 
 class ReportsFailed(RuntimeError):
@@ -31,22 +33,39 @@ class ReportSet(NamedTuple):
             raise ReportsFailed(f"These reports failed: {', '.join(self.failures)}")
 
 
-def log_table(title: str, rows: DataFrame) -> None:
-    """Log the top of a report as a text table."""
-    top = rows.limit(ROWS_SHOWN + 1).collect()
-    cells = [rows.columns, *([str(value) for value in row] for row in top[:ROWS_SHOWN])]
+def log_table(title: str, rows: DataFrame, saved_in: str | None = None) -> None:
+    """Log a report as a text table: all of it, unless it is ``saved_in`` some folder."""
+    if saved_in:
+        _log_page(f"{title}, saved whole in {saved_in}", rows.columns, rows.take(ROWS_SHOWN))
+    elif len(top := rows.take(ROWS_PER_PAGE)) < ROWS_PER_PAGE:
+        _log_page(title, rows.columns, top)
+    else:
+        remaining = rows.toLocalIterator()
+        while page := list(islice(remaining, ROWS_PER_PAGE)):
+            _log_page(title, rows.columns, page)
+
+
+def _log_page(title: str, columns: list[str], rows: list[tuple]) -> None:
+    cells = [columns, *([str(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in cells]
-    log.info("%s\n%s%s", title, "\n".join(lines), "\n..." if len(top) > ROWS_SHOWN else "")
+    log.info("%s\n%s", title, "\n".join(lines))
+
 
+def run_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str | None = None
+) -> ReportSet:
+    """Compute and log the reports side by side, and save them if there is a ``folder``.
 
-def run_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]]) -> ReportSet:
-    """Compute and log the reports side by side. One that fails doesn't stop the others."""
+    One that fails doesn't stop the others.
+    """
 
     def attempt(name: str) -> DataFrame | Exception:
         try:
-            result = checkpoint(reports[name]())
-            log_table(f"Report {name}", result)
+            result, path = checkpoint(reports[name]()), folder and f"{folder}/{name}"
+            if path:
+                result.write.parquet(path)
+            log_table(f"Report {name}", result, path)
             return result
         except Exception as error:
             log.error("Report %s failed: %s", name, error)

@@ -121,12 +121,13 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """Add the ten record fields, all text, to the rows of ``split_records``.
 
     Fields are matched to the header by name: unnamed and unknown columns are dropped, absent ones
     are null, and so is the end of a short record. A record with more fields than its header can't
-    be matched; it alone keeps its text, as ``malformed``.
+    be matched; it alone keeps its text, as ``malformed``. With ``keep_empty_files``, a file without
+    records keeps a row whose ``linea`` is null.
     """
     fields, null_words = F.col("fields"), F.lit(list(NULL_WORDS))
 
@@ -136,7 +137,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     kept = [name for name in records.columns if name not in (*LAYOUT, "record")]
     return (
-        records.where(F.col("record").isNotNull())
+        records.where(F.col("record").isNotNull() | keep_empty_files)
+        .withColumn("linea", F.when(F.col("record").isNotNull(), F.col("linea")))
         .withColumn("fields", _split_fields(F.col("record")))
         .select(
             *kept,
@@ -148,7 +150,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The parsed records that fit their header."""
-    return parsed.where(F.col("malformed").isNull()).drop("malformed")
+    return parsed.where("malformed IS NULL AND linea IS NOT NULL").drop("malformed")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:

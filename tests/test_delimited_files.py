@@ -7,13 +7,14 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from starsift.plans.clean import clean_files
 from starsift.schemas import RECORD_FIELDS, RECORD_HEADERS
 from starsift.sources import folders
 from starsift.sources.deliveries import NULL_WORDS, malformed, parse_records, well_formed
 from starsift.sources.folders import read_folder
 from starsift.sources.tables import table_path
 from tests.odd_tables import HEADER, HOSTILE_TEXTS, RECORD, with_inch_marks
-from tests.rows import tuples
+from tests.rows import RULES, tuples
 
 
 def written_with_python(separator: str) -> str:
@@ -76,6 +77,17 @@ def test_files_are_numbered_by_path_and_long_records_set_aside(spark, tmp_path):
     ]
 
 
+def test_the_cleaning_report_lists_files_without_records(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in {"a é": "", "b": HEADER, "c": f"{HEADER}\n{RECORD}\n{RECORD}"}.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+
+    clean_files(read_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/out", RULES)
+
+    report = spark.read.parquet(f"{tmp_path}/out/report")
+    assert tuples(report, "file_id", "rows_in", "rows_out") == [(1, 0, 0), (2, 0, 0), (3, 2, 1)]
+
+
 def test_stray_quotes_give_the_same_records_and_positions_at_any_size(
     spark, tmp_path, settings, monkeypatch
 ):

@@ -104,9 +104,10 @@ def test_examples_are_real_and_do_not_depend_on_the_splits(spark, small_dir):
     examples = tuples(reporting.sentiment_examples(spark, small_dir))
 
     assert [label for label, *_ in examples] == ["NEG", "NEU", "POS"]
-    for label, key, original, _, score in examples:
+    for label, key, original, processed, score in examples:
         fact = by_key[key]
         assert (label, score) == (fact.sentimiento_etiqueta, fact.sentimiento_score)
         assert original == fact.resena_texto[:100]
+        assert processed == (fact.comentario_procesado and fact.comentario_procesado[:100])
     assert tuples(sentiment.examples(facts.repartition(7))) == examples
     assert tuples(sentiment.examples(facts, seed=1)) != examples

@@ -1,9 +1,11 @@
 """The learned models, by their accuracy on reviews that they were not trained on."""
 
+import logging
 from collections import Counter
 from statistics import mean
 
 import pytest
+import regex
 
 from starsift.learning.ratings import RatingModel
 from starsift.operators.cleaning import ANOMALY_KINDS
@@ -13,7 +15,8 @@ from starsift.operators.vocabulary import rated_texts
 from starsift.plans.learn import publish_lexicon
 from starsift.queries import learning
 from starsift.queries.setting import working_copy
-from starsift.sources.tables import read_table, read_tables
+from starsift.sources.scratch import scratch_scope
+from starsift.sources.tables import read_table, read_tables, table_path
 from tests.odd_tables import ODD_TEXTS
 from tests.rows import facts, tuples
 
@@ -37,6 +40,15 @@ def test_learned_labels_beat_the_commonest_one(spark, medium_dir):
     assert lead_over_commonest_label(staged.join(labels, "linea")) >= 0.12
 
 
+def test_the_learned_model_is_kept_where_the_log_says(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, "starsift"), scratch_scope():
+        labels = tuples(learning.learn_sentiment_model(spark, small_dir))
+
+    model = RatingModel.load(regex.search("sentiment model in (.*)", caplog.text)[1])
+    again = model.classify(read_table(spark, small_dir, "staged_reviews"), "resena")
+    assert tuples(again, "linea", "sentimiento_etiqueta", "confidence") == labels
+
+
 def test_two_thousand_reviews_are_enough_to_learn_from(spark, medium_dir):
     stored, staged = read_tables(spark, medium_dir, "fact_resenas", "staged_reviews")
     model = RatingModel.train(rated_texts(stored).orderBy("id_resena_sk").limit(2_000))
@@ -81,11 +93,26 @@ def test_a_model_can_stand_in_for_the_word_tables(spark, medium_dir):
     assert enriched.join(stars, "id_resena_sk").corr("rating", "sentimiento_score") > 0.5
 
 
+def test_the_stand_in_never_sees_the_stars_of_the_reviews_it_scores(spark, tmp_path):
+    settled = {"resena_texto": "olla", "rating": 1, "comentario_procesado": "olla"}
+    pending = {"resena_texto": "olla", "rating": 5}
+    stored = facts(spark, *[settled] * 50, *[pending] * 500)
+    stored.write.parquet(table_path(str(tmp_path), "fact_resenas"))
+
+    enriched = learning.enrich_with_external_model(spark, str(tmp_path))
+
+    assert tuples(enriched, "sentimiento_etiqueta") == [("NEG",)] * 500
+
+
 def test_learned_valences_have_the_sign_of_the_known_ones(spark, medium_dir):
     words = learning.learn_lexicon_valences(spark, medium_dir).collect()
     strong = [word for word in words if abs(word.known_valence or 0) > 2]
 
-    assert all(-4 <= word.valence <= 4 and word.n_resenas >= 5 for word in words)
+    rated = read_table(spark, medium_dir, "fact_resenas").where("rating BETWEEN 1 AND 5")
+    runs = [regex.findall(r"\p{L}{3,}", text or "") for (text,) in tuples(rated, "resena_texto")]
+    spread = Counter(word for own in runs for word in set(map(str.lower, own)))
+    assert {word.word: word.n_resenas for word in words} == {w: n for w, n in spread.items() if n > 4}
+    assert all(-4 <= word.valence <= 4 for word in words)
     assert mean(word.valence * float(word.known_valence) > 0 for word in strong) >= 0.8
 
 
