@@ -26,7 +26,11 @@ from starsift.reports.catalog import warehouse_reports
 from starsift.reports.logbook import run_reports
 from starsift.schemas import MODEL_OUTPUTS, STAGED_REVIEWS, conform
 from starsift.sources import deliveries
-from starsift.sources.exports import read_clean_records
+from starsift.sources.exports import (
+    has_own_clean_layout,
+    read_clean_records,
+    write_ten_column_files,
+)
 from starsift.sources.folders import read_folder
 from starsift.sources.warehouse import Warehouse
 
@@ -55,6 +59,12 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
     cleaning.clean_files(records, args.output, rules_of(args), args.separately)
 
 
+@COMMANDS.add(argument("input", "folder that a cleaning job wrote"), OUTPUT)
+def to_spreadsheet(spark: SparkSession, args: Namespace) -> None:
+    """Copy clean files with only the ten fields and with a byte order mark."""
+    write_ten_column_files(read_clean_records(spark, args.input), args.output, ["file_id", "linea"])
+
+
 @COMMANDS.add(DELIVERED_FILES, OUTPUT)
 def profile_files(spark: SparkSession, args: Namespace) -> None:
     """Write each delivered file's dialect, header faults and record shapes as a table."""
@@ -73,7 +83,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     argument(
         "--format",
         "staged Parquet as one delivery (the default) or as several deliveries in order, "
-        "uncleaned delimited files, or the files that a cleaning job wrote",
+        "uncleaned delimited files, or clean ones from a cleaning job or another tool",
         choices=("staged", "deliveries", "files", "clean"),
         default="staged",
     ),
@@ -84,7 +94,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Add new days, products, users and reviews to the warehouse, creating it if need be."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.format == "files":
-        loading.load_files(read_folder(spark, args.input), warehouse, args.strict)
+        loading.load_folder(args.input, warehouse, loading.DELIVERED_FILES, args.strict)
+    elif args.format == "clean" and not has_own_clean_layout(spark, args.input):
+        loading.load_folder(args.input, warehouse, loading.TEN_COLUMN_FILES, args.strict)
     elif args.format == "clean":
         loading.load_clean_records(read_clean_records(spark, args.input), warehouse, args.strict)
     else:
@@ -94,10 +106,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
         loading.validate_load(warehouse).require_success()
 
 
-@COMMANDS.add(argument("input", "folder of headerless text with \\N for null"), WAREHOUSE)
+@COMMANDS.add(
+    argument("input", "folder of headerless text with \\N for null"),
+    WAREHOUSE,
+    argument("--skip-references", "accept keys that the dimensions lack", action="store_true"),
+)
 def bulk_load(spark: SparkSession, args: Namespace) -> None:
-    """Append facts that already have their keys, without checking them."""
-    maintain.bulk_load(Warehouse(spark, args.warehouse).facts, args.input)
+    """Append facts that already have their keys; refuse them all if one breaks a key."""
+    maintain.bulk_load(Warehouse(spark, args.warehouse), args.input, not args.skip_references)
 
 
 @COMMANDS.add(

@@ -1,5 +1,6 @@
 """What a staged record must be like to enter the warehouse, and why it was turned away."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -87,18 +88,29 @@ def accepted(staged: DataFrame) -> DataFrame:
     return screen(staged).where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(staged: DataFrame) -> DataFrame:
-    """The other records, as they were delivered, each with its ``reason``."""
-    return screen(staged).where(F.col("reason").isNotNull()).select(*staged.columns, "reason")
+def as_staged(records: DataFrame) -> DataFrame:
+    """Records that have the staged layout already."""
+    return records
+
+
+def rejected(records: DataFrame, convert: Callable[[DataFrame], DataFrame] = as_staged) -> DataFrame:
+    """The other records, each with its ``reason``, as they were before ``convert`` staged them."""
+    screened = screen(convert(records.withColumn("_delivered", F.struct(*records.columns))))
+    return screened.where(F.col("reason").isNotNull()).select("_delivered.*", "reason")
 
 
 def stage_text_records(records: DataFrame) -> DataFrame:
     """Bring uncleaned all-text records into the staged layout, voiding and filling nothing."""
+    day = parse_any_date(F.col("fecha_publicacion")).cast("string")
+    return stage_ten_column_records(records).withColumn("fecha_publicacion", day)
+
+
+def stage_ten_column_records(records: DataFrame) -> DataFrame:
+    """The same for records that another tool has cleaned. Their dates are ISO and may have a time."""
     return records.withColumns(
         {
             "precio": parse_decimal(F.col("precio"), STAGED_MONEY),
             "rating": parse_decimal(F.col("rating"), DecimalType(11, 0)),
-            "fecha_publicacion": parse_any_date(F.col("fecha_publicacion")).cast("string"),
         }
     )
 

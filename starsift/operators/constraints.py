@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.measures import sum_or_zero
 from starsift.operators.cleaning import Rules, digest_texts
 from starsift.operators.facts import DIMENSIONS, dimensions_of, with_attributes
-from starsift.operators.joins import narrowed_to
+from starsift.operators.joins import lookup, narrowed_to
 from starsift.sources.scratch import stage
 from starsift.sources.tables import Star
 
@@ -37,6 +40,57 @@ class DuplicateReviews(ConstraintViolation):
         self.conflicts = conflicts
 
 
+class BulkVerdict(NamedTuple):
+    """How many facts were offered, and how many break each kind of key. One may break several."""
+
+    n_rows: int
+    n_null_key: int
+    n_repeated: int
+    n_stored_sk: int
+    n_stored_bk: int
+    n_orphan: int
+
+
+class BulkLoadRefused(ConstraintViolation):
+    """Offered facts break a key, as the ``verdict`` details."""
+
+    def __init__(self, verdict: BulkVerdict):
+        super().__init__(
+            "Bulk load refused, and nothing changed. Of {} facts, {} lack a required value, {} share "
+            "a key with another, {} have a stored key, {} a stored review id, and {} point at a "
+            "missing product, user or day.".format(*verdict)
+        )
+        self.verdict = verdict
+
+
+def judge_offered_facts(offered: DataFrame, star: Star, check_references: bool = True) -> BulkVerdict:
+    """Count the facts that could not be added to the star with the keys they bring."""
+    keys = offered.select(*_FACT_KEYS, *_FOREIGN_KEYS, "fecha_carga")
+    # Rows with the same keys are judged once, so the keys tell the remaining rows apart.
+    rows = groups = stage(keys.groupBy(keys.columns).count())
+
+    def is_among(table: DataFrame, key: str) -> Column:
+        nonlocal rows
+        mark = f"mark_{len(rows.columns)}"
+        marked = narrowed_to(groups, table.select(key), key).distinct().withColumn(mark, F.lit(1))
+        rows = lookup(rows, marked, key, keys.columns, origin=groups)
+        return F.col(mark).isNotNull()
+
+    def repeated(key: str) -> DataFrame:
+        return stage(groups.groupBy(key).agg(F.sum("count").alias("n")).where("n > 1"))
+
+    references = dimensions_of(star) if check_references else []
+    faults = [
+        [F.lit(True)],
+        [F.col(name).isNull() for name in (*_REQUIRED_KEYS, "fecha_carga")],
+        [is_among(repeated(key), key) for key in _FACT_KEYS],
+        *([is_among(star.facts, key)] for key in _FACT_KEYS),
+        [F.col(key).isNotNull() & ~is_among(members, key) for (_, key, _), members in references],
+    ]
+    counts = [F.when(reduce(or_, tests, F.lit(False)), F.col("count")) for tests in faults]
+    return BulkVerdict(*rows.agg(*map(sum_or_zero, counts)).first())
+
+
 def audit_star(star: Star, rules: Rules) -> DataFrame:
     """One row per check of the stored star, with ``rows_checked`` and ``violations``.
 

@@ -57,13 +57,15 @@ def new_reviews(
     return number_rows(unknown, order, "id_resena_sk", next_key(facts, "id_resena_sk"))
 
 
-def as_facts(reviews: DataFrame, staged: DataFrame, star: Star, order: Sequence[str]) -> DataFrame:
+def as_facts(
+    reviews: DataFrame, staged: DataFrame, star: Star, order: Sequence[str], lineage: Sequence[str]
+) -> DataFrame:
     """Turn ``new_reviews`` into facts of a star whose dimensions already cover them.
 
     Texts are most of a delivery's bytes. They sit out the shuffles that settle the keys, and are
-    fetched from the ``staged`` records last, by their place in ``order``.
+    fetched from the ``staged`` records last, by their place in ``order``, as is the ``lineage``.
     """
-    texts = staged.select(*order, F.col("resena").alias("resena_texto"))
+    texts = staged.select(*dict.fromkeys([*order, *lineage]), F.col("resena").alias("resena_texto"))
     measures = {"precio": F.col("precio").cast(MONEY), "rating": F.round("rating").try_cast("int")}
     keyed = resolve_keys(reviews, star, "id_resena_sk").withColumns(measures)
     return keyed.join(texts, list(order))

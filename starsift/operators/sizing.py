@@ -27,12 +27,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a modest scan over the cores, ahead of costly work on each row.
 
-    Large inputs are left alone and never pay for this shuffle.
+    Large inputs are left alone and never pay for this shuffle. Joined rows are sized ``like`` a
+    scan with as many rows.
     """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows if like is None else like)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if not MIN_BYTES_PER_TASK < size <= cores * EVEN_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, math.ceil(size / MIN_BYTES_PER_TASK)))

@@ -31,12 +31,13 @@ def run_all_stages(
     """Clean, load, enrich and report. A rerun after a stop ends with the same warehouse.
 
     Each run writes its clean files into its own dated folder below ``clean_folder``. The load
-    takes the records while they are still typed, rather than parsing those files again.
+    takes the records while they are still typed, rather than parsing those files again, and
+    enriches them before it saves them. Facts that were pending before are enriched first.
     """
     run_folder = f"{clean_folder}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
     cleaning = clean_feed(raw, run_folder, rules)
-    load = load_clean_records(cleaning.records, warehouse)
     enrich_facts(warehouse.facts, enricher)
+    load = load_clean_records(cleaning.records, warehouse, enricher=enricher)
     star = warehouse.star()
     reports = {**post_load_reports(star), **post_enrichment_reports(star.facts)}
     return RunResult(cleaning, load, run_reports(warehouse.spark, reports))

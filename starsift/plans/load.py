@@ -6,7 +6,7 @@ A load can therefore stop anywhere and simply be run again.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,11 +21,14 @@ from starsift.operators.constraints import (
     require_sound_keys,
 )
 from starsift.operators.dimensions import PRODUCT_ATTRIBUTES, new_days, new_products, new_users
+from starsift.operators.enrichment import Enricher
 from starsift.operators.facts import as_facts, new_reviews
+from starsift.operators.sizing import use_all_cores
 from starsift.reports.logbook import ReportSet, run_reports
 from starsift.reports.reviews import post_load_reports
-from starsift.schemas import MALFORMED_RECORDS, STAR_TABLES
+from starsift.schemas import ENRICHMENT, MALFORMED_RECORDS, STAR_TABLES
 from starsift.sources.deliveries import malformed, parse_records, well_formed
+from starsift.sources.folders import read_folder
 from starsift.sources.scratch import scratch_scope, stage
 from starsift.sources.warehouse import Warehouse
 
@@ -41,17 +44,25 @@ class Source:
     """How the records of one kind of input are loaded.
 
     ``order`` names the columns that identify a record and say which came first. Those named in
-    ``lineage`` are saved with each fact. Rejected records go to the side table ``quarantine``.
+    ``lineage`` are saved with each fact. ``convert`` gives records the staged layout; rejected ones
+    go to the side table ``quarantine`` as they were before.
     """
 
     quarantine: str
     order: Sequence[str] = ("linea",)
     lineage: Sequence[str] = ()
+    convert: Callable[[DataFrame], DataFrame] = admission.as_staged
 
 
 STAGED = Source("rejected_reviews")
 STREAMED = Source("rejected_reviews", order=("lote", "linea"), lineage=("lote",))
-DELIVERED_FILES = Source("rejected_records", order=("file_id", "linea"), lineage=("file_id",))
+DELIVERED_FILES = Source(
+    "rejected_file_records",
+    order=("file_id", "linea"),
+    lineage=("file_id", "file_name"),
+    convert=admission.stage_text_records,
+)
+TEN_COLUMN_FILES = replace(DELIVERED_FILES, convert=admission.stage_ten_column_records)
 CLEANED = Source("rejected_clean_records", order=("file_id", "linea"))
 
 
@@ -65,24 +76,27 @@ class LoadResult:
 
 
 def load_delivery(
-    staged: DataFrame,
+    records: DataFrame,
     warehouse: Warehouse,
     source: Source = STAGED,
     strict: bool = False,
     before_facts: Callable[[], None] = lambda: None,
+    enricher: Enricher | None = None,
 ) -> LoadResult:
     """Load staged records, skipping repeated and stored review ids.
 
     A ``strict`` load raises ``DuplicateReviews`` on such ids instead, before any change.
     ``before_facts`` is called once the dimensions are saved, and can stop the load by raising.
+    With an ``enricher`` the new facts are saved with their enrichment, and so written only once.
     """
+    staged = source.convert(records)
     stored, order, load_time = warehouse.facts.read(), source.order, datetime.now(timezone.utc)
     if strict:
         require_new_review_ids(admission.accepted(staged), stored)
     with scratch_scope():
         accepted, verdicts = _screen_once(staged, order)
         rejected = {reason: verdicts[reason] for reason in admission.REASONS}
-        suspects = staged if any(rejected.values()) else staged.limit(0)
+        suspects = records if any(rejected.values()) else records.limit(0)
         steps = {
             "quarantine": lambda: quarantine_rejects(suspects, warehouse, source),
             "reviews": lambda: new_reviews(accepted.drop(*PRODUCT_ATTRIBUTES), stored, order),
@@ -92,17 +106,19 @@ def load_delivery(
         }
         done = run_together(warehouse.spark, steps)
         before_facts()
-        done["fact_resenas"] = _save_facts(done["reviews"], staged, warehouse, source, load_time)
+        reviews = done["reviews"].select("*", _stamp(load_time))
+        done["fact_resenas"] = _save_facts(reviews, staged, warehouse, source, enricher)
 
     inserted = {name: done[name] for name in STAR_TABLES}
     skipped = verdicts["accepted"] - inserted["fact_resenas"]
-    log.info("Inserted %s; rejected %s; skipped %d", inserted, rejected, skipped)
+    read = sum(verdicts.values())
+    log.info("Read %d; inserted %s; rejected %s; skipped %d", read, inserted, rejected, skipped)
     return LoadResult(inserted, rejected, skipped)
 
 
 def quarantine_rejects(staged: DataFrame, warehouse: Warehouse, source: Source = STAGED) -> int:
     """Save the rejected records whole, each with its reason; return how many of them were new."""
-    rejects = admission.rejected(staged)
+    rejects = admission.rejected(staged, source.convert)
     return warehouse.side_table(source.quarantine, rejects.schema).append_missing(rejects)
 
 
@@ -134,19 +150,36 @@ def validate_load(warehouse: Warehouse) -> ReportSet:
 
 
 @scratch_scope()
-def load_files(records: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadResult:
+def load_files(
+    records: DataFrame, warehouse: Warehouse, source: Source = DELIVERED_FILES, strict: bool = False
+) -> LoadResult:
     """Load delivered files as they are, gaps and anomalies included, earlier files first.
 
-    ``records`` come from ``read_folder`` or ``split_records``. Each fact keeps its ``file_id``.
+    ``records`` come from ``split_records``. Each fact keeps its ``file_id`` and ``file_name``.
     """
-    parsed = stage(admission.stage_text_records(parse_records(records)))
+    parsed = stage(parse_records(records))
     warehouse.side_table(MALFORMED, MALFORMED_RECORDS).append_missing(malformed(parsed))
-    return load_delivery(well_formed(parsed), warehouse, DELIVERED_FILES, strict)
+    return load_delivery(well_formed(parsed), warehouse, source, strict)
+
+
+@scratch_scope()
+def load_folder(
+    folder: str, warehouse: Warehouse, source: Source = DELIVERED_FILES, strict: bool = False
+) -> LoadResult:
+    """Load a file, or those below a folder in the order of their paths.
+
+    A file's id is a hash of its path, so it is the same in every run and no other file's.
+    """
+    records = read_folder(warehouse.spark, folder, numbered=False)
+    return load_files(records, warehouse, replace(source, order=("file_name", "linea")), strict)
 
 
-def load_clean_records(clean: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadResult:
+def load_clean_records(
+    clean: DataFrame, warehouse: Warehouse, strict: bool = False, enricher: Enricher | None = None
+) -> LoadResult:
     """Load what the cleaning job returned, or what ``read_clean_records`` reads from its files."""
-    return load_delivery(admission.stage_clean_records(clean), warehouse, CLEANED, strict)
+    staged = admission.stage_clean_records(clean)
+    return load_delivery(staged, warehouse, CLEANED, strict, enricher=enricher)
 
 
 def split_deliveries(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -188,13 +221,20 @@ def _screen_once(staged: DataFrame, order: Sequence[str]) -> tuple[DataFrame, di
 
 
 def _save_facts(
-    reviews: DataFrame, staged: DataFrame, warehouse: Warehouse, source: Source, load_time: datetime
+    reviews: DataFrame,
+    staged: DataFrame,
+    warehouse: Warehouse,
+    source: Source,
+    enricher: Enricher | None,
 ) -> int:
     star = warehouse.star()
     warehouse.facts.add_columns(staged.schema[name] for name in source.lineage)
+    facts = as_facts(reviews, staged, star, source.order, source.lineage)
+    if enricher:
+        warehouse.facts.add_columns(ENRICHMENT)
+        facts = enricher(use_all_cores(facts, like=reviews), "resena_texto", "id_resena_sk")
     return warehouse.facts.append(
-        as_facts(reviews, staged, star, source.order).select("*", _stamp(load_time)),
-        audit=lambda written: require_sound_keys(audit_new_facts(written, star)),
+        facts, audit=lambda written: require_sound_keys(audit_new_facts(written, star))
     )
 
 

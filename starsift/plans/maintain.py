@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
 from starsift.operators.cleaning import Rules
-from starsift.operators.constraints import ConstraintViolation, audit_star
+from starsift.operators.constraints import (
+    BulkLoadRefused,
+    BulkVerdict,
+    ConstraintViolation,
+    audit_star,
+    judge_offered_facts,
+)
 from starsift.operators.facts import DIMENSIONS, Dimension
 from starsift.reports.logbook import log_table
 from starsift.schemas import LOADED_FACTS, STAR_TABLES, conform
 from starsift.sources.exports import read_bulk_text
-from starsift.sources.saved_table import SavedTable
+from starsift.sources.saved_table import Audit, SavedTable
 from starsift.sources.scratch import checkpoint, stage
 from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
@@ -69,8 +75,26 @@ def _prune(table: SavedTable, dimension: Dimension, facts: DataFrame) -> DataFra
     )
 
 
-def bulk_load(facts: SavedTable, folder: str) -> int:
-    """Append the facts of bulk text files, keys included and unchecked; return their number."""
-    loaded = facts.append(read_bulk_text(facts.spark, folder, LOADED_FACTS))
+@scratch_scope()
+def bulk_load(warehouse: Warehouse, folder: str, check_references: bool = True) -> BulkVerdict:
+    """Append the facts of bulk text files, keys included, or raise ``BulkLoadRefused``.
+
+    Keys must be present, unique and new, and with ``check_references`` in their dimensions. The
+    text is parsed once: the checks read the keys of the written rows before these are published.
+    """
+    star, verdicts = warehouse.star(), []
+
+    def audit(written: DataFrame) -> None:
+        verdicts.append(verdict := judge_offered_facts(written, star, check_references))
+        if any(verdict._replace(n_rows=0)):
+            raise BulkLoadRefused(verdict)
+
+    bulk_copy(warehouse.facts, folder, audit)
+    return verdicts[0]
+
+
+def bulk_copy(facts: SavedTable, folder: str, audit: Audit | None = None) -> int:
+    """Append the facts of bulk text files as they are, faults and all; return their number."""
+    loaded = facts.append(read_bulk_text(facts.spark, folder, LOADED_FACTS), audit=audit)
     log.info("Bulk-loaded %d facts from %s", loaded, folder)
     return loaded

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.clean import clean_files
-from starsift.plans.maintain import bulk_load
+from starsift.plans.maintain import bulk_copy
 from starsift.plans.publish import export_records
 from starsift.queries.setting import RULES, empty_warehouse, working_copy
 from starsift.schemas import LOADED_FACTS, RECORD_FIELDS
@@ -49,5 +49,5 @@ def bulk_copy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = read_table(spark, data_dir, "fact_resenas")
     exports.write_bulk_text(facts.select(*LOADED_FACTS.names), folder)
     copy = empty_warehouse(spark).facts
-    bulk_load(copy, folder)
+    bulk_copy(copy, folder)
     return copy.read().select(*LOADED_FACTS.names)

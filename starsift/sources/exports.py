@@ -1,5 +1,6 @@
 """Delimited files that the library writes: clean records, source records and bulk-load text."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,23 @@ def write_clean_records(clean: DataFrame, folder: str, separately: bool = False)
     clean.select(*headed, *folders).write.options(**_CLEAN).partitionBy(*folders).csv(folder)
 
 
+def write_ten_column_files(records: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Write files that a spreadsheet opens: a byte order mark, semicolons and only the ten fields.
+
+    Read by their names, the files hold the records in the given order.
+    """
+    first, *others = RECORD_HEADERS.values()
+    ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    headed = ordered.select(*RECORD_FIELDS).toDF(f"\N{BYTE ORDER MARK}{first}", *others)
+    headed.write.options(**_CLEAN).csv(folder)
+
+
+def has_own_clean_layout(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's files have the two last columns that ``write_clean_records`` adds."""
+    header = spark.read.text(folder, recursiveFileLookup=True).first()
+    return bool(header) and header.value == ";".join(_CLEAN_HEADERS.values())
+
+
 def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_clean_records`` wrote, with ``file_id`` 0 if that was a feed."""
     schema = StructType([StructField(_CLEAN_HEADERS[f.name], f.dataType) for f in CLEAN_RECORD])

@@ -32,11 +32,12 @@ class UnclosedQuote(ValueError):
     """A quoted field goes on for longer than a task could hold."""
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The records of all files below a folder, as ``split_records`` gives them.
 
-    ``file_name`` is a file's path, and ``file_id`` numbers the paths in order. A file of ordinary
-    size is read whole by one task, a larger one in splits by many, with the same result.
+    ``file_name`` is a file's path. ``file_id`` numbers the paths in order, or else is their hash.
+    A file of ordinary size is read whole by one task, a larger one in splits by many, with the same
+    result.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark lists files without any bytes, but gives them no row.
@@ -46,8 +47,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     records = split_whole_files(files.where(~is_large()).select(empty.columns).union(empty))
     if not files.where(is_large()).select("path").isEmpty():
         records = records.unionByName(split_large_files(spark, [folder]))
-    numbered = number_rows(listed.toDF("file_name"), ["file_name"], "file_id")
-    return lookup(records, numbered, "file_name", "linea", "inner")
+    if not numbered:
+        return records.withColumn("file_id", F.xxhash64("file_name"))
+    numbers = number_rows(listed.toDF("file_name"), ["file_name"], "file_id")
+    return lookup(records, numbers, "file_name", "linea", "inner")
 
 
 def is_large(size: str = "length") -> Column:

@@ -7,7 +7,7 @@ from types import ModuleType
 import pytest
 
 from starsift.cli import main
-from starsift.plans.load import count_rows
+from starsift.plans.load import DELIVERED_FILES, count_rows
 from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import feeds, star
@@ -44,6 +44,9 @@ def test_files_are_cleaned_loaded_and_enriched(spark, small_dir, tmp_path, inbox
     assert run("clean-files", inbox, tmp_path / "out") == 0
     assert run("load", tmp_path / "out" / "clean", folder, "--format", "clean") == 0
     assert run("load", inbox, folder, "--format", "files", "--strict") == 1
+    assert run("to-spreadsheet", tmp_path / "out" / "clean", tmp_path / "sheet") == 0
+    [sheet] = (tmp_path / "sheet").glob("*.csv")
+    assert sheet.read_text().startswith(f"\N{BYTE ORDER MARK}{HEADER}\nF-1;")
     assert run("enrich", folder, small_dir, "--limit", 1, "--skip-validation") == 0
 
     facts = Warehouse.open(spark, str(folder)).facts.read()
@@ -53,6 +56,25 @@ def test_files_are_cleaned_loaded_and_enriched(spark, small_dir, tmp_path, inbox
     ]
 
 
+def test_another_tool_s_clean_files_keep_their_days_origins_and_rejects(spark, inbox, folder):
+    files = {
+        "may.csv": ["A;P;U;Olla;Cocina;10.0;2023-01-05 12:00:00;4.5;buena;"],
+        "june.csv": ["B;P;U;Olla;Cocina;;2023-01-06;;;", "C;P;U;Olla;Cocina;1e20;31/2/2023;4.5;;"],
+    }
+    for name, records in files.items():
+        (inbox / name).write_text("\n".join([HEADER, *records]), encoding="utf-8-sig")
+        assert run("load", inbox / name, folder, "--format", "clean", "--skip-validation") == 0
+
+    warehouse = Warehouse.open(spark, str(folder))
+    facts, rejects = warehouse.facts.read(), warehouse.side_table(DELIVERED_FILES.quarantine).read()
+    assert tuples(facts, "id_registro_bk", "id_fecha", "rating", "file_name") == [
+        ("A", 20230105, 5, f"file:{inbox}/may.csv"),
+        ("B", 20230106, None, f"file:{inbox}/june.csv"),
+    ]
+    assert len(set(tuples(facts, "file_id"))) == 2
+    assert tuples(rejects, "precio", "fecha_publicacion", "rating") == [("1e20", "31/2/2023", "4.5")]
+
+
 def test_the_stages_one_by_one_equal_one_run_of_all(spark, small_dir, tmp_path, folder):
     feed, at_once = table_path(small_dir, "raw_reviews"), tmp_path / "at once"
 
@@ -140,7 +162,8 @@ def test_bulk_loaded_facts_are_enriched_by_a_model_named_on_the_command_line(
     monkeypatch.setitem(sys.modules, "own_model", module)
     (inbox / "facts.csv").write_text("1,R,1,1,\\N,9.90,5,Buena,\\N,2024-06-01 12:00:00.000000\n")
 
-    assert run("bulk-load", inbox, folder) == 0
+    assert run("bulk-load", inbox, folder) == 1
+    assert run("bulk-load", inbox, folder, "--skip-references") == 0
     assert run("enrich", folder, "own_model:load", "--model-kind=python", "--skip-validation") == 0
 
     facts = Warehouse.open(spark, str(folder)).facts.read()

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starsift.operators.constraints import ConstraintViolation, require_sound_keys
+from starsift.operators.constraints import BulkLoadRefused, ConstraintViolation, require_sound_keys
 from starsift.plans.maintain import adopt_star, audit_warehouse, bulk_load, prune_dimensions
 from starsift.plans.publish import copy_to_database, refresh_dashboard
 from starsift.queries.setting import working_copy
@@ -47,12 +47,36 @@ def test_one_bad_value_refuses_a_whole_bulk_load(warehouse, tmp_path):
     (tmp_path / "good.csv").write_text(line.format(1))
     (tmp_path / "bad.csv").write_text(line.format(2) + line.format("tres"))
 
-    assert bulk_load(warehouse.facts, str(tmp_path / "good.csv")) == 1
+    assert bulk_load(warehouse, str(tmp_path / "good.csv"), check_references=False).n_rows == 1
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        bulk_load(warehouse.facts, str(tmp_path / "bad.csv"))
+        bulk_load(warehouse, str(tmp_path / "bad.csv"))
     assert warehouse.reopen().facts.read().count() == 1
 
 
+def test_a_bulk_load_that_breaks_a_key_is_refused_whole(stored, tmp_path):
+    def offer(*keys: str) -> tuple:
+        path = tmp_path / f"{len(list(tmp_path.iterdir()))}.csv"
+        path.write_text("".join(f"{own},1,5,x,\\N,2024-06-01 12:00:00.000000\n" for own in keys))
+        try:
+            return bulk_load(stored, str(path))
+        except BulkLoadRefused as refusal:
+            return "refused", *refusal.verdict
+
+    fact = stored.facts.read().dropna().first()
+    product, user, day = fact.id_producto_sk, fact.id_usuario_sk, fact.id_fecha
+    sound = f"-1,A,{product},{user},{day}", f"-2,B,{product},{user},\\N"
+
+    assert offer(*sound) == (2, 0, 0, 0, 0, 0)
+    version = stored.facts.version
+    assert offer(*sound) == ("refused", 2, 0, 0, 2, 2, 0)
+    assert offer(
+        *(f"{keys},{product},{user},{day}" for keys in ["-3,C", "-3,D", "-4,D", "-5,E", "-6,A"]),
+        f"-7,\\N,{product},-9,1",
+        f"-8,\\N,\\N,{user},{day}",
+    ) == ("refused", 7, 2, 3, 0, 1, 1)
+    assert stored.reopen().facts.version == version
+
+
 def test_a_database_gets_the_facts_last_and_keeps_its_tables_by_default(stored, monkeypatch):
     # The writer is replaced, so the made-up address is never contacted.
     calls = []
