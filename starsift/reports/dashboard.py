@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import label_counts, mean, percentage, totals
+from starsift.functions.measures import label_counts, mean, percentage, sum_or_zero, totals
 from starsift.operators.facts import with_attributes
-from starsift.reports.reviews import in_categories
+from starsift.operators.joins import lookup
 from starsift.sources.tables import Star
 
 ALL_CATEGORIES = "(todas)"
@@ -64,12 +64,18 @@ def headline_figures(facts: DataFrame) -> DataFrame:
 
 def kpis(facts: DataFrame, products: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The headline figures twice: for ``all`` reviews and ``filtered`` to the categories."""
-
-    def figures(selection: str, reviews: DataFrame) -> DataFrame:
-        return headline_figures(reviews).select(F.lit(selection).alias("selection"), "*")
-
-    chosen = in_categories(facts, products, categories)
-    return figures("all", facts).union(figures("filtered", chosen))
+    chosen = products.where(F.col("categoria").isin(list(categories))).select("id_producto_sk")
+    marks = chosen.distinct().withColumn("is_chosen", F.lit(True))
+    marked = lookup(facts, marks, "id_producto_sk", "id_resena_sk")
+    sides = marked.groupBy("is_chosen").agg(*_totals())
+
+    def figures(selection: str, is_counted: Column) -> Column:
+        sums = [sum_or_zero(F.when(is_counted, F.col(n))).alias(n) for n in sides.columns[1:]]
+        return F.struct(F.lit(selection).alias("selection"), *sums)
+
+    both = F.array(figures("all", F.lit(True)), figures("filtered", F.col("is_chosen")))
+    selections = sides.agg(both.alias("both")).select(F.inline("both"))
+    return selections.select("selection", "total_resenas", *_headlines())
 
 
 def monthly_totals(star: Star) -> DataFrame:

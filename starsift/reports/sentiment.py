@@ -18,7 +18,8 @@ EXCERPT_LENGTH = 100
 def distribution(facts: DataFrame) -> DataFrame:
     """Count, share and mean score of each label, the most frequent first."""
     labels = facts.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(*totals(SCORE))
-    labelled = facts.agg(F.count(LABEL)).scalar()
+    # This window has no partitions, but sees only one row per label.
+    labelled = F.sum("total_resenas").over(Window.partitionBy())
     return labels.select(
         LABEL,
         F.col("total_resenas").alias("total"),

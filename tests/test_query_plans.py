@@ -51,6 +51,11 @@ def test_reports_do_not_read_the_original_texts(plan_of, query):
     assert "resena_texto" not in plan_of(query)
 
 
+@pytest.mark.parametrize("query", [reporting.sentiment_distribution, reporting.dashboard_kpis])
+def test_shares_take_one_scan_of_the_facts(plan_of, query):
+    assert len(re.findall("^Location: .*fact_resenas", plan_of(query), re.MULTILINE)) == 1
+
+
 def test_the_label_filter_reaches_the_scan(plan_of):
     assert "EqualTo(sentimiento_etiqueta,NEG)" in plan_of(reporting.negative_review_trace)
 
