@@ -20,7 +20,7 @@ from starsift.reports.logbook import log_table
 from starsift.schemas import LOADED_FACTS, STAR_TABLES, conform
 from starsift.sources.exports import read_bulk_text
 from starsift.sources.saved_table import Audit, SavedTable
-from starsift.sources.scratch import checkpoint, stage
+from starsift.sources.scratch import checkpoint, scratch_scope, stage
 from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
 
