@@ -27,7 +27,7 @@ from starsift.llm import corpus, words
 from starsift.llm.components import connected_components
 from starsift.llm.corpus import dealt_to, materialize
 from starsift.llm.count_tree import link_sets
-from starsift.llm.tally import Tally, key_shift, tally_blocks
+from starsift.llm.tally import Block, Tally, key_shift, tally_blocks
 from starsift.operators.joins import lookup
 
 BLOCK_BYTES = 2**22
@@ -113,7 +113,7 @@ def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     return materialize(tally_blocks(dealt, prepare, _PROFILE_DDL, blocks))
 
 
-class _Sets:
+class _Sets(Block):
     """A block's sets. Shingles are counted by shortened hashes, which can only overcount."""
 
     def __init__(self, table: pa.Table, n_words: int, percent: int, shift: np.uint64):

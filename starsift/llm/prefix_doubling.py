@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import dealt_to, materialize, piles_needed
-from starsift.llm.tally import Tally, pack, tally_blocks, unpack
+from starsift.llm.tally import Block, Tally, pack, tally_blocks, unpack
 from starsift.llm.words import as_bytes, count_off, eight_bytes, first_bytes, offsets_of
 
 POSITIONS_PER_BLOCK = 2**19
@@ -55,7 +55,7 @@ def prefix_lengths(length: int) -> list[int]:
     return lengths
 
 
-class _RankPairs:
+class _RankPairs(Block):
     """One block in one round."""
 
     def __init__(self, table: pa.Table, known: int, wanted: int, is_last: bool):
@@ -63,7 +63,7 @@ class _RankPairs:
         if "content" in table.column_names:
             ids, positions, ranks = _first_ranks(table, known)
         else:
-            ids, positions, ranks = unpack(table["ranks"][0].as_py())
+            (ids, positions, ranks), _ = unpack(table["ranks"].to_pylist())
 
         # Where a position in between has left, the longer prefix is unique as well.
         offset = wanted - known
@@ -78,8 +78,8 @@ class _RankPairs:
         if self._is_last:
             return self._spans((tally.least != self._places).any(axis=0))
         state = np.vstack([self._places, tally.ranks]).compress(tally.counts > 1, axis=1)
-        table = pa.table({"block": pa.array([self._block], pa.int32()), "ranks": [pack(state)]})
-        return table if state.size else table.slice(0, 0)
+        ranks = pa.array(pack(state, [0, state.shape[1]]) if state.size else [], pa.binary())
+        return pa.table({"block": np.full(len(ranks), self._block, np.int32), "ranks": ranks})
 
     def _spans(self, is_repeat: np.ndarray) -> pa.Table:
         ids, positions = self._places.compress(is_repeat, axis=1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import corpus
 from starsift.llm.prefix_doubling import SPANS, later_occurrences
-from starsift.llm.tally import Tally, key_shift, tally_blocks
+from starsift.llm.tally import Block, Tally, key_shift, tally_blocks
 from starsift.llm.words import as_bytes, eight_bytes, first_bytes, mix, offsets_of, slices
 
 BLOCK_BYTES = 2**22
@@ -90,7 +90,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-class _Segments:
+class _Segments(Block):
     """A block's segments. It asks about each segment and, after all those, about its anchor."""
 
     def __init__(self, table: pa.Table, length: int, anchor_shift: np.uint64):

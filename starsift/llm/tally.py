@@ -1,20 +1,26 @@
 """Telling every key in a corpus how often it occurs, where first, and its rank among all keys.
 
-Shingles and text positions outnumber documents a thousand to one, and a Spark row for each would
-weigh many times as much as the text. Here they travel as compressed columns, in three steps:
+This is a grouping followed by a join back. But shingles and text positions outnumber documents a
+thousand to one, and a Spark row for each would weigh many times as much as the text. So they are
+shuffled as compressed columns:
 
 1. Each block of input sorts its keys and sends every distinct one, with its count, to the bucket
    that owns its range. However hot a key is, it is sent once per block.
 2. Each bucket sorts and adds up what it got, and answers each block in the order of its message.
 3. Each block meets its answers again and draws its conclusions.
 
+With very many blocks, messages to all buckets would shrink to single keys. The buckets then own
+wider ranges for some blocks each, and act as blocks towards a further level of buckets.
+
 Keys sort by a scrambled value first, which makes all ranges equally full. They are compared whole,
 and nothing depends on the order in which rows arrive, so any task can be run again.
 """
 
+import abc
 import itertools
-from collections.abc import Callable
-from typing import NamedTuple, Protocol
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +29,29 @@ from pyspark.sql import DataFrame
 from starsift.llm.words import mix, offsets_of
 from starsift.shipping import ship_library
 
-_MESSAGE = "bucket int, block int, data binary"
+# The most buckets that one block writes to.
+MAX_FANOUT = 2_048
+
+_MESSAGES = "block int, sender int, key_rows int, data binary"
+_CODEC = pa.Codec("zstd")
 
 
 class Tally(NamedTuple):
     """What the whole corpus says about each key of a block."""
 
     counts: np.ndarray
-    ranks: np.ndarray  # the same for equal keys and for no others; 0 unless they were asked for
     least: np.ndarray  # the smallest mark of the key, compared row by row
+    ranks: np.ndarray  # if asked for, one row that is the same for equal keys and for no others
 
 
-class Block(Protocol):
+class Block(abc.ABC):
     """A block's rows, prepared. ``keys`` and ``marks`` have a column for each occurrence."""
 
     keys: np.ndarray  # 64-bit; a key may take several rows
     marks: np.ndarray  # signed 64-bit; any number of rows, also none
+    counts: np.ndarray | None = None  # for how many occurrences each stands, if not one
 
+    @abc.abstractmethod
     def finish(self, tally: Tally) -> pa.Table:
         """The block's result."""
 
@@ -48,34 +60,34 @@ def tally_blocks(
     rows: DataFrame,
     prepare: Callable[[pa.Table], Block],
     schema: str,
-    buckets: int,
+    blocks: int,
     ranked: bool = False,
 ) -> DataFrame:
-    """Run the three steps on rows with an integer column ``block``; a block must fit in a task."""
+    """The results of all blocks. Rows have a ``block`` below ``blocks``; each must fit in a task."""
     ship_library(rows.sparkSession)
+    levels = max(math.ceil(math.log(blocks, MAX_FANOUT)), 1)
+    fanout = math.ceil(blocks ** (1 / levels))
 
-    def ask(table: pa.Table) -> pa.Table:
-        block = prepare(table)
-        runs = _Runs(block.keys)
-        columns = np.vstack([runs.keys, runs.sizes, runs.least(block.marks)])
-        owners = (runs.scrambled >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        owners, starts = np.unique(owners, return_index=True)
-        parts = _packed_parts(columns, [*starts, len(runs.sizes)])
-        return _messages(owners, [table["block"][0].as_py()] * len(owners), parts, block.keys)
-
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = prepare(table)
-        none = np.empty((2 + len(block.marks), 0), np.int64)
-        columns = np.hstack([none, *map(unpack, answers.sort_by("bucket")["data"].to_pylist())])
-        columns = columns.take(_Runs(block.keys).numbers(), axis=1)
-        return block.finish(Tally(columns[0], columns[1], columns[2:]))
+    def answer(questions: pa.Table) -> pa.Table:
+        bucket = _Bucket(questions)
+        return bucket.finish(bucket.own_tally(ranked))
 
-    def answer(table: pa.Table) -> pa.Table:
-        return _answer(table, ranked)
+    def exchange(rows: DataFrame, prepare: Callable, schema: str, level: int) -> DataFrame:
+        def ask(table: pa.Table) -> pa.Table:
+            return _questions(prepare(table), table["block"][0].as_py(), fanout, level)
 
-    questions = rows.groupBy("block").applyInArrow(ask, f"{_MESSAGE}, key_rows int")
-    answers = questions.groupBy("bucket").applyInArrow(answer, _MESSAGE)
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+            block = prepare(table)
+            return block.finish(_read_answers(block, answers, ranked))
+
+        questions = rows.groupBy("block").applyInArrow(ask, _MESSAGES)
+        if level + 1 < levels:
+            answers = exchange(questions, _Bucket, _MESSAGES, level + 1)
+        else:
+            answers = questions.groupBy("block").applyInArrow(answer, _MESSAGES)
+        return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+    return exchange(rows, prepare, schema, 0)
 
 
 def key_shift(expected_keys: int) -> np.uint64:
@@ -83,21 +95,29 @@ def key_shift(expected_keys: int) -> np.uint64:
     return np.uint64(max(64 - 7 - expected_keys.bit_length(), 0))
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 64-bit integers byte by byte, so that unused bytes cost nothing."""
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2)
-    shape = np.array(matrix.shape, np.int32).tobytes()
-    return shape + pa.compress(planes.ravel(), "zstd", asbytes=True)
+def pack(matrix: np.ndarray, borders: Sequence[int]) -> list[bytes]:
+    """Compress the columns between the borders. Bytes of equal significance go together."""
+    rows, columns = matrix.shape
+    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(rows, columns, 8).swapaxes(1, 2)
+    return [
+        np.array([rows, end - start], np.int32).tobytes()
+        + _CODEC.compress(planes[:, :, start:end].ravel(), asbytes=True)
+        for start, end in itertools.pairwise(borders)
+    ]
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The matrix that was packed, as signed integers."""
-    rows, columns = np.frombuffer(data, np.int32, 2).tolist()
-    planes = np.frombuffer(pa.decompress(data[8:], rows * columns * 8, "zstd"), np.uint8)
-    matrix = np.empty((rows, columns, 8), np.uint8)
-    for byte, plane in enumerate(planes.reshape(rows, 8, columns).swapaxes(0, 1)):
-        matrix[:, :, byte] = plane
-    return matrix.view(np.int64).reshape(rows, columns)
+def unpack(parts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed parts side by side as one matrix of signed integers, and their borders."""
+    rows, sizes = np.frombuffer(b"".join(part[:8] for part in parts), np.int32).reshape(-1, 2).T
+    borders = offsets_of(sizes)
+    planes = np.empty((rows[0], 8, borders[-1]), np.uint8)
+    for part, (start, end) in zip(parts, itertools.pairwise(borders.tolist())):
+        own = planes[:, :, start:end]
+        own[:] = np.frombuffer(_CODEC.decompress(part[8:], own.size), np.uint8).reshape(own.shape)
+    matrix = np.empty((rows[0], borders[-1], 8), np.uint8)
+    for row, byte in np.ndindex(rows[0], 8):
+        matrix[row, :, byte] = planes[row, byte]
+    return matrix.view(np.int64)[:, :, 0], borders
 
 
 class _Runs:
@@ -127,10 +147,12 @@ class _Runs:
         numbers[self._order] = np.repeat(np.arange(len(self.sizes)), self.sizes)
         return numbers
 
-    def total(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[self._order], self._starts)
+    def total(self, counts: np.ndarray | None) -> np.ndarray:
+        """Each run's sum of the counts, which are 1 if none are given."""
+        return self.sizes if counts is None else np.add.reduceat(counts[self._order], self._starts)
 
     def least(self, marks: np.ndarray) -> np.ndarray:
+        """Each run's smallest column of marks."""
         least = np.empty((len(marks), len(self.sizes)), np.int64)
         is_tied = np.ones(len(self._order), bool)
         for row, values in enumerate(marks.take(self._order, axis=1)):
@@ -140,29 +162,52 @@ class _Runs:
         return least
 
 
-def _answer(questions: pa.Table, ranked: bool) -> pa.Table:
-    parts = [unpack(data) for data in questions["data"].to_pylist()]
-    borders, columns = offsets_of([part.shape[1] for part in parts]), np.hstack(parts)
-    bucket, key_rows = questions["bucket"][0].as_py(), questions["key_rows"][0].as_py()
-    runs = _Runs(columns[:key_rows])
-    counts = runs.total(columns[key_rows])
-    ranks = np.arange(len(counts)) + (bucket << 32) if ranked else np.zeros_like(counts)
-    answers = np.vstack([counts, ranks, runs.least(columns[key_rows + 1 :])])
-    data = _packed_parts(answers.take(runs.numbers(), axis=1), borders)
-    return questions.select(["bucket", "block"]).append_column("data", data)
+class _Bucket(Block):
+    """The keys that some blocks have asked about."""
+
+    def __init__(self, questions: pa.Table):
+        self._number, self._askers = questions["block"][0].as_py(), questions["sender"].to_numpy()
+        columns, self._borders = unpack(questions["data"].to_pylist())
+        at = questions["key_rows"][0].as_py()
+        self.keys, self.counts, self.marks = columns[:at], columns[at], columns[at + 1 :]
 
+    def own_tally(self, ranked: bool) -> Tally:
+        """The tally of a bucket that has all occurrences of its keys."""
+        runs = _Runs(self.keys)
+        numbers = runs.numbers()
+        ranks = np.tile(numbers + (self._number << 32), (int(ranked), 1))
+        return Tally(runs.total(self.counts)[numbers], runs.least(self.marks)[:, numbers], ranks)
 
-def _packed_parts(columns: np.ndarray, borders) -> pa.Array:
-    parts = [pack(columns[:, start:end]) for start, end in itertools.pairwise(borders)]
-    return pa.array(parts, pa.binary())
+    def finish(self, tally: Tally) -> pa.Table:
+        return _messages(self._askers, self._number, 0, pack(np.vstack(tally), self._borders))
+
+
+def _questions(block: Block, number: int, fanout: int, level: int) -> pa.Table:
+    """A key goes to the block's own number with this level's digit replaced by that of its range."""
+    runs, place = _Runs(block.keys), fanout**level
+    ranges = (runs.scrambled >> np.uint64(32)).astype(np.int64) * (place * fanout) >> 32
+    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    buckets = number + (ranges[starts] % fanout - number // place % fanout) * place
+    columns = np.vstack([runs.keys, runs.total(block.counts), runs.least(block.marks)])
+    return _messages(buckets, number, len(runs.keys), pack(columns, [*starts, len(ranges)]))
+
+
+def _read_answers(block: Block, answers: pa.Table, ranked: bool) -> Tally:
+    marks = len(block.marks)
+    if len(answers):
+        columns, _ = unpack(answers.sort_by("sender")["data"].to_pylist())
+        columns = columns.take(_Runs(block.keys).numbers(), axis=1)
+    else:
+        columns = np.empty((1 + marks + ranked, 0), np.int64)
+    return Tally(columns[0], columns[1 : 1 + marks], columns[1 + marks :])
 
 
-def _messages(buckets, blocks, data: pa.Array, keys: np.ndarray) -> pa.Table:
+def _messages(receivers: np.ndarray, sender: int, key_rows: int, data: list[bytes]) -> pa.Table:
     return pa.table(
         {
-            "bucket": pa.array(buckets, pa.int32()),
-            "block": pa.array(blocks, pa.int32()),
-            "data": data,
-            "key_rows": pa.array([len(keys)] * len(data), pa.int32()),
+            "block": receivers.astype(np.int32),
+            "sender": np.full(len(data), sender, np.int32),
+            "key_rows": np.full(len(data), key_rows, np.int32),
+            "data": pa.array(data, pa.binary()),
         }
     )

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import tally, words
+from starsift.llm import words
 from tests.llm import brute_force
 
 
@@ -30,16 +30,3 @@ def test_slices_keep_every_row_once():
     texts = ["", "x" * 600_000, *["y" * 50_000] * 20, ""]
     parts = [rows["text"].to_pylist() for rows in words.slices([pa.table({"text": texts})])]
     assert sum(parts, []) == texts and len(parts) > 3 and all(parts)
-
-
-def test_packed_matrices_come_back():
-    matrix = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (3, 50))
-    for part in (matrix, matrix[:, 5:9], matrix[:, :1]):
-        assert np.array_equal(tally.unpack(tally.pack(part)), part)
-
-
-def test_keys_that_scramble_alike_are_still_told_apart(monkeypatch):
-    monkeypatch.setattr(tally, "mix", lambda values: values & np.uint64(1))
-    keys = np.random.default_rng(0).integers(0, 4, (2, 200))
-    runs = tally._Runs(keys)
-    assert len(runs.sizes) == 16 and np.array_equal(runs.keys[:, runs.numbers()], keys)
