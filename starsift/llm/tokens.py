@@ -13,7 +13,8 @@ from starsift.llm.words import offsets_of
 
 # Beyond this the memory of words is halved, keeping those seen first, which tend to be frequent.
 MAX_MEMORY_BYTES = 48 * 2**20
-_CHARACTERS_PER_CALL = 2**17
+_CHARACTERS_PER_CALL = 2**12
+_MARK = "^"
 # Made-up words that show whether the white space around a word changes its ids.
 _PROBE = ["Alpha", "it's", "12", "(é)", "beta.", "'s", "Gamma"]
 
@@ -31,7 +32,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = pa.array([], pa.large_string()), self._encode_each([])
+        self._memory = pa.array([], pa.string()), self._encode_each([])
+        self._mark_ids = self._encode_each([_MARK])[0].as_py()
 
         by_word = self._encode_each(_PROBE).flatten().to_pylist()
         spaced = [gap.join(["", *_PROBE, ""]) for gap in (*" \t\n\v\f\r", " \r\n ")]
@@ -40,31 +42,51 @@ class Encoder:
     def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets at which those of each text begin and the last ones end."""
         if not self.is_by_word:
-            encoded = self._encode_each(texts.to_pylist())
+            encoded = pa.concat_arrays(map(self._encode_each, _portions(texts.to_pylist())))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
 
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).combine_chunks())
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).combine_chunks())
+        coded, word_offsets = split.values.dictionary_encode(), split.offsets.to_numpy()
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
+        pa.default_memory_pool().release_unused()
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory as far as it goes."""
         known, ids = self._memory
-        coded = pa.concat_arrays([known, split.values]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[len(known) :].to_pylist())
-        ids = pa.concat_arrays([ids, new_ids])
-        self._remember(coded.dictionary, ids)
-        encoded = ids.take(coded.indices[len(known) :])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
+        found = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known) + np.arange(len(new))
+        encoded = [self._encode_words(some) for some in _portions(words.take(new).to_pylist())]
+        ids = pa.concat_arrays([ids, *encoded])
+        self._remember(pa.concat_arrays([known, words.take(new)]), ids)
+        return ids.take(places)
 
     def _remember(self, known: pa.Array, ids: pa.Array) -> None:
         while len(known) and known.nbytes + ids.nbytes > MAX_MEMORY_BYTES:
             known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
         self._memory = known, ids
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """One text with a mark after each word costs far less than a text for each word."""
+        ids = self._encode_each([f" {_MARK} ".join([*words, ""])]).values.to_numpy()
+        is_mark = ids == self._mark_ids[-1] if len(self._mark_ids) == 1 else np.zeros(0, bool)
+        if is_mark.sum() != len(words):
+            return self._encode_each(words)
+        ends = np.flatnonzero(is_mark) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_mark])
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ends = offsets_of([len(text) + 1 for text in texts])[1:]
-        cuts = np.flatnonzero(np.diff(ends // _CHARACTERS_PER_CALL, prepend=-1))
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start, end in itertools.pairwise([*cuts, len(texts)]):
-            found = self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], parts[0].type))
-        return pa.concat_arrays(parts)
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
+
+
+def _portions(texts: list[str]) -> list[list[str]]:
+    ends = offsets_of([len(text) + 1 for text in texts])[1:]
+    cuts = np.flatnonzero(np.diff(ends // _CHARACTERS_PER_CALL, prepend=-1))
+    return [texts[start:end] for start, end in itertools.pairwise([*cuts, len(texts)])]
 
 
 @functools.lru_cache(maxsize=1)

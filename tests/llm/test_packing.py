@@ -57,7 +57,7 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_dir, monkeypatc
     monkeypatch.setattr(tokens, "MAX_MEMORY_BYTES", 5_000)
     plain, draw = Tokenizer.from_file(f"{tokenizer_dir}/{name}"), random.Random(0)
     encoder = tokens.Encoder(plain.to_str())
-    parts = [*"aZ9.'s \t\n\x0b\x1c\x00\xa0́ΣİÉ漢🙂", "'re", "<|endoftext|>", "  "]
+    parts = [*"aZ9.^'s \t\n\x0b\x1c\x00\xa0́ΣİÉ漢🙂", "'re", "<|endoftext|>", "  "]
     assert encoder.is_by_word == by_word
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(200)]
