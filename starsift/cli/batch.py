@@ -177,7 +177,7 @@ def prune(spark: SparkSession, args: Namespace) -> None:
     maintain.prune_dimensions(Warehouse.open(spark, args.warehouse))
 
 
-@COMMANDS.add(WAREHOUSE, argument("--table", "a table other than the facts", default="fact_resenas"))
+@COMMANDS.add(WAREHOUSE, argument("--table", "the facts by default", default="fact_resenas"))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table with its merged outputs folded in and its small files joined."""
     Warehouse(spark, args.warehouse).side_table(args.table).compact()

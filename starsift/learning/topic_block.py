@@ -70,12 +70,13 @@ class Block(NamedTuple):
         return max(attempts, key=lambda attempt: attempt[0])[1]
 
     def settled_uses(self, own: np.ndarray, uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The block's ``own`` part of all ``uses`` after EM, while the other blocks' stands still."""
+        """The block's ``own`` part of all ``uses`` after EM, while other parts stand still."""
         shares = self._first_shares(term_weights(uses, sizes))
         for _ in range(MAX_STEPS):
             shares, assignment = self._step(shares, term_weights(uses, sizes))
             change = self._uses(assignment) - own
-            own, uses, sizes = own + change, uses + change, sizes + change.sum(axis=1, keepdims=True)
+            own, uses = own + change, uses + change
+            sizes = sizes + change.sum(axis=1, keepdims=True)
             if np.abs(change).sum() < 2 * TOLERANCE * len(self.term):
                 break
         return own

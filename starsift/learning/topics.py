@@ -130,7 +130,8 @@ class TopicModel:
                 schema = f"{_PARTS}, moved double, n double"
                 parts = stage(_per_block(blocks, model._parts_with_sums(), revise, schema))
                 model = TopicModel(self.blocks, parts.drop("moved", "n"))
-                change = parts.groupBy("categoria").agg((F.sum("moved") / F.sum("n")).alias("share"))
+                share = (F.sum("moved") / F.sum("n")).alias("share")
+                change = parts.groupBy("categoria").agg(share)
                 if change.where(F.col("share") >= TOLERANCE).isEmpty():
                     return model
         finally:
@@ -199,7 +200,7 @@ def _spread(rows: DataFrame) -> DataFrame:
 def _per_block(
     rows: DataFrame, terms: DataFrame, work: Callable[[pa.Table, pa.Table], dict], schema: str
 ) -> DataFrame:
-    """Give ``work`` each block's rows and its sorted terms, and add the block's keys to the result."""
+    """Give ``work`` each block's rows and sorted terms, and add the block's keys to its result."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(block_rows, block_terms):

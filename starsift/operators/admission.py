@@ -93,7 +93,9 @@ def as_staged(records: DataFrame) -> DataFrame:
     return records
 
 
-def rejected(records: DataFrame, convert: Callable[[DataFrame], DataFrame] = as_staged) -> DataFrame:
+def rejected(
+    records: DataFrame, convert: Callable[[DataFrame], DataFrame] = as_staged
+) -> DataFrame:
     """The other records, each with its ``reason``, as they were before ``convert`` staged them."""
     screened = screen(convert(records.withColumn("_delivered", F.struct(*records.columns))))
     return screened.where(F.col("reason").isNotNull()).select("_delivered.*", "reason")
@@ -106,7 +108,7 @@ def stage_text_records(records: DataFrame) -> DataFrame:
 
 
 def stage_ten_column_records(records: DataFrame) -> DataFrame:
-    """The same for records that another tool has cleaned. Their dates are ISO and may have a time."""
+    """The same for records that another tool has cleaned, whose ISO dates may have a time."""
     return records.withColumns(
         {
             "precio": parse_decimal(F.col("precio"), STAGED_MONEY),

@@ -56,14 +56,14 @@ class BulkLoadRefused(ConstraintViolation):
 
     def __init__(self, verdict: BulkVerdict):
         super().__init__(
-            "Bulk load refused, and nothing changed. Of {} facts, {} lack a required value, {} share "
-            "a key with another, {} have a stored key, {} a stored review id, and {} point at a "
-            "missing product, user or day.".format(*verdict)
+            "Bulk load refused, and nothing changed. Of {} facts, {} lack a required value, "
+            "{} share a key with another, {} have a stored key, {} a stored review id, "
+            "and {} point at a missing product, user or day.".format(*verdict)
         )
         self.verdict = verdict
 
 
-def judge_offered_facts(offered: DataFrame, star: Star, check_references: bool = True) -> BulkVerdict:
+def judge_offered_facts(offered: DataFrame, star: Star, check_references: bool) -> BulkVerdict:
     """Count the facts that could not be added to the star with the keys they bring."""
     keys = offered.select(*_FACT_KEYS, *_FOREIGN_KEYS, "fecha_carga")
     # Rows with the same keys are judged once, so the keys tell the remaining rows apart.

@@ -57,7 +57,7 @@ def last_passes(passed: DataFrame) -> DataFrame:
 
 
 def earlier_twins(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The arrivals that take the place of a passed one: same id and moment, but a lower position."""
+    """The arrivals that take the place of a passed one: same id and moment, lower position."""
     firsts = arrivals.groupBy(KEY, "recibido").agg(F.min("linea").alias("linea"))
     twins = firsts.join(remembered.withColumnRenamed("linea", "passed"), [KEY, "recibido"])
     return twins.where("linea < passed").select(*arrivals.columns)

@@ -35,7 +35,8 @@ class TermTable:
         as_json = F.to_json(F.create_map("term", "entry"))
         if_short = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
         probe = entries.select(F.hash("term"), if_short).take(MAX_INLINE_TERMS + 1)
-        self._entry_type, self._broadcast, self._table = entries.schema["entry"].dataType, None, None
+        self._entry_type = entries.schema["entry"].dataType
+        self._broadcast = self._table = None
         if len(probe) <= MAX_INLINE_TERMS and all(text for _, text in probe):
             self._n_buckets = len(probe) // 2 + 1
             self._buckets = _as_constant(probe, self._n_buckets, self._entry_type)

@@ -5,8 +5,8 @@ tell how many fields a record had. Deliveries differ in all three, so they are r
 into records and fields by column expressions, in the JVM and without a shuffle.
 
 The separator is ``;`` if the header holds one, else ``,``. Quoted fields may hold separators, line
-breaks and doubled quotes. Any other quote, one inside an unquoted field or one that is never closed,
-is an ordinary character. Lines end in LF or CRLF, and empty ones are skipped.
+breaks and doubled quotes. A quote inside an unquoted field, or one that is never closed, is an
+ordinary character. Lines end in LF or CRLF, and empty ones are skipped.
 """
 
 from collections.abc import Callable

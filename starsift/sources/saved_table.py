@@ -206,7 +206,8 @@ class SavedTable:
         if not state.patches:
             return rows
         changed, patch = [*state.patched_columns, _UPDATED_IN.name], F.col("_patch")
-        patches = self._newest_patches(state).withColumn("_patch", F.struct(*changed)).drop(*changed)
+        bundled = F.struct(*changed).alias("_patch")
+        patches = self._newest_patches(state).select(*state.patch_key, bundled)
         is_newer = patch[_UPDATED_IN.name] > F.col(_UPDATED_IN.name)
         values = {name: F.when(is_newer, patch[name]).otherwise(F.col(name)) for name in changed}
         return rows.join(patches, state.patch_key, "left").withColumns(values).select(*rows.columns)
@@ -285,7 +286,7 @@ class SavedTable:
     def _load(self, number: int) -> Version:
         saved = json.loads(self._files.read_text(self._version_file(number)))
         for name in saved.keys() & {"paths", "patches"}:
-            saved[name] = [path if ":/" in path else f"{self.folder}/{path}" for path in saved[name]]
+            saved[name] = [own if ":/" in own else f"{self.folder}/{own}" for own in saved[name]]
         return Version(**saved | {"number": number, "schema": StructType.fromJson(saved["schema"])})
 
     def _publish(self, version: Version) -> None:

@@ -72,7 +72,8 @@ def test_another_tool_s_clean_files_keep_their_days_origins_and_rejects(spark, i
         ("B", 20230106, None, f"file:{inbox}/june.csv"),
     ]
     assert len(set(tuples(facts, "file_id"))) == 2
-    assert tuples(rejects, "precio", "fecha_publicacion", "rating") == [("1e20", "31/2/2023", "4.5")]
+    as_delivered = tuples(rejects, "precio", "fecha_publicacion", "rating")
+    assert as_delivered == [("1e20", "31/2/2023", "4.5")]
 
 
 def test_the_stages_one_by_one_equal_one_run_of_all(spark, small_dir, tmp_path, folder):

@@ -111,7 +111,8 @@ def test_learned_valences_have_the_sign_of_the_known_ones(spark, medium_dir):
     rated = read_table(spark, medium_dir, "fact_resenas").where("rating BETWEEN 1 AND 5")
     runs = [regex.findall(r"\p{L}{3,}", text or "") for (text,) in tuples(rated, "resena_texto")]
     spread = Counter(word for own in runs for word in set(map(str.lower, own)))
-    assert {word.word: word.n_resenas for word in words} == {w: n for w, n in spread.items() if n > 4}
+    common = {word: count for word, count in spread.items() if count >= 5}
+    assert {word.word: word.n_resenas for word in words} == common
     assert all(-4 <= word.valence <= 4 for word in words)
     assert mean(word.valence * float(word.known_valence) > 0 for word in strong) >= 0.8
 

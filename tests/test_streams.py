@@ -113,7 +113,7 @@ def test_ids_are_held_back_across_batches_and_then_forgotten(spark, warehouse, d
 def test_batch_borders_within_a_moment_change_nothing(spark, warehouse, deliver):
     def arrivals(days: int, **positions: int):
         moment = NOON + timedelta(days=days)
-        rows = [{"id_registro": key, "linea": n, "recibido": moment} for key, n in positions.items()]
+        rows = [{"id_registro": k, "linea": n, "recibido": moment} for k, n in positions.items()]
         return raw(spark, *rows)
 
     tied = arrivals(0, a=1, b=12, c=23), arrivals(0, a=2, b=11, c=21)

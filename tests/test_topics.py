@@ -73,7 +73,7 @@ def test_topic_sentiment_has_the_exact_means_of_each_topic(spark, medium_dir, do
     def mean(values: list, unit: str) -> Decimal:
         return (Decimal(sum(values)) / len(values)).quantize(Decimal(unit), ROUND_HALF_UP)
 
-    facts = {row.id_resena_sk: row for row in read_table(spark, medium_dir, "fact_resenas").collect()}
+    facts = {row[0]: row for row in read_table(spark, medium_dir, "fact_resenas").collect()}
     members, counted = defaultdict(list), Counter()
     for row in learning.review_topic_mixtures(spark, medium_dir).collect():
         members[row.categoria, row.main_topic].append(facts[row.id_resena_sk])
