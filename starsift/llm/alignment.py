@@ -11,7 +11,7 @@ _POINT = 2**32
 
 
 class Alignment(NamedTuple):
-    """The score of the best local alignment, and the passage's words ``start:end`` that it takes."""
+    """The best local alignment's score, and the passage's words ``start:end`` that it takes."""
 
     score: int
     start: int

@@ -36,7 +36,7 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """A node and its smaller neighbours all link to the smallest of them."""
-    moved = F.when(F.col("other_id") == F.col("lowest"), F.col("doc_id")).otherwise(F.col("other_id"))
+    moved = F.expr("if(other_id = lowest, doc_id, other_id)")
     joined = lookup(links, lowest, "doc_id", "other_id", "inner")
     return joined.select(moved.alias("doc_id"), F.col("lowest").alias("other_id"))
 

@@ -1,8 +1,8 @@
 """An R-tree over count vectors, for exact set similarity (Zhang et al., 2017).
 
 Tokens are hashed into groups, and a set becomes the point that counts its tokens in each group.
-Two sets share at most the smaller count in every group, so the sum of the coordinates' minima bounds
-their overlap. The same sum with a box's upper corner bounds it for all points in the box.
+Two sets share at most the smaller count in every group, so the sum of the coordinates' minima
+bounds their overlap. The same sum with a box's upper corner bounds it for all points in the box.
 """
 
 from collections.abc import Sequence

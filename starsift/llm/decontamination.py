@@ -177,7 +177,8 @@ class SeedIndex:
 
     def _seeded_bands(self, found: words.Words) -> np.ndarray:
         """Text, item and band: the stretch of the item's length where a seed says it begins."""
-        numbers = self._index.get_indexer(words.combine(found.hashes, range(self._rules.seed_words)))
+        grams = words.combine(found.hashes, range(self._rules.seed_words))
+        numbers = self._index.get_indexer(grams)
         at = np.flatnonzero(numbers >= 0)
         text = np.searchsorted(found.offsets, at, "right") - 1
         is_inside = at + self._rules.seed_words <= found.offsets[text + 1]

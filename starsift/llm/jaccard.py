@@ -20,8 +20,9 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm import corpus, words
 from starsift.llm.components import connected_components
@@ -45,9 +46,6 @@ _PROFILE = pa.schema(
         "shingles": pa.binary(),
     }
 )
-_PROFILE_DDL = (
-    "doc_id long, size long, unshared long, typicality double, prefix array<long>, shingles binary"
-)
 
 
 @corpus.keeps_only_result
@@ -110,7 +108,7 @@ def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     shift = key_shift(blocks * BLOCK_BYTES // 4)
     prepare = functools.partial(_Sets, n_words=shingle_words, percent=min_percent, shift=shift)
     dealt = texts.withColumn("block", dealt_to(blocks, "doc_id"))
-    return materialize(tally_blocks(dealt, prepare, _PROFILE_DDL, blocks))
+    return materialize(tally_blocks(dealt, prepare, from_arrow_schema(_PROFILE), blocks))
 
 
 class _Sets(Block):
@@ -168,22 +166,23 @@ def _route(sets: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
         .distinct()
     )
     drawn = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(RANDOM_PIVOTS)]
+    count = F.count("*").alias("n")
     cells = materialize(
         members.groupBy("cell")
-        .agg(_parts().alias("parts"), F.array("cell", *drawn).alias("pivots"), F.count("*").alias("n"))
+        .agg(_parts().alias("parts"), F.array("cell", *drawn).alias("pivots"), count)
         .where("n > 1")
     )
     members = lookup(members, cells.select("cell", "parts"), "cell", "doc_id", "inner")
     return members.withColumn("part", dealt_to(F.col("parts"), "doc_id")), cells
 
 
-def _parts():
+def _parts() -> Column:
     """Into how many parts to deal a group: by weight, but never so many that pivots prevail."""
     by_weight = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / PART_WEIGHT)
     return F.least(by_weight, F.ceil(F.count("*") / RANDOM_PIVOTS)).cast("int")
 
 
-def _each(count: str):
+def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
@@ -216,7 +215,8 @@ def _link_parts(seats: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
     def link(table: pa.Table) -> pa.Table:
         _, once = np.unique(table["doc_id"].to_numpy(), return_index=True)
         contents, before = words.as_bytes(table["shingles"]), table["label"].to_numpy()[once]
-        after = link_sets([np.frombuffer(contents[n], np.uint64) for n in once], before, min_percent)
+        own = [np.frombuffer(contents[n], np.uint64) for n in once]
+        after = link_sets(own, before, min_percent)
         return pa.table({"doc_id": before[before != after], "other_id": after[before != after]})
 
     part = [name for name in seats.columns if name not in ("doc_id", "label")]

@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
             names, scores = predict(rows["text"], shared.value)
             yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": names, "score": scores})
 
-    found = corpus.texts_of(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double"
+    found = corpus.texts_of(docs).mapInArrow(identify, schema)
     return found.withColumn("ambiguous", F.col("score") < min_score)
 
 
@@ -184,7 +185,7 @@ def _margins(letters: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> n
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the texts' lower-case letters with a blank around each run, and offsets."""
+    """The code points of the lower-case letters, with blanks around each run, and text offsets."""
     lower = [f" {text.decode(errors='replace').lower()} " for text in words.as_bytes(texts)]
     points = _letter_table()[np.frombuffer("".join(lower).encode("utf-32-le"), np.uint32)]
     starts = words.offsets_of([len(text) for text in lower])[:-1]

@@ -114,7 +114,7 @@ TEXTS = [
     Template("MPL-2.0", _MPL_HEADER),
     Template("GPL-2.0", _GPL_GRANT.format(2)),
     Template("GPL-3.0", _GPL_GRANT.format(3)),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("All-Rights-Reserved", "All rights reserved."),
 ]
 

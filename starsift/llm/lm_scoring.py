@@ -46,7 +46,8 @@ class Lexicon:
 
     def __init__(self, frequent: pa.Table):
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        self.index, self.counts = pd.Index(frequent["word"].to_numpy()), frequent["count"].to_numpy()
+        self.index = pd.Index(frequent["word"].to_numpy())
+        self.counts = frequent["count"].to_numpy()
         self.openings = frequent["opening"].to_numpy()[:OWN_SYMBOLS]
 
     def encode(self, tokens: words.Words) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -72,9 +73,8 @@ def train_corpus_model(docs: DataFrame) -> CorpusModel:
     ship_library(docs.sparkSession)
     texts = corpus.texts_of(docs)
     partial = texts.select("text").mapInArrow(_count_words, "word long, opening int, count long")
-    vocabulary = corpus.materialize(
-        partial.groupBy("word").agg(F.min("opening").alias("opening"), F.sum("count").alias("count"))
-    )
+    summed = F.min("opening").alias("opening"), F.sum("count").alias("count")
+    vocabulary = corpus.materialize(partial.groupBy("word").agg(*summed))
     by_opening = vocabulary.groupBy("opening").agg(F.sum("count"), F.count("*")).collect()
     tokens, distinct = (sum(row[column] for row in by_opening) for column in (1, 2))
     lexicon = Lexicon(vocabulary.where(F.col("count") > tokens // MAX_FREQUENT_WORDS).toArrow())
@@ -135,7 +135,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, distinct = pd.factorize(np.concatenate([part.hashes for part in parts]))
         openings = np.empty(len(distinct), np.int32)
         openings[numbers] = np.concatenate([part.openings for part in parts])
-        return pa.record_batch({"word": distinct, "opening": openings, "count": np.bincount(numbers)})
+        counts = np.bincount(numbers)
+        return pa.record_batch({"word": distinct, "opening": openings, "count": counts})
 
     waiting, size = [], 0
     for rows in words.slices(batches):
@@ -149,7 +150,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _new_network(lexicon: Lexicon, by_opening: list[tuple[int, int, int]]) -> Network:
-    """Classes and their priors. Symbols are the start, the openings and the words with their own."""
+    """Classes and their priors. The symbols are the start, the openings and the commonest words."""
     own = lexicon.counts[:OWN_CLASSES] + SMOOTHING
     of_words = lexicon.openings % SHARED_CLASSES
     masses = np.full(SHARED_CLASSES, SMOOTHING)

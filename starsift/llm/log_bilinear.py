@@ -1,8 +1,8 @@
 """A log-bilinear language model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The embeddings of the last few symbols, each times the matrix for its distance, add up to a predicted
-embedding. Its product with a class's embedding, plus a bias, is the logarithm of the factor by which
-the context raises that class above its share of the corpus. This runs inside tasks.
+The embeddings of the last few symbols, each times the matrix for its distance, add up to a
+predicted embedding. Its product with a class's embedding, plus a bias, is the logarithm of the
+factor by which the context raises that class above its share of the corpus. This runs inside tasks.
 """
 
 from collections.abc import Sequence
@@ -42,7 +42,8 @@ class Network:
 
     def trained_on(self, stream: np.ndarray, seed: int) -> "Network":
         """The network after one pass of AdaGrad over a stream, in a seeded random order."""
-        network, random = Network(self.class_of, self.priors, self.vector), np.random.default_rng(seed)
+        network = Network(self.class_of, self.priors, self.vector)
+        random = np.random.default_rng(seed)
         padded = np.concatenate([stream, np.full(ROW_TOKENS, START, stream.dtype)])
         rows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT + ROW_TOKENS)[::ROW_TOKENS]
         noise = random.choice(len(self.priors), (len(rows), NOISE_SAMPLES), p=self.priors)

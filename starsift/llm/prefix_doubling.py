@@ -1,10 +1,11 @@
 """Distributed prefix doubling (Manber and Myers, 1993), with discarding (Dementiev et al., 2008).
 
 Every position has a rank for the first ``h`` bytes of its suffix; at the start those few bytes are
-their own rank. A round pairs each rank with the one up to ``h`` positions on, sorts the pairs across
-the cluster and takes a pair's place in that order as the rank for up to ``2 h`` bytes. A position
-whose rank is unique can't begin a repeat and leaves. The rounds end when none is left or ``h`` has
-reached the wanted length: equal ranks then are equal strings, and all but the earliest are repeats.
+their own rank. A round pairs each rank with the one up to ``h`` positions on, sorts the pairs
+across the cluster and takes a pair's place in that order as the rank for up to ``2 h`` bytes. A
+position whose rank is unique can't begin a repeat and leaves. The rounds end when none is left or
+``h`` has reached the wanted length: equal ranks then are equal strings, and all but the earliest
+are repeats.
 
 Only the equality of ranks is used, so pairs sort in an order that balances the tasks, and not in
 that of the alphabet. No hash stands in for a comparison.

@@ -38,7 +38,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, ``predicted`` from 0.7 on. A third of the labels is ``held_out``."""
+    """Each document's toxicity, ``predicted`` from 0.7 on. A third of the labels is held out."""
     docs, is_held_out = read(spark, data_dir), fold(3) == 1
     model = toxicity.train_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
@@ -110,7 +110,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The labels of a fifth are ``held_out``."""
     docs, is_held_out = read(spark, data_dir), fold(5) == 0
-    found = language_id.identify_languages(docs, language_id.train_languages(docs.where(~is_held_out)))
+    model = language_id.train_languages(docs.where(~is_held_out))
+    found = language_id.identify_languages(docs, model)
     return found.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 

@@ -1,16 +1,14 @@
 """The bounded sample of labelled documents that a classifier is fitted on."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import materialize
 
-MAX_LABELS = 512
+MAX_LABELS = 256
 
 
-def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, Mapping]:
+def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
     """At most ``max_rows`` whole texts with their ``label``, and how many there were per label.
 
     ``labels`` has one row per ``doc_id``. Rare labels keep all their rows, and the others share
@@ -22,6 +20,8 @@ def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> tuple
     counts = dict(totals.take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise ValueError(f"There may be {MAX_LABELS} different labels")
-    expected_rank = F.abs(F.xxhash64("doc_id").cast("double")) * F.col("count")
-    drawn = labels.join(F.broadcast(totals), "label").orderBy(expected_rank, "doc_id").limit(max_rows)
-    return materialize(texts.join(F.broadcast(drawn.drop("count")), "doc_id")), counts
+    # A row's expected place among those of its label. Later places than these are never reached.
+    place = F.abs(F.xxhash64("doc_id") / 2.0**63) * F.col("count")
+    early = labels.join(F.broadcast(totals), "label").where(place < 2 * max_rows + 100)
+    drawn = early.orderBy(place, "doc_id").limit(max_rows).drop("count")
+    return materialize(texts.join(F.broadcast(drawn), "doc_id")), counts

@@ -58,8 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """The maximal runs of repeated UTF-8 bytes: ``doc_id``, ``start`` and ``end``, exclusive.
 
-    A byte is repeated if a string of ``min_bytes`` covers it that also starts earlier: in a document
-    with a smaller id, or further ahead in the same one. Strings may overlap but never cross
+    A byte is repeated if a string of ``min_bytes`` covers it that also starts earlier: in a
+    document with a smaller id, or before it in the same one. Strings may overlap but never cross
     documents. Texts of any length are read whole, in pieces.
     """
     if min_bytes < 2:

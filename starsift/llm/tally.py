@@ -63,7 +63,7 @@ def tally_blocks(
     blocks: int,
     ranked: bool = False,
 ) -> DataFrame:
-    """The results of all blocks. Rows have a ``block`` below ``blocks``; each must fit in a task."""
+    """All blocks' results. Rows have a ``block`` below ``blocks``; a block must fit in a task."""
     ship_library(rows.sparkSession)
     levels = max(math.ceil(math.log(blocks, MAX_FANOUT)), 1)
     fanout = math.ceil(blocks ** (1 / levels))
@@ -183,7 +183,7 @@ class _Bucket(Block):
 
 
 def _questions(block: Block, number: int, fanout: int, level: int) -> pa.Table:
-    """A key goes to the block's own number with this level's digit replaced by that of its range."""
+    """A key goes to the block's own number, with this level's digit replaced by its range's."""
     runs, place = _Runs(block.keys), fanout**level
     ranges = (runs.scrambled >> np.uint64(32)).astype(np.int64) * (place * fanout) >> 32
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))

@@ -23,6 +23,8 @@ from starsift.shipping import ship_library
 from starsift.sources.scratch import scratch_scope
 
 SHARD_BYTES = 2**23
+# The model is broadcast. The L1 term usually leaves a few thousand weights.
+MAX_WEIGHTS = 2**20
 # The distances between a feature's words: words, bigrams, and pairs that skip one or two words.
 PATTERNS = [(0,), (0, 1), (0, 2), (0, 3)]
 # Pairs count for less than words, so they get a weight only where words fail.
@@ -64,7 +66,8 @@ def train_toxicity(
     summed = fitted.groupBy("feature").agg(F.sum(F.col("weight") * F.col("examples")).alias("sum"))
 
     drawn = dict(sample.groupBy("label").count().collect())
-    weights = summed.toArrow().to_pandas().set_index("feature")["sum"] / sum(drawn.values())
+    strongest = summed.orderBy(F.abs("sum").desc(), "feature").limit(MAX_WEIGHTS)
+    weights = strongest.toArrow().to_pandas().set_index("feature")["sum"] / sum(drawn.values())
     # Drawing the two labels at different rates has shifted the odds by a known factor.
     rates = [drawn[label] / available[label] if label in drawn else 1 for label in (0, 1)]
     bias = weights.get(_BIAS, 0.0) + math.log(rates[0] / rates[1])

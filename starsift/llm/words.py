@@ -114,7 +114,8 @@ def _split(texts: list[bytes], alphabet: bytes) -> Words:
         further = (sizes[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * count_off(further) + 8
         parts = mix(first_bytes(loads[starts[word] + skipped], sizes[word] - skipped))
-        hashes[long] += np.add.reduceat(mix(parts + skipped.view(np.uint64)), offsets_of(further)[:-1])
+        placed = mix(parts + skipped.view(np.uint64))
+        hashes[long] += np.add.reduceat(placed, offsets_of(further)[:-1])
     offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
     return Words(mix(hashes), offsets, openings)
 

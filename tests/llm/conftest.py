@@ -25,7 +25,7 @@ def odd_texts() -> dict:
 
 @pytest.fixture(scope="session")
 def odd_docs(spark, odd_texts, tmp_path_factory):
-    """Null, empty, long and equal texts; null ids and languages; repeated rows; clashing columns."""
+    """Null, empty, long and equal texts, null ids and languages, repeats, clashing columns."""
     rows = [*odd_texts.items(), (5, odd_texts[5]), (-5, "a lesser"), (-5, None), (None, "no id")]
     rows = [(*row, None if row[0] == 4 else "en", *[None] * len(CLASHING)) for row in rows]
     extra = ", ".join(f"`{name}` string" for name in CLASHING)

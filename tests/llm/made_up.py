@@ -33,7 +33,8 @@ class Writer(random.Random):
 
     def __init__(self, seed: int = 0, letters: str = string.ascii_lowercase, size: int = 2_000):
         super().__init__(seed)
-        self.vocabulary = ["".join(self.choices(letters, k=self.randint(2, 9))) for _ in range(size)]
+        lengths = (self.randint(2, 9) for _ in range(size))
+        self.vocabulary = ["".join(self.choices(letters, k=length)) for length in lengths]
 
     def text(self, words: int) -> str:
         return " ".join(self.choices(self.vocabulary, k=words))

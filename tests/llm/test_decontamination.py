@@ -56,10 +56,11 @@ def test_what_counts_as_a_leak(spark):
 
 
 def test_sample_documents(spark, medium_dir):
-    items = [brute_force.shingles(item, 4) for item in stored(medium_dir, table="benchmark").values()]
+    benchmark = stored(medium_dir, table="benchmark")
+    items = [brute_force.shingles(item, 4) for item in benchmark.values()]
     texts = {n: brute_force.shingles(text, 4) for n, text in stored(medium_dir).items()}
     shares = {n: max(len(item & own) / len(item) for item in items) for n, own in texts.items()}
-    flagged = {n for n, r in by_id(queries.benchmark_leaks(spark, medium_dir)).items() if r.contaminated}
+    flagged = set(by_id(queries.benchmark_leaks(spark, medium_dir).where("contaminated")))
     assert flagged and flagged == {n for n, share in shares.items() if share > 0.3}
 
 
@@ -67,7 +68,8 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs):
     ending = odd_texts[7][-200:]
     rows = [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (None, odd_texts[5])]
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
-    found = {n: (r.n_items, r.item_id) for n, r in by_id(flag_contaminated(odd_docs, benchmark)).items()}
+    flagged = by_id(flag_contaminated(odd_docs, benchmark))
+    found = {n: (row.n_items, row.item_id) for n, row in flagged.items()}
     leaks = {5: (1, None), 6: (1, None), 7: (1, 4), 8: (1, 4)}
     assert found == dict.fromkeys(odd_texts, (0, None)) | leaks
     assert find_leaks(odd_docs, benchmark.limit(0)).collect() == []

@@ -50,7 +50,7 @@ def test_the_tree_misses_no_similar_set_and_prunes_most_others():
     tree, plain = CountTree(sets), [set(own.tolist()) for own in sets]
     for probe, own in enumerate(plain):
         found = set(tree.candidates(probe, 80, np.ones(len(sets), bool)).tolist())
-        similar = {n for n, other in enumerate(plain) if 5 * len(own & other) >= 4 * len(own | other)}
+        similar = {n for n, its in enumerate(plain) if 5 * len(own & its) >= 4 * len(own | its)}
         assert similar <= found and len(found) <= 5
 
 

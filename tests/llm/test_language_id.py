@@ -37,7 +37,8 @@ def test_nine_similar_languages_and_an_unknown_script(spark):
 
 
 def test_held_out_sample_documents(spark, medium_dir):
-    found, languages = by_id(queries.document_languages(spark, medium_dir)), stored(medium_dir, "lang")
+    found = by_id(queries.document_languages(spark, medium_dir))
+    languages = stored(medium_dir, "lang")
     assert all(found[n].held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n in languages)
     assert np.mean([r.lang_pred == languages[n] for n, r in found.items() if r.held_out]) >= 0.99
 

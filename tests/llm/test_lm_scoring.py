@@ -61,7 +61,8 @@ def test_word_order_is_learned_across_shards_and_probabilities_add_up(spark, mon
     tokens = lm_scoring._tokens(pa.array([f"{phrases[0]} {word}" for word in counts]))
     lifts = model.network.log_lifts(stream_of(model.lexicon.encode(tokens)[1]))
     masses = np.array(list(counts.values())) + lm_scoring.SMOOTHING
-    assert np.exp(lifts[tokens.offsets[:-1] + 4]) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
+    chances = np.exp(lifts[tokens.offsets[:-1] + 4]) * masses / masses.sum()
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_held_out_sample_documents_beat_word_frequencies(spark, small_dir):
@@ -69,7 +70,8 @@ def test_held_out_sample_documents_beat_word_frequencies(spark, small_dir):
     training = {n: text for n, text in texts.items() if zlib.crc32(b"%d" % n) % 10}
     assert_counts(found, training, texts)
     assert {n for n, row in found.items() if not row.held_out} == training.keys()
-    assert {row.train_tokens for row in found.values()} == {sum(found[n].n_tokens for n in training)}
+    train_tokens = sum(found[n].n_tokens for n in training)
+    assert {row.train_tokens for row in found.values()} == {train_tokens}
     held_out = [row for row in found.values() if row.held_out]
     assert sum(r.score - r.base_score for r in held_out) > 0.1 * sum(r.n_tokens for r in held_out)
 

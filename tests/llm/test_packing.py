@@ -34,7 +34,8 @@ def test_every_token_is_placed_once_and_only_one_sequence_is_short(lengths):
     pieces = [piece for sequences in tiers.values() for own in sequences for piece in own]
     assert gapless(pieces) == dict(enumerate(lengths))
     fills = [(sum(p.length for p in own), window) for window in tiers for own in tiers[window]]
-    assert [(size < window, window) for size, window in fills if size != window] in ([], [(True, 32)])
+    unfilled = [(size < window, window) for size, window in fills if size != window]
+    assert unfilled in ([], [(True, 32)])
 
 
 def test_documents_go_to_their_tier_and_fill_longer_windows_whole():
@@ -45,14 +46,17 @@ def test_documents_go_to_their_tier_and_fill_longer_windows_whole():
 
 def test_steps_hold_equal_tokens_and_similar_attention_cost():
     draw = random.Random(0)
-    tiers = packing.pack_tiers([int(draw.lognormvariate(5, 1)) + 1 for _ in range(4_000)], (256, 512))
+    lengths = [int(draw.lognormvariate(5, 1)) + 1 for _ in range(4_000)]
+    tiers = packing.pack_tiers(lengths, (256, 512))
     steps = list(packing.group_steps(tiers, 4_096))
     assert sum(len(sequences) * window != 4_096 for window, sequences in steps) <= 2
     costs = [[sum(p.length**2 for p in own) for own in sequences] for _, sequences in steps]
     assert sum(map(sum, costs)) > 0.98 * sum(max(step) * len(step) for step in costs)
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_dir, monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "MAX_MEMORY_BYTES", 5_000)
     plain, draw = Tokenizer.from_file(f"{tokenizer_dir}/{name}"), random.Random(0)
@@ -68,11 +72,13 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_dir, monkeypatc
 
 def test_sample_documents(spark, small_dir, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK_BYTES", 200_000)
-    rows, ids = queries.packed_pieces(spark, small_dir).collect(), expected_ids(tokenizer_dir, stored(small_dir))
+    rows = queries.packed_pieces(spark, small_dir).collect()
+    ids = expected_ids(tokenizer_dir, stored(small_dir))
     assert gapless(row[:3] for row in rows) == {n: len(own) for n, own in ids.items()}
     for row in rows:
         own = np.array(ids[row.doc_id], "<u4")
-        assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(own[row.start :][: row.length]), len(own))
+        assert row.ids_crc32 == zlib.crc32(own[row.start :][: row.length])
+        assert row.doc_tokens == len(own)
     sizes = gapless((row.sequence_id, row.offset, row.length) for row in rows).values()
     assert max(sizes) == 4_096 and sum(size not in (1_024, 2_048, 4_096) for size in sizes) <= 3
 
@@ -80,10 +86,11 @@ def test_sample_documents(spark, small_dir, tokenizer_dir, monkeypatch):
 def test_partitioning_changes_nothing(spark):
     writer = Writer()
     docs = frame(spark, {n: writer.text(50 * (n % 9)) for n in range(60)})
-    assert sorted(queries.pack(docs).collect()) == sorted(queries.pack(docs.repartition(5)).collect())
+    one, other = (sorted(queries.pack(own).collect()) for own in (docs, docs.repartition(5)))
+    assert one == other
 
 
-def test_odd_rows_come_back_from_their_sequences(spark, odd_docs, odd_texts, no_docs, tokenizer_dir):
+def test_odd_rows_come_back_from_sequences(spark, odd_docs, odd_texts, no_docs, tokenizer_dir):
     pieces, found = queries.pack(odd_docs), defaultdict(list)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces).collect()}
     for row in sorted(pieces.collect()):

@@ -33,7 +33,8 @@ def test_every_key_learns_its_count_first_mark_and_rank(spark, monkeypatch, max_
 
     monkeypatch.setattr(tally, "MAX_FANOUT", max_fanout)
     draw, marks = random.Random(0), defaultdict(list)
-    rows = [(draw.randrange(11), n % 3 and draw.randrange(400), draw.randint(-99, 99)) for n in range(900)]
+    keys = [draw.randrange(400) if n % 3 else 0 for n in range(900)]
+    rows = [(draw.randrange(11), key, draw.randint(-99, 99)) for key in keys]
     for _, key, mark in rows:
         marks[key].append(mark)
     blocks = spark.createDataFrame(rows, "block int, key long, mark long")

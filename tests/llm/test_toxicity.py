@@ -22,10 +22,10 @@ def test_the_l1_term_leaves_only_the_telling_feature():
 
 
 def test_skip_grams_tell_what_single_words_can_not(spark, monkeypatch):
-    # In this made-up language "grok ... you" is an insult, and "you ... grok" is not.
+    # In this made-up language "blorf ... you" is an insult, and "you ... blorf" is not.
     monkeypatch.setattr(toxicity, "SHARD_BYTES", 40_000)
     writer = Writer()
-    phrases = [f"grok {writer.text(1)} you" if n % 2 else f"you {writer.text(1)} grok" for n in range(600)]
+    phrases = [("you {} blorf", "blorf {} you")[n % 2].format(writer.text(1)) for n in range(600)]
     texts = {n: f"{writer.text(10)} {own} {writer.text(10)}" for n, own in enumerate(phrases)}
     docs = frame(spark, texts)
     model = toxicity.train_toxicity(docs, labels_of(spark, ((n, n % 2) for n in range(500))))
@@ -42,7 +42,8 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
 
 
 def test_held_out_sample_documents(spark, large_dir):
-    found, labels = by_id(queries.toxicity_scores(spark, large_dir)), stored(large_dir, "toxic", "labels")
+    found = by_id(queries.toxicity_scores(spark, large_dir))
+    labels = stored(large_dir, "toxic", "labels")
     assert found.keys() == stored(large_dir, "lang").keys()
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in found.items())
     assert all(row.predicted == (row.score >= 0.7) for row in found.values())
