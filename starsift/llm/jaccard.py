@@ -32,8 +32,8 @@ from starsift.llm.tally import Block, Tally, key_shift, tally_blocks
 from starsift.operators.joins import lookup
 
 BLOCK_BYTES = 2**22
-# What one task indexes. A set weighs its shingles and a fixed amount for the cost of probing it.
-PART_WEIGHT, SET_WEIGHT = 2**19, 128
+# What one tree holds. A set weighs its shingles and a fixed amount, which limits their number.
+PART_WEIGHT, SET_WEIGHT = 2**19, 2**12
 RANDOM_PIVOTS = 4
 
 _PROFILE = pa.schema(
@@ -104,7 +104,7 @@ def shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]
 
 
 def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    blocks = corpus.piles_needed(texts, F.octet_length("text") + SET_WEIGHT, BLOCK_BYTES)
+    blocks = corpus.piles_needed(texts, F.octet_length("text") + 128, BLOCK_BYTES)
     shift = key_shift(blocks * BLOCK_BYTES // 4)
     prepare = functools.partial(_Sets, n_words=shingle_words, percent=min_percent, shift=shift)
     dealt = texts.withColumn("block", dealt_to(blocks, "doc_id"))
