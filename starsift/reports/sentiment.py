@@ -119,15 +119,17 @@ def backlog(facts: DataFrame) -> DataFrame:
 
 
 def label_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How labels and processed texts moved between two states of the facts."""
-    old = before.select(
-        "id_resena_sk",
-        F.coalesce(LABEL, F.lit("NONE")).alias("old_label"),
-        F.col("comentario_procesado").alias("old_text"),
-    )
-    text_changed = ~F.col("comentario_procesado").eqNullSafe(F.col("old_text"))
+    """How labels and processed texts moved between two states of the facts.
+
+    Only digests of the texts go through the join.
+    """
+    digest = F.unhex(F.md5("comentario_procesado"))
+    old_label = F.coalesce(LABEL, F.lit("NONE")).alias("old_label")
+    old = before.select("id_resena_sk", old_label, digest.alias("old_text"))
+    text_changed = ~F.col("new_text").eqNullSafe(F.col("old_text"))
     return (
-        after.join(old, "id_resena_sk")
+        after.withColumn("new_text", digest)
+        .join(old, "id_resena_sk")
         .groupBy("old_label", F.col(LABEL).alias("new_label"))
         .agg(*totals(SCORE), F.count_if(text_changed).alias("n_text_changed"))
         .withColumnRenamed("total_resenas", "n_resenas")
