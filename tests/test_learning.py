@@ -44,7 +44,8 @@ def test_the_learned_model_is_kept_where_the_log_says(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "starsift"), scratch_scope():
         labels = tuples(learning.learn_sentiment_model(spark, small_dir))
 
-    model = RatingModel.load(regex.search("sentiment model in (.*)", caplog.text)[1])
+    [folder] = regex.findall("sentiment model in (.*)", "\n".join(caplog.messages))
+    model = RatingModel.load(folder)
     again = model.classify(read_table(spark, small_dir, "staged_reviews"), "resena")
     assert tuples(again, "linea", "sentimiento_etiqueta", "confidence") == labels
 
