@@ -35,7 +35,7 @@ def test_notices_and_whole_licences_are_found_inside_other_text(spark):
         2: f"{prose}. Licensed under CC BY-NC 4.0. {prose}",
         3: "Copyright (c) 2020 Some Body\n\n" + re.sub(r"(.{60}\S*) ", r"# \1\n", mit),
         4: f"© 1999 Some Body. All rights reserved.\n{prose}\nSPDX-License-Identifier: ISC",
-        5: f"{prose} the license of the driver was released by the police {prose}",
+        5: f"{prose} the license of the pilot was released by the court {prose}",
     }
     found = by_id(scan_licenses(frame(spark, texts)))
     expected = [["MIT"], ["CC-BY-NC-4.0"], ["MIT"], ["All-Rights-Reserved", "ISC"], []]
