@@ -32,17 +32,16 @@ def new_days(accepted: DataFrame, days: DataFrame) -> DataFrame:
     return unknown.select(*calendar_attributes(F.col("fecha")))
 
 
-def new_users(accepted: DataFrame, users: DataFrame) -> DataFrame:
-    """The users that are not stored yet, with the next surrogate keys."""
+def new_users(accepted: DataFrame, users: DataFrame, first_key: int) -> DataFrame:
+    """The users that are not stored yet, with surrogate keys from ``first_key`` on."""
     unknown = first_of_unknown(accepted, users, "id_usuario_bk")
-    first_key = next_key(users, "id_usuario_sk")
     return number_rows(unknown, ["id_usuario_bk"], "id_usuario_sk", first_key)
 
 
 def new_products(
-    accepted: DataFrame, products: DataFrame, order: Sequence[str] = ("linea",)
+    accepted: DataFrame, products: DataFrame, first_key: int, order: Sequence[str] = ("linea",)
 ) -> DataFrame:
-    """The products that are not stored yet, with the next surrogate keys.
+    """The products that are not stored yet, with surrogate keys from ``first_key`` on.
 
     Name and category are those of a product's first record in ``order``; ``precio_base`` is the
     median of all its prices.
@@ -52,5 +51,4 @@ def new_products(
     unknown = first_of_unknown(described, stored, key, order).drop(*order)
     prices = lookup(accepted.select(key, "precio", *order), stored, key, order, "left_anti")
     medians = median_prices(prices, key).select(key, F.col("median_price").alias("precio_base"))
-    first_key = next_key(products, "id_producto_sk")
     return number_rows(unknown.join(medians, key, "left"), [key], "id_producto_sk", first_key)

@@ -47,14 +47,17 @@ def resolve_keys(records: DataFrame, star: Star, row_key: str = "linea") -> Data
 
 
 def new_reviews(
-    accepted: DataFrame, facts: DataFrame, order: Sequence[str] = ("linea",)
+    accepted: DataFrame,
+    facts: DataFrame,
+    order: Sequence[str] = ("linea",),
+    first_key: int | None = None,
 ) -> DataFrame:
     """The first record of each review id that is not stored yet, with its ``id_resena_sk``.
 
-    The keys follow ``order`` without gaps, and continue after the stored facts.
+    The keys follow ``order`` without gaps, from ``first_key`` on, or else after the stored facts.
     """
     unknown = first_of_unknown(accepted, facts, "id_registro_bk", order)
-    return number_rows(unknown, order, "id_resena_sk", next_key(facts, "id_resena_sk"))
+    return number_rows(unknown, order, "id_resena_sk", first_key or next_key(facts, "id_resena_sk"))
 
 
 def as_facts(

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ from starsift.operators.constraints import (
     require_new_review_ids,
     require_sound_keys,
 )
-from starsift.operators.dimensions import PRODUCT_ATTRIBUTES, new_days, new_products, new_users
+from starsift.operators.dimensions import (
+    PRODUCT_ATTRIBUTES,
+    new_days,
+    new_products,
+    new_users,
+    next_key,
+)
 from starsift.operators.enrichment import Enricher
 from starsift.operators.facts import as_facts, new_reviews
 from starsift.operators.sizing import use_all_cores
@@ -29,6 +36,7 @@ from starsift.reports.reviews import post_load_reports
 from starsift.schemas import ENRICHMENT, MALFORMED_RECORDS, STAR_TABLES
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.folders import read_folder
+from starsift.sources.saved_table import Notes, SavedTable
 from starsift.sources.scratch import scratch_scope, stage
 from starsift.sources.warehouse import Warehouse
 
@@ -75,6 +83,24 @@ class LoadResult:
     skipped: int
 
 
+@dataclass
+class _NextKey:
+    """A table's next surrogate key. Each load notes it; after any other change it is sought."""
+
+    table: SavedTable
+    column: str
+
+    @cached_property
+    def value(self) -> int:
+        version, key = self.table.notes.get(f"next {self.column}", (None, None))
+        is_current = version == self.table.version.number
+        return key if is_current else next_key(self.table.read(), self.column)
+
+    def notes_after(self, added: int) -> Notes:
+        noted = [self.table.version.number + 1, self.value + added]
+        return {f"next {self.column}": noted} if added else {}
+
+
 def load_delivery(
     records: DataFrame,
     warehouse: Warehouse,
@@ -97,9 +123,10 @@ def load_delivery(
         accepted, verdicts = _screen_once(staged, order)
         rejected = {reason: verdicts[reason] for reason in admission.REASONS}
         suspects = records if any(rejected.values()) else records.limit(0)
+        slim, key = accepted.drop(*PRODUCT_ATTRIBUTES), _NextKey(warehouse.facts, "id_resena_sk")
         steps = {
             "quarantine": lambda: quarantine_rejects(suspects, warehouse, source),
-            "reviews": lambda: new_reviews(accepted.drop(*PRODUCT_ATTRIBUTES), stored, order),
+            "reviews": lambda: new_reviews(slim, stored, order, key.value),
             "dim_tiempo": lambda: save_days(accepted, warehouse),
             "dim_productos": lambda: save_products(accepted, warehouse, load_time, order),
             "dim_usuarios": lambda: save_users(accepted, warehouse, load_time),
@@ -107,7 +134,7 @@ def load_delivery(
         done = run_together(warehouse.spark, steps)
         before_facts()
         reviews = done["reviews"].select("*", _stamp(load_time))
-        done["fact_resenas"] = _save_facts(reviews, staged, warehouse, source, enricher)
+        done["fact_resenas"] = _save_facts(reviews, key, staged, warehouse, source, enricher)
 
     inserted = {name: done[name] for name in STAR_TABLES}
     skipped = verdicts["accepted"] - inserted["fact_resenas"]
@@ -134,14 +161,16 @@ def save_products(
     order: Sequence[str] = STAGED.order,
 ) -> int:
     """Save the unknown products and return their number."""
-    products = new_products(accepted, warehouse.products.read(), order)
-    return warehouse.products.append(products.select("*", _stamp(load_time)))
+    key = _NextKey(warehouse.products, "id_producto_sk")
+    products = new_products(accepted, warehouse.products.read(), key.value, order)
+    return warehouse.products.append(products.select("*", _stamp(load_time)), key.notes_after)
 
 
 def save_users(accepted: DataFrame, warehouse: Warehouse, load_time: datetime) -> int:
     """Save the unknown users and return their number."""
-    users = new_users(accepted, warehouse.users.read())
-    return warehouse.users.append(users.select("*", _stamp(load_time)))
+    key = _NextKey(warehouse.users, "id_usuario_sk")
+    users = new_users(accepted, warehouse.users.read(), key.value)
+    return warehouse.users.append(users.select("*", _stamp(load_time)), key.notes_after)
 
 
 def validate_load(warehouse: Warehouse) -> ReportSet:
@@ -222,6 +251,7 @@ def _screen_once(staged: DataFrame, order: Sequence[str]) -> tuple[DataFrame, di
 
 def _save_facts(
     reviews: DataFrame,
+    key: _NextKey,
     staged: DataFrame,
     warehouse: Warehouse,
     source: Source,
@@ -234,7 +264,7 @@ def _save_facts(
         warehouse.facts.add_columns(ENRICHMENT)
         facts = enricher(use_all_cores(facts, like=reviews), "resena_texto", "id_resena_sk")
     return warehouse.facts.append(
-        facts, audit=lambda written: require_sound_keys(audit_new_facts(written, star))
+        facts, key.notes_after, lambda written: require_sound_keys(audit_new_facts(written, star))
     )
 
 

@@ -26,6 +26,8 @@ from starsift.sources.filesystem import FileSystem, literal, path_of
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
+# Makes the notes from the number of rows written.
+CountedNotes = Callable[[int], Notes]
 
 # An update rewrites whole files, so this bounds what changing one row can cost.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -113,7 +115,7 @@ class SavedTable:
         return estimated_bytes(rows), estimated_bytes(patches)
 
     def append(
-        self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
+        self, rows: DataFrame, notes: Notes | CountedNotes | None = None, audit: Audit | None = None
     ) -> int:
         """Add rows and return their number. Columns that they lack become null."""
         return self._save(rows, self.version, notes, audit)
@@ -233,13 +235,14 @@ class SavedTable:
         self,
         rows: DataFrame,
         kept: Version,
-        notes: Notes | None,
+        notes: Notes | CountedNotes | None,
         audit: Audit | None,
         *hidden: StructField,
     ) -> int:
         lacking = [f for f in kept.schema if f.nullable and f.name not in rows.columns]
         rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
         written, count = self._write(rows, StructType([*kept.schema, *hidden]), audit)
+        notes = notes(count) if callable(notes) else notes
         self._advance(replace(kept, paths=[*kept.paths, *written]), notes)
         return count
 

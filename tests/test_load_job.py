@@ -44,6 +44,22 @@ def test_a_first_load_creates_the_star_and_a_second_adds_nothing(delivery, wareh
     assert tuples(rejects, "resena", "reason") == [("sin usuario", "missing_key")]
 
 
+def test_keys_continue_from_the_notes_unless_something_else_changed(spark, warehouse, monkeypatch):
+    def load_one(name: str) -> None:
+        record = {"id_registro": name, "id_producto": name, "id_usuario": name}
+        load_delivery(staged(spark, record), warehouse.reopen())
+
+    load_one("A")
+    with monkeypatch.context() as scans_forbidden:
+        scans_forbidden.setattr(load, "next_key", stop)
+        load_one("B")
+    warehouse.reopen().users.append(spark.createDataFrame([(7, "X", NOON)], DIM_USUARIOS))
+    load_one("C")
+
+    keys = tuples(warehouse.facts.read(), "id_resena_sk", "id_producto_sk", "id_usuario_sk")
+    assert keys == [(1, 1, 1), (2, 2, 2), (3, 3, 8)]
+
+
 def test_all_rows_of_a_load_share_one_utc_time(delivery, warehouse):
     load_delivery(delivery, warehouse)
     [(stamp,)] = {row for table in warehouse.star()[:3] for row in tuples(table, "fecha_carga")}
