@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.session import using
 from starsift.sources.scratch import scratch_folder, scratch_scope, stage
 
+MAX_BROADCAST_IDS = 2**22
 # Of 64 bits each, for four ids.
 MAX_FILTER_WORDS = 2**23
 # Once a step's result is written, nothing can need its shuffle files again.
@@ -43,8 +44,13 @@ def text_or_empty() -> Column:
 
 
 def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The ``documents`` whose ``doc_id`` is not among the unwanted, with the columns they had."""
+    """The ``documents`` whose ``doc_id`` is not among the unwanted, with the columns they had.
+
+    Up to ``MAX_BROADCAST_IDS`` are dropped where the rows are read; more take a shuffle.
+    """
     ids = materialize(unwanted.select(F.col("doc_id").alias("unwanted_id")))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
     rows = documents(rows)
     return rows.join(ids, rows["doc_id"] == ids["unwanted_id"], "left_anti")
 
