@@ -5,12 +5,13 @@ sentence is a passage of its own. Two exact bounds spare nearly all comparisons:
 
 * Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``. Each
   template therefore admits a range of sizes, and passages meet templates in a join on size.
-* A passage that lacks too many of a template's words can't reach the threshold. Documents without
-  any such telling word aren't cut into passages.
+* A passage that lacks too many of a template's words can't reach the threshold. Documents and
+  passages without any such telling word aren't even cut into words.
 
 Everything is column expressions and broadcast joins, and no text is shuffled.
 """
 
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 
@@ -50,8 +51,7 @@ def scan_licenses(
     texts, known = texts_of(docs), _template_table(docs.sparkSession, templates)
 
     telling = _telling_words((row.words for row in known.select("words").collect()), min_percent)
-    constant = F.from_json(F.lit(json.dumps(telling)), "array<string>")
-    passages = _passages(texts.where(F.arrays_overlap(_words(_folded(F.col("text"))), constant)))
+    passages = _passages(texts, _folded(F.col("text")).rlike(_any_of(telling)))
 
     size = F.size("known")
     smallest = F.ceil(size * min_percent / (200 - min_percent))
@@ -87,10 +87,11 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return table.where(F.size("known") > 0).drop("text")
 
 
-def _passages(texts: DataFrame) -> DataFrame:
+def _passages(texts: DataFrame, may_match: Column) -> DataFrame:
     cuts = [F.split("text", border) for border in (PARAGRAPH_BREAK, LINE_BREAK, SENTENCE_BREAK)]
-    every = F.array_distinct(F.concat(F.array("text"), *cuts))
-    passages = _with_bigrams(texts.select("doc_id", F.posexplode(every).alias("passage", "text")))
+    distinct = F.array_distinct(F.concat(F.array("text"), *cuts))
+    every = F.posexplode(distinct).alias("passage", "text")
+    passages = _with_bigrams(texts.where(may_match).select("doc_id", every).where(may_match))
     return passages.select("doc_id", "passage", "bigrams", F.size("bigrams").alias("size"))
 
 
@@ -104,7 +105,7 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
 
 
 def _folded(text: Column) -> Column:
-    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.concat(F.lit(" "), F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")))
 
 
 def _words(text: Column) -> Column:
@@ -123,3 +124,10 @@ def _telling_words(templates: Iterable[list[str]], min_percent: int) -> list[str
             telling.add(word)
             bigrams = {bigram for bigram in bigrams if word not in bigram}
     return sorted(telling)
+
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern that finds at least these sorted words, trying only those with the right initial."""
+    by_initial = itertools.groupby(words, lambda word: word[0])
+    choices = [f"{first}(?:{'|'.join(word[1:] for word in own)})" for first, own in by_initial]
+    return f"[^a-z](?:{'|'.join(choices)})(?![a-z])"
