@@ -10,9 +10,9 @@ that any two similar ones share a cell:
 3. In each cell a ``CountTree`` bounds the overlaps, and the pairs that survive are verified.
 
 A cell too heavy for a task is dealt into parts that all get the same few pivots, which ties a large
-family together in linear time. Members that are still outside the cell's largest component then
-meet every part, so no link that could change a component is missed. Only that last step can be
-quadratic: when very many documents fall just short of being similar to each other.
+family together in linear time. Strays, the members still outside the cell's largest component, then
+meet ever more parts until they have joined it or met them all. So no link that could change a
+component is missed, and the work is quadratic only in documents that fall just short of a family.
 """
 
 import functools
@@ -35,6 +35,8 @@ BLOCK_BYTES = 2**22
 # What one tree holds. A set weighs its shingles and a fixed amount, which limits their number.
 PART_WEIGHT, SET_WEIGHT = 2**19, 2**12
 RANDOM_PIVOTS = 4
+# By this factor the number of parts that a stray has met grows in each turn.
+MEETING_GROWTH = 32
 
 _PROFILE = pa.schema(
     {
@@ -71,15 +73,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     members, cells = _route(different, min_percent)
     links = _link_parts(_with_pivots(members, cells), sets, min_percent)
     roots = connected_components(links.unionByName(equal))
-    if not cells.where("parts > 1").isEmpty():
-        late = materialize(_link_parts(_stray_meetings(members, roots), sets, min_percent))
-        if not late.isEmpty():
-            roots = connected_components(roots.unionByName(late))
-    return profiles.join(roots, "doc_id", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("other_id", "doc_id").alias("component_id"),
-    )
+    if (most_parts := cells.agg(F.max("parts")).first()[0] or 1) > 1:
+        roots = _link_strays(members.where("parts > 1"), most_parts, roots, sets, min_percent)
+    found = _labelled(profiles.select("doc_id", "size"), roots)
+    return found.toDF("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -192,19 +189,42 @@ def _with_pivots(members: DataFrame, cells: DataFrame) -> DataFrame:
     return members.select(pivots.columns).union(pivots).withColumn("label", F.col("doc_id"))
 
 
-def _stray_meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """In cells of several parts: each part together with each portion of the cell's strays."""
-    labelled = members.where("parts > 1").join(roots, "doc_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("other_id", "doc_id")))
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    largest = materialize(labelled.groupBy("cell", "label").count().groupBy("cell").agg(largest))
-    strays = lookup(labelled, largest, "cell", "doc_id", "inner").where("label != largest")
-    strays = materialize(strays.drop("largest"))
+def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    label = F.coalesce("other_id", "doc_id").alias("label")
+    return rows.join(roots, "doc_id", "left").select(*rows.columns, label)
+
+
+def _link_strays(
+    members: DataFrame, most_parts: int, roots: DataFrame, sets: DataFrame, min_percent: int
+) -> DataFrame:
+    """The components once the links between the parts of each cell are in."""
+    labelled = materialize(_labelled(members, roots))
+    largest = F.max_by("label", F.struct("count", "label")).alias("doc_id")
+    cores = materialize(labelled.groupBy("cell", "label").count().groupBy("cell").agg(largest))
+    parts = range(MEETING_GROWTH)
+    while parts.start < most_parts:
+        main = materialize(_labelled(cores, roots).select("cell", F.col("label").alias("main")))
+        meetings = _meetings(labelled.where(F.col("parts") > parts.start), main, parts)
+        links = materialize(_link_parts(meetings, sets, min_percent))
+        if not links.isEmpty():
+            roots = connected_components(roots.unionByName(links))
+            labelled = materialize(_labelled(members, roots))
+        parts = range(parts.stop, parts.stop * MEETING_GROWTH)
+    return roots
+
+
+def _meetings(members: DataFrame, main: DataFrame, parts: range) -> DataFrame:
+    """Seat each of these parts of a cell with each portion of the members outside its ``main``."""
+    strays = lookup(members, main, "cell", "doc_id", "inner").where("label != main")
+    strays = materialize(strays.drop("main"))
     portions = materialize(strays.groupBy("cell").agg(_parts().alias("portions")))
 
-    guests = lookup(strays, portions, "cell", "doc_id", "inner").withColumn("part", _each("parts"))
-    guests = guests.withColumn("portion", dealt_to(F.col("portions"), "doc_id"))
-    hosts = lookup(labelled, portions, "cell", "doc_id", "inner")
+    visited = F.sequence(F.lit(parts.start), F.least("parts", F.lit(parts.stop)) - 1)
+    guests = lookup(strays, portions, "cell", "doc_id", "inner").withColumns(
+        {"part": F.explode(visited), "portion": dealt_to(F.col("portions"), "doc_id")}
+    )
+    hosts = members.where(F.col("part").between(parts.start, parts.stop - 1))
+    hosts = lookup(hosts, portions, "cell", "doc_id", "inner")
     meetings = guests.unionByName(hosts.withColumn("portion", _each("portions")))
     return meetings.select("cell", "part", "portion", "doc_id", "label")
 

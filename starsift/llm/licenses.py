@@ -127,7 +127,7 @@ def _telling_words(templates: Iterable[list[str]], min_percent: int) -> list[str
 
 
 def _any_of(words: Sequence[str]) -> str:
-    """A pattern that finds at least these sorted words, trying only those with the right initial."""
+    """A pattern that finds at least these sorted words, trying only those whose initial fits."""
     by_initial = itertools.groupby(words, lambda word: word[0])
     choices = [f"{first}(?:{'|'.join(word[1:] for word in own)})" for first, own in by_initial]
     return f"[^a-z](?:{'|'.join(choices)})(?![a-z])"

@@ -30,6 +30,7 @@ def families(writer: Writer) -> dict:
 def test_components_are_those_of_all_pairs(spark, monkeypatch, size, percent, part_weight):
     monkeypatch.setattr(jaccard, "PART_WEIGHT", part_weight)
     monkeypatch.setattr(jaccard, "BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(jaccard, "MEETING_GROWTH", 5)
     texts = families(Writer(size))
     expected = brute_force.near_copies(texts, size, percent)
     assert 10 < len({root for _, root in expected.values()}) < 150
