@@ -5,7 +5,7 @@ has a naive Bayes classifier on hashed character n-grams. A text gets the codewo
 margins have the least loss, each bit weighted by how reliably it recognised that language in
 training (Escalera et al., 2010). A few wrong bits therefore change nothing. The score is low for
 a text that lies between codewords, and is scaled by the share of its letters that training has
-seen, so mixed texts and unknown scripts are flagged as ambiguous.
+seen, so evenly mixed texts and unknown scripts are flagged as ambiguous.
 """
 
 import functools
