@@ -42,6 +42,7 @@ _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
         "size": pa.int64(),
+        "other_id": pa.int64(),
         "unshared": pa.int64(),
         "typicality": pa.float64(),
         "prefix": pa.list_(pa.int64()),
@@ -68,6 +69,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     digests = sets.select("doc_id", F.unhex(F.sha2("shingles", 256)).alias("digest"))
     firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("other_id")))
     equal = lookup(digests, firsts, "digest", "doc_id", "inner").select("doc_id", "other_id")
+    equal = equal.union(profiles.select(equal.columns).dropna())
     different = sets.join(firsts.select(F.col("other_id").alias("doc_id")), "doc_id", "left_semi")
 
     members, cells = _route(different, min_percent)
@@ -109,9 +111,13 @@ def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
 
 
 class _Sets(Block):
-    """A block's sets. Shingles are counted by shortened hashes, which can only overcount."""
+    """A block's sets. Shingles are counted by shortened hashes, which can only overcount.
+
+    Of equal sets only the first is described; the others name it as their ``other_id``.
+    """
 
     def __init__(self, table: pa.Table, n_words: int, percent: int, shift: np.uint64):
+        table = table.sort_by("doc_id")
         self._ids, self._percent = table["doc_id"].to_pylist(), percent
         parts = (shingle_sets(rows["text"], n_words) for rows in words.slices([table]))
         self._sets = list(itertools.chain.from_iterable(parts))
@@ -119,14 +125,18 @@ class _Sets(Block):
         self.marks = self.keys[:0].view(np.int64)
 
     def finish(self, tally: Tally) -> pa.Table:
-        rows, start = [], 0
+        rows, firsts, start = [], {}, 0
         for doc_id, shingles in zip(self._ids, self._sets):
             size = len(shingles)
             counts, start = tally.counts[start : start + size], start + size
             prefix_size = min(size * (100 - self._percent) // 100 + 1, size)
             unshared = np.count_nonzero(counts == 1)
             rows.append({"doc_id": doc_id, "size": size})
-            if unshared < prefix_size:
+            if unshared >= prefix_size:
+                continue
+            if (first := firsts.setdefault(shingles.tobytes(), doc_id)) != doc_id:
+                rows[-1]["other_id"] = first
+            else:
                 prefix = np.argsort(counts, kind="stable")[unshared:prefix_size]
                 rows[-1] |= {
                     "unshared": unshared,
