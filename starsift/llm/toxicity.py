@@ -1,5 +1,7 @@
 """A toxicity classifier: sparse logistic regression on hashed word n-grams and skip-grams.
 
+A long word also counts as its stem, so that an insult is known in forms that training never saw.
+
 The training sample is dealt into shards of bounded size. A task runs FTRL-proximal on each, and
 Spark averages their weights (Mann et al., 2009). The L1 term leaves few weights other than zero,
 so the model is broadcast and texts are scored where they are read.
@@ -27,6 +29,8 @@ SHARD_BYTES = 2**23
 MAX_WEIGHTS = 2**20
 # The distances between a feature's words: words, bigrams, and pairs that skip one or two words.
 PATTERNS = [(0,), (0, 1), (0, 2), (0, 3)]
+# A word is stemmed by cutting it after so many bytes, which needs no knowledge of its language.
+STEM_BYTES = 6
 # Pairs count for less than words, so they get a weight only where words fail.
 PAIR_VALUE, BIAS_VALUE = 0.3, 2.0
 # A feature's leaning is damped as if it also stood in so many texts that say nothing.
@@ -104,12 +108,20 @@ def probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def _features(found: words.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each pattern, its 40-bit hashes and their texts. The lowest bit marks pairs."""
+    """For each pattern and then for the stems, the features and their texts."""
     owners = found.owners()
     for pattern in PATTERNS:
-        hashes = (words.combine(found.hashes, pattern) >> np.uint64(25)).view(np.int64)
+        hashes = words.combine(found.hashes, pattern)
         is_inside = owners[: len(hashes)] == owners[pattern[-1] :]
-        yield 2 * hashes[is_inside] + (len(pattern) > 1), owners[: len(hashes)][is_inside]
+        yield _numbered(hashes[is_inside], len(pattern) > 1), owners[: len(hashes)][is_inside]
+    stems = words.first_bytes(found.openings, STEM_BYTES)
+    is_long = stems != words.first_bytes(stems, STEM_BYTES - 1)
+    yield _numbered(words.mix(stems[is_long]), is_pair=False), owners[is_long]
+
+
+def _numbered(hashes: np.ndarray, is_pair: bool) -> np.ndarray:
+    """Features of 40 bits, of which the lowest marks pairs."""
+    return 2 * (hashes >> np.uint64(25)).view(np.int64) + is_pair
 
 
 def _fit_shard(table: pa.Table, learner: Ftrl) -> pa.Table:

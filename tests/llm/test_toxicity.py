@@ -34,6 +34,16 @@ def test_skip_grams_tell_what_single_words_can_not(spark, monkeypatch):
     assert len(model.weights) < 500
 
 
+def test_an_insult_is_known_in_forms_that_training_never_saw(spark):
+    # In this made-up language "snarkl" with any ending is an insult, and "snarfl" is not.
+    writer = Writer()
+    forms = [("snarfl", "snarkl")[n % 2] + writer.vocabulary[n] for n in range(400)]
+    docs = frame(spark, {n: f"{writer.text(20)} {form}" for n, form in enumerate(forms)})
+    model = toxicity.train_toxicity(docs, labels_of(spark, ((n, n % 2) for n in range(300))))
+    found = by_id(toxicity.score_toxicity(docs, model))
+    assert all((found[n].score >= 0.7) == n % 2 for n in range(300, 400))
+
+
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = frame(spark, dict.fromkeys(range(1_000), "text"))
     sample, counts = training_sample(docs, docs.selectExpr("doc_id", "int(doc_id < 20) label"), 200)
