@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,8 +65,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     items = benchmark.select(F.col("item_id").cast("long"), corpus.text_or_empty().alias("text"))
     items = corpus.materialize(items.distinct())
     blocks = corpus.piles_needed(items, F.octet_length("text") + 16, BENCHMARK_BLOCK_BYTES)
-    block = corpus.dealt_to(blocks, "item_id", "text")
-    found = [_search(texts, items.where(block == n).toArrow(), rules) for n in range(blocks)]
+    items = items.withColumn("block", corpus.dealt_to(blocks, "item_id", "text"))
+    forms, found = _forms(items, rules), []
+    for block in range(blocks):
+        is_own = F.col("block") == block
+        own_forms = forms.where(is_own).toArrow()["hash"].to_numpy().view(np.uint64)
+        found.append(_search(texts, items.where(is_own).toArrow(), own_forms, rules))
     return functools.reduce(DataFrame.unionByName, found)
 
 
@@ -93,10 +97,35 @@ def drop_contaminated(
     return corpus.without(docs, find_leaks(docs, benchmark, rules))
 
 
-def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
+def _forms(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """For each ``block``, the ``hash`` of its n-grams that too many items of any blocks share."""
+
+    def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in words.slices(batches):
+            grams = _grams(words.plain_words(rows["text"]), rules.seed_words)
+            grams = grams.drop_duplicates(["item", "hash"])
+            blocks = rows["block"].take(grams["item"].to_numpy())
+            hashes = grams["hash"].to_numpy().view(np.int64)
+            yield pa.record_batch({"block": blocks, "hash": hashes})
+
+    grams = items.mapInArrow(distinct_grams, "block int, hash long")
+    by_block = grams.groupBy("block", "hash").count()
+    counted = by_block.withColumn("count", F.sum("count").over(Window.partitionBy("hash")))
+    return corpus.materialize(counted.where(F.col("count") > rules.max_items).drop("count"))
+
+
+def _grams(items: words.Words, size: int) -> pd.DataFrame:
+    """Each n-gram's ``hash``, ``item`` and ``place`` in it, indexed by its first word."""
+    hashes, owners = words.combine(items.hashes, range(size)), items.owners()
+    at = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+    columns = {"hash": hashes[at], "item": owners[at], "place": at - items.offsets[owners[at]]}
+    return pd.DataFrame(columns, index=at)
+
+
+def _search(texts: DataFrame, items: pa.Table, forms: np.ndarray, rules: LeakRules) -> DataFrame:
     item_words = words.plain_words(items["text"])
     shares = _word_shares(texts, item_words.hashes)
-    seeds = SeedIndex(items["item_id"].to_pylist(), item_words, shares, rules)
+    seeds = SeedIndex(items["item_id"].to_pylist(), item_words, shares, forms, rules)
     shared = texts.sparkSession.sparkContext.broadcast(seeds)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,19 +159,14 @@ def _word_shares(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
 class SeedIndex:
     """A block of benchmark items, and where their seeds stand in them."""
 
-    def __init__(self, ids: list, items: words.Words, shares: np.ndarray, rules: LeakRules):
+    def __init__(
+        self, ids: list, items: words.Words, shares: np.ndarray, forms: np.ndarray, rules: LeakRules
+    ):
         self._ids, self._items, self._rules = ids, items._replace(openings=None), rules
-        hashes, owners = words.combine(items.hashes, range(rules.seed_words)), items.owners()
-        at = np.flatnonzero(owners[: len(hashes)] == owners[rules.seed_words - 1 :])
-        grams = pd.DataFrame(
-            {
-                "hash": hashes[at],
-                "item": owners[at],
-                "place": at - items.offsets[owners[at]],
-                "chance": np.prod([shares[at + n] for n in range(rules.seed_words)], axis=0),
-            }
-        )
-        grams["is_form"] = grams.groupby("hash")["item"].transform("nunique") > rules.max_items
+        grams = _grams(items, rules.seed_words)
+        at = grams.index.to_numpy()
+        grams["chance"] = np.prod([shares[at + n] for n in range(rules.seed_words)], axis=0)
+        grams["is_form"] = grams["hash"].isin(forms)
         is_all_form = grams.groupby("item")["is_form"].transform("all")
         grams = grams[(~grams["is_form"] | is_all_form) & (grams["chance"] > 0)]
         stretches = grams.groupby(["item", grams["place"] // rules.seed_spacing])

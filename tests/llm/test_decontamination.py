@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +37,9 @@ def test_seeds_find_what_aligning_every_pair_finds(spark, monkeypatch):
     assert len(expected) >= 40 and {(r.doc_id, r.item_id): r.score for r in found} == expected
 
 
-def test_what_counts_as_a_leak(spark):
+@pytest.mark.parametrize("block_bytes", [2**24, 3_000], ids=["one block", "several"])
+def test_what_counts_as_a_leak(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     writer = Writer()
     item, long, form, prose = writer.text(20), writer.text(300), writer.text(14), writer.text(50)
     items = {1: item, 2: item, 3: long, **{n: f"{form} {writer.text(20)}" for n in range(10, 40)}}
