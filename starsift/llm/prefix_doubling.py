@@ -8,7 +8,8 @@ position whose rank is unique can't begin a repeat and leaves. The rounds end wh
 are repeats.
 
 Only the equality of ranks is used, so pairs sort in an order that balances the tasks, and not in
-that of the alphabet. No hash stands in for a comparison.
+that of the alphabet. No hash stands in for a comparison. Positions take part only if some string of
+the wanted length is put together from them, which for a lone string of 100 bytes are eight.
 """
 
 import functools
@@ -35,12 +36,14 @@ def later_occurrences(regions: DataFrame, length: int) -> DataFrame:
     A region is the ``content`` of the document ``doc_id`` from the byte ``start`` on. Earlier means
     a smaller id, then a smaller start. The spans may overlap.
     """
-    spark = regions.sparkSession
-    blocks = piles_needed(regions, F.length("content"), POSITIONS_PER_BLOCK)
+    spark, strings = regions.sparkSession, F.length("content").cast("long") - length + 1
+    positions = F.least(F.length("content"), strings * len(_part_offsets(length)))
+    regions = regions.where(strings > 0)
+    blocks = piles_needed(regions, positions, POSITIONS_PER_BLOCK)
     state = regions.withColumn("block", dealt_to(blocks, "doc_id", "start"))
     for known, wanted in itertools.pairwise(prefix_lengths(length)):
         is_last = wanted == length
-        prepare = functools.partial(_RankPairs, known=known, wanted=wanted, is_last=is_last)
+        prepare = functools.partial(_RankPairs, known=known, wanted=wanted, length=length)
         schema = SPANS if is_last else _RANKS
         state = materialize(tally_blocks(state, prepare, schema, blocks, ranked=not is_last))
         if state.isEmpty():
@@ -56,24 +59,25 @@ def prefix_lengths(length: int) -> list[int]:
     return lengths
 
 
+def _part_offsets(length: int) -> np.ndarray:
+    """Where in a string those parts begin that the first round ranks and the others pair up."""
+    offsets = np.zeros(1, np.int64)
+    for known, wanted in itertools.pairwise(prefix_lengths(length)[1:]):
+        offsets = np.union1d(offsets, offsets + wanted - known)
+    return offsets
+
+
 class _RankPairs(Block):
     """One block in one round."""
 
-    def __init__(self, table: pa.Table, known: int, wanted: int, is_last: bool):
-        self._block, self._wanted, self._is_last = table["block"][0].as_py(), wanted, is_last
+    def __init__(self, table: pa.Table, known: int, wanted: int, length: int):
+        self._block, self._wanted = table["block"][0].as_py(), wanted
+        self._is_last = wanted == length
         if "content" in table.column_names:
-            ids, positions, ranks = _first_ranks(table, known)
+            self._places, self.keys = _byte_pairs(table, known, wanted - known, length)
         else:
-            (ids, positions, ranks), _ = unpack(table["ranks"].to_pylist())
-
-        # Where a position in between has left, the longer prefix is unique as well.
-        offset = wanted - known
-        is_paired = ids[offset:] == ids[:-offset]
-        is_paired &= positions[offset:] == positions[:-offset] + offset
-        paired = np.flatnonzero(is_paired)
-        self.keys = np.stack([ranks[paired], ranks[paired + offset]])
-        self._places = np.stack([ids[paired], positions[paired]])
-        self.marks = self._places if is_last else self._places[:0]
+            self._places, self.keys = _rank_pairs(table, wanted - known)
+        self.marks = self._places if self._is_last else self._places[:0]
 
     def finish(self, tally: Tally) -> pa.Table:
         if self._is_last:
@@ -91,14 +95,33 @@ class _RankPairs(Block):
         return pa.table({"doc_id": ids[firsts], "start": positions[firsts], "end": ends})
 
 
-def _first_ranks(regions: pa.Table, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    contents = as_bytes(regions["content"])
+def _byte_pairs(
+    regions: pa.Table, known: int, offset: int, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places that take part, and the ``known`` bytes at each and ``offset`` further on."""
+    contents, parts = as_bytes(regions["content"]), _part_offsets(length)
     sizes = np.array([len(content) for content in contents])
-    counts = np.maximum(sizes - known + 1, 0)
-    within = count_off(counts)
-    loads = eight_bytes(b"".join(contents))[np.repeat(offsets_of(sizes)[:-1], counts) + within]
-    return (
-        np.repeat(regions["doc_id"].to_numpy(), counts),
-        np.repeat(regions["start"].to_numpy(), counts) + within,
-        first_bytes(loads, known).view(np.int64),
-    )
+    # Each part takes one position for every string of the region, up to where the next begins.
+    runs = np.minimum(sizes[:, None] - length + 1, np.diff(parts, append=sizes.max()))
+    within = np.repeat(np.tile(parts, len(sizes)), runs.ravel()) + count_off(runs.ravel())
+    region = np.repeat(np.arange(len(sizes)), runs.sum(axis=1))
+
+    ids, starts = regions["doc_id"].to_numpy(), regions["start"].to_numpy()
+    loads, at = eight_bytes(b"".join(contents)), offsets_of(sizes)[region] + within
+    pairs = first_bytes(np.stack([loads[at], loads[at + offset]]), known)
+    return np.stack([ids[region], starts[region] + within]), pairs.view(np.int64)
+
+
+def _rank_pairs(state: pa.Table, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose partner ``offset`` further on is still there, and the ranks of both.
+
+    Where the partner has left, the longer prefix is unique as well.
+    """
+    (ids, positions, ranks), _ = unpack(state["ranks"].to_pylist())
+    # All regions on one ascending line, with gaps that no pair can span.
+    steps = np.diff(positions)
+    line = offsets_of(np.where((ids[1:] == ids[:-1]) & (steps > 0), steps, offset + 1))
+    partners = np.searchsorted(line, line + offset, "right") - 1
+    paired = np.flatnonzero(line[partners] == line + offset)
+    places = np.stack([ids[paired], positions[paired]])
+    return places, np.stack([ranks[paired], ranks[partners[paired]]])

@@ -1,33 +1,39 @@
 """Removing every long string that has occurred before (Lee et al., 2022).
 
-Suffixes are ranked by ``prefix_doubling``. That moves every position several times, so the input
-is first reduced to the parts where there is something to decide. Each window of the wanted length
-has an anchor, the half-length string in it with the smallest hash (Schleimer et al., 2003), and
-neighbouring windows with the same anchor form a segment. Equal windows have equal anchors. So:
-
-* A segment that is a copy of an earlier one need not be ranked again; all of it is a repeat.
-* If all segments of an anchor are copies of one, nothing else can match the first of them.
+Repeats are found by ``prefix_doubling``. That moves a position several times, so it is given only
+the positions that can change the result. Each window of the wanted length has an anchor, the
+half-length string in it with the smallest hash (Schleimer et al., 2003), and neighbouring windows
+with the same anchor form a segment. Equal windows have equal anchors. So:
+
+* If all segments of an anchor look alike, nothing earlier can match the first of them.
+* Segments that look like earlier ones need only so many windows ranked as cover their bytes,
+  together with the windows at the same places in the earlier ones.
 * All other segments, those that may agree in part, are ranked position by position.
 
-Copies of segments are recognised by a fingerprint of over 80 bits that widens with the corpus.
+Hashes thus choose what is ranked, but a byte is removed only on equal ranks. Segments look alike if
+they share a fingerprint of over 80 bits, which widens with the corpus.
 """
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.llm import corpus
-from starsift.llm.prefix_doubling import SPANS, later_occurrences
+from starsift.llm import corpus, words
+from starsift.llm.prefix_doubling import later_occurrences
 from starsift.llm.tally import Block, Tally, key_shift, tally_blocks
-from starsift.llm.words import as_bytes, eight_bytes, first_bytes, mix, offsets_of, slices
+from starsift.llm.words import as_bytes, count_off, mix, offsets_of, slices
 
 BLOCK_BYTES = 2**22
 # Longer texts are cut into overlapping pieces, which go to different blocks.
 PIECE_BYTES = 2**17
 
+_REGIONS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "content": pa.binary()})
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Cut the ``repeated_spans`` out: ``doc_id``, ``n_bytes``, ``spans``, ``kept`` and ``text``.
@@ -71,11 +77,26 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     shift = key_shift(4 * blocks * BLOCK_BYTES // min_bytes)
     prepare = functools.partial(_Segments, length=min_bytes, anchor_shift=shift)
-    found = corpus.materialize(tally_blocks(pieces, prepare, f"{SPANS}, content binary", blocks))
+    chosen = corpus.materialize(tally_blocks(pieces, prepare, from_arrow_schema(_REGIONS), blocks))
+
+    earlier = _windows_at(chosen.where(F.col("content").isNull()), texts, min_bytes)
+    return _merged(later_occurrences(chosen.dropna().unionByName(earlier), min_bytes))
+
+
+def _windows_at(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The region of one window at each distinct ``doc_id`` and ``start``."""
 
-    copied = found.where(F.col("end").isNotNull()).drop("content")
-    regions = found.where(F.col("end").isNull()).drop("end")
-    return _merged(copied.unionByName(later_occurrences(regions, min_bytes)))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            starts, contents = rows["starts"].to_pylist(), as_bytes(rows["text"])
+            ids = np.repeat(rows["doc_id"].to_numpy(), [len(own) for own in starts])
+            windows = [text[at : at + length] for text, own in zip(contents, starts) for at in own]
+            yield pa.record_batch([ids, rows["starts"].flatten(), windows], schema=_REGIONS)
+
+    by_document = places.select("doc_id", "start").distinct().groupBy("doc_id")
+    wanted = corpus.materialize(by_document.agg(F.collect_list("start").alias("starts")))
+    loaded = corpus.with_texts(wanted, texts)
+    return corpus.materialize(loaded.mapInArrow(cut, from_arrow_schema(_REGIONS)))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -94,7 +115,7 @@ class _Segments(Block):
     """A block's segments. It asks about each segment and, after all those, about its anchor."""
 
     def __init__(self, table: pa.Table, length: int, anchor_shift: np.uint64):
-        self._table, parts, done = table, [], 0
+        self._table, self._length, parts, done = table, length, [], 0
         for rows in slices([table], "piece"):
             piece, *rest = _segments(as_bytes(rows["piece"]), length)
             parts.append((piece + done, *rest))
@@ -108,28 +129,52 @@ class _Segments(Block):
         self.marks = np.hstack([self._places, np.zeros_like(self._places)])
 
     def finish(self, tally: Tally) -> pa.Table:
-        """Copies as spans with an ``end``, and the regions to rank with their ``content``."""
+        """The regions to rank. Those in earlier segments lie elsewhere and have no ``content``."""
         of_segment, of_anchor = np.split(tally.counts, 2)
-        is_copy = (tally.least[:, : len(of_segment)] != self._places).any(axis=0)
-        ids, origins = self._table["doc_id"].to_pylist(), self._table["start"].to_pylist()
-        pieces = as_bytes(self._table["piece"])
-        rows = [
-            {"doc_id": ids[piece], "start": origins[piece] + start, "end": origins[piece] + end}
-            for piece, start, end in self._joined(is_copy)
-        ] + [
-            {"doc_id": ids[n], "start": origins[n] + start, "content": pieces[n][start:end]}
-            for n, start, end in self._joined(~is_copy & (of_anchor > of_segment))
+        earliest = tally.least[:, : len(of_segment)]
+        is_later = (earliest != self._places).any(axis=0)
+
+        firsts, sizes = self._joined(~is_later & (of_anchor > of_segment))
+        segments, skipped = self._covering_windows(is_later)
+        ids, starts = earliest[:, segments]
+        regions = [
+            self._regions(firsts, 0, sizes),
+            self._regions(segments, skipped, self._length),
+            pa.table([ids, starts + skipped, pa.nulls(len(ids), pa.binary())], schema=_REGIONS),
         ]
-        numbers = [(name, pa.int64()) for name in ("doc_id", "start", "end")]
-        return pa.Table.from_pylist(rows, pa.schema([*numbers, ("content", pa.binary())]))
-
-    def _joined(self, is_chosen: np.ndarray) -> list[list[int]]:
-        """Piece, start and end of the chosen segments, with those that touch as one."""
+        return pa.concat_tables(regions)
+
+    def _regions(
+        self, segments: np.ndarray, skipped: np.ndarray | int, sizes: np.ndarray | int
+    ) -> pa.Table:
+        """The regions of these sizes that begin so many ``skipped`` bytes into the segments."""
+        pieces, begins = as_bytes(self._table["piece"]), self._starts[segments] + skipped
+        cuts = np.column_stack([self._piece[segments], begins, begins + sizes]).tolist()
+        contents = [pieces[piece][begin:end] for piece, begin, end in cuts]
+        ids, starts = self._places[:, segments]
+        return pa.table([ids, starts + skipped, contents], schema=_REGIONS)
+
+    def _joined(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first segment and the size of each stretch of chosen segments that touch."""
         piece, starts, ends = self._piece[is_chosen], self._starts[is_chosen], self._ends[is_chosen]
         is_border = np.ones(len(piece) + 1, bool)
         is_border[1:-1] = (piece[1:] != piece[:-1]) | (starts[1:] > ends[:-1])
         firsts, lasts = is_border[:-1], is_border[1:]
-        return np.column_stack([piece[firsts], starts[firsts], ends[lasts]]).tolist()
+        return np.flatnonzero(is_chosen)[firsts], ends[lasts] - starts[firsts]
+
+    def _covering_windows(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segment and place in it of windows laid end to end over each run of chosen segments."""
+        numbers = offsets_of(self._ends - self._starts - self._length + 1)
+        is_border = np.ones(len(numbers), bool)
+        is_border[1:-1] = (self._piece[1:] != self._piece[:-1]) | (is_chosen[1:] != is_chosen[:-1])
+        firsts = numbers[:-1][is_border[:-1] & is_chosen]
+        lasts = numbers[1:][is_border[1:] & is_chosen] - 1
+
+        counts = (lasts - firsts - 1) // self._length + 2
+        evenly = np.repeat(firsts, counts) + self._length * count_off(counts)
+        windows = np.minimum(evenly, np.repeat(lasts, counts))
+        segments = np.searchsorted(numbers, windows, "right") - 1
+        return segments, windows - numbers[segments]
 
 
 def _segments(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -163,7 +208,7 @@ def _segments(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 def _string_hashes(data: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes at each position that has so many."""
     covered = min(size, 8)
-    hashes = first_bytes(eight_bytes(data)[: len(data) - covered + 1], covered)
+    hashes = words.first_bytes(words.eight_bytes(data)[: len(data) - covered + 1], covered)
     while step := min(covered, size - covered):
         hashes, covered = mix(hashes[:-step]) + hashes[step:], covered + step
     return mix(hashes)

@@ -1,8 +1,10 @@
+import functools
 import hashlib
 
 import pytest
 
 from starsift.llm import prefix_doubling, queries, suffix_dedup
+from starsift.llm.tally import tally_blocks
 from tests.llm import brute_force
 from tests.llm.made_up import Writer, by_id, frame, stored
 
@@ -11,6 +13,15 @@ def cuts(rows) -> dict:
     return {n: (list(map(tuple, row.spans)), bytes(row.kept)) for n, row in by_id(rows).items()}
 
 
+def with_block(kind):
+    """``tally_blocks``, but preparing blocks of another kind from the same arguments."""
+
+    def tally(rows, prepare, *rest):
+        return tally_blocks(rows, functools.partial(kind, **prepare.keywords), *rest)
+
+    return tally
+
+
 @pytest.mark.parametrize("length, letters", [(3, "abcdefghñ"), (17, "aé"), (100, "abcñ")])
 def test_every_window_is_judged_across_pieces_and_blocks(spark, monkeypatch, length, letters):
     monkeypatch.setattr(suffix_dedup, "PIECE_BYTES", 150)
@@ -47,6 +58,32 @@ def test_doubling_alone_finds_all_repeats(spark):
     assert spans and covered(found) == covered(spans)
 
 
+def test_colliding_fingerprints_remove_nothing_but_true_repeats(spark, monkeypatch):
+    class AllAlike(suffix_dedup._Segments):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            self.keys[:, : self.keys.shape[1] // 2] = 1
+
+    monkeypatch.setattr(suffix_dedup, "tally_blocks", with_block(AllAlike))
+    writer = Writer()
+    texts = {n: writer.text(80) for n in range(5)}
+    texts[5] = texts[0][:100]
+    assert suffix_dedup.repeated_spans(frame(spark, texts)).collect() == [(5, 0, 100)]
+
+
+def test_copies_and_periodic_texts_are_ranked_in_few_windows(spark, monkeypatch):
+    windows = []
+
+    def counting(regions, length):
+        windows.extend(len(row.content) - length + 1 for row in regions.collect())
+        return prefix_doubling.later_occurrences(regions, length)
+
+    monkeypatch.setattr(suffix_dedup, "later_occurrences", counting)
+    texts = dict.fromkeys(range(30), Writer().text(500)) | {30: "=" * 20_000, 31: "abc " * 5_000}
+    assert cuts(suffix_dedup.remove_repeats(frame(spark, texts))) == brute_force.repeats(texts, 100)
+    assert sum(windows) < sum(map(len, texts.values())) / 80
+
+
 def test_sample_documents(spark, small_dir):
     found = by_id(queries.repeated_passages(spark, small_dir))
     for n, (spans, kept) in brute_force.repeats(stored(small_dir), 100).items():
