@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.operators.facts import with_attributes
-from starsift.operators.sizing import spread_groups
+from starsift.operators.sizing import estimated_bytes, spread_groups
 from starsift.schemas import CLEAN_RECORD, RECORD_FIELDS, RECORD_HEADERS, SOURCE_HEADERS
+from starsift.sources.folders import split_headerless_files
 from starsift.sources.tables import Star
 
 NULL_MARKER = "\\N"
 
 # Texts hold line breaks, so Spark reads a file in one task. Small files keep the reading parallel.
 MAX_RECORDS_PER_FILE = 250_000
+# Other systems may dump a whole table into one file.
+MAX_BYTES_PER_TASK = 256 * 2**20
 
 _CLEAN_HEADERS = {**RECORD_HEADERS, "file_id": "Archivo", "linea": "Linea"}
 
@@ -119,5 +122,16 @@ def write_bulk_text(rows: DataFrame, folder: str) -> None:
 
 
 def read_bulk_text(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read bulk text as typed rows. A value that doesn't fit fails the read, not just its row."""
-    return spark.read.schema(schema).options(**_BULK, mode="FAILFAST").csv(folder)
+    """Read bulk text as typed rows. A value that doesn't fit fails the read, not just its row.
+
+    A file over ``MAX_BYTES_PER_TASK`` is first cut into records by many tasks. Spark's CSV parser
+    reads the fields either way.
+    """
+    options = {**_BULK, "mode": "FAILFAST", "recursiveFileLookup": True}
+    rows = spark.read.schema(schema).options(**options).csv(folder)
+    is_whole = F.col("_metadata.file_size") <= MAX_BYTES_PER_TASK
+    if estimated_bytes(rows) <= MAX_BYTES_PER_TASK or rows.where(~is_whole).isEmpty():
+        return rows
+    records = split_headerless_files(spark, folder, ",", MAX_BYTES_PER_TASK)
+    parsed = F.from_csv("record", schema.toDDL(), options)
+    return rows.where(is_whole).unionByName(records.select(F.inline(F.array(parsed))))

@@ -66,18 +66,31 @@ def split_whole_files(files: DataFrame) -> DataFrame:
 
 def split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of the large files at or below the paths."""
+    lines = _lines(spark, paths, is_large("_metadata.file_size"))
+    records = _join_quoted_lines(lookup(lines, _separators(lines), "file_name", "place", "inner"))
+    records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    return _attach_headers(stage(records))
+
+
+def split_headerless_files(
+    spark: SparkSession, folder: str, separator: str, over_bytes: int
+) -> DataFrame:
+    """Each ``record`` of a folder's files of more than ``over_bytes``, read in splits."""
+    lines = _lines(spark, [folder], F.col("_metadata.file_size") > over_bytes)
+    return _join_quoted_lines(lines.withColumn("separator", F.lit(separator))).select("record")
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], is_wanted: Column) -> DataFrame:
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = stage(
-        lines.where(is_large("_metadata.file_size")).select(
+    return stage(
+        lines.where(is_wanted).select(
             path.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.make_valid_utf8("value").alias("line"),
         )
     )
-    lines = lookup(lines, _separators(lines), "file_name", "place", "inner")
-    return _attach_headers(stage(_join_quoted_lines(lines)))
 
 
 def _in_order() -> Column:
@@ -132,7 +145,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         lines.join(counts.select(*_SPLIT, "n_before"), _SPLIT)
         .withColumn("linea", F.col("n_before") + F.sum("ends").over(in_split) - F.col("ends"))
         .groupBy("file_name", "separator", "linea")
-        .agg(F.regexp_replace(_in_order(), r"\r\z", "").alias("record"))
+        .agg(_in_order().alias("record"))
     )
 
 

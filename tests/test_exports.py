@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.schemas import LOADED_FACTS
 from starsift.sources import exports
@@ -35,10 +36,31 @@ def test_source_records_lose_only_the_difference_between_empty_and_null(spark, t
     assert mismatches(found, [text or None for text in TEXTS]) == []
 
 
-def test_bulk_text_loses_only_a_text_that_equals_its_null_marker(spark, tmp_path):
+@pytest.fixture(params=["whole", "in splits"])
+def any_file_size(request, settings, monkeypatch):
+    if request.param == "in splits":
+        monkeypatch.setattr(exports, "MAX_BYTES_PER_TASK", 200)
+        settings("spark.sql.files.maxPartitionBytes", "8000")
+
+
+def test_bulk_text_loses_only_a_text_that_equals_its_null_marker(spark, tmp_path, any_file_size):
     fields = ("resena_texto", "anomaly_type")
     rows = facts(spark, *(dict.fromkeys(fields, text) for text in TEXTS))
     exports.write_bulk_text(rows.select(*LOADED_FACTS.names), f"{tmp_path}/bulk")
     copy = exports.read_bulk_text(spark, f"{tmp_path}/bulk", LOADED_FACTS)
     wanted = [None if text == exports.NULL_MARKER else text for text in TEXTS]
     assert mismatches(tuples(copy, "id_resena_sk", *fields), wanted) == []
+
+
+def test_foreign_bulk_files_read_alike_at_any_size(spark, tmp_path, any_file_size):
+    schema = StructType.fromDDL("id int, text string")
+    fields = {'TV 55" LED': 'TV 55" LED', '"a\n\n""b"",\r\n"': 'a\n\n"b",\r\n', "\\N": None}
+    rows = list(enumerate(list(fields) * 500))
+    (tmp_path / "large").write_bytes("".join(f"{n},{field}\n" for n, field in rows[3:]).encode())
+    (tmp_path / "small").write_bytes("\n\n".join(f"{n},{field}" for n, field in rows[:3]).encode())
+    found = exports.read_bulk_text(spark, str(tmp_path), schema).orderBy("id").collect()
+    assert found == [(n, fields[field]) for n, field in rows]
+
+    (tmp_path / "unfit").write_text("1,fits\n" * 50 + "one,does not\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        exports.read_bulk_text(spark, str(tmp_path), schema).collect()
