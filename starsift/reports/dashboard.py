@@ -131,22 +131,30 @@ def wide_reviews(star: Star) -> DataFrame:
 
 
 def category_overview(star: Star) -> DataFrame:
-    """Everything about each category: reach, ratings, prices, sentiment and processed texts."""
-    keys = ("id_producto_sk", "id_usuario_sk", "id_fecha")
-    facts = star.facts.withColumn("is_processed", F.col("comentario_procesado").isNotNull())
-    reviews = with_attributes(
-        star._replace(facts=facts),
-        *("categoria", "precio", "is_processed", *keys, *_MEASURED),
-        required=["id_producto_sk"],
+    """Everything about each category: reach, ratings, prices, sentiment and processed texts.
+
+    The measures are totalled per product before they meet a category. Only the keys of users and
+    days are joined fact by fact.
+    """
+    averaged, reach = ("rating", "precio", "sentimiento_score"), ("n_usuarios", "n_dias")
+    per_product = star.facts.groupBy("id_producto_sk").agg(
+        *totals(*averaged), *label_counts(), F.count("comentario_procesado").alias("n_procesados")
+    )
+    summed = (
+        per_product.join(star.products.select("id_producto_sk", "categoria"), "id_producto_sk")
+        .groupBy("categoria")
+        .agg(
+            *_sums(per_product.drop("id_producto_sk")),
+            F.count_distinct("id_producto_sk").alias("n_productos"),
+        )
     )
-    reach = ("n_productos", "n_usuarios", "n_dias")
-    averaged = ("rating", "precio", "sentimiento_score")
-    overview = reviews.groupBy("categoria").agg(
-        *totals(*averaged),
-        *label_counts(),
-        *(F.count_distinct(key).alias(name) for key, name in zip(keys, reach)),
-        F.count_if("is_processed").alias("n_procesados"),
+    keys = ("id_usuario_sk", "id_fecha")
+    counted = (
+        with_attributes(star, "categoria", *keys, required=["id_producto_sk"])
+        .groupBy(F.col("categoria").alias("counted_in"))
+        .agg(*(F.count_distinct(key).alias(name) for key, name in zip(keys, reach)))
     )
-    return overview.select(
-        "categoria", "total_resenas", *reach, *map(mean, averaged), "n_pos", "n_neg", "n_procesados"
+    return summed.join(counted, F.col("categoria").eqNullSafe(F.col("counted_in"))).select(
+        *("categoria", "total_resenas", "n_productos", *reach, *map(mean, averaged)),
+        *("n_pos", "n_neg", "n_procesados"),
     )

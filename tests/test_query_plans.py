@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from starsift.operators.facts import resolve_keys
 from starsift.queries import cleaning, enrichment, reporting
+from starsift.sources.tables import read_star
 
 
 @pytest.fixture
@@ -56,6 +58,23 @@ def test_shares_take_one_scan_of_the_facts(plan_of, query):
     assert len(re.findall("^Location: .*fact_resenas", plan_of(query), re.MULTILINE)) == 1
 
 
+def test_distinct_counts_copy_only_keys_and_no_measures(plan_of):
+    expansions = re.findall(r"^\(\d+\) Expand\n(.*)", plan_of(reporting.category_overview), re.M)
+    assert len(expansions) == 1 and expansions[0].startswith("Input [3]")
+
+
+def test_a_small_delivery_picks_its_keys_before_a_dimension_is_shuffled(
+    spark, large_dir, settings, capsys
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "2000")
+    keys = "string(id) id_producto_bk", "string(id) id_usuario_bk", "date_from_unix_date(id) fecha"
+    records = spark.range(5).selectExpr("int(id) id").selectExpr("id linea", *keys)
+    resolve_keys(records, read_star(spark, large_dir)).explain()
+    below_aggregates = re.findall(r"partial_min.*\n(.*)", capsys.readouterr().out)
+    assert len(below_aggregates) == 3
+    assert all(re.search("BroadcastHashJoin .* LeftSemi", step) for step in below_aggregates)
+
+
 def test_the_label_filter_reaches_the_scan(plan_of):
     assert "EqualTo(sentimiento_etiqueta,NEG)" in plan_of(reporting.negative_review_trace)
 
