@@ -27,12 +27,15 @@ from starsift.llm import corpus, words
 from starsift.llm.prefix_doubling import later_occurrences
 from starsift.llm.tally import Block, Tally, key_shift, tally_blocks
 from starsift.llm.words import as_bytes, count_off, mix, offsets_of, slices
+from starsift.session import using
 
 BLOCK_BYTES = 2**22
 # Longer texts are cut into overlapping pieces, which go to different blocks.
 PIECE_BYTES = 2**17
 
 _REGIONS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "content": pa.binary()})
+# The regions stay on disk throughout the rounds.
+_TIGHT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -77,9 +80,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     shift = key_shift(4 * blocks * BLOCK_BYTES // min_bytes)
     prepare = functools.partial(_Segments, length=min_bytes, anchor_shift=shift)
-    chosen = corpus.materialize(tally_blocks(pieces, prepare, from_arrow_schema(_REGIONS), blocks))
-
-    earlier = _windows_at(chosen.where(F.col("content").isNull()), texts, min_bytes)
+    with using(docs.sparkSession, _TIGHT_FILES):
+        chosen = tally_blocks(pieces, prepare, from_arrow_schema(_REGIONS), blocks)
+        chosen = corpus.materialize(chosen)
+        earlier = _windows_at(chosen.where(F.col("content").isNull()), texts, min_bytes)
     return _merged(later_occurrences(chosen.dropna().unionByName(earlier), min_bytes))
 
 
