@@ -1,15 +1,20 @@
 """Finding benchmark items in training texts, also where they were edited: seed, then align.
 
 An item's seeds are its rare word n-grams. Rare means unlikely to arise by chance, going by the
-frequencies of its words in the whole corpus, and not part of a form that many items share. The
-n-gram's own count is not used, or an item would hide by leaking often. Where an item has only
-common words, its rarest n-grams serve, so that any seven words in a row hold a seed.
+frequencies of its words in the whole corpus. The n-gram's own count is not used, or an item would
+hide by leaking often. Where an item has only common words, its rarest n-grams serve, so that any
+seven words in a row hold a seed, however many items share them.
+
+Wording that many items share is a form, such as an instruction, if it is short and too small a part
+of the item to reach ``min_similarity``. A form alone is no leak: a passage that has only its seeds
+must reach ``min_similarity``, since ``sure_score`` says nothing there.
 
 Wherever a seed occurs, the passage around it is aligned with the item. The benchmark is broadcast
 in blocks of bounded size and joined to the texts where they are read, so no text is shuffled.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +30,8 @@ from starsift.llm.alignment import MATCH, align
 from starsift.shipping import ship_library
 
 BENCHMARK_BLOCK_BYTES = 2**24
+# A seed may stand in very many items, so its hits are taken about so many item words at a time.
+PORTION_WORDS = 2**20
 
 _LEAKS = pa.schema(
     {
@@ -44,7 +51,8 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-9  # that a seed stands at a given place by chance
-    max_items: int = 16  # that share a seed
+    max_items: int = 16  # wording that more items share may be a form
+    max_form_words: int = 25  # more shared words are content, such as a reading passage
     seed_spacing: int = 3  # of so many n-grams in a row, the rarest is a seed whatever its chance
     min_similarity: float = 0.5  # score over that of a perfect copy: a third of the words changed
     min_score: int = 6 * MATCH  # less than six words in a row may well be chance
@@ -66,11 +74,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     items = corpus.materialize(items.distinct())
     blocks = corpus.piles_needed(items, F.octet_length("text") + 16, BENCHMARK_BLOCK_BYTES)
     items = items.withColumn("block", corpus.dealt_to(blocks, "item_id", "text"))
-    forms, found = _forms(items, rules), []
+    common, found = _common_grams(items, rules), []
     for block in range(blocks):
         is_own = F.col("block") == block
-        own_forms = forms.where(is_own).toArrow()["hash"].to_numpy().view(np.uint64)
-        found.append(_search(texts, items.where(is_own).toArrow(), own_forms, rules))
+        own_common = common.where(is_own).toArrow()["hash"].to_numpy().view(np.uint64)
+        found.append(_search(texts, items.where(is_own).toArrow(), own_common, rules))
     return functools.reduce(DataFrame.unionByName, found)
 
 
@@ -97,8 +105,8 @@ def drop_contaminated(
     return corpus.without(docs, find_leaks(docs, benchmark, rules))
 
 
-def _forms(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """For each ``block``, the ``hash`` of its n-grams that too many items of any blocks share."""
+def _common_grams(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """For each ``block``, the ``hash`` of its n-grams that many items of any blocks share."""
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in words.slices(batches):
@@ -122,10 +130,10 @@ def _grams(items: words.Words, size: int) -> pd.DataFrame:
     return pd.DataFrame(columns, index=at)
 
 
-def _search(texts: DataFrame, items: pa.Table, forms: np.ndarray, rules: LeakRules) -> DataFrame:
+def _search(texts: DataFrame, items: pa.Table, common: np.ndarray, rules: LeakRules) -> DataFrame:
     item_words = words.plain_words(items["text"])
     shares = _word_shares(texts, item_words.hashes)
-    seeds = SeedIndex(items["item_id"].to_pylist(), item_words, shares, forms, rules)
+    seeds = SeedIndex(items["item_id"].to_pylist(), item_words, shares, common, rules)
     shared = texts.sparkSession.sparkContext.broadcast(seeds)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,62 +164,112 @@ def _word_shares(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     return counts[vocabulary.get_indexer(hashes)] / max(counts.sum(), 1)
 
 
+def _is_form(
+    grams: pd.DataFrame, items: words.Words, common: np.ndarray, rules: LeakRules
+) -> np.ndarray:
+    """For each n-gram, whether it is common and its item has few words in common n-grams."""
+    is_common = grams["hash"].isin(common).to_numpy()
+    is_covered = np.zeros(len(items.hashes), bool)
+    for n in range(rules.seed_words):
+        is_covered[grams.index[is_common] + n] = True
+    sizes = np.diff(items.offsets)
+    covered = np.bincount(items.owners()[is_covered], minlength=len(sizes))
+    is_minor = (covered < rules.min_similarity * sizes) & (covered <= rules.max_form_words)
+    return is_common & is_minor[grams["item"].to_numpy()]
+
+
 class SeedIndex:
     """A block of benchmark items, and where their seeds stand in them."""
 
     def __init__(
-        self, ids: list, items: words.Words, shares: np.ndarray, forms: np.ndarray, rules: LeakRules
+        self,
+        ids: list,
+        items: words.Words,
+        shares: np.ndarray,
+        common: np.ndarray,
+        rules: LeakRules,
     ):
         self._ids, self._items, self._rules = ids, items._replace(openings=None), rules
+        self._sizes = np.diff(items.offsets)
+        self._vocabulary = pd.Index(words.distinct(items.hashes))
         grams = _grams(items, rules.seed_words)
         at = grams.index.to_numpy()
         grams["chance"] = np.prod([shares[at + n] for n in range(rules.seed_words)], axis=0)
-        grams["is_form"] = grams["hash"].isin(forms)
-        is_all_form = grams.groupby("item")["is_form"].transform("all")
-        grams = grams[(~grams["is_form"] | is_all_form) & (grams["chance"] > 0)]
-        stretches = grams.groupby(["item", grams["place"] // rules.seed_spacing])
+        grams["is_form"] = _is_form(grams, items, common, rules)
+        grams = grams[grams["chance"] > 0]
+        stretches = grams.groupby(["item", "is_form", grams["place"] // rules.seed_spacing])
         limits = np.maximum(stretches["chance"].transform("min"), rules.max_chance)
         seeds = grams[grams["chance"] <= limits].sort_values("hash")
 
         distinct, counts = np.unique(seeds["hash"].to_numpy(), return_counts=True)
         self._index, self._offsets = pd.Index(distinct), words.offsets_of(counts)
         self._seed_items, self._seed_places = seeds["item"].to_numpy(), seeds["place"].to_numpy()
+        sizes = self._sizes[self._seed_items]
+        self._weights = np.diff(words.offsets_of(sizes)[self._offsets])
+        similar = np.ceil(rules.min_similarity * MATCH * sizes).astype(np.int64)
+        needed = np.where(seeds["is_form"], similar, np.minimum(similar, rules.sure_score))
+        self._seed_needs = np.maximum(needed, rules.min_score)
 
     def leaks_in(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The leaks in a batch of texts."""
         found, best = words.plain_words(rows["text"]), {}
-        for text, item, band in self._seeded_bands(found).tolist():
+        for text, item, first, last, needed in self._passages(found):
             wanted = self._items.hashes[self._items.offsets[item] : self._items.offsets[item + 1]]
             size, known = len(wanted), best.get((text, item), {"score": 0})["score"]
             if known == MATCH * size:
                 continue
-            # The item would begin within the band; insertions may stretch it either way.
-            first, last = max((band - 1) * size, 0), (band + 3) * size
             passage = found.hashes[found.offsets[text] : found.offsets[text + 1]][first:last]
             score, start, end = align(wanted, passage)
-            if score > known and self._is_leak(score, size):
+            if score > known and score >= needed:
                 ids = rows["doc_id"][text].as_py(), self._ids[item]
                 values = *ids, score, score / (MATCH * size), first + start, first + end
                 best[text, item] = dict(zip(_LEAKS.names, values))
         return pa.RecordBatch.from_pylist(list(best.values()), _LEAKS)
 
-    def _is_leak(self, score: int, item_words: int) -> bool:
-        needed = min(self._rules.min_similarity * MATCH * item_words, self._rules.sure_score)
-        return score >= max(needed, self._rules.min_score)
+    def _passages(self, found: words.Words) -> Iterator[list[int]]:
+        """Text, item, the words ``first:last`` to align it with, and the score that a leak needs.
 
-    def _seeded_bands(self, found: words.Words) -> np.ndarray:
-        """Text, item and band: the stretch of the item's length where a seed says it begins."""
+        A passage that holds too few of the item's words can't reach that score, and is left out.
+        """
+        # Word and position in one number, so that a binary search finds a word in a passage.
+        numbers, total = self._vocabulary.get_indexer(found.hashes), len(found.hashes)
+        at = np.flatnonzero(numbers >= 0)
+        placed = np.sort(numbers[at] * total + at)
+        for bands in self._seeded_bands(found):
+            text, item, band, needed = bands.T
+            sizes, origin = self._sizes[item], found.offsets[text]
+            # The item would begin within the band; insertions may stretch it either way.
+            first = np.maximum((band - 1) * sizes, 0)
+            last = np.minimum((band + 3) * sizes, found.offsets[text + 1] - origin)
+
+            wanted = np.repeat(self._items.offsets[item], sizes) + words.count_off(sizes)
+            keys = self._vocabulary.get_indexer(self._items.hashes[wanted]) * total
+            before = np.searchsorted(placed, keys + np.repeat(origin + first, sizes))
+            is_held = np.searchsorted(placed, keys + np.repeat(origin + last, sizes)) > before
+            held = np.diff(words.offsets_of(is_held)[words.offsets_of(sizes)])
+            passages = np.column_stack([text, item, first, last, needed])
+            yield from passages[MATCH * held >= needed].tolist()
+
+    def _seeded_bands(self, found: words.Words) -> Iterator[np.ndarray]:
+        """Portions of text, item, band and the lowest score that one of the band's seeds needs.
+
+        A band is the stretch of the item's length where a seed says it begins.
+        """
         grams = words.combine(found.hashes, range(self._rules.seed_words))
         numbers = self._index.get_indexer(grams)
-        at = np.flatnonzero(numbers >= 0)
-        text = np.searchsorted(found.offsets, at, "right") - 1
-        is_inside = at + self._rules.seed_words <= found.offsets[text + 1]
-        at, text = at[is_inside], text[is_inside]
-
-        firsts = self._offsets[numbers[at]]
-        counts = self._offsets[numbers[at] + 1] - firsts
-        seed = np.repeat(firsts, counts) + words.count_off(counts)
-        at, text, item = np.repeat(at, counts), np.repeat(text, counts), self._seed_items[seed]
-        sizes = self._items.offsets[item + 1] - self._items.offsets[item]
-        band = (at - found.offsets[text] - self._seed_places[seed]) // sizes
-        return np.unique(np.column_stack([text, item, band]), axis=0)
+        hits = np.flatnonzero(numbers >= 0)
+        owners = np.searchsorted(found.offsets, hits, "right") - 1
+        is_inside = hits + self._rules.seed_words <= found.offsets[owners + 1]
+        hits, owners = hits[is_inside], owners[is_inside]
+
+        portions = np.cumsum(self._weights[numbers[hits]]) // PORTION_WORDS
+        cuts = np.flatnonzero(np.diff(portions, prepend=-1))
+        for start, end in itertools.pairwise([*cuts, len(hits)]):
+            at, text = hits[start:end], owners[start:end]
+            firsts = self._offsets[numbers[at]]
+            counts = self._offsets[numbers[at] + 1] - firsts
+            seed = np.repeat(firsts, counts) + words.count_off(counts)
+            at, text, item = np.repeat(at, counts), np.repeat(text, counts), self._seed_items[seed]
+            band = (at - found.offsets[text] - self._seed_places[seed]) // self._sizes[item]
+            bands = np.unique(np.column_stack([text, item, band, self._seed_needs[seed]]), axis=0)
+            yield bands[np.diff(bands[:, :3], axis=0, prepend=-1).any(axis=1)]

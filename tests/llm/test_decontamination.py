@@ -58,6 +58,45 @@ def test_what_counts_as_a_leak(spark, monkeypatch, block_bytes):
     assert found[4] == (4, False, 0, None, 0, 0.0, None, None)
 
 
+@pytest.mark.parametrize("variants, portion", [(16, 2**20), (17, 2**20), (40, 500)])
+def test_variants_of_one_question_are_all_found(spark, monkeypatch, variants, portion):
+    monkeypatch.setattr(decontamination, "PORTION_WORDS", portion)
+    writer = Writer(2)
+    opening, ending, prose = writer.text(15), writer.text(14), writer.text(30)
+    items = {n: f"{opening} {n} {ending}" for n in range(variants)}
+    texts = {n: f"{prose} {writer.edited(f'{opening} 999 {ending}', n)}" for n in range(6)}
+    texts |= {6: items[3], 7: f"{opening} {prose}", 8: prose}
+    expected = {
+        (n, m): score
+        for n, text in texts.items()
+        for m, item in items.items()
+        if (score := brute_force.alignment_score(item.split(), text.split())) >= 26
+    }
+    found = find_leaks(frame(spark, texts), frame(spark, items, "item_id")).collect()
+    assert len(expected) == 8 * variants
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected
+
+
+@pytest.mark.parametrize("question_words", [10, 90])
+def test_a_reading_passage_of_many_questions_is_a_leak(spark, question_words):
+    writer = Writer(3)
+    passage, prose = writer.text(60), writer.text(40)
+    items = {n: f"{passage} {n} {writer.text(question_words)}" for n in range(20)}
+    texts = {1: f"{prose} {passage}", 2: " ".join(passage.split()[20:33]), 3: prose}
+    found = by_id(flag_contaminated(frame(spark, texts), frame(spark, items, "item_id")))
+    assert [(found[n].n_items, found[n].score) for n in texts] == [(20, 120), (20, 26), (0, 0)]
+
+
+def test_a_form_leads_to_a_question_that_has_no_seed_left(spark):
+    writer = Writer(4)
+    form, questions = writer.text(14), [writer.text(21) for _ in range(20)]
+    items = {n: f"{form} {question}" for n, question in enumerate(questions)}
+    edited = " ".join(word if n % 3 else "0" for n, word in enumerate(questions[5].split()))
+    texts = {1: f"{form} {edited}", 2: f"{form} {writer.text(21)}"}
+    found = find_leaks(frame(spark, texts), frame(spark, items, "item_id")).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 5, 49)]
+
+
 def test_sample_documents(spark, medium_dir):
     benchmark = stored(medium_dir, table="benchmark")
     items = [brute_force.shingles(item, 4) for item in benchmark.values()]
