@@ -1,21 +1,23 @@
 """Licence scans: the Dice coefficient of word bigrams between passages and templates.
 
-A licence may be a whole document or one line of it, so the whole text and each paragraph, line and
-sentence is a passage of its own. Two exact bounds spare nearly all comparisons:
+A licence may be a whole document or any part of it, so every run of consecutive sentences is a
+passage, and a sentence also ends with its line. Exact bounds spare nearly all comparisons:
 
-* Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``. Each
-  template therefore admits a range of sizes, and passages meet templates in a join on size.
-* A passage that lacks too many of a template's words can't reach the threshold. Documents and
-  passages without any such telling word aren't even cut into words.
+* A text that lacks too many of a template's words can't reach the threshold. Documents without any
+  such telling word aren't even cut into words.
+* Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``. So a
+  document must hold enough of a template's bigrams to meet it, and a run can grow only so far.
+* A run is no closer for a first sentence without any of the template's bigrams, or for a last one
+  that adds none.
 
 Everything is column expressions and broadcast joins, and no text is shuffled.
 """
 
 import itertools
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import texts_of
@@ -28,7 +30,7 @@ MAX_TEMPLATE_CHARACTERS = 8 * 2**20
 WORD = r"[\p{L}\p{N}]+"
 # The holder and year differ from copy to copy, up to the end of their sentence.
 COPYRIGHT_STATEMENT = r"copyright *(\(c\)|©|[0-9])[^\n.]*"
-PARAGRAPH_BREAK, LINE_BREAK, SENTENCE_BREAK = r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n"
+SENTENCE_BREAK = r"[.!?]\s|\n"
 
 
 def scan_licenses(
@@ -38,7 +40,8 @@ def scan_licenses(
 
     A passage has the licence of its closest template, if their coefficient is ``min_percent`` or
     more. ``licenses`` lists those of all passages, sorted; ``license`` and ``dice`` are the best
-    match. Ties go to the longer template, then to the name that sorts first.
+    match. Ties go to the longer template, then to the name that sorts first. A passage that lies
+    mostly within better matches adds no licence, or a part of one would pass for a related one.
 
     Case, punctuation, copyright statements and the spelling "licence" make no difference. Without
     a match, as for null and empty texts, the list is empty, ``license`` null and ``dice`` 0. Texts
@@ -50,26 +53,24 @@ def scan_licenses(
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     texts, known = texts_of(docs), _template_table(docs.sparkSession, templates)
 
-    telling = _telling_words((row.words for row in known.select("words").collect()), min_percent)
-    passages = _passages(texts, _folded(F.col("text")).rlike(_any_of(telling)))
-
-    size = F.size("known")
-    smallest = F.ceil(size * min_percent / (200 - min_percent))
-    largest = F.floor(size * (200 - min_percent) / min_percent)
-    admitted = known.select("template", F.explode(F.sequence(smallest, largest)).alias("size"))
-    candidates = passages.join(F.broadcast(admitted), "size").join(
-        F.broadcast(known.drop("words")), "template"
+    entries = known.select("words", "known").collect()
+    telling = _telling_words((row.words for row in entries), min_percent)
+    may_match = _with_sentences(texts.where(_folded(F.col("text")).rlike(_any_of(telling))))
+    every = sorted({bigram for row in entries for bigram in row.known})
+    held = F.array_intersect("bigrams", F.from_json(F.lit(json.dumps(every)), "array<long>"))
+
+    size, n_held = F.size("known"), F.size(F.array_intersect("known", "held"))
+    smallest = F.ceil(size * min_percent / (200 - min_percent)).cast("int").alias("smallest")
+    largest = F.floor(size * (200 - min_percent) / min_percent).cast("int").alias("largest")
+    bounded = F.broadcast(known.select("license", "known", smallest, largest))
+    candidates = compute_once(may_match, {"held": held}).join(bounded, n_held >= F.col("smallest"))
+    matches = candidates.withColumn("n_held", n_held).select(
+        "doc_id", F.explode(_matches(min_percent)).alias("match")
     )
-
-    shared, both = F.size(F.array_intersect("bigrams", "known")), F.col("size") + size
-    rank = F.struct((-2 * F.col("shared") / both).alias("cost"), -size, "license")
     found = (
-        compute_once(candidates, {"shared": shared})
-        .where(200 * F.col("shared") >= min_percent * both)
-        .groupBy("doc_id", "passage")
-        .agg(F.min(rank).alias("best"))
+        _best_of_overlapping(matches)
         .groupBy("doc_id")
-        .agg(F.min("best").alias("best"), F.collect_set("best.license").alias("licenses"))
+        .agg(F.min("match").alias("best"), F.collect_set("match.license").alias("licenses"))
     )
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
@@ -83,25 +84,105 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     entries = [{"template": n, **entry._asdict()} for n, entry in enumerate(templates)]
     schema = "array<struct<template int, license string, text string>>"
     table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
-    table = _with_bigrams(table).withColumnRenamed("bigrams", "known")
+    table = compute_once(table, {"words": _words(F.col("text"))})
+    table = compute_once(table, {"known": F.array_distinct(_bigrams(F.col("words")))})
     return table.where(F.size("known") > 0).drop("text")
 
 
-def _passages(texts: DataFrame, may_match: Column) -> DataFrame:
-    cuts = [F.split("text", border) for border in (PARAGRAPH_BREAK, LINE_BREAK, SENTENCE_BREAK)]
-    distinct = F.array_distinct(F.concat(F.array("text"), *cuts))
-    every = F.posexplode(distinct).alias("passage", "text")
-    passages = _with_bigrams(texts.where(may_match).select("doc_id", every).where(may_match))
-    return passages.select("doc_id", "passage", "bigrams", F.size("bigrams").alias("size"))
+def _with_sentences(texts: DataFrame) -> DataFrame:
+    """Each text's ``bigrams`` in order, the ``ends`` of its sentences and each word's ``sentence``.
+
+    Words and sentences count from 1, and a bigram has the place of its first word.
+    """
+    cut = F.transform(F.split("text", SENTENCE_BREAK), _words)
+    rows = compute_once(texts, {"cut": F.filter(cut, lambda own: F.size(own) > 0)}).drop("text")
+    numbers = F.transform("cut", lambda own, n: F.array_repeat(n + 1, F.size(own)))
+    rows = compute_once(rows, {"words": F.flatten("cut"), "sentence": F.flatten(numbers)})
+
+    def if_last(number: Column, n: Column) -> Column:
+        return F.when(~number.eqNullSafe(F.get("sentence", n + 1)), n + 1)
+
+    ends = F.filter(F.transform("sentence", if_last), lambda end: end.isNotNull())
+    rows = compute_once(rows, {"bigrams": _bigrams(F.col("words")), "ends": ends})
+    return rows.select("doc_id", "bigrams", "sentence", "ends")
+
+
+def _matches(min_percent: int) -> Column:
+    """The runs of a document's sentences that are close enough to the template beside it."""
+
+    def from_sentence(end: Column, n: Column) -> Column:
+        first = F.coalesce(F.get("ends", n - 1), F.lit(0)) + 1
+        opens = F.arrays_overlap(F.slice("bigrams", first, end - first + 1), "known")
+        runs = F.transform(_last_words(first), lambda last: _match(first, last, min_percent))
+        return F.when(opens, F.filter(runs, lambda run: run.isNotNull())).otherwise(F.array())
+
+    return F.flatten(F.transform("ends", from_sentence))
+
+
+def _last_words(first: Column) -> Column:
+    """The ends of the sentences that add bigrams of the template to a run, once it has enough."""
+
+    def widened(near: Column) -> Column:
+        # Repeats add nothing to a set, so a run through repetitive text may be of any length.
+        is_full = F.size(F.array_distinct(near)) >= F.col("largest")
+        has_all = F.size(F.array_intersect(near, "known")) == F.col("n_held")
+        rest = F.slice("bigrams", first, F.size("bigrams"))
+        return F.when(is_full | has_all, near).otherwise(rest)
+
+    def sentence_end(place: Column) -> Column:
+        return F.get("ends", F.get("sentence", first + place.cast("int") - 1) - 1)
+
+    def ends_in(ahead: Column) -> Column:
+        shared = F.array_intersect(ahead, "known")
+        places = F.sort_array(F.transform(shared, lambda own: F.array_position(ahead, own)))
+        enough = F.slice(places, F.col("smallest"), F.size("known"))
+        return F.array_distinct(F.transform(enough, sentence_end))
+
+    return _given(_given(F.slice("bigrams", first, 2 * F.col("largest")), widened), ends_in)
+
+
+def _match(first: Column, last: Column, min_percent: int) -> Column:
+    """The words ``first`` to ``last`` as a match, or null. Better matches sort first."""
+
+    def compared(bigrams: Column) -> Column:
+        size = F.size("known")
+        shared, both = F.size(F.array_intersect(bigrams, "known")), F.size(bigrams) + size
+        rank = (-2 * shared / both).alias("cost"), (-size).alias("brevity"), "license"
+        place = (last - first + 1).alias("length"), first.alias("first"), last.alias("last")
+        return F.when(200 * shared >= min_percent * both, F.struct(*rank, *place))
+
+    return _given(F.array_distinct(F.slice("bigrams", first, last - first)), compared)
+
+
+def _best_of_overlapping(matches: DataFrame) -> DataFrame:
+    """From the best down, each ``match`` of whose words those before it have taken half at most."""
+    in_order = Window.partitionBy("doc_id").orderBy("match.first")
+    reached = F.max("match.last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    marked = matches.withColumn("is_apart", F.col("match.first") > reached)
+    grouped = marked.withColumn("group", F.count_if("is_apart").over(in_order))
+    rivals = grouped.groupBy("doc_id", "group").agg(F.collect_list("match").alias("rivals"))
+
+    def take(taken: Column, match: Column) -> Column:
+        def add_overlap(words: Column, other: Column) -> Column:
+            first = F.greatest(match["first"], other["first"])
+            return words + F.greatest(F.least(match["last"], other["last"]) - first + 1, F.lit(0))
+
+        is_covered = 2 * F.aggregate(taken, F.lit(0), add_overlap) > match["length"]
+        return F.when(is_covered, taken).otherwise(F.concat(taken, F.array(match)))
+
+    best = F.aggregate(F.sort_array("rivals"), F.slice("rivals", 1, 0), take)
+    return rivals.select("doc_id", F.explode(best).alias("match"))
+
+
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), result)[0]
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    normalised = F.regexp_replace(_folded(F.col("text")), rf"\b{COPYRIGHT_STATEMENT}", " ")
-    rows = compute_once(rows, {"words": _words(normalised)})
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = F.slice("words", 1, count), F.slice("words", 2, count)
-    pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
-    return compute_once(rows, {"bigrams": F.array_distinct(pairs)})
+def _bigrams(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
 
 def _folded(text: Column) -> Column:
@@ -109,7 +190,8 @@ def _folded(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    normalised = F.regexp_replace(_folded(text), rf"\b{COPYRIGHT_STATEMENT}", " ")
+    return F.regexp_extract_all(normalised, F.lit(WORD), 0)
 
 
 def _telling_words(templates: Iterable[list[str]], min_percent: int) -> list[str]:

@@ -1,4 +1,6 @@
+import itertools
 import re
+import textwrap
 
 import pytest
 
@@ -44,6 +46,57 @@ def test_notices_and_whole_licences_are_found_inside_other_text(spark):
     assert found[4].license == "ISC"
 
 
+def test_wrapped_licences_are_found_inside_long_documents(spark):
+    prose, texts, expected = textwrap.fill(Writer().text(300), 78), {}, {}
+    for entry in TEXTS:
+        paragraphs = re.split(r"(?<=[a-z][.:]) ", " ".join(entry.text.split()))
+        spaced = "\n\n".join(textwrap.fill(paragraph, 78) for paragraph in paragraphs)
+        wrapped = textwrap.fill(entry.text, 78)
+        for layout in spaced, wrapped, textwrap.indent(wrapped, "# "):
+            expected[len(texts)] = entry.license, 1, [entry.license]
+            texts[len(texts)] = f"{prose}\n{layout}\n{prose}"
+    assert {n: row[1:] for n, row in by_id(scan_licenses(frame(spark, texts))).items()} == expected
+
+
+def test_neighbouring_licences_are_told_apart(spark):
+    prose = Writer().text(300)
+    two, three = (entry.text for entry in TEXTS if entry.license.startswith("BSD"))
+    parts = {
+        1: f"All rights reserved.\n{two}\n{three}\n{TEXTS[0].text}",
+        2: f"{three}\n{three}",
+        3: "This work is licensed under the GNU General Public License,\nversion 3.",
+        # Made up for the test: a licence broken up by one line that repeats.
+        4: two.replace(" THIS SOFTWARE IS", "\nnext page" * 1_000 + "\nTHIS SOFTWARE IS"),
+        5: "Released under the MIT License.\n" * 2_000,
+    }
+    texts = {n: f"{prose}\n{part}\n{prose}" for n, part in parts.items()}
+    found = by_id(scan_licenses(frame(spark, texts)))
+    assert {n: row.licenses for n, row in found.items()} == {
+        1: ["All-Rights-Reserved", "BSD-2-Clause", "BSD-3-Clause", "MIT"],
+        2: ["BSD-3-Clause"],
+        3: ["GPL-3.0"],
+        4: ["BSD-2-Clause"],
+        5: ["MIT"],
+    }
+
+
+@pytest.mark.parametrize("percent, vocabulary", [(50, 60), (80, 60), (80, 5)])
+def test_pruning_loses_no_run_of_lines(spark, percent, vocabulary):
+    writer, texts, expected = Writer(2, size=vocabulary), {}, {}
+    templates = [Template(f"L{size}", writer.text(size)) for size in (4, 9, 20, 45)]
+    for n in range(100):
+        planted = writer.edited(writer.choice(templates).text, n % 4)
+        words = f"{writer.text(n % 30)} {planted} {writer.text(n % 23)}".split()
+        texts[n] = "".join(word + writer.choice("    \n") for word in words)
+        lines = texts[n].split("\n")
+        runs = [" ".join(lines[a:b]) for a, b in itertools.combinations(range(len(lines) + 1), 2)]
+        best = max(dice(run, entry.text) for run in runs for entry in templates)
+        expected[n] = best if best >= percent / 100 else 0
+    found = by_id(scan_licenses(frame(spark, texts), templates, percent))
+    assert {n: row.dice for n, row in found.items()} == pytest.approx(expected)
+    assert 20 < sum(map(bool, expected.values())) < 100
+
+
 def test_each_template_is_recognised_as_itself(spark):
     found = by_id(scan_licenses(frame(spark, {n: entry.text for n, entry in enumerate(TEMPLATES)})))
     assert [found[n].license for n in range(len(TEMPLATES))] == [t.license for t in TEMPLATES]
