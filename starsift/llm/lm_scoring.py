@@ -3,9 +3,10 @@
 Tokens are ``spaced_words`` and one end token per text. A softmax over millions of words is out of
 reach, so the model is factored by classes (Goodman, 2001): the most frequent words are classes of
 their own, and the others share one by their first two bytes. The ``log_bilinear`` network gives the
-class's probability in its context, and smoothed counts give the word's within its class. Each
-shared class has one more member that stands for its unknown words, so the probabilities of all
-words add up to 1 in every context.
+class's probability in its context, and then that of the member within the class. Each word with a
+symbol of its own is a member. The class's remaining words are one more, which smoothed counts divide
+among them and one stand-in for unknown words, so the probabilities of all words add up to 1 in
+every context.
 
 Training sees every token once: shards of bounded size are trained side by side in a few rounds, and
 Spark averages their parameters after each. The vocabulary stays a table. Its frequent words, whose
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import corpus, words
-from starsift.llm.log_bilinear import Network, stream_of
+from starsift.llm.log_bilinear import Members, Network, stream_of
 from starsift.operators.sizing import spread_groups
 from starsift.shipping import ship_library
 from starsift.sources.scratch import scratch_scope
@@ -31,7 +32,7 @@ from starsift.sources.scratch import scratch_scope
 SMOOTHING = 0.1
 # A word is frequent if it has more than one in so many tokens, so there are fewer than so many.
 MAX_FREQUENT_WORDS = 2**22
-# So many words have an input embedding or a class of their own; the others share by their opening.
+# So many words have embeddings or a class of their own; the others share by their opening.
 OWN_SYMBOLS, OPENINGS = 4096, 1152
 OWN_CLASSES, SHARED_CLASSES = 128, 192
 SHARD_TOKENS, ROUNDS = 2**21, 4
@@ -150,7 +151,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _new_network(lexicon: Lexicon, by_opening: list[tuple[int, int, int]]) -> Network:
-    """Classes and their priors. The symbols are the start, the openings and the commonest words."""
+    """Classes and members. The symbols are the start, the openings and the commonest words."""
     own = lexicon.counts[:OWN_CLASSES] + SMOOTHING
     of_words = lexicon.openings % SHARED_CLASSES
     masses = np.full(SHARED_CLASSES, SMOOTHING)
@@ -160,7 +161,13 @@ def _new_network(lexicon: Lexicon, by_opening: list[tuple[int, int, int]]) -> Ne
     of_words[: len(own)] = SHARED_CLASSES + np.arange(len(own))
     class_of = np.concatenate([[0], np.arange(OPENINGS) % SHARED_CLASSES, of_words])
     masses = np.concatenate([masses, own])
-    return Network(class_of, masses / masses.sum())
+
+    member_of = np.append(class_of[: 1 + OPENINGS], SHARED_CLASSES + np.arange(len(of_words)))
+    shares = (lexicon.counts[: len(of_words)] + SMOOTHING) / masses[of_words]
+    remaining = 1 - np.bincount(of_words, shares, SHARED_CLASSES)[:SHARED_CLASSES]
+    classes = np.append(np.arange(SHARED_CLASSES), of_words)
+    members = Members(member_of, classes, np.append(remaining, shares))
+    return Network(class_of, masses / masses.sum(), members=members)
 
 
 @scratch_scope()
@@ -196,7 +203,7 @@ def _train_round(encoded: DataFrame, network: Network) -> Network:
     means = trained.groupBy("place").agg(mean.alias("mean")).toArrow()
     vector = network.vector.copy()
     vector[means["place"].to_numpy()] = means["mean"].to_numpy()
-    return Network(network.class_of, network.priors, vector)
+    return Network(network.class_of, network.priors, vector, network.members)
 
 
 def _score_slice(rows: pa.RecordBatch, lexicon: Lexicon, network: Network) -> pa.RecordBatch:

@@ -37,6 +37,43 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
         assert network.gradient(rows, noise) @ step == pytest.approx(change, rel=1e-5)
 
 
+def test_rivals_add_the_gradient_of_the_loss_within_classes():
+    draw, classes = np.random.default_rng(0), np.arange(8) % 4
+    members = log_bilinear.Members(np.arange(8), classes, np.full(8, 0.5))
+    network = Network(classes, np.full(4, 0.25), members=members)
+    network.vector = draw.normal(0, 0.2, len(network.vector))
+    rows, noise = draw.integers(1, 8, (1, CONTEXT + 9)), draw.integers(0, 4, (1, NOISE_SAMPLES))
+    row, rivals = rows[0], network.rivals_for(rows, draw)
+    assert (rivals % 4 == row[CONTEXT:, None] % 4).all()
+
+    def loss(vector):
+        (inputs, mixers, _, _), total = network._parts(vector), 0
+        outputs, biases = network._member_parts(vector)
+        for at, fakes in enumerate(rivals):
+            predicted = sum(inputs[row[at + n]] @ mixers[n] for n in range(CONTEXT))
+            odds = outputs @ predicted + biases - np.log(len(fakes))
+            total += np.logaddexp(0, [-odds[row[at + CONTEXT]], *odds[fakes]]).sum()
+        return total
+
+    added = network.gradient(rows, noise, rivals) - network.gradient(rows, noise)
+    for step in draw.normal(0, 1e-6, (5, len(network.vector))):
+        change = (loss(network.vector + step) - loss(network.vector - step)) / 2
+        assert added @ step == pytest.approx(change, rel=1e-5)
+
+
+def test_context_chooses_between_words_of_one_class(spark):
+    # More frequent words take all own classes, so "there" and "these" share that of "th".
+    filler = " ".join(f"{n}x" for n in range(lm_scoring.OWN_CLASSES))
+    training = [filler] * 401 + ["over there", "all these"] * 400
+    model = train_corpus_model(frame(spark, dict(enumerate(training))))
+    texts = dict(enumerate(["over there", "over these", "all these", "all there"]))
+    tokens = lm_scoring._tokens(pa.array(texts.values()))
+    lifts = model.network.log_lifts(stream_of(model.lexicon.encode(tokens)[1]))[1::3]
+    assert lifts[0] > lifts[1] + 1 and lifts[2] > lifts[3] + 1
+    found = by_id(score_texts(frame(spark, texts), model))
+    assert found[0].score > found[1].score and found[2].score > found[3].score
+
+
 def test_word_order_is_learned_across_shards_and_probabilities_add_up(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "SHARD_TOKENS", 4_000)
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 1_000)
