@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import calendar_attributes
-from starsift.operators.joins import lookup, narrowed_to
+from starsift.operators.joins import lookup, narrowed_to, recurring_join
 from starsift.operators.medians import median_prices
 from starsift.operators.ordering import first_per_key, number_rows
 
@@ -23,7 +23,7 @@ def first_of_unknown(
 ) -> DataFrame:
     """One record for each business key that a table lacks: the first in ``order``, if given."""
     firsts = first_per_key(records, key, order) if order else records.select(key).distinct()
-    return firsts.join(narrowed_to(records, table.select(key), key), key, "left_anti")
+    return recurring_join(firsts, narrowed_to(records, table.select(key), key), key, "left_anti")
 
 
 def new_days(accepted: DataFrame, days: DataFrame) -> DataFrame:
@@ -49,6 +49,8 @@ def new_products(
     key = "id_producto_bk"
     stored, described = products.select(key), accepted.select(key, *PRODUCT_ATTRIBUTES, *order)
     unknown = first_of_unknown(described, stored, key, order).drop(*order)
-    prices = lookup(accepted.select(key, "precio", *order), stored, key, order, "left_anti")
+    priced = accepted.select(key, "precio", *order)
+    prices = lookup(priced, stored, key, order, "left_anti", recurring=True)
     medians = median_prices(prices, key).select(key, F.col("median_price").alias("precio_base"))
-    return number_rows(unknown.join(medians, key, "left"), [key], "id_producto_sk", first_key)
+    complete = recurring_join(unknown, medians, key, "left")
+    return number_rows(complete, [key], "id_producto_sk", first_key)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.dimensions import first_of_unknown, next_key
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, shuffle_join
 from starsift.operators.ordering import number_rows
 from starsift.schemas import MONEY
 from starsift.sources.tables import Star
@@ -42,7 +42,7 @@ def resolve_keys(records: DataFrame, star: Star, row_key: str = "linea") -> Data
     resolved = records
     for (_, key, business_key), members in dimensions_of(star):
         keys = members.groupBy(business_key).agg(F.min(key).alias(key))
-        resolved = lookup(resolved, keys, business_key, row_key, origin=records)
+        resolved = lookup(resolved, keys, business_key, row_key, origin=records, recurring=True)
     return resolved
 
 
@@ -67,11 +67,13 @@ def as_facts(
 
     Texts are most of a delivery's bytes. They sit out the shuffles that settle the keys, and are
     fetched from the ``staged`` records last, by their place in ``order``, as is the ``lineage``.
+    They are never broadcast: Spark sizes a text like any short string, far below its real size.
     """
     texts = staged.select(*dict.fromkeys([*order, *lineage]), F.col("resena").alias("resena_texto"))
     measures = {"precio": F.col("precio").cast(MONEY), "rating": F.round("rating").try_cast("int")}
     keyed = resolve_keys(reviews, star, "id_resena_sk").withColumns(measures)
-    return keyed.join(texts, list(order))
+    # The last column of the order varies most, so sorting by it first settles most comparisons.
+    return shuffle_join(keyed, texts, order[::-1])
 
 
 def with_attributes(star: Star, *columns: str, required: Sequence[str] = ()) -> DataFrame:

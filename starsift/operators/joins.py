@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import estimated_bytes, is_small
+from starsift.operators.sizing import estimated_bytes, is_small, is_tiny
 
 Names = str | Sequence[str]
 
@@ -26,6 +26,7 @@ def lookup(
     row_key: Names,
     how: str = "left",
     origin: DataFrame | None = None,
+    recurring: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: left, inner, left_semi or left_anti.
 
@@ -35,12 +36,16 @@ def lookup(
 
     In a chain of lookups, pass the rows as they were before the first as ``origin``: they are
     then sized and counted there, without running the earlier joins again.
+
+    A ``recurring`` lookup, such as one per delivery, would collect the whole table anew for each
+    broadcast. It therefore broadcasts only a tiny one.
     """
     keys, origin = _as_list(on), rows if origin is None else origin
-    if is_small(table):
+    may_broadcast, join = (is_tiny, shuffle_join) if recurring else (is_small, DataFrame.join)
+    if may_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(origin):
-        return rows.join(narrowed_to(origin, table, keys), keys, how)
+        return join(rows, narrowed_to(origin, table, keys), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_keys = (
@@ -62,7 +67,19 @@ def lookup(
     right = with_salts(table).select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return join(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_join(rows: DataFrame, table: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+    """A join that broadcasts neither side, however small Spark takes it to be."""
+    return rows.join(table.hint("merge"), _as_list(on), how)
+
+
+def recurring_join(rows: DataFrame, table: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+    """A join without hot keys that runs again and again, and so broadcasts only a tiny table."""
+    if is_tiny(table):
+        return rows.join(F.broadcast(table), _as_list(on), how)
+    return shuffle_join(rows, table, on, how)
 
 
 def narrowed_to(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:
@@ -73,7 +90,7 @@ def narrowed_to(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:
     """
     keys = rows.select(*_as_list(on))
     is_worth_it = estimated_bytes(table) > NARROWING_RATIO * estimated_bytes(keys)
-    if not is_worth_it or is_small(table) or not is_small(keys):
+    if not is_worth_it or is_tiny(table) or not is_small(keys):
         return table
     return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import recurring_join
 from starsift.operators.sizing import is_small
 from starsift.schemas import MONEY
 from starsift.sources.scratch import stage
@@ -56,7 +57,7 @@ def _medians_of_slices(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     up_to_value = F.sum("_n").over(Window.partitionBy(*slice_key).orderBy("_value"))
     return (
-        sliced.join(middle_slices, slice_key)
+        recurring_join(sliced, middle_slices, slice_key)
         .withColumn("_before", F.col("_before") + up_to_value - F.col("_n"))
         .where(_holds_middle())
         .groupBy(*groups)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 MIN_BYTES_PER_TASK = 16 * 2**10
 # With more than this per core, the files' own splits deal out the work evenly.
 EVEN_BYTES_PER_CORE = 64 * 2**20
+# Keys take about this many times more room in a join's hash table than in compressed files.
+UNPACKED_RATIO = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,7 +26,12 @@ def is_small(rows: DataFrame) -> bool:
 
     That setting is the cluster's own statement of what one task can hold. At -1 nothing is small.
     """
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are small even when unpacked, and so cheap to broadcast again and again."""
+    return UNPACKED_RATIO * estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -46,3 +53,7 @@ def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would otherwise merge them into a few slow tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

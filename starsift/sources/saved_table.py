@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -106,7 +106,7 @@ class SavedTable:
 
     def read_with_history(self) -> DataFrame:
         """The rows, each with the version that it was last ``updated_in``; 0 if it never was."""
-        return self._rows(self.version.paths, self.version).drop("_file")
+        return self._rows(self.version.paths, self.version)
 
     def sizes(self) -> tuple[int, int]:
         """The bytes of the rows' files, and of the patches that readers still have to join in."""
@@ -171,10 +171,10 @@ class SavedTable:
         now = self.version
         if not now.paths:
             return 0
-        selected = select(self._rows(now.paths, now))
+        selected = select(self._rows(now.paths, now, F.col("_metadata.file_path").alias("_file")))
         hits = {path_of(uri): count for uri, count in selected.groupBy("_file").count().collect()}
         if hits:
-            changed = change(self._rows(sorted(hits), now).drop("_file"))
+            changed = change(self._rows(sorted(hits), now))
             version = F.when(F.col("updated"), now.number + 1).otherwise(F.col(_UPDATED_IN.name))
             stamped = changed.withColumn(_UPDATED_IN.name, version)
             self._save(stamped, self._without(set(hits)), notes, audit, _UPDATED_IN)
@@ -201,10 +201,14 @@ class SavedTable:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal, paths))
 
-    def _rows(self, paths: list[str], state: Version) -> DataFrame:
-        """The rows at some of a state's paths, patched, with ``updated_in`` and their ``_file``."""
+    def _rows(self, paths: list[str], state: Version, *metadata: Column) -> DataFrame:
+        """The rows at some of a state's paths, patched, with ``updated_in`` and file ``metadata``.
+
+        Once metadata is named, even if unused, Spark counts part of the files' bytes towards it,
+        and takes the real columns for much smaller than they are.
+        """
         rows = self._scan(paths, StructType([*state.schema, _UPDATED_IN]))
-        rows = rows.withColumn("_file", F.col("_metadata.file_path")).fillna(0, [_UPDATED_IN.name])
+        rows = rows.select("*", *metadata).fillna(0, [_UPDATED_IN.name])
         if not state.patches:
             return rows
         changed, patch = [*state.patched_columns, _UPDATED_IN.name], F.col("_patch")

@@ -1,15 +1,19 @@
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from starsift.operators.constraints import ConstraintViolation, DuplicateReviews
+from starsift.operators.sizing import estimated_bytes, is_small
 from starsift.plans import load
 from starsift.plans.load import count_rows, load_delivery
 from starsift.queries.setting import PlannedStop, stop
 from starsift.reports.logbook import ReportsFailed, run_reports
 from starsift.schemas import DIM_USUARIOS
+from starsift.sources.scratch import stage
 from tests.rows import NOON, staged, tuples
 
 
@@ -24,6 +28,28 @@ def delivery(spark):
     )
 
 
+@pytest.fixture
+def broadcast_keys(monkeypatch) -> set[str]:
+    """Gathers the columns on which anything that is written is joined to a broadcast."""
+    keys, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"BroadcastHashJoin \[[^#]*?(\w+)#", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return keys
+
+
+def numbered_reviews(numbers: range) -> list[dict]:
+    """Made-up reviews, each with a product and a user of its own."""
+    return [
+        {"id_registro": f"R{n}", "id_producto": f"P{n}", "id_usuario": f"U{n}", "resena": f"T{n}"}
+        for n in numbers
+    ]
+
+
 def test_a_first_load_creates_the_star_and_a_second_adds_nothing(delivery, warehouse):
     first = load_delivery(delivery, warehouse)
     versions = [table.version for table in warehouse.star_tables().values()]
@@ -60,6 +86,28 @@ def test_keys_continue_from_the_notes_unless_something_else_changed(spark, wareh
     assert keys == [(1, 1, 1), (2, 2, 2), (3, 3, 8)]
 
 
+def test_a_load_broadcasts_neither_its_texts_nor_the_growing_tables(
+    spark, warehouse, settings, broadcast_keys
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "40k")
+    load_delivery(staged(spark, *numbered_reviews(range(1_000, 4_000))), warehouse)
+    delivery = stage(staged(spark, *numbered_reviews(range(2_000, 5_000))).coalesce(1))
+    assert is_small(warehouse.users.read().select("id_usuario_bk"))
+    broadcast_keys.clear()
+
+    load_delivery(delivery, warehouse, load.STREAMED)
+
+    assert broadcast_keys - {"_key_hash"} == {"fecha"}
+    columns = "id_resena_sk", "id_producto_sk", "id_usuario_sk", "resena_texto"
+    expected = [(key, key, key, f"T{n}") for key, n in enumerate(range(1_000, 5_000), 1)]
+    assert tuples(warehouse.facts.read(), *columns) == expected
+
+
+def test_a_saved_dimension_is_sized_like_its_files(spark, warehouse):
+    warehouse.users.append(spark.createDataFrame([(7, "U", NOON)], DIM_USUARIOS))
+    assert estimated_bytes(warehouse.users.read()) > 0.9 * warehouse.users.sizes()[0]
+
+
 def test_all_rows_of_a_load_share_one_utc_time(delivery, warehouse):
     load_delivery(delivery, warehouse)
     [(stamp,)] = {row for table in warehouse.star()[:3] for row in tuples(table, "fecha_carga")}
