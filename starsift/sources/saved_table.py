@@ -121,9 +121,15 @@ class SavedTable:
         return self._save(rows, self.version, notes, audit)
 
     def append_missing(self, rows: DataFrame) -> int:
-        """Add the rows that the table doesn't hold yet, so that a rerun doubles nothing."""
+        """Add the rows that the table doesn't hold yet, so that a rerun doubles nothing.
+
+        Whole rows are compared in a shuffle. ``subtract`` takes no join hint, and would broadcast
+        all that the table has gathered so far on every call.
+        """
         if self.version.paths:
-            rows = rows.subtract(self.read().select(*rows.columns))
+            stored = self.read()
+            is_same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
+            rows = rows.join(stored.hint("merge"), is_same, "left_anti").distinct()
         return self.append(rows)
 
     def replace(

@@ -13,6 +13,7 @@ from starsift.plans.load import count_rows, load_delivery
 from starsift.queries.setting import PlannedStop, stop
 from starsift.reports.logbook import ReportsFailed, run_reports
 from starsift.schemas import DIM_USUARIOS
+from starsift.sources.exports import write_ten_column_files
 from starsift.sources.scratch import stage
 from tests.rows import NOON, staged, tuples
 
@@ -103,6 +104,20 @@ def test_a_load_broadcasts_neither_its_texts_nor_the_growing_tables(
     assert tuples(warehouse.facts.read(), *columns) == expected
 
 
+def test_files_loaded_again_broadcast_no_records_and_double_no_rejects(
+    delivery, warehouse, tmp_path, broadcast_keys
+):
+    folder = str(tmp_path / "files")
+    write_ten_column_files(delivery, folder, ["linea"])
+
+    results = [load.load_folder(folder, warehouse, load.TEN_COLUMN_FILES) for _ in range(2)]
+
+    assert "fecha" in broadcast_keys and not broadcast_keys & {"file_id", "file_name", "linea"}
+    assert [result.inserted["fact_resenas"] for result in results] == [2, 0]
+    rejects = warehouse.side_table(load.TEN_COLUMN_FILES.quarantine).read()
+    assert tuples(rejects, "resena", "precio", "reason") == [("sin usuario", None, "missing_key")]
+
+
 def test_a_saved_dimension_is_sized_like_its_files(spark, warehouse):
     warehouse.users.append(spark.createDataFrame([(7, "U", NOON)], DIM_USUARIOS))
     assert estimated_bytes(warehouse.users.read()) > 0.9 * warehouse.users.sizes()[0]
