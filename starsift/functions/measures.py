@@ -6,7 +6,7 @@ totalled per key, and only the totals are joined, rolled up or merged with earli
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -45,6 +45,24 @@ def totals(*columns: str) -> list[Column]:
     return aggregates
 
 
+def is_totalled(rows: DataFrame) -> bool:
+    """Whether each row holds the ``totals`` of several facts, rather than being one fact."""
+    return "total_resenas" in rows.columns
+
+
+def review_count(rows: DataFrame) -> Column:
+    """An aggregate: how many reviews some facts, or ``totals`` of facts, stand for."""
+    return sum_or_zero("total_resenas") if is_totalled(rows) else F.count("*")
+
+
+def totals_of(rows: DataFrame, *columns: str) -> list[Column]:
+    """Aggregates: the ``totals`` of facts, or the sums of rows that are such totals already."""
+    if not is_totalled(rows):
+        return totals(*columns)
+    names = [f"{name}_{kind}" for name in columns for kind in ("sum", "count")]
+    return [review_count(rows).alias("total_resenas"), *(F.sum(name).alias(name) for name in names)]
+
+
 def label_counts() -> list[Column]:
     """Aggregates: how many facts have any sentiment label, and how many have each."""
     label = F.col("sentimiento_etiqueta")

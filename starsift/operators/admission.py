@@ -93,11 +93,18 @@ def as_staged(records: DataFrame) -> DataFrame:
     return records
 
 
+def screen_delivered(records: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Convert and ``screen`` records. A rejected one keeps its former fields in ``_delivered``."""
+    screened = screen(convert(records.withColumn("_delivered", F.struct(*records.columns))))
+    is_rejected = F.col("reason").isNotNull()
+    return screened.withColumn("_delivered", F.when(is_rejected, F.col("_delivered")))
+
+
 def rejected(
     records: DataFrame, convert: Callable[[DataFrame], DataFrame] = as_staged
 ) -> DataFrame:
     """The other records, each with its ``reason``, as they were before ``convert`` staged them."""
-    screened = screen(convert(records.withColumn("_delivered", F.struct(*records.columns))))
+    screened = screen_delivered(records, convert)
     return screened.where(F.col("reason").isNotNull()).select("_delivered.*", "reason")
 
 

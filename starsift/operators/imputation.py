@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.calendar import from_epoch_days
+from starsift.functions.measures import sum_or_zero
 from starsift.operators.cleaning import Rules
 from starsift.operators.joins import lookup
 from starsift.operators.medians import exact_medians
@@ -38,20 +39,22 @@ def compute_fill_values(voided: DataFrame) -> DataFrame:
     The overall price is the median after missing prices took their category's. Instead of filling
     the rows first, each category's median joins the observed prices with the weight of its gaps.
     """
-    price = F.col("precio")
+    counts, value, weight = stage(_count_values(voided)), F.col("value"), F.col("weight")
+    prices = counts.where("is_price")
     by_category = stage(
-        voided.groupBy(*_CATEGORY)
-        .agg(F.count(price).alias("n_prices"), F.count_if(price.isNull()).alias("n_missing"))
-        .join(exact_medians(voided, _CATEGORY, price), _CATEGORY, "left")
+        prices.groupBy(*_CATEGORY)
+        .agg(
+            sum_or_zero(F.when(value.isNotNull(), weight)).alias("n_prices"),
+            sum_or_zero(F.when(value.isNull(), weight)).alias("n_missing"),
+        )
+        .join(exact_medians(prices, _CATEGORY, value, weight), _CATEGORY, "left")
         .select(*_CATEGORY, "n_prices", "n_missing", F.col("median").alias("category_median"))
     )
-    samples = (
-        voided.selectExpr("file_id", "true AS is_price", "precio AS value", "1L AS weight")
-        .union(by_category.selectExpr("file_id", "true", "category_median", "n_missing"))
-        .union(voided.selectExpr("file_id", "false", "unix_date(fecha_publicacion)", "1L"))
+    samples = counts.select("file_id", "is_price", value, weight).union(
+        by_category.selectExpr("file_id", "true", "category_median", "n_missing")
     )
     by_file = (
-        exact_medians(samples, ["file_id", "is_price"], F.col("value"), F.col("weight"))
+        exact_medians(samples, ["file_id", "is_price"], value, weight)
         .groupBy("file_id")
         .agg(
             F.expr("max(median) FILTER (WHERE is_price)").alias("overall_median"),
@@ -103,6 +106,13 @@ def fill_from_warehouse(voided: DataFrame, prices: StoredPrices, rules: Rules) -
     return _fill_stand_ins(filled, rules).select(*voided.columns)
 
 
+def _count_values(voided: DataFrame) -> DataFrame:
+    """How often each price occurs in a category and each day in a file, from one scan."""
+    both = "true, categoria, double(precio), false, NULL, double(unix_date(fecha_publicacion))"
+    values = voided.selectExpr("file_id", f"stack(2, {both}) AS (is_price, categoria, value)")
+    return values.groupBy(values.columns).agg(F.count("*").alias("weight"))
+
+
 def _fill_stand_ins(records: DataFrame, rules: Rules) -> DataFrame:
     stand_ins = {"rating": rules.default_rating, "resena": rules.default_text}
     return records.fillna({name: stand_ins[name] for name in stand_ins if name in records.columns})

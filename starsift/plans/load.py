@@ -37,7 +37,7 @@ from starsift.schemas import ENRICHMENT, MALFORMED_RECORDS, STAR_TABLES
 from starsift.sources.deliveries import malformed, parse_records, well_formed
 from starsift.sources.folders import read_folder
 from starsift.sources.saved_table import Notes, SavedTable
-from starsift.sources.scratch import scratch_scope, stage
+from starsift.sources.scratch import scratch_scope, stage, stage_parts
 from starsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -120,9 +120,9 @@ def load_delivery(
     if strict:
         require_new_review_ids(admission.accepted(staged), stored)
     with scratch_scope():
-        accepted, verdicts = _screen_once(staged, order)
+        accepted, rejects, verdicts = _screen_once(records, source)
         rejected = {reason: verdicts[reason] for reason in admission.REASONS}
-        suspects = records if any(rejected.values()) else records.limit(0)
+        suspects = rejects if any(rejected.values()) else rejects.limit(0)
         slim, key = accepted.drop(*PRODUCT_ATTRIBUTES), _NextKey(warehouse.facts, "id_resena_sk")
         steps = {
             "quarantine": lambda: quarantine_rejects(suspects, warehouse, source),
@@ -235,18 +235,19 @@ def count_rows(warehouse: Warehouse) -> dict[str, int]:
     return run_together(warehouse.spark, counts)
 
 
-def _screen_once(staged: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-    """Stage the accepted records without their texts, and count the verdicts on the way."""
+def _screen_once(records: DataFrame, source: Source) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Stage accepted records without their texts and rejected ones whole; count the verdicts."""
     reason, verdicts = F.col("reason"), Observation()
     per_reason = [F.count_if(reason == name).alias(name) for name in admission.REASONS]
-    accepted = stage(
-        admission.screen(staged)
-        .select(*order, *_REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES, reason)
+    columns = [*source.order, *_REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES]
+    screened = (
+        admission.screen_delivered(records, source.convert)
+        .select(*columns, "_delivered", reason)
         .observe(verdicts, F.count_if(reason.isNull()).alias("accepted"), *per_reason)
-        .where(reason.isNull())
-        .drop("reason")
     )
-    return accepted, verdicts.get
+    part = F.when(reason.isNull(), "accepted").otherwise("rejected")
+    accepted, rejects = stage_parts(screened, part, accepted=columns, rejected=["_delivered"])
+    return accepted, rejects.select("_delivered.*"), verdicts.get
 
 
 def _save_facts(

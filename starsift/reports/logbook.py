@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import islice
-from typing import NamedTuple
+from threading import Lock
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from starsift.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+Shared = TypeVar("Shared")
+
 # A report that is saved elsewhere shows only so many rows; others are logged in pages.
 ROWS_SHOWN, ROWS_PER_PAGE = 40, 1_000
 
@@ -52,6 +55,28 @@ def _log_page(title: str, columns: list[str], rows: list[tuple]) -> None:
     log.info("%s\n%s", title, "\n".join(lines))
 
 
+def shared_step(compute: Callable[[], Shared], fallback: Shared) -> Callable[[], Shared]:
+    """A step that several reports need, which runs once, when the first of them asks for it.
+
+    Should it fail, they go on with the ``fallback``, so that only the reports at fault fail.
+    """
+    lock = Lock()
+
+    @cache
+    def attempt() -> Shared:
+        try:
+            return compute()
+        except Exception as error:
+            log.warning("Reports run separately, because a step they share failed: %s", error)
+            return fallback
+
+    def result() -> Shared:
+        with lock:
+            return attempt()
+
+    return result
+
+
 def run_reports(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str | None = None
 ) -> ReportSet:

@@ -1,17 +1,21 @@
 """Volumes, ratings and prices of the loaded reviews.
 
 Facts are totalled per dimension key before a dimension is joined, so the join sees one row per
-product or day, however popular that is. Implausible values count as they are stored.
+product or day, however popular that is. Implausible values count as they are stored. The five
+post-load reports also take ``totals`` in place of facts, which lets them share one scan.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import mean, totals
+from starsift.functions.measures import mean, review_count, totals, totals_of
 from starsift.operators.joins import lookup
 from starsift.operators.medians import median_prices
+from starsift.reports.logbook import shared_step
+from starsift.sources.scratch import stage_parts
 from starsift.sources.tables import Star
 
 _SUMMARY = (
@@ -45,12 +49,12 @@ def in_categories(
 
 def total_reviews(facts: DataFrame) -> DataFrame:
     """One row with the number of reviews."""
-    return facts.agg(*totals())
+    return facts.agg(*totals_of(facts))
 
 
 def by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews, mean rating and mean price per category, the most reviewed first."""
-    aggregates = totals("rating", "precio")
+    aggregates = totals_of(facts, "rating", "precio")
     return (
         totals_by_attributes(facts, products, "id_producto_sk", ["categoria"], aggregates)
         .select("categoria", "total_resenas", mean("rating"), mean("precio"))
@@ -64,7 +68,7 @@ def top_rated(
     """The best-rated product names with enough ratings. Products sharing a name count as one."""
     order = [F.desc("rating_avg"), F.asc("nombre_producto")]
     names = totals_by_attributes(
-        facts, products, "id_producto_sk", ["nombre_producto"], totals("rating")
+        facts, products, "id_producto_sk", ["nombre_producto"], totals_of(facts, "rating")
     )
     best = (
         names.where(F.col("rating_count") >= min_ratings)
@@ -85,15 +89,15 @@ def by_anomaly_label(facts: DataFrame) -> DataFrame:
     return (
         facts.where(F.col("anomaly_type").isNotNull())
         .groupBy("anomaly_type")
-        .agg(F.count("*").alias("cantidad"))
+        .agg(review_count(facts).alias("cantidad"))
         .orderBy(F.desc("cantidad"))
     )
 
 
 def by_period(facts: DataFrame, days: DataFrame, period: Sequence[str]) -> DataFrame:
     """Reviews per ``period``, which names columns of the calendar, in ascending order."""
-    counts = totals_by_attributes(facts, days, "id_fecha", period, [F.count("*").alias("total")])
-    return counts.orderBy(*period)
+    total = review_count(facts).alias("total")
+    return totals_by_attributes(facts, days, "id_fecha", period, [total]).orderBy(*period)
 
 
 def by_quarter_and_weekday(facts: DataFrame, days: DataFrame) -> DataFrame:
@@ -114,16 +118,35 @@ def price_drift(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def post_load_reports(star: Star) -> dict[str, Callable[[], DataFrame]]:
-    """The five reports by which a load is checked."""
+    """The five reports by which a load is checked. Together they read the facts once."""
+    shared = shared_step(lambda: _load_totals(star.facts), _LoadTotals(star.facts, star.facts))
+    selection = F.lit("all").alias("selection")
     return {
-        "total": lambda: total_reviews(star.facts).select(F.lit("all").alias("selection"), "*"),
-        "categoria": lambda: by_category(star.facts, star.products),
-        "top_producto": lambda: top_rated(star.facts, star.products).drop("rank_no"),
-        "anomalia": lambda: by_anomaly_label(star.facts),
-        "anio": lambda: by_period(star.facts, star.days, ["anio"]),
+        "total": lambda: total_reviews(shared().per_day).select(selection, "*"),
+        "categoria": lambda: by_category(shared().per_product, star.products),
+        "top_producto": lambda: top_rated(shared().per_product, star.products).drop("rank_no"),
+        "anomalia": lambda: by_anomaly_label(shared().per_day),
+        "anio": lambda: by_period(shared().per_day, star.days, ["anio"]),
     }
 
 
+class _LoadTotals(NamedTuple):
+    """The facts' totals per product, and their number per day and anomaly label."""
+
+    per_product: DataFrame
+    per_day: DataFrame
+
+
+def _load_totals(facts: DataFrame) -> _LoadTotals:
+    product, day = ["id_producto_sk"], ["id_fecha", "anomaly_type"]
+    grain = F.when(F.grouping("id_producto_sk") == 0, "product").otherwise("day")
+    both = facts.groupingSets([product, day], *product, *day).agg(
+        *totals("rating", "precio"), grain.alias("grain")
+    )
+    columns = {"product": both.drop("grain", *day).columns, "day": [*day, "total_resenas"]}
+    return _LoadTotals(*stage_parts(both, F.col("grain"), **columns))
+
+
 def stack_reports(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
     """The post-load reports as one table. Each starts with its label, its count and its means."""
     stacked = spark.createDataFrame([], _SUMMARY).limit(0)

@@ -2,22 +2,32 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.measures import mean, percentage, totals
+from starsift.functions.measures import (
+    is_totalled,
+    mean,
+    percentage,
+    sum_or_zero,
+    totals,
+    totals_of,
+)
 from starsift.functions.sentiment import sentiment_label
 from starsift.operators.joins import lookup
+from starsift.reports.logbook import shared_step
 from starsift.reports.reviews import totals_by_attributes
+from starsift.sources.scratch import stage
 
 LABEL = "sentimiento_etiqueta"
 SCORE = "sentimiento_score"
 EXCERPT_LENGTH = 100
+EXAMPLE_SEED = 42
 
 
 def distribution(facts: DataFrame) -> DataFrame:
     """Count, share and mean score of each label, the most frequent first."""
-    labels = facts.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(*totals(SCORE))
+    labels = facts.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(*totals_of(facts, SCORE))
     # This window has no partitions, but sees only one row per label.
     labelled = F.sum("total_resenas").over(Window.partitionBy())
     return labels.select(
@@ -72,19 +82,20 @@ def trace(
     )
 
 
-def examples(facts: DataFrame, seed: int = 42) -> DataFrame:
+def examples(
+    facts: DataFrame, seed: int = EXAMPLE_SEED, winners: DataFrame | None = None
+) -> DataFrame:
     """One review with a text per label, drawn at random, with excerpts of both its texts.
 
     The lot is a seeded hash of the key, so the draw doesn't depend on how the facts are split.
-    Only keys take part in it; the texts of the three winners are fetched afterwards.
+    Only keys take part in it; the texts of the three winners are fetched afterwards. If the draw
+    was made in an earlier pass, ``winners`` has the ``drawn`` keys.
     """
     key = F.col("id_resena_sk")
-    winners = (
-        facts.where(F.col(LABEL).isin("POS", "NEG", "NEU") & F.col("resena_texto").isNotNull())
-        .groupBy(LABEL)
-        .agg(F.min_by(key, F.xxhash64(F.lit(seed), key)))
-    )
-    return facts.where(key.isin([drawn for _, drawn in winners.collect()])).select(
+    if winners is None:
+        winners = facts.where(_may_be_drawn()).groupBy(LABEL).agg(_draw(seed))
+    drawn = [row.drawn for row in winners.select("drawn").dropna().collect()]
+    return facts.where(key.isin(drawn)).select(
         LABEL,
         key,
         F.substring("resena_texto", 1, EXCERPT_LENGTH).alias("original"),
@@ -93,17 +104,33 @@ def examples(facts: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
+def _may_be_drawn() -> Column:
+    return F.col(LABEL).isin("POS", "NEG", "NEU") & F.col("resena_texto").isNotNull()
+
+
+def _draw(seed: int) -> Column:
+    lot = F.when(_may_be_drawn(), F.xxhash64(F.lit(seed), "id_resena_sk"))
+    return F.min_by("id_resena_sk", lot).alias("drawn")
+
+
 def integrity(facts: DataFrame) -> DataFrame:
     """Whether original and processed texts coexist, and whether labels agree with scores."""
+    counts = _integrity_counts()
+    if is_totalled(facts):
+        counts = {name: sum_or_zero(name) for name in counts}
+    return facts.agg(*(count.alias(name) for name, count in counts.items()))
+
+
+def _integrity_counts() -> dict[str, Column]:
     orphaned = F.col("comentario_procesado").isNotNull() & F.col("resena_texto").isNull()
     mislabelled = ~F.col(LABEL).eqNullSafe(sentiment_label(F.col(SCORE)))
-    return facts.agg(
-        F.count("*").alias("n_facts"),
-        F.count("resena_texto").alias("n_originales"),
-        F.count("comentario_procesado").alias("n_procesados"),
-        F.count_if(orphaned).alias("n_without_original"),
-        F.count_if(mislabelled).alias("n_label_mismatch"),
-    )
+    return {
+        "n_facts": F.count("*"),
+        "n_originales": F.count("resena_texto"),
+        "n_procesados": F.count("comentario_procesado"),
+        "n_without_original": F.count_if(orphaned),
+        "n_label_mismatch": F.count_if(mislabelled),
+    }
 
 
 def backlog(facts: DataFrame) -> DataFrame:
@@ -138,9 +165,15 @@ def label_moves(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def post_enrichment_reports(facts: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The three reports by which an enrichment run is checked."""
+    """The three reports by which an enrichment run is checked. They share the labels' totals."""
+    labels = shared_step(lambda: _label_totals(facts), fallback=facts)
     return {
-        "distribution": lambda: distribution(facts),
-        "examples": lambda: examples(facts),
-        "integrity": lambda: integrity(facts),
+        "distribution": lambda: distribution(labels()),
+        "examples": lambda: examples(facts, winners=labels() if is_totalled(labels()) else None),
+        "integrity": lambda: integrity(labels()),
     }
+
+
+def _label_totals(facts: DataFrame) -> DataFrame:
+    counts = [count.alias(name) for name, count in _integrity_counts().items()]
+    return stage(facts.groupBy(LABEL).agg(*totals(SCORE), *counts, _draw(EXAMPLE_SEED)))

@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from starsift.session import using
 from starsift.sources.filesystem import FileSystem, literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,3 +61,22 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+def stage_parts(rows: DataFrame, part: Column, **columns: Sequence[str]) -> list[DataFrame]:
+    """Stage several kinds of rows in one pass, so that each kind can be read without the others.
+
+    ``part`` gives a row's kind, which is one of the keywords. These name the columns to read back.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    # Unless it has a writer to spare, Spark sorts a task's rows by their folder.
+    with using(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(columns) + 1)}):
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+
+    def read(kind: str) -> DataFrame:
+        folder = f"{path}/part={kind}"
+        written = [literal(folder)] if FileSystem(spark, path).exists(folder) else []
+        return spark.read.schema(rows.select(*columns[kind]).schema).parquet(*written)
+
+    return [read(kind) for kind in columns]
