@@ -5,7 +5,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.functions.measures import sum_or_zero
@@ -18,6 +18,8 @@ from starsift.sources.tables import Star
 _FACT_KEYS = ("id_resena_sk", "id_registro_bk")
 _FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 _REQUIRED_KEYS = (*_FACT_KEYS, "id_producto_sk", "id_usuario_sk")
+# What a bulk load counts the values of. ``incomplete`` says whether a row lacks a required value.
+_TALLIED = ("incomplete", *_FACT_KEYS, *_FOREIGN_KEYS)
 
 # For each kind of check on a key: what one of its values adds to the rows checked and to the
 # violations, given how many rows have the value as their own and how many point at it.
@@ -64,31 +66,46 @@ class BulkLoadRefused(ConstraintViolation):
 
 
 def judge_offered_facts(offered: DataFrame, star: Star, check_references: bool) -> BulkVerdict:
-    """Count the facts that could not be added to the star with the keys they bring."""
-    keys = offered.select(*_FACT_KEYS, *_FOREIGN_KEYS, "fecha_carga")
-    # Rows with the same keys are judged once, so the keys tell the remaining rows apart.
-    rows = groups = stage(keys.groupBy(keys.columns).count())
-
-    def is_among(table: DataFrame, key: str) -> Column:
-        nonlocal rows
-        mark = f"mark_{len(rows.columns)}"
-        marked = narrowed_to(groups, table.select(key), key).distinct().withColumn(mark, F.lit(1))
-        rows = lookup(rows, marked, key, keys.columns, origin=groups)
-        return F.col(mark).isNotNull()
-
-    def repeated(key: str) -> DataFrame:
-        return stage(groups.groupBy(key).agg(F.sum("count").alias("n")).where("n > 1"))
-
-    references = dimensions_of(star) if check_references else []
-    faults = [
-        [F.lit(True)],
-        [F.col(name).isNull() for name in (*_REQUIRED_KEYS, "fecha_carga")],
-        [is_among(repeated(key), key) for key in _FACT_KEYS],
-        *([is_among(star.facts, key)] for key in _FACT_KEYS),
-        [F.col(key).isNotNull() & ~is_among(members, key) for (_, key, _), members in references],
-    ]
-    counts = [F.when(reduce(or_, tests, F.lit(False)), F.col("count")) for tests in faults]
-    return BulkVerdict(*rows.agg(*map(sum_or_zero, counts)).first())
+    """Count the facts that could not be added to the star with the keys they bring.
+
+    One shuffle tells how many rows break each key. Rows are joined to the faults only if two unique
+    keys or two references are broken, because a row that breaks both must count once.
+    """
+    references = {dim.key: rows for dim, rows in dimensions_of(star)} if check_references else {}
+    n_offered, is_stored, value = F.col("n_offered"), F.col("is_stored"), F.col("value")
+
+    def is_value_of(name: str) -> Column:
+        return (F.col("key") == _TALLIED.index(name)) & value.isNotNull()
+
+    breaks = {key: is_value_of(key) & (n_offered > 1) for key in _FACT_KEYS}
+    breaks |= {key: is_value_of(key) & ~is_stored for key in references}
+    tests = {
+        "n_rows": is_value_of("incomplete"),
+        "n_null_key": is_value_of("incomplete") & (value == "true"),
+        "n_stored_sk": is_value_of("id_resena_sk") & is_stored,
+        "n_stored_bk": is_value_of("id_registro_bk") & is_stored,
+    }
+    sums = [sum_or_zero(F.when(test, n_offered)).alias(n) for n, test in (tests | breaks).items()]
+    observed = Observation()
+    values = _tally_values(offered, star.facts, references).observe(observed, *sums)
+    faults = stage(values.where(reduce(or_, breaks.values())).select("key", "value"))
+    counts = observed.get
+
+    def faulty_values(key: str) -> DataFrame:
+        typed = value.try_cast(offered.schema[key].dataType)
+        return faults.where(is_value_of(key)).select(typed.alias(key))
+
+    def rows_breaking_any(keys: Sequence[str]) -> int:
+        broken = [key for key in keys if counts[key]]
+        if len(broken) < 2:
+            return sum(counts[key] for key in broken)
+        return counts["n_rows"] - _count_without(offered, {k: faulty_values(k) for k in broken})
+
+    return BulkVerdict(
+        **{name: counts[name] for name in tests},
+        n_repeated=rows_breaking_any(_FACT_KEYS),
+        n_orphan=rows_breaking_any(list(references)),
+    )
 
 
 def audit_star(star: Star, rules: Rules) -> DataFrame:
@@ -156,6 +173,58 @@ def require_new_review_ids(accepted: DataFrame, facts: DataFrame) -> None:
         )
 
 
+def _tally_values(
+    offered: DataFrame, facts: DataFrame, references: dict[str, DataFrame]
+) -> DataFrame:
+    """Per value of each key: how many rows offer it, and whether its table has it stored.
+
+    Every task totals its own rows first, so a hot key sends one row from each. Unique keys and
+    references are read apart, or a task would hold up to five totals for each of its rows.
+    """
+    incomplete = reduce(or_, (F.col(name).isNull() for name in (*_REQUIRED_KEYS, "fecha_carga")))
+    marked = offered.withColumn("incomplete", incomplete)
+    values = [_key_values(marked, ["incomplete", *_FACT_KEYS], is_stored=False)]
+    if references:
+        values.append(_key_values(offered, list(references), is_stored=False))
+    values += _stored_values(offered, facts, _FACT_KEYS)
+    for key, members in references.items():
+        values += _stored_values(offered, members, [key])
+    return (
+        reduce(DataFrame.union, values)
+        .groupBy("key", "value")
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("n_offered"),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+    )
+
+
+def _stored_values(offered: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """One scan serves all keys, unless a small offer can pick its own out of a large table."""
+    whole = table.select(*keys)
+    narrowed = {key: narrowed_to(offered, whole, key) for key in keys}
+    if all(rows is whole for rows in narrowed.values()):
+        return [_key_values(whole, keys, is_stored=True)]
+    return [_key_values(rows, [key], is_stored=True) for key, rows in narrowed.items()]
+
+
+def _key_values(table: DataFrame, keys: Sequence[str], is_stored: bool) -> DataFrame:
+    """A row per key of each row. A key goes by its place in ``_TALLIED``, to keep rows narrow."""
+    pairs = ", ".join(f"{_TALLIED.index(name)}, string({name})" for name in keys)
+    values = table.selectExpr(f"stack({len(keys)}, {pairs}) AS (key, value)")
+    return values.withColumn("is_stored", F.lit(is_stored))
+
+
+def _count_without(offered: DataFrame, unwanted: dict[str, DataFrame]) -> int:
+    """How many rows have none of the values that are unwanted for a key. Nulls never match."""
+    keys = list(unwanted)
+    # Rows with the same keys are judged once, so the keys tell the remaining rows apart.
+    rows = groups = stage(offered.groupBy(keys).count())
+    for key, values in unwanted.items():
+        rows = lookup(rows, values, key, keys, "left_anti", origin=groups)
+    return rows.agg(sum_or_zero("count")).first()[0]
+
+
 def _key_uses(table: DataFrame, defined: Sequence[str], foreign: Sequence[str] = ()) -> DataFrame:
     """A row per key column of each row, so that one scan and one shuffle serve all checks."""
     uses = ", ".join(
